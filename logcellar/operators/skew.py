@@ -1,0 +1,92 @@
+"""Running totals, group totals and row repetition for groups too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from logcellar.schemas import PARTITION
+
+BLOCK_BITS = 16
+"""A window over rows never spans more than 2**BLOCK_BITS of them."""
+
+SALTS = 1024
+"""The number of tasks over which the members of one group can be spread."""
+
+COPIES_PER_CHUNK = 65_536
+
+
+def with_sum_before(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:
+    """Add the sum of `value` over the partition's rows with a lower `order`, or 0."""
+    return _with_total_before(
+        rows, order, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
+    )
+
+
+def with_max_before(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:
+    """Add the greatest `value` among the partition's rows with a lower `order`, or null."""
+    return _with_total_before(rows, order, value, name, F.max, F.greatest)
+
+
+def _with_total_before(
+    rows: DataFrame,
+    order: str,
+    value: Column,
+    name: str,
+    total: Callable[[Column], Column],
+    add: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Scan each partition in two levels. `order` must be a whole number, unique within it.
+
+    Rows are scanned within blocks of neighbouring `order` values, and each block is given the
+    total of the blocks before it, from a summary that has one row per block.
+    """
+    block = [*PARTITION, "_block"]
+    rows = rows.withColumn("_block", F.shiftright(order, BLOCK_BITS))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = before.partitionBy(*PARTITION).orderBy("_block")
+    carried = (
+        rows.groupBy(*block)
+        .agg(total(value).alias("_total"))
+        .select(*block, total(F.col("_total")).over(earlier_blocks).alias("_carried"))
+    )
+    return (
+        rows.withColumn(name, total(value).over(before.partitionBy(*block).orderBy(order)))
+        .join(carried, block)
+        .withColumn(name, add(F.col(name), F.col("_carried")))
+        .drop("_block", "_carried")
+    )
+
+
+def with_group_leader(members: DataFrame, keys: Sequence[str], member_id: str) -> DataFrame:
+    """Add `leader`, the lowest `member_id` with the same non-null keys, and `group_size`.
+
+    Members are salted by id, so a huge group is joined in many pieces while a small one costs
+    no extra rows.
+    """
+    salted = members.withColumn("_salt", F.pmod(F.xxhash64(member_id), F.lit(SALTS)))
+    group = Window.partitionBy(*keys)
+    totals = (
+        salted.groupBy(*keys, "_salt")
+        .agg(F.min(member_id).alias("leader"), F.count("*").alias("group_size"))
+        .withColumns(
+            {"leader": F.min("leader").over(group), "group_size": F.sum("group_size").over(group)}
+        )
+    )
+    return salted.join(totals, [*keys, "_salt"]).drop("_salt")
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Return each row `times` times, which must be at least 1.
+
+    The copies are made in chunks that are spread over the cluster first, so a row that is
+    repeated billions of times needs neither a huge array nor a single task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    remaining = F.sequence(times, F.lit(1), F.lit(-COPIES_PER_CHUNK))
+    chunks = rows.withColumn("_remaining", F.explode(remaining))
+    copies = F.array_repeat(F.lit(True), F.least("_remaining", F.lit(COPIES_PER_CHUNK)).cast("int"))
+    spread = chunks.repartition(tasks, *chunks.columns)
+    return spread.withColumn("_copy", F.explode(copies)).select(*rows.columns)
