@@ -32,12 +32,6 @@ def folder_topics(jobs: DataFrame) -> DataFrame:
     return jobs.select("folder", "topic").dropna().distinct()
 
 
-def expected_rows(log: DataFrame, routes: DataFrame) -> DataFrame:
-    """Return each record once per folder that `routes` sends its topic to, as it is stored there."""
-    routed = log.join(broadcast_if_small(routes), "topic")
-    return routed.select("folder", *RECORD, flat_text(F.col("value")).alias("value")).distinct()
-
-
 def audit_resume_rule(files: DataFrame) -> DataFrame:
     """Tell per folder whether resuming at its row count is `safe`, `skips`, `repeats` or has `holes`.
 
@@ -109,71 +103,60 @@ def validate(files: DataFrame, quarantine: str) -> DataFrame:
     )
 
 
-def reconcile(files: DataFrame, jobs: DataFrame, log: DataFrame) -> DataFrame:
-    """List, for each folder with records, the rows that are `missing` from it or `extra` in it.
+def match_with_log(records: DataFrame, log: DataFrame, routes: DataFrame) -> DataFrame:
+    """Return each distinct flat row that is stored, or that the log should have produced.
 
-    Partitions are not stored, so equal rows cancel one for one, whichever partition they are from.
+    `routes` names the topics of each folder. `n_stored` counts the row in `records`, and `origins`
+    holds the partitions whose record at that offset has that value: at most one entry per
+    partition, however often the record came. Both sides meet in a single shuffle.
     """
-    filled = flat_format.visible(files).where(flat_format.has_records(F.col("content")))
-    routes = folder_topics(jobs).join(filled.select("folder").distinct(), "folder")
-    expected = expected_rows(log, routes).select(*FLAT_ROW, F.lit(-1).alias("surplus"))
-    actual = flat_format.records(files, "folder").select(*FLAT_ROW, F.lit(1).alias("surplus"))
-    return list_issues(
-        expected.unionByName(actual).groupBy(*FLAT_ROW).agg(F.sum("surplus").alias("surplus"))
+    expected = log.join(broadcast_if_small(routes), "topic").select(
+        "folder", "offset", flat_text(F.col("value")).alias("value"), F.struct(*PARTITION).alias("at")
+    )
+    return (
+        records.unionByName(expected, allowMissingColumns=True)
+        .groupBy(*records.columns)
+        .agg(F.count_if(F.col("at").isNull()).alias("n_stored"), F.collect_set("at").alias("origins"))
     )
 
 
-def trace_origins(rows: DataFrame, log: DataFrame, routes: DataFrame) -> DataFrame:
-    """Look up which record each flat row was, by its offset, its value and its folder's topics.
+def reconcile(files: DataFrame, jobs: DataFrame, log: DataFrame) -> DataFrame:
+    """List, for each folder with records, the rows that are `missing` from it or `extra` in it.
 
-    Adds `n_candidates`, the `status` placed, ambiguous or unknown, and the `topic` and
-    `partition` of a placed row. The log's payloads are compared by fingerprint.
+    Partitions are not stored, so equal rows cancel one for one, whichever partition they are from.
     """
-    # The array makes null an ordinary join key.
-    text = F.array(fingerprint(F.col("value")))
-    key = ["folder", "offset", "_text"]
-    routed = log.join(broadcast_if_small(routes), "topic")
-    candidates = (
-        routed.withColumn("value", flat_text(F.col("value")))
-        .select("folder", *RECORD, text.alias("_text"))
-        .distinct()
-        .groupBy(*key)
-        .agg(F.count("*").alias("n_candidates"), F.min(F.struct(*PARTITION)).alias("origin"))
-    )
-    n_candidates = F.zeroifnull("n_candidates")
-    status = (
-        F.when(n_candidates == 1, "placed").when(n_candidates > 1, "ambiguous").otherwise("unknown")
-    )
-    return (
-        rows.withColumn("_text", text)
-        .join(candidates, key, "left")
-        .select(
-            *rows.columns,
-            n_candidates.alias("n_candidates"),
-            status.alias("status"),
-            *(F.when(n_candidates == 1, F.col("origin")[name]).alias(name) for name in PARTITION),
-        )
-    )
+    routes = folder_topics(jobs).join(flat_format.filled_folders(files), "folder")
+    matched = match_with_log(flat_format.records(files, "folder").select(*FLAT_ROW), log, routes)
+    surplus = F.col("n_stored") - F.size("origins")
+    return list_issues(matched.select(*FLAT_ROW, surplus.alias("surplus")))
 
 
 def migrate(files: DataFrame, jobs: DataFrame, log: DataFrame, target: str) -> DataFrame:
-    """Write the flat rows whose origin is certain as a partitioned archive below `target`.
+    """Recover each flat row's topic and partition from the log, and write a partitioned archive.
 
-    Ambiguous, unknown and bad rows go to a quarantine beside it, and the flat archives are left
-    as they are. Returns `trace_origins` of each distinct row that has an offset.
+    A row is `placed` if exactly one record of its folder's topics has its offset and value, and
+    else `ambiguous` or `unknown`. Those and the `bad` records go to a quarantine, also below
+    `target`. Returns the distinct rows that have an offset; the flat archives stay as they are.
     """
-    is_bad = F.col("offset").isNull()
-    whereabouts = [F.when(is_bad, F.col(name)).alias(name) for name in ("file_name", "raw_offset")]
-    rows = (
-        flat_format.records(files, "folder", "file_name")
-        .groupBy(*FLAT_ROW, *whereabouts)
-        .agg(F.count("*").alias("n_copies"))
+    is_bad, n_candidates = F.col("offset").isNull(), F.col("n_candidates")
+    is_placed = n_candidates == 1
+    status = (
+        F.when(is_bad, "bad")
+        .when(is_placed, "placed")
+        .when(n_candidates > 1, "ambiguous")
+        .otherwise("unknown")
+    )
+    evidence = [F.when(is_bad, F.col(name)).alias(name) for name in ("file_name", "raw_offset")]
+    records = flat_format.records(files, "folder", "file_name").select(*FLAT_ROW, *evidence)
+    traced = (
+        match_with_log(records, log, folder_topics(jobs))
+        .where(F.col("n_stored") > 0)
+        .withColumn("n_candidates", F.size("origins").cast("long"))
+        .withColumn("status", status)
+        .withColumns({name: F.when(is_placed, F.get("origins", 0)[name]) for name in PARTITION})
     )
-    traced = trace_origins(rows, log, folder_topics(jobs))
-    status = F.when(is_bad, "bad").otherwise(F.col("status"))
-    traced = materialize(traced.withColumn("status", status), "traced-rows")
+    traced = materialize(traced.drop("origins"), "traced-rows")
 
-    is_placed = F.col("status") == "placed"
     placed = traced.where(is_placed).select(*RECORD, "value").distinct()
     PartitionedArchive(files.sparkSession, f"{target}/{ARCHIVE}").create(placed)
     traced.where(~is_placed).drop(*PARTITION).write.parquet(f"{target}/{QUARANTINE}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logcellar.functions import bits
 from logcellar.operators.records import readable
-from logcellar.operators.skew import with_sum_before
+from logcellar.operators.skew import spread, with_sum_before
 from logcellar.schemas import PARTITION, RECORD
 
 WORD = [*PARTITION, "word"]
@@ -40,7 +40,8 @@ def to_offsets(words: DataFrame) -> DataFrame:
     mask, bit = F.col("mask"), F.col("bit")
     candidates = F.sequence(bits.lowest_bit(mask), bits.highest_bit(mask))
     return (
-        words.withColumn("bit", F.explode(candidates))
+        spread(words)
+        .withColumn("bit", F.explode(candidates))
         .where(bits.has_bit(mask, bit))
         .withColumn("offset", bits.offset_at(F.col("word"), bit))
     )

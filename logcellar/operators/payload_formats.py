@@ -64,9 +64,9 @@ def learn_formats(archive: DataFrame, min_share: float = 0.01, min_rows: int = 3
     *outline* in which words are masked too. A template or outline is a format if it covers at
     least `min_share` of its topic, so a topic has at most 1 / min_share formats.
     """
-    filled = archive.select("topic", _template(F.col("value")).alias("format"))
-    counts = filled.groupBy("topic", "format").agg(F.count("*").alias("n_rows")).dropna()
-    counts = materialize(counts, "templates")
+    masked = archive.select("topic", _template(F.col("value")).alias("format"))
+    counts = masked.groupBy("topic", "format").agg(F.count("*").alias("n_rows"))
+    counts = materialize(counts, "templates").dropna()
     totals = counts.groupBy("topic").agg(F.sum("n_rows").alias("topic_rows"))
     templates = counts.join(broadcast_if_small(totals), "topic")
 
@@ -93,33 +93,28 @@ def match_formats(archive: DataFrame, formats: DataFrame) -> DataFrame:
     own topic but one of `likely_topic`. Formats are looked up by their ids, which have a fixed
     width however long a format's text is.
     """
-    own = broadcast_if_small(formats.select("topic", "format_id"))
+    ids = broadcast_if_small(formats.select("topic", "format_id", "kind", "n_rows"))
     homes = broadcast_if_small(
-        formats.where(F.col("kind") == "template")
+        ids.where(F.col("kind") == "template")
         .groupBy(F.col("format_id").alias("template"))
         .agg(F.max(F.struct("n_rows", "topic"))["topic"].alias("home"))
     )
 
-    def known(kind: str) -> DataFrame:
-        return own.select("topic", F.col("format_id").alias(kind), F.lit(True).alias(f"own_{kind}"))
+    def own(kind: str) -> DataFrame:
+        return ids.select("topic", F.col("format_id").alias(kind), F.lit(True).alias(f"own_{kind}"))
 
-    text = F.col("_template")
+    text, has_template = F.col("text"), F.col("home").isNotNull()
     matched = (
-        archive.withColumn("_template", _template(F.col("value")))
-        .select(
-            "file_id",
-            *RECORD,
-            _format_id(F.lit("template"), text).alias("template"),
-            _format_id(F.lit("outline"), _outline(text)).alias("outline"),
-        )
-        .join(known("template"), ["topic", "template"], "left")
-        .join(known("outline"), ["topic", "outline"], "left")
+        archive.select("file_id", *RECORD, _template(F.col("value")).alias("text"))
+        .withColumn("template", _format_id(F.lit("template"), text))
+        .join(own("template"), ["topic", "template"], "left")
         .join(homes, "template", "left")
+        .withColumn("outline", F.when(~has_template, _format_id(F.lit("outline"), _outline(text))))
+        .join(own("outline"), ["topic", "outline"], "left")
     )
-    has_template = F.col("home").isNotNull()
     misrouted = has_template & F.col("own_template").isNull()
     status = (
-        F.when(F.col("template").isNull(), "empty")
+        F.when(text.isNull(), "empty")
         .when(misrouted, "misrouted")
         .when(has_template | F.col("own_outline"), "fits")
         .otherwise("unknown")
@@ -145,4 +140,4 @@ def _outline(template: Column) -> Column:
 
 
 def _format_id(kind: Column, text: Column) -> Column:
-    return F.when(text.isNotNull(), F.xxhash64(kind, text))
+    return F.xxhash64(kind, text)

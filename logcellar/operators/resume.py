@@ -50,12 +50,11 @@ def cold_starts(
 
     `status` says whether the broker can serve that: `ok`, `expired`, or `unknown` partition.
     """
-    filled = flat_format.visible(files).where(flat_format.has_records(F.col("content")))
     start = F.col("log_start_offset")
     status = F.when(start.isNull(), "unknown").when(start > 0, "expired").otherwise("ok")
     return (
         _fully_named(jobs)
-        .join(filled.select("folder").distinct(), "folder", "left_anti")
+        .join(flat_format.filled_folders(files), "folder", "left_anti")
         .withColumns({"partition": F.lit(partition), "next_offset": F.lit(0).cast("long")})
         .join(partitions, PARTITION, "left")
         .select("job_id", *PARTITION, "next_offset", status.alias("status"))

@@ -1,8 +1,10 @@
-"""Running totals, group totals and row repetition for groups too large for one task."""
+"""Scans, totals, deduplication and repetition for groups that are too large for one task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,49 @@ SALTS = 1024
 """The number of tasks over which the members of one group can be spread."""
 
 COPIES_PER_CHUNK = 65_536
+"""The most copies of one row that are made, or sent to one task, in one piece."""
+
+TASK_BYTES = 128 * 1024 * 1024
+"""How much a task is given to sort and write."""
+
+_SMALL_TASK_BYTES = 1024 * 1024
+_ROW_OVERHEAD_BYTES = 64
+_TASKS_PER_CORE = 2
+
+
+class BatchShape(NamedTuple):
+    """What a first look at a batch found out about its size and its largest group of copies."""
+
+    n_rows: int
+    n_bytes: int
+    most_copies: int
+
+
+def sorted_unique(rows: DataFrame, keys: Sequence[str], shape: BatchShape) -> DataFrame:
+    """Return one row per key, with the lowest of each other column, in even ranges of the keys.
+
+    One shuffle both removes copies and lines the rows up for writing few, ordered files. Only if
+    some row has very many copies are they merged within each task first, at the price of another.
+    """
+
+    def merged(frame: DataFrame) -> DataFrame:
+        others = [F.min(name).alias(name) for name in rows.columns if name not in keys]
+        return frame.groupBy(*keys).agg(*others)
+
+    size = shape.n_bytes + shape.n_rows * _ROW_OVERHEAD_BYTES
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(size / TASK_BYTES), min(size // _SMALL_TASK_BYTES + 1, cores))
+    thinned = merged(rows) if shape.most_copies > COPIES_PER_CHUNK else rows
+    return merged(thinned.repartitionByRange(n_tasks, *keys))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are about to multiply, which Spark would pack into few tasks by size."""
+    spark = rows.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        n_tasks = min(n_tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *rows.columns)
 
 
 def with_sum_before(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:
@@ -84,9 +129,7 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     The copies are made in chunks that are spread over the cluster first, so a row that is
     repeated billions of times needs neither a huge array nor a single task.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     remaining = F.sequence(times, F.lit(1), F.lit(-COPIES_PER_CHUNK))
     chunks = rows.withColumn("_remaining", F.explode(remaining))
     copies = F.array_repeat(F.lit(True), F.least("_remaining", F.lit(COPIES_PER_CHUNK)).cast("int"))
-    spread = chunks.repartition(tasks, *chunks.columns)
-    return spread.withColumn("_copy", F.explode(copies)).select(*rows.columns)
+    return spread(chunks).withColumn("_copy", F.explode(copies)).select(*rows.columns)

@@ -22,6 +22,7 @@ _QUANTILE_ACCURACY = 10_000
 _COUNTERS_PER_HOT_KEY = 50
 """Keeps a key's estimated count within a tenth of the share that makes it hot."""
 
+_TIME_BLOCK_BITS = 12
 _HOURS_PER_DAY = 24
 
 
@@ -54,10 +55,26 @@ def size_intervals(log: DataFrame, intervals_ms: Sequence[int]) -> DataFrame:
 
 
 def lateness(log: DataFrame) -> DataFrame:
-    """Measure per partition how far timestamps fall behind the latest one at a lower offset."""
-    records = _timed(log).groupBy(*RECORD).agg(F.max(F.unix_micros("timestamp")).alias("time"))
-    records = with_max_before(records, "offset", F.col("time"), "latest_before")
-    late = F.greatest(F.col("latest_before") - F.col("time"), F.lit(0))
+    """Measure per partition how far timestamps fall behind the latest one at a lower offset.
+
+    Rows are shuffled once, as sets of at most 4096 neighbouring offsets, which also merges copies.
+    Each set is scanned on its own, starting from the latest time of all sets before it.
+    """
+    block = [*PARTITION, "block"]
+    times = _timed(log).select(
+        *RECORD,
+        F.shiftright("offset", _TIME_BLOCK_BITS).alias("block"),
+        F.unix_micros("timestamp").alias("time"),
+    )
+    latest = times.groupBy(*block).agg(F.max("time").alias("latest"))
+    records = (
+        times.groupBy(*block)
+        .agg(F.collect_set(F.struct("offset", "time")).alias("records"))
+        .join(with_max_before(latest, "block", F.col("latest"), "carried"), block)
+        .select(*block, "carried", F.inline("records"))
+        .withColumn("so_far", F.max("time").over(Window.partitionBy(*block).orderBy("offset")))
+    )
+    late = F.greatest("carried", "so_far") - F.col("time")
     return records.groupBy(*PARTITION).agg(
         F.count("*").alias("n_records"),
         F.count_if(late > 0).alias("n_late"),

@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 from logcellar.frames import local_frame
 from logcellar.functions.text import parse_digits, strip_blanks
 from logcellar.sources import flat_format
+from logcellar.sources.listing import topic_of_folder, whole_files
 from logcellar.sources.staging import StagedAppend, finish_appends
 from logcellar.storage import STRICT_READ, Folder, escape_glob
 
-MULTI_LINE_CSV = {"multiLine": True, "lineSep": "\n", "mode": "PERMISSIVE", **STRICT_READ}
+MULTI_LINE_CSV = {
+    "multiLine": True,
+    "lineSep": "\n",
+    "mode": "PERMISSIVE",
+    # The parser allocates its buffer anew for each file, and most files are far below its default.
+    "inputBufferSize": 64 * 1024,
+    **STRICT_READ,
+}
 """Reader options under which a value with line breaks is one row and a bad record is kept."""
 
 ROWS_PER_FILE = 1_000_000
@@ -65,12 +73,9 @@ class FlatArchive:
         """
         if not self.folder.exists():
             return self.read()
-        fits = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-        reader = self.spark.read.options(recursiveFileLookup=True, **STRICT_READ)
-        texts = reader.text(escape_glob(self.folder.path), wholetext=True).where(fits)
-        files = texts.select("_metadata.file_name", F.col("value").alias("content"))
-        whole = flat_format.records(files).select("offset", "value")
-        return whole.unionByName(_typed(self.read_text().where(~fits)))
+        files = whole_files(self.folder).where(F.col("length") <= WHOLE_FILE_BYTES)
+        large = self.read_text().where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+        return flat_format.records(files).select("offset", "value").unionByName(_typed(large))
 
     def count(self) -> int:
         """Count the records, bad and repeated ones included."""
@@ -103,11 +108,8 @@ class TopicFolders:
         """Return each record exactly as it is stored, as `topic` and `line`."""
         if not self.folder.glob("topic=*"):
             return local_frame(self.spark, [], "topic STRING, line STRING")
-        reader = self.spark.read.schema("value STRING, topic STRING").options(**STRICT_READ)
-        return reader.text(escape_glob(self.folder.path), wholetext=True).select(
-            F.coalesce("topic", F.lit("")).alias("topic"),
-            F.explode(flat_format.record_texts(F.col("value"))).alias("line"),
-        )
+        lines = F.explode(flat_format.record_texts(F.col("content"))).alias("line")
+        return whole_files(self.folder, "topic STRING").select(topic_of_folder(), lines)
 
 
 def _writer(rows: DataFrame, *levels: str) -> DataFrameWriter:

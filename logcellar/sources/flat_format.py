@@ -39,8 +39,9 @@ def record_count(content: Column) -> Column:
     return F.size(_stored_fields(content, 1))
 
 
-def has_records(content: Column) -> Column:
-    return content.rlike(r"[^\n]")
+def filled_folders(files: DataFrame) -> DataFrame:
+    """Return each `folder` that holds at least one record."""
+    return visible(files).where(F.col("content").rlike(r"[^\n]")).select("folder").distinct()
 
 
 def line_count(content: Column) -> Column:
@@ -57,8 +58,11 @@ def stored_records(content: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Return the text that a stored field stands for; null if it is empty."""
-    unescaped = F.regexp_replace(field, _QUOTE_OR_ESCAPE, "$1")
-    return null_if_empty(F.when(field.startswith('"'), unescaped).otherwise(field))
+    return null_if_empty(
+        F.when(~field.startswith('"'), field)
+        .when(~field.contains("\\"), F.btrim(field, F.lit('"')))
+        .otherwise(F.regexp_replace(field, _QUOTE_OR_ESCAPE, "$1"))
+    )
 
 
 def records(files: DataFrame, *keep: str) -> DataFrame:

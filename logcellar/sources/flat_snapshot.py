@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcellar.sources.flat_format import is_visible
-from logcellar.storage import STRICT_READ, Folder, escape_glob
+from logcellar.sources.listing import whole_files
+from logcellar.storage import Folder
 
 _UNSAFE = "[^A-Za-z0-9_]"
 _READABLE_LENGTH = 64
@@ -28,17 +29,17 @@ _PLAIN_HIDDEN_FILE = r"\A[_.][\w-][\w.-]{0,200}(/[\w-][\w.-]{0,200})*\z"
 
 def pack(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Return the visible, non-empty files of archives, given as folder name and path."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **STRICT_READ)
-    tables = [
-        reader.load(escape_glob(path)).select(
+
+    def packed(name: str, folder: Folder) -> DataFrame:
+        return whole_files(folder).select(
             F.xxhash64("path").alias("flat_file_id"),
             F.lit(name).alias("folder"),
-            F.substr("path", F.lit(len(Folder(spark, path).uri) + 2)).alias("file_name"),
+            F.substr("path", F.lit(len(f"{folder.uri}/") + 1)).alias("file_name"),
             F.col("modificationTime").alias("modified_at"),
-            F.col("content").cast("string").alias("content"),
+            "content",
         )
-        for name, path in folders.items()
-    ]
+
+    tables = [packed(name, Folder(spark, path)) for name, path in folders.items()]
     return reduce(DataFrame.unionByName, tables)
 
 

@@ -35,16 +35,16 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
     """Follow a Parquet file, or a folder of them at any depth, oldest files first."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    parent = parent if "/" in path else "."
-    if not Folder(spark, f"{parent}/.").has(name):
-        raise FileNotFoundError(path)
     reader = spark.readStream.schema(schema)
     reader = reader.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    location = Folder(spark, path)
+    if not location.is_file():
+        return reader.parquet(escape_glob(path))
     # The file source takes a single file only if its path is written as a pattern.
-    return reader.parquet(f"{escape_glob(parent)}/{escape_glob(name[:-1])}[{name[-1]}]")
+    parent, _, name = escape_glob(location.uri).rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 @dataclass(frozen=True)

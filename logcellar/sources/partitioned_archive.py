@@ -9,8 +9,6 @@ which lets a restart find its positions from the listing instead of reading the
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +16,7 @@ from pyspark.sql.types import StructType
 from logcellar.frames import local_frame
 from logcellar.schemas import PARTITION
 from logcellar.sources.flat_archive import MULTI_LINE_CSV, ROWS_PER_FILE
+from logcellar.sources.listing import parse_topic_folder, topic_of_folder, whole_files
 from logcellar.sources.positions import (
     Positions,
     TopicPartition,
@@ -26,7 +25,7 @@ from logcellar.sources.positions import (
     seek,
 )
 from logcellar.sources.staging import StagedAppend, finish_appends
-from logcellar.storage import STRICT_READ, Folder, escape_glob
+from logcellar.storage import Folder, escape_glob
 
 _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
@@ -36,12 +35,7 @@ _WRITE_OPTIONS = {
 # With no text standing for null, only a field that is empty and unquoted reads as null.
 _READ_OPTIONS = {**MULTI_LINE_CSV, "nullValue": None}
 
-_BATCH_FILE = r"\Abatch-(\d+)-next-(\d+)-part-"
-_LISTING = (
-    "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY,"
-    " topic STRING, partition INT"
-)
-_FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_BATCH_FILE = r"\Abatch-\d+-next-(\d+)-part-"
 
 
 class PartitionedArchive:
@@ -84,9 +78,8 @@ class PartitionedArchive:
 
         def labelled(path: str) -> str:
             topic_folder, partition_folder, name = path.split("/")
-            topic = unquote(topic_folder.removeprefix("topic="))
             partition = int(partition_folder.removeprefix("partition="))
-            end = ends[TopicPartition("" if topic == _FOLDER_OF_EMPTY_NAME else topic, partition)]
+            end = ends[TopicPartition(parse_topic_folder(topic_folder), partition)]
             return f"{topic_folder}/{partition_folder}/batch-{batch_id}-next-{end}-{name}"
 
         self.stage(rows).commit(labelled)
@@ -102,16 +95,16 @@ class PartitionedArchive:
         reader = self.spark.read.schema(self._schema).options(**_READ_OPTIONS)
         file_name = F.col("_metadata.file_name")
         return reader.csv(escape_glob(self.folder.path)).select(
-            _topic(),
+            topic_of_folder(),
             *self._columns[1:],
             file_name.alias("file_name"),
-            _number_in_name(file_name, 1).alias("batch_id"),
+            _batch_id(file_name).alias("batch_id"),
         )
 
     def read_from(self, positions: Positions) -> DataFrame:
         """Return the listed partitions from their positions on, without opening earlier batches."""
         rows = self.read_with_origin()
-        batch_end = _number_in_name(F.col("file_name"), 2)
+        batch_end = _batch_end(F.col("file_name"))
         rows = rows.where(batch_end.isNull() | (batch_end > min(positions.values(), default=0)))
         return seek(rows, positions, keep_unlisted=False).select(*self._columns)
 
@@ -124,7 +117,7 @@ class PartitionedArchive:
         if not self.folder.exists():
             return {}
         finish_appends(self.folder)
-        unlabelled = self.read_with_origin().where(F.col("batch_id").isNull())
+        unlabelled = self.read_with_origin().where(_batch_end(F.col("file_name")).isNull())
         highest = unlabelled.select(*PARTITION, "offset").unionByName(self._labelled_offsets())
         positions = fetch_positions(next_offsets(highest))
         if any(at.partition is None for at in positions):
@@ -135,10 +128,9 @@ class PartitionedArchive:
         """Return the highest offset that each batch file's name vouches for."""
         if not self.folder.glob("topic=*"):
             return local_frame(self.spark, [], "topic STRING, partition INT, offset BIGINT")
-        listing = self.spark.read.format("binaryFile").schema(_LISTING).options(**STRICT_READ)
-        end = _number_in_name(F.substring_index("path", "/", -1), 2)
-        files = listing.load(escape_glob(self.folder.path))
-        return files.select(_topic(), "partition", (end - 1).alias("offset"))
+        files = whole_files(self.folder, "topic STRING, partition INT")
+        highest = _batch_end(F.col("file_name")) - 1
+        return files.select(topic_of_folder(), "partition", highest.alias("offset"))
 
     def _writer(self, rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
         ordered = rows.select(*self._columns).sortWithinPartitions(*PARTITION, "offset")
@@ -147,10 +139,16 @@ class PartitionedArchive:
         )
 
 
-def _topic() -> Column:
-    # Spark reads the folder of an empty name back as null.
-    return F.coalesce("topic", F.lit("")).alias("topic")
+def _is_batch_file(file_name: Column) -> Column:
+    # Checked for every row, so plain text tests come before any pattern.
+    return file_name.startswith("batch-") & file_name.contains("-next-")
+
+
+def _batch_id(file_name: Column) -> Column:
+    number = F.substring_index(F.substring_index(file_name, "-", 2), "-", -1)
+    return F.when(_is_batch_file(file_name), number.try_cast("long"))
 
 
-def _number_in_name(file_name: Column, group: int) -> Column:
-    return F.regexp_extract(file_name, _BATCH_FILE, group).try_cast("long")
+def _batch_end(file_name: Column) -> Column:
+    number = F.regexp_extract(file_name, _BATCH_FILE, 1)
+    return F.when(_is_batch_file(file_name), number.try_cast("long"))

@@ -22,13 +22,8 @@ from logcellar.storage import Folder, OwnFolder
 _PREFIX = "_staging"
 _MANIFEST = "_MANIFEST"
 _FINISHED_MANIFEST = "_FINISHED"
-_MOVING_THREADS = 16
-
-# The staging folder is hidden, so tasks may put their files straight into it.
-_DIRECT_COMMIT = {
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+_MOVES_PER_THREAD = 16
+_MOST_THREADS = 32
 
 
 class StagedAppend:
@@ -42,7 +37,7 @@ class StagedAppend:
         if levels:
             writer = writer.partitionBy(*levels)
         try:
-            writer.options(**_DIRECT_COMMIT).save(self._staging.path)
+            writer.save(self._staging.path)
         except Exception:
             self._staging.remove()
             raise
@@ -74,6 +69,6 @@ def _publish(folder: Folder, moves: Mapping[str, str]) -> None:
             if not folder.has(target):
                 raise
 
-    with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+    with ThreadPoolExecutor(min(len(moves) // _MOVES_PER_THREAD + 1, _MOST_THREADS)) as pool:
         list(pool.map(folder.make, {posixpath.dirname(target) for target in moves.values()}))
         list(pool.map(move, moves.keys(), moves.values()))

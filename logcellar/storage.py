@@ -29,7 +29,7 @@ def work_path(spark: SparkSession, purpose: str) -> str:
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers, which take every path for a pattern, take this one literally."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 class StoredFile(NamedTuple):
@@ -61,11 +61,12 @@ class Folder:
 
     def exists(self) -> bool:
         """Tell whether the folder is there. Anything but a clear yes or no is raised."""
-        if not self._fs.exists(self._root):
-            return False
-        if not self._fs.getFileStatus(self._root).isDirectory():
+        if self.is_file():
             raise NotADirectoryError(self.path)
-        return True
+        return self._fs.exists(self._root)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._root)
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))

@@ -10,18 +10,22 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logcellar import frames, schemas
-from logcellar.functions.clock import utc_day
+from logcellar.functions.clock import DAY, utc_day
+from logcellar.functions.text import byte_length
+from logcellar.operators.skew import BatchShape, sorted_unique
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.sources.listing import topic_of_folder
 from logcellar.sources.staging import StagedAppend, finish_appends
 from logcellar.storage import STRICT_READ, Folder, escape_glob
 from logcellar.streaming.batches import each_batch
 
 _LISTED_DAYS = 64
+_MESSAGE_ID_BYTES = 16
 
 
 class DayArchive:
@@ -31,7 +35,8 @@ class DayArchive:
     """
 
     _schema = f"{schemas.LOG}, day DATE"
-    _identity = RECORD
+    _identity = "offset"
+    """The column that is equal for the rows of a partition that count as copies."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -50,49 +55,67 @@ class DayArchive:
     def _identified(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _one_each(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
-
     def _append_new(self, batch: DataFrame, _batch_id: int) -> None:
         # Spark's default timestamp type has no Parquet statistics. The session is the stream's own.
         batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        if not self.folder.glob("topic=*"):
-            self._append(self._one_each(batch))
-            return
         with frames.cached(batch):
-            known = self._already_stored(batch)
-            self._append(self._one_each(batch).join(known, self._identity, "left_anti"))
-
-    def _already_stored(self, batch: DataFrame) -> DataFrame:
-        """Return the identities in the archive that a batch repeats."""
-        nearby, n_rows = _stretches_of(batch)
-        arriving = batch.select(*self._identity)
-        arriving = F.broadcast(arriving) if n_rows <= frames.BROADCAST_ROWS else arriving.distinct()
-        stored = self._stored().where(nearby).select(*self._identity)
-        return stored.join(arriving, self._identity, "left_semi")
-
-    def _append(self, rows: DataFrame) -> None:
-        gathered = rows.hint("rebalance", "topic", "day")
-        ordered = gathered.sortWithinPartitions("topic", "day", "timestamp")
-        StagedAppend(self.folder, ordered.write.format("parquet"), "topic", "day").commit()
+            stretches = self._stretches_of(batch)
+            if not stretches:
+                return
+            shape = BatchShape(
+                n_rows=sum(stretch.n_rows for stretch in stretches),
+                n_bytes=sum(stretch.n_bytes for stretch in stretches),
+                most_copies=max(stretch.most_copies or 1 for stretch in stretches),
+            )
+            order = ["topic", "day", "timestamp", "partition", self._identity]
+            rows = sorted_unique(self._not_stored_yet(batch, stretches, shape), order, shape)
+            StagedAppend(self.folder, rows.write.format("parquet"), "topic", "day").commit()
+
+    def _stretches_of(self, batch: DataFrame) -> list[Row]:
+        """Describe the times that a batch covers: day by day, or as a whole if they are many."""
+        micros = F.unix_micros("timestamp")
+        commonest = F.call_function("approx_top_k", F.xxhash64(*PARTITION, self._identity), F.lit(1))
+        stretch = [
+            F.min(micros).alias("first"),
+            F.max(micros).alias("last"),
+            F.count("*").alias("n_rows"),
+            F.sum(byte_length(F.col("key")) + byte_length(F.col("value"))).alias("n_bytes"),
+            F.get(commonest, 0)["count"].alias("most_copies"),
+        ]
+        by_day = batch.groupBy("day").agg(*stretch).take(_LISTED_DAYS + 1)
+        if len(by_day) <= _LISTED_DAYS:
+            return by_day
+        return batch.groupBy(F.col("day").isNull()).agg(*stretch).take(2)
+
+    def _not_stored_yet(self, batch: DataFrame, stretches: list[Row], shape: BatchShape) -> DataFrame:
+        """Drop the rows that earlier batches brought. A small batch is sent to the stored rows."""
+        if not self.folder.glob("topic=*"):
+            return batch
+        identity = [*PARTITION, self._identity]
+        arriving = batch.select(*identity)
+        is_small = shape.n_rows <= frames.BROADCAST_ROWS
+        arriving = F.broadcast(arriving) if is_small else arriving.distinct()
+        nearby = self._stored().where(reduce(or_, map(_within, stretches))).select(*identity)
+        repeated = nearby.join(arriving, identity, "left_semi")
+        return batch.join(frames.broadcast_if_small(repeated), identity, "left_anti")
 
     def _stored(self) -> DataFrame:
         if not self.folder.glob("topic=*"):
             return frames.local_frame(self.spark, [], self._schema)
         reader = self.spark.read.schema(self._schema).options(**STRICT_READ)
-        return reader.parquet(escape_glob(self.folder.path)).fillna("", ["topic"])
+        return reader.parquet(escape_glob(self.folder.path)).withColumn("topic", topic_of_folder())
 
 
 class MessageArchive(DayArchive):
     """Keeps each message once, even if its producer sent it again under a new offset.
 
     Records are the same message if partition, key, value and a non-null timestamp are equal.
-    Partitions must arrive in offset order for the first sending to be the one that is kept. A
-    SHA-256 of the message is stored with it, so later batches never read old payloads.
+    Partitions must arrive in offset order for the first sending to be the one that is kept. 128
+    bits of the message's SHA-256 are stored with it, so later batches never read old payloads.
     """
 
     _schema = f"{DayArchive._schema}, message_id BINARY"
-    _identity = [*PARTITION, "message_id"]
+    _identity = "message_id"
 
     def _identified(self, rows: DataFrame) -> DataFrame:
         key, value, sent_at = F.col("key"), F.col("value"), F.unix_micros("timestamp")
@@ -106,27 +129,17 @@ class MessageArchive(DayArchive):
         )
         nothing = F.lit(b"")
         message = F.concat(header.cast("binary"), F.nvl(key, nothing), F.nvl(value, nothing))
-        return rows.withColumn("message_id", F.unhex(F.sha2(message, 256)))
-
-    def _one_each(self, rows: DataFrame) -> DataFrame:
-        message = [name for name in rows.columns if name != "offset"]
-        return rows.groupBy(*message).agg(F.min("offset").alias("offset"))
-
-
-def _stretches_of(batch: DataFrame) -> tuple[Column, int]:
-    """Return a filter for the times that a batch covers in each of its days, and its row count."""
-    micros = F.unix_micros("timestamp")
-    stretch = [F.min(micros).alias("first"), F.max(micros).alias("last"), F.count("*").alias("n")]
-    stretches = batch.groupBy("day").agg(*stretch).take(_LISTED_DAYS + 1)
-    if len(stretches) > _LISTED_DAYS:
-        stretches = batch.groupBy(F.col("day").isNull()).agg(*stretch).take(2)
-
-    def covered(first: int | None, last: int | None) -> Column:
-        day, timestamp = F.col("day"), F.col("timestamp")
-        if first is None:
-            return day.isNull() & timestamp.isNull()
-        start, end = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-        return day.between(utc_day(start), utc_day(end)) & timestamp.between(start, end)
-
-    nearby = reduce(or_, (covered(row.first, row.last) for row in stretches), F.lit(False))
-    return nearby, sum(row.n for row in stretches)
+        digest = F.unhex(F.sha2(message, 256))
+        return rows.withColumn("message_id", F.substring(digest, 1, _MESSAGE_ID_BYTES))
+
+
+def _within(stretch: Row) -> Column:
+    """A filter of literals, so that it prunes both day folders and Parquet row groups."""
+    if stretch.first is None:
+        return F.expr("day IS NULL AND timestamp IS NULL")
+    return F.expr(
+        f"day BETWEEN date_from_unix_date({stretch.first // DAY})"
+        f" AND date_from_unix_date({stretch.last // DAY})"
+        f" AND timestamp BETWEEN timestamp_micros({stretch.first})"
+        f" AND timestamp_micros({stretch.last})"
+    )

@@ -11,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logcellar.frames import cached, fetch_metadata, save_table
 from logcellar.functions.clock import floor_div
+from logcellar.functions.text import byte_length
 from logcellar.operators import offset_sets
 from logcellar.operators.records import best_copies, payloads
+from logcellar.operators.skew import BatchShape, sorted_unique
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.log import LogSource
 from logcellar.sources.partitioned_archive import PartitionedArchive
@@ -73,24 +75,24 @@ class _ExactlyOnceWriter:
             scratch.remove()
 
     def _write(self, rows: DataFrame, scratch: str) -> None:
-        spans, has_copies = _spans(rows)
+        contents = _Contents(rows)
         reaching_back = {
-            _partition(span): span.first_offset
-            for span in spans
-            if span.first_offset < self._ends.get(_partition(span), 0)
+            at: span.first_offset
+            for at, span in contents.spans.items()
+            if span.first_offset < self._ends.get(at, 0)
         }
         if reaching_back:
             stored = offset_sets.to_words(self._archive.read_from(reaching_back))
             rows = save_table(offset_sets.rows_not_in(rows, stored), f"{scratch}/unseen")
-            spans, has_copies = _spans(rows)
+            contents = _Contents(rows)
 
-        largest = max((span.n_rows for span in spans), default=0)
+        largest = max((span.n_rows for span in contents.spans.values()), default=0)
         if self._limit is not None and largest > self._limit:
             self._append_in_slices(rows, math.ceil(largest / self._limit), f"{scratch}/slices")
-        elif has_copies:
-            self._append(rows.distinct().hint("rebalance", *PARTITION), spans)
+        elif contents.is_tidy:
+            self._append(rows, contents)
         else:
-            self._append(rows, spans)
+            self._append(sorted_unique(rows, RECORD, contents.shape), contents)
 
     def _append_in_slices(self, rows: DataFrame, n_slices: int, path: str) -> None:
         """Sort the backlog into slices once, so that each batch reads only its own."""
@@ -100,28 +102,63 @@ class _ExactlyOnceWriter:
         reader = rows.sparkSession.read.schema(rows.schema)
         for number in range(n_slices):
             part = reader.parquet(escape_glob(f"{path}/slice={number}"))
-            self._append(part, _spans(part)[0])
+            self._append(part, _Contents(part))
 
-    def _append(self, rows: DataFrame, spans: tuple[Span, ...]) -> None:
+    def _append(self, rows: DataFrame, contents: _Contents) -> None:
         batch_id, self._next_id = self._next_id, self._next_id + 1
-        ends = {_partition(span): span.last_offset + 1 for span in spans}
+        ends = {at: span.last_offset + 1 for at, span in contents.spans.items()}
         if ends:
             self._archive.append_batch(rows, batch_id, ends)
-        for partition, end in ends.items():
-            self._ends[partition] = max(end, self._ends.get(partition, 0))
-        n_rows = sum(span.n_rows for span in spans)
-        self._on_batch(BatchReport(self._archive.folder.path, batch_id, n_rows, spans))
-
-
-def _spans(rows: DataFrame) -> tuple[tuple[Span, ...], bool]:
-    """Return the distinct records per partition, and whether any record came more than once."""
-    summary = sorted(fetch_metadata(offset_sets.offset_summary(rows, PARTITION), "partitions"))
-    spans = tuple(
-        Span(row.topic, row.partition, row.first_offset, row.last_offset, row.n_offsets)
-        for row in summary
-    )
-    return spans, any(row.n_rows > row.n_offsets for row in summary)
-
-
-def _partition(span: Span) -> TopicPartition:
-    return TopicPartition(span.topic, span.partition)
+        for at, end in ends.items():
+            self._ends[at] = max(end, self._ends.get(at, 0))
+        spans = tuple(contents.spans.values())
+        self._on_batch(BatchReport(self._archive.folder.path, batch_id, contents.n_records, spans))
+
+
+class _Contents:
+    """What some rows hold, found in one pass that shuffles a row per 64 offsets."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        words = (
+            rows.withColumn("task", F.spark_partition_id())
+            .groupBy(*PARTITION, offset_sets.word_column())
+            .agg(
+                offset_sets.mask_where().alias("mask"),
+                F.count("*").alias("n_rows"),
+                F.sum(byte_length(F.col("value"))).alias("n_bytes"),
+                F.min("offset").alias("first_offset"),
+                F.max("offset").alias("last_offset"),
+                F.min("task").alias("first_task"),
+                F.max("task").alias("last_task"),
+            )
+        )
+        per_partition = words.groupBy(*PARTITION).agg(
+            F.min("first_offset").alias("first"),
+            F.max("last_offset").alias("last"),
+            F.sum(F.bit_count("mask")).alias("n_records"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.max("n_rows").alias("fullest_word"),
+            F.min("first_task").alias("first_task"),
+            F.max("last_task").alias("last_task"),
+        )
+        self._found = sorted(fetch_metadata(per_partition, "partitions"))
+        self.spans = {
+            TopicPartition(row.topic, row.partition): Span(
+                row.topic, row.partition, row.first, row.last, row.n_records
+            )
+            for row in self._found
+        }
+        self.n_records = sum(row.n_records for row in self._found)
+        self.shape = BatchShape(
+            n_rows=sum(row.n_rows for row in self._found),
+            n_bytes=sum(row.n_bytes for row in self._found),
+            most_copies=max((row.fullest_word for row in self._found), default=0),
+        )
+
+    @property
+    def is_tidy(self) -> bool:
+        """Whether there are no copies, and writing the rows where they lie gives few files."""
+        n_tasks = max((row.last_task + 1 for row in self._found), default=0)
+        most_files = sum(row.last_task - row.first_task + 1 for row in self._found)
+        return self.n_records == self.shape.n_rows and most_files <= len(self._found) + n_tasks

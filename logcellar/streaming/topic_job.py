@@ -15,6 +15,7 @@ from logcellar.operators.records import offset_and_value, payloads
 from logcellar.sources.flat_archive import FlatArchive, TopicFolders
 from logcellar.sources.log import LogSource
 from logcellar.sources.positions import Positions, Reset, TopicPartition
+from logcellar.sources.staging import finish_appends
 from logcellar.streaming.batches import BatchReport, OnBatch, each_batch, log_report
 
 
@@ -90,6 +91,7 @@ def archive_by_topic(
     Every batch is reported once per topic, with the topic as the report's target. A topic
     without rows in a batch gets neither a file nor a folder.
     """
+    finish_appends(folders.folder)
     stream = payloads(source.open(positions, unlisted, topics)).drop("partition")
 
     def save(batch: DataFrame, batch_id: int) -> None:
