@@ -51,7 +51,7 @@ def sorted_unique(rows: DataFrame, keys: Sequence[str], shape: BatchShape) -> Da
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(math.ceil(size / TASK_BYTES), min(size // _SMALL_TASK_BYTES + 1, cores))
     thinned = merged(rows) if shape.most_copies > COPIES_PER_CHUNK else rows
-    return merged(thinned.repartitionByRange(n_tasks, *keys))
+    return merged(thinned.repartitionByRange(n_tasks, *keys)).sortWithinPartitions(*keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:

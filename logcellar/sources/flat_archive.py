@@ -33,8 +33,6 @@ ROWS_PER_FILE = 1_000_000
 WHOLE_FILE_BYTES = 256 * 1024 * 1024
 """The largest file that is read as one piece of text."""
 
-_TEXT_FIELDS = "raw_offset STRING, value STRING"
-
 
 class FlatArchive:
     """One folder of flat files. Its row count is the position at which its job resumes."""
@@ -54,32 +52,30 @@ class FlatArchive:
         StagedAppend(self.folder, _writer(rows.observe(seen, F.count("*").alias("n")))).commit()
         return seen.get["n"]
 
+    def read(self) -> DataFrame:
+        """Return every record's `offset`, null if it is no number, and `value`."""
+        return self._scan("offset BIGINT, value STRING")
+
     def read_text(self) -> DataFrame:
         """Return every record's first two fields as text: `raw_offset` and `value`."""
-        if not self.folder.exists():
-            return local_frame(self.spark, [], _TEXT_FIELDS)
-        reader = self.spark.read.schema(_TEXT_FIELDS).options(**MULTI_LINE_CSV)
-        return reader.option("recursiveFileLookup", True).csv(escape_glob(self.folder.path))
-
-    def read(self) -> DataFrame:
-        """Return every record's `offset`, null for a bad one, and `value`."""
-        return _typed(self.read_text())
+        return self._scan("raw_offset STRING, value STRING")
 
     def salvage(self) -> DataFrame:
-        """Like `read`, for a folder in which earlier writers may have left cut-off files.
+        """Like `read`, but strictly by `flat_format`, for a folder that may hold damaged files.
 
-        Spark's CSV reader counts such files rightly, but invents or drops a character when the
-        cut falls next to a quote. Only files too large to take in whole are left to it.
+        Spark's CSV reader counts such files rightly, but invents or drops a character when a
+        file is cut off next to a quote. Only files too large to take in whole are left to it.
         """
         if not self.folder.exists():
             return self.read()
         files = whole_files(self.folder).where(F.col("length") <= WHOLE_FILE_BYTES)
         large = self.read_text().where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
-        return flat_format.records(files).select("offset", "value").unionByName(_typed(large))
+        streamed = large.select(parse_digits(F.col("raw_offset")).alias("offset"), "value")
+        return flat_format.records(files).select("offset", "value").unionByName(streamed)
 
     def count(self) -> int:
         """Count the records, bad and repeated ones included."""
-        return self.read_text().count()
+        return self.read_text().count() if self.folder.exists() else 0
 
     def resume_offset(self) -> int:
         """Return the offset at which to go on: the number of records archived so far.
@@ -90,6 +86,12 @@ class FlatArchive:
         finish_appends(self.folder)
         return self.count()
 
+    def _scan(self, schema: str) -> DataFrame:
+        if not self.folder.exists():
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, **MULTI_LINE_CSV)
+        return reader.csv(escape_glob(self.folder.path))
+
 
 class TopicFolders:
     """One flat archive per topic, in folders `topic=<name>`, all filled by a single write."""
@@ -116,7 +118,3 @@ def _writer(rows: DataFrame, *levels: str) -> DataFrameWriter:
     # Left to the CSV writer, stripping would come after the decision to quote.
     stored = rows.select(*levels, "offset", strip_blanks(F.col("value")).alias("value"))
     return stored.write.format("csv").options(lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
-
-
-def _typed(fields: DataFrame) -> DataFrame:
-    return fields.select(parse_digits(F.col("raw_offset")).alias("offset"), "value")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logcellar.frames import local_frame
-from logcellar.schemas import PARTITION
+from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.flat_archive import MULTI_LINE_CSV, ROWS_PER_FILE
 from logcellar.sources.listing import parse_topic_folder, topic_of_folder, whole_files
 from logcellar.sources.positions import (
@@ -117,20 +117,15 @@ class PartitionedArchive:
         if not self.folder.exists():
             return {}
         finish_appends(self.folder)
-        unlabelled = self.read_with_origin().where(_batch_end(F.col("file_name")).isNull())
-        highest = unlabelled.select(*PARTITION, "offset").unionByName(self._labelled_offsets())
-        positions = fetch_positions(next_offsets(highest))
-        if any(at.partition is None for at in positions):
-            raise ValueError(f"{self.folder.path} holds files outside topic and partition folders")
-        return positions
-
-    def _labelled_offsets(self) -> DataFrame:
-        """Return the highest offset that each batch file's name vouches for."""
         if not self.folder.glob("topic=*"):
-            return local_frame(self.spark, [], "topic STRING, partition INT, offset BIGINT")
-        files = whole_files(self.folder, "topic STRING, partition INT")
-        highest = _batch_end(F.col("file_name")) - 1
-        return files.select(topic_of_folder(), "partition", highest.alias("offset"))
+            if self.read().inputFiles():
+                raise ValueError(f"{self.folder.path} holds files outside topic folders")
+            return {}
+        end = _batch_end(F.col("file_name"))
+        listed = whole_files(self.folder, "topic STRING, partition INT")
+        named = listed.select(topic_of_folder(), "partition", (end - 1).alias("offset"))
+        scanned = self.read_with_origin().where(end.isNull()).select(*RECORD)
+        return fetch_positions(next_offsets(named.unionByName(scanned)))
 
     def _writer(self, rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
         ordered = rows.select(*self._columns).sortWithinPartitions(*PARTITION, "offset")

@@ -38,9 +38,14 @@ class JobArguments:
     @classmethod
     def parse(cls, folder: str | None, topic: str | None, interval: str | None) -> JobArguments:
         """Check arguments as someone typed them, and raise ValueError for the first bad one."""
-        if not re.fullmatch(DIGITS, interval or ""):
-            raise ValueError(f"the interval must be a whole number of ms, not {interval!r}")
-        return cls(folder, topic, int(interval))
+        return cls(folder, topic, parse_interval(interval))
+
+
+def parse_interval(text: str | None) -> int:
+    """Read a batch interval: plain digits for a number of milliseconds above 0."""
+    if not re.fullmatch(DIGITS, text or "") or not int(text):
+        raise ValueError(f"the interval must be a whole number of ms above 0, not {text!r}")
+    return int(text)
 
 
 def archive_topic(
