@@ -33,7 +33,7 @@ def audit_counts(batch_log: DataFrame, listing: DataFrame, archive: DataFrame) -
 
 
 def run_history(batch_log: DataFrame) -> DataFrame:
-    """Sum up each run, with the downtime since the topic's previous run; negative if they overlap."""
+    """Sum up each run, with the downtime since its topic's previous run; negative on overlap."""
     runs = (
         batch_log.distinct()
         .groupBy("topic", "run_id")

@@ -1,7 +1,7 @@
 """Connected components by randomised contraction.
 
-In each pass the edges are cut into ranges of bounded size, every task contracts what is connected
-within its range, and the edges between the contracted nodes form the next, smaller graph.
+In each pass the edges are cut into ranges of bounded size, every task merges what is connected
+within its range, and the edges between the merged nodes form the next, smaller graph.
 Representatives are chosen in a fresh pseudo-random order per pass, which removes a constant share
 of the nodes in expectation, so even a chain takes a logarithmic number of passes (Bögeholz, Brand
 and Todor, "In-database connected component analysis", ICDE 2020).

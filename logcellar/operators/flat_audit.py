@@ -33,7 +33,7 @@ def folder_topics(jobs: DataFrame) -> DataFrame:
 
 
 def audit_resume_rule(files: DataFrame) -> DataFrame:
-    """Tell per folder whether resuming at its row count is `safe`, `skips`, `repeats` or has `holes`.
+    """Tell per folder what resuming at its row count means: `safe`, `skips`, `repeats`, `holes`.
 
     The rule is right only for a folder that holds offsets 0 to N-1 once each and nothing else.
     `n_lines` is the count that a reader which ignores quotes would resume at.
@@ -111,12 +111,16 @@ def match_with_log(records: DataFrame, log: DataFrame, routes: DataFrame) -> Dat
     partition, however often the record came. Both sides meet in a single shuffle.
     """
     expected = log.join(broadcast_if_small(routes), "topic").select(
-        "folder", "offset", flat_text(F.col("value")).alias("value"), F.struct(*PARTITION).alias("at")
+        "folder",
+        "offset",
+        flat_text(F.col("value")).alias("value"),
+        F.struct(*PARTITION).alias("origin"),
     )
+    n_stored = F.count_if(F.col("origin").isNull())
     return (
         records.unionByName(expected, allowMissingColumns=True)
         .groupBy(*records.columns)
-        .agg(F.count_if(F.col("at").isNull()).alias("n_stored"), F.collect_set("at").alias("origins"))
+        .agg(n_stored.alias("n_stored"), F.collect_set("origin").alias("origins"))
     )
 
 

@@ -83,7 +83,7 @@ def merge_log(log: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def repair(log: DataFrame, archive: DataFrame, target: str) -> DataFrame:
-    """Write `merge_log` as a new archive and return it as stored, with what happened to each row."""
+    """Write `merge_log` as a new archive and return it as stored, with each row's `action`."""
     _quarantine_unreadable(archive, target)
     repaired = PartitionedArchive(
         log.sparkSession, f"{target}/{ARCHIVE}", notes="action STRING, n_copies BIGINT"

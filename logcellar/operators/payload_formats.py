@@ -10,8 +10,9 @@ from logcellar.functions.text import DIGITS, null_if_empty, strip_blanks
 from logcellar.schemas import RECORD
 from logcellar.storage import escape_glob
 
-_JSON_STRING_VALUE = r'(?s)(?<=":)\s*+"(?:[^"\\]++|\\.)*+"'
+_JSON_STRING_VALUE = r'(?s)":\s*+"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"\d++(?:\.\d++)?"
+_UNEVEN_SPACE = r"[\t-\r]\s*+| \s++"
 _PROSE = r"""\p{L}[\p{L}\p{M}\p{So}\p{Z}\p{Cf}.,;:!?'"()-]*+"""
 
 
@@ -130,9 +131,9 @@ def match_formats(archive: DataFrame, formats: DataFrame) -> DataFrame:
 
 
 def _template(value: Column) -> Column:
-    masked = F.regexp_replace(strip_blanks(value), _JSON_STRING_VALUE, '"*"')
+    masked = F.regexp_replace(strip_blanks(value), _JSON_STRING_VALUE, '":"*"')
     masked = F.regexp_replace(masked, _NUMBER, "#")
-    return null_if_empty(F.regexp_replace(masked, r"\s++", " "))
+    return null_if_empty(F.regexp_replace(masked, _UNEVEN_SPACE, " "))
 
 
 def _outline(template: Column) -> Column:

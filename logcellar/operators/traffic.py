@@ -41,7 +41,8 @@ def size_intervals(log: DataFrame, intervals_ms: Sequence[int]) -> DataFrame:
     interval, slot = F.col("interval_ms"), F.col("slot")
     batches = (
         ticks.withColumn("interval_ms", F.explode(F.lit(list(intervals_ms)).cast("array<long>")))
-        .groupBy("topic", interval, clock.floor_div(F.col("tick") * tick_ms, interval).alias("slot"))
+        .withColumn("slot", clock.floor_div(F.col("tick") * tick_ms, interval))
+        .groupBy("topic", interval, slot)
         .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("partition").alias("n_files"))
     )
     busiest = F.max_by(slot, F.struct("n_rows", -slot))

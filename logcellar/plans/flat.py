@@ -67,7 +67,7 @@ SELECT *, 'extra' FROM (FROM actual EXCEPT ALL FROM expected)
 
 
 def flat_archive_migrate(spark: SparkSession, folder: str) -> DataFrame:
-    """Move the flat archives to the partitioned layout, recovering each row's place from the log."""
+    """Move the flat archives to the partitioned layout, finding each row's place in the log."""
     return flat_audit.migrate(*_files_jobs_and_log(spark, folder), work_path(spark, "migrated"))
 
 

@@ -12,8 +12,8 @@ from logcellar.storage import STRICT_READ, Folder, escape_glob
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-# What Spark calls the folder of an empty name. It reads that name back as null.
-_FOLDER_OF_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+FOLDER_OF_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+"""What Spark calls the folder of a null or empty value. It reads that name back as null."""
 
 
 def whole_files(folder: Folder, levels: str = "") -> DataFrame:
@@ -39,4 +39,4 @@ def topic_of_folder() -> Column:
 
 def parse_topic_folder(folder_name: str) -> str:
     topic = unquote(folder_name.removeprefix("topic="))
-    return "" if topic == _FOLDER_OF_EMPTY_NAME else topic
+    return "" if topic == FOLDER_OF_NO_VALUE else topic

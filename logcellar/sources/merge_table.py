@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from logcellar.frames import local_frame
 from logcellar.storage import STRICT_READ, Folder, OwnFolder, escape_glob
 
-REWRITE_BYTES = 64 * 1024 * 1024
+REWRITE_BYTES = 16 * 1024 * 1024
 """Up to this size a table is simply rewritten with every batch."""
 
 _COMPLETE = "_COMPLETE"
@@ -80,6 +80,13 @@ class MergeTable:
         parts = self._current_parts()
         return self._combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
+    def read_unmerged(self) -> DataFrame:
+        """Return the stored rows without a shuffle. A key may have one in each part."""
+        return self._scan(self._current_parts())
+
+    def is_new(self) -> bool:
+        return not self._current_parts()
+
     def obsolete_folders(self) -> list[str]:
         """List the subfolders that no longer count. Remove them while the job is stopped."""
         current = {part.name for part in self._current_parts()}

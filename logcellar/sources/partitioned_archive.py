@@ -36,6 +36,7 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {**MULTI_LINE_CSV, "nullValue": None}
 
 _BATCH_FILE = r"\Abatch-\d+-next-(\d+)-part-"
+_STRETCH_BITS = 19
 
 
 class PartitionedArchive:
@@ -53,12 +54,8 @@ class PartitionedArchive:
         self._columns = StructType.fromDDL(self._schema).names
 
     def create(self, rows: DataFrame) -> PartitionedArchive:
-        """Write a new archive. It is complete once `_SUCCESS` is there; an existing one is an error.
-
-        Rows are gathered by partition to keep files few, and Spark splits an oversized partition
-        over several tasks.
-        """
-        return self.create_as_arranged(rows.hint("rebalance", *PARTITION), ROWS_PER_FILE)
+        """Write a new archive, which is complete once `_SUCCESS` is there. Never overwrites."""
+        return self.create_as_arranged(gathered(rows), ROWS_PER_FILE)
 
     def create_as_arranged(self, rows: DataFrame, rows_per_file: int) -> PartitionedArchive:
         """Like `create`, but each task writes the rows it has, cut into files of a given size."""
@@ -71,7 +68,7 @@ class PartitionedArchive:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving earlier files alone."""
-        self.stage(rows.hint("rebalance", *PARTITION)).commit()
+        self.stage(gathered(rows)).commit()
 
     def append_batch(self, rows: DataFrame, batch_id: int, ends: Positions) -> None:
         """Add a stream's batch. `ends` holds its highest offset plus 1 in each partition."""
@@ -134,6 +131,15 @@ class PartitionedArchive:
         )
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Bring neighbouring offsets together, so that they make few files.
+
+    A large partition is cut into stretches, and Spark splits a stretch further if copies swell it.
+    """
+    stretches = rows.withColumn("_stretch", F.shiftright("offset", _STRETCH_BITS))
+    return stretches.hint("rebalance", *PARTITION, "_stretch").drop("_stretch")
+
+
 def _is_batch_file(file_name: Column) -> Column:
     # Checked for every row, so plain text tests come before any pattern.
     return file_name.startswith("batch-") & file_name.contains("-next-")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Mapping
 from enum import Enum
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from logcellar import frames
 from logcellar.schemas import PARTITION, POSITIONS
 
-_PUSHDOWN_TOPICS = 32
+_PUSHDOWN_TESTS = 16
 
 
 class TopicPartition(NamedTuple):
@@ -72,27 +71,30 @@ def seek(rows: DataFrame, positions: Positions, keep_unlisted: bool) -> DataFram
 
 
 def _not_long_past(positions: Positions) -> Column:
-    """Rule out offsets below the lowest position of their topic.
+    """Rule out most offsets below their position, by a test that reaches Parquet's statistics.
 
-    Made of literals only, the test reaches Parquet and skips files that were read long ago. It
-    is exact for a single position.
+    A test per partition would be too slow to run on each row. So a topic's partitions share one
+    at their lowest position, and only those furthest ahead of that get their own. The result is
+    exact for a single position.
     """
     by_topic = defaultdict(dict)
     for (topic, partition), offset in positions.items():
         by_topic[topic][partition] = offset
-    if len(by_topic) > _PUSHDOWN_TOPICS:
-        return F.lit(True)
-    tests = [
-        (F.col("topic") != topic)
-        | (F.col("offset") >= min(offsets.values()))
-        | _none_of(F.col("partition"), sorted(offsets))
-        for topic, offsets in by_topic.items()
-    ]
-    return reduce(and_, tests, F.lit(True))
-
-
-def _none_of(number: Column, rising: list[int]) -> Column:
-    """`NOT IN`, written as a range where it is one, which file statistics can rule out."""
-    if rising[-1] - rising[0] + 1 == len(rising):
-        return (number < rising[0]) | (number > rising[-1])
-    return ~number.isin(rising)
+    lowest = {topic: min(offsets.values()) for topic, offsets in by_topic.items()}
+    tests = [_not_below(lowest[topic], topic, sorted(by_topic[topic])) for topic in by_topic]
+    leads = [(offset - lowest[at[0]], offset, at) for at, offset in positions.items()]
+    for lead, offset, (topic, partition) in heapq.nlargest(_PUSHDOWN_TESTS, leads):
+        if lead:
+            tests.append(_not_below(offset, topic, [partition]))
+    return F.expr(" AND ".join(tests[:_PUSHDOWN_TESTS]) or "true")
+
+
+def _not_below(offset: int, topic: str, partitions: list[int]) -> str:
+    first, last = partitions[0], partitions[-1]
+    if last - first + 1 == len(partitions):
+        elsewhere = f"partition < {first} OR partition > {last}"
+    else:
+        elsewhere = f"partition NOT IN ({', '.join(map(str, partitions))})"
+    # In hexadecimal a name needs no escaping.
+    name = f"CAST(X'{topic.encode().hex()}' AS STRING)"
+    return f"(offset >= {offset} OR {elsewhere} OR topic <> {name})"

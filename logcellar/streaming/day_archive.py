@@ -7,19 +7,16 @@ stretches of the days it touches. That also makes a batch that is delivered agai
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logcellar import frames, schemas
-from logcellar.functions.clock import DAY, utc_day
+from logcellar.functions.clock import utc_day
 from logcellar.functions.text import byte_length
 from logcellar.operators.skew import BatchShape, sorted_unique
 from logcellar.schemas import PARTITION, RECORD
-from logcellar.sources.listing import topic_of_folder
+from logcellar.sources.listing import FOLDER_OF_NO_VALUE, topic_of_folder
 from logcellar.sources.staging import StagedAppend, finish_appends
 from logcellar.storage import STRICT_READ, Folder, escape_glob
 from logcellar.streaming.batches import each_batch
@@ -50,7 +47,11 @@ class DayArchive:
         return each_batch(self._identified(dated), self._append_new, interval_ms, checkpoint)
 
     def read(self) -> DataFrame:
-        return self._stored().select(*RECORD, "day", "key", "value", "timestamp")
+        if self.folder.glob("topic=*"):
+            stored = self._scan([""])
+        else:
+            stored = frames.local_frame(self.spark, [], self._schema)
+        return stored.select(*RECORD, "day", "key", "value", "timestamp")
 
     def _identified(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -68,42 +69,48 @@ class DayArchive:
                 most_copies=max(stretch.most_copies or 1 for stretch in stretches),
             )
             order = ["topic", "day", "timestamp", "partition", self._identity]
-            rows = sorted_unique(self._not_stored_yet(batch, stretches, shape), order, shape)
+            rows = sorted_unique(self._unseen(batch, stretches, shape.n_rows), order, shape)
             StagedAppend(self.folder, rows.write.format("parquet"), "topic", "day").commit()
 
     def _stretches_of(self, batch: DataFrame) -> list[Row]:
-        """Describe the times that a batch covers: day by day, or as a whole if they are many."""
-        micros = F.unix_micros("timestamp")
-        commonest = F.call_function("approx_top_k", F.xxhash64(*PARTITION, self._identity), F.lit(1))
+        """Describe the times that a batch covers: day by day, or as a whole if they are many.
+
+        Each row's `days` is a pattern for the names of its day folders.
+        """
+        micros, identity = F.unix_micros("timestamp"), F.xxhash64(*PARTITION, self._identity)
+        commonest = F.get(F.call_function("approx_top_k", identity, F.lit(1)), 0)
         stretch = [
             F.min(micros).alias("first"),
             F.max(micros).alias("last"),
             F.count("*").alias("n_rows"),
             F.sum(byte_length(F.col("key")) + byte_length(F.col("value"))).alias("n_bytes"),
-            F.get(commonest, 0)["count"].alias("most_copies"),
+            commonest["count"].alias("most_copies"),
         ]
-        by_day = batch.groupBy("day").agg(*stretch).take(_LISTED_DAYS + 1)
+        name = F.coalesce(F.col("day").cast("string"), F.lit(FOLDER_OF_NO_VALUE))
+        by_day = batch.groupBy("day").agg(*stretch).withColumn("days", name).take(_LISTED_DAYS + 1)
         if len(by_day) <= _LISTED_DAYS:
             return by_day
-        return batch.groupBy(F.col("day").isNull()).agg(*stretch).take(2)
+        timed_and_untimed = batch.groupBy(F.col("day").isNull()).agg(*stretch)
+        return timed_and_untimed.withColumn("days", F.lit("*")).take(2)
 
-    def _not_stored_yet(self, batch: DataFrame, stretches: list[Row], shape: BatchShape) -> DataFrame:
+    def _unseen(self, batch: DataFrame, stretches: list[Row], n_rows: int) -> DataFrame:
         """Drop the rows that earlier batches brought. A small batch is sent to the stored rows."""
-        if not self.folder.glob("topic=*"):
+        days = ",".join({stretch.days for stretch in stretches})
+        touched = [entry.name for entry in self.folder.glob(f"topic=*/day={{{days}}}")]
+        if not touched:
             return batch
         identity = [*PARTITION, self._identity]
         arriving = batch.select(*identity)
-        is_small = shape.n_rows <= frames.BROADCAST_ROWS
-        arriving = F.broadcast(arriving) if is_small else arriving.distinct()
-        nearby = self._stored().where(reduce(or_, map(_within, stretches))).select(*identity)
+        arriving = F.broadcast(arriving) if n_rows <= frames.BROADCAST_ROWS else arriving.distinct()
+        nearby = self._scan(touched).where(" OR ".join(map(_within, stretches))).select(*identity)
         repeated = nearby.join(arriving, identity, "left_semi")
         return batch.join(frames.broadcast_if_small(repeated), identity, "left_anti")
 
-    def _stored(self) -> DataFrame:
-        if not self.folder.glob("topic=*"):
-            return frames.local_frame(self.spark, [], self._schema)
+    def _scan(self, subfolders: list[str]) -> DataFrame:
+        paths = [escape_glob(f"{self.folder.path}/{name}") for name in subfolders]
         reader = self.spark.read.schema(self._schema).options(**STRICT_READ)
-        return reader.parquet(escape_glob(self.folder.path)).withColumn("topic", topic_of_folder())
+        rows = reader.option("basePath", self.folder.path).parquet(*paths)
+        return rows.withColumn("topic", topic_of_folder())
 
 
 class MessageArchive(DayArchive):
@@ -133,13 +140,9 @@ class MessageArchive(DayArchive):
         return rows.withColumn("message_id", F.substring(digest, 1, _MESSAGE_ID_BYTES))
 
 
-def _within(stretch: Row) -> Column:
-    """A filter of literals, so that it prunes both day folders and Parquet row groups."""
+def _within(stretch: Row) -> str:
+    """A condition on literals, so that it skips Parquet row groups."""
     if stretch.first is None:
-        return F.expr("day IS NULL AND timestamp IS NULL")
-    return F.expr(
-        f"day BETWEEN date_from_unix_date({stretch.first // DAY})"
-        f" AND date_from_unix_date({stretch.last // DAY})"
-        f" AND timestamp BETWEEN timestamp_micros({stretch.first})"
-        f" AND timestamp_micros({stretch.last})"
-    )
+        return "timestamp IS NULL"
+    first, last = f"timestamp_micros({stretch.first})", f"timestamp_micros({stretch.last})"
+    return f"(timestamp >= {first} AND timestamp <= {last})"

@@ -73,7 +73,7 @@ class Fleet:
             self.stop()
 
     def summary(self) -> DataFrame:
-        """Return one row per job of a stopped fleet, with its folder's record count as it is now."""
+        """Return one row per job of a stopped fleet, with its folder's present record count."""
         n_after = self._per_folder(FlatArchive.count)
         rows = [(job_id, "rejected", None, None, None) for job_id in self.rejected]
         for job_id, job in self.accepted.items():

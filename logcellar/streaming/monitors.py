@@ -20,8 +20,8 @@ class PartitionProgress(StreamView):
     """One row per partition with its position, its deliveries, distinct records and gaps.
 
     A second table remembers the offsets seen as bit masks, under the `offset` at which each word
-    starts. A batch is compared with the words it touches only, and adds the differences to the
-    progress table, which therefore stays small and is never recomputed.
+    starts. A batch is compared only with the words from its lowest offsets on, and adds the
+    differences to the progress table, which therefore stays small and is never recomputed.
     """
 
     schema = (
@@ -62,8 +62,10 @@ class PartitionProgress(StreamView):
         )
         with cached(arrived):
             words = _with_continuations(arrived)
-            lowest = arrived.groupBy(*PARTITION).agg(F.min("word_start").alias("next_offset"))
-            known = seek(self._seen.read(), fetch_positions(lowest), keep_unlisted=False)
+            known = self._seen.read_unmerged()
+            if not self._seen.is_new():
+                lowest = arrived.groupBy(*PARTITION).agg(F.min("word_start").alias("next_offset"))
+                known = seek(known, fetch_positions(lowest), keep_unlisted=False)
             changes = arrived.unionByName(_gains(words, known), allowMissingColumns=True)
             # In this order a crash between the two merges still compares with the older words.
             self.table.merge(changes, batch_id)

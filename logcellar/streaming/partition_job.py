@@ -17,7 +17,7 @@ from logcellar.operators.records import best_copies, payloads
 from logcellar.operators.skew import BatchShape, sorted_unique
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.log import LogSource
-from logcellar.sources.partitioned_archive import PartitionedArchive
+from logcellar.sources.partitioned_archive import PartitionedArchive, gathered
 from logcellar.sources.positions import Positions, Reset, TopicPartition
 from logcellar.storage import OwnFolder, escape_glob, work_path
 from logcellar.streaming.batches import BatchReport, OnBatch, Span, each_batch, log_report
@@ -98,7 +98,7 @@ class _ExactlyOnceWriter:
         """Sort the backlog into slices once, so that each batch reads only its own."""
         ranked = best_copies(rows).join(offset_sets.ranks(rows), RECORD)
         sliced = ranked.withColumn("slice", floor_div(F.col("rank"), self._limit)).drop("rank")
-        sliced.hint("rebalance", *PARTITION, "slice").write.partitionBy("slice").parquet(path)
+        gathered(sliced).write.partitionBy("slice").parquet(path)
         reader = rows.sparkSession.read.schema(rows.schema)
         for number in range(n_slices):
             part = reader.parquet(escape_glob(f"{path}/slice={number}"))

@@ -131,7 +131,8 @@ def _batch_log(random: Random) -> list[tuple]:
         end = start + timedelta(microseconds=random.randint(-(10**6), 5 * 10**6))
         topic = random.choice(TOPICS)
         n_rows = 7 if topic == TOPICS[1] else random.choice([0, 5, 12, 18, 300])
-        lines.append((batch_id, batch_id % 4, topic, start, random.choice([end, end, None]), n_rows))
+        finish = random.choice([end, end, None])
+        lines.append((batch_id, batch_id % 4, topic, start, finish, n_rows))
     return lines + lines[:5]
 
 

@@ -66,7 +66,8 @@ def flat_files(spark: SparkSession, contents: dict[str, str]) -> DataFrame:
 def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     columns = [column.split() for column in schemas.TABLES[name].split(",")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, schema), path)
 
 
 def files_in(folder: Path) -> dict[str, bytes]:

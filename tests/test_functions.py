@@ -21,7 +21,8 @@ def test_decoding_replaces_each_ill_formed_part_like_python(spark):
     samples = [bytes(random.choices(edges, k=random.randint(0, 6))) for _ in range(3000)]
     expected = {data: data.decode(errors="replace") for data in samples}
     check(spark, "BINARY", text.decode_utf8, expected | {None: None})
-    check(spark, "BINARY", text.is_utf8, {data: expected[data].encode() == data for data in samples})
+    unchanged = {data: expected[data].encode() == data for data in samples}
+    check(spark, "BINARY", text.is_utf8, unchanged)
 
 
 def test_flat_text_strips_only_characters_up_to_the_space(spark):

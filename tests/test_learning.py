@@ -24,7 +24,8 @@ WHERE "offset" IS NOT NULL AND value IS NOT NULL
 
 
 def test_held_out_rows_get_their_own_topic(spark, sample_tables):
-    truth = {row[:3]: row[3] for row in rows_of(run_sql(SHARED_ROWS_WITH_TRUE_TOPIC, sample_tables))}
+    shared_rows = rows_of(run_sql(SHARED_ROWS_WITH_TRUE_TOPIC, sample_tables))
+    truth = {row[:3]: row[3] for row in shared_rows}
     predictions = list(rows_of(flat.flat_topic_classifier(spark, sample_tables)).elements())
     assert sorted(row[:3] for row in predictions) == sorted(truth)
 

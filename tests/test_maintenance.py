@@ -1,4 +1,4 @@
-"""What the maintenance jobs leave on disk. Their returned rows are checked against SQL elsewhere."""
+"""What the maintenance jobs leave on disk. Their results are checked against SQL elsewhere."""
 
 from logcellar import FileLog, FlatArchive, PartitionedArchive, archive_topic
 from logcellar.operators import audit, flat_audit, maintenance, payload_formats
@@ -58,7 +58,7 @@ def test_compaction_writes_full_files_in_offset_order(spark, tmp_path):
 def test_expiry_moves_no_resume_position(spark, tmp_path):
     old, new = at(hours=-169), at()
     times = {1: old, 2: old, 3: at(hours=-168), 4: new, 5: old}
-    listing = [(file_id, "t", 0, f"{file_id}.csv", 1, time, None) for file_id, time in times.items()]
+    listing = [(n, "t", 0, f"{n}.csv", 1, time, None) for n, time in times.items()]
     rows = [stored(0), stored(9, file_id=2), stored(1, file_id=3), stored(2, file_id=99)]
     maintenance.expire(
         table(spark, "archive_rows", rows), table(spark, "archive_files", listing), str(tmp_path)
@@ -110,8 +110,9 @@ def test_migration_stores_each_placed_record_once(spark, tmp_path):
     )
     migrated = PartitionedArchive(spark, str(tmp_path / "archive"))
     assert_rows(migrated.read(), [("t", 0, 0, "padded")])
+    set_aside = parquet(spark, tmp_path / "quarantine")
     assert_rows(
-        parquet(spark, tmp_path / "quarantine").select("status", "offset", "raw_offset", "file_name"),
+        set_aside.select("status", "offset", "raw_offset", "file_name"),
         [("ambiguous", 1, None, None), ("unknown", 2, None, None), ("bad", None, "note", "1.csv")],
     )
 

@@ -9,8 +9,12 @@ from tests.comparing import assert_rows
 SCHEMA = "key BIGINT, n BIGINT"
 
 
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def counter(spark, path):
-    return MergeTable(spark, str(path), SCHEMA, lambda r: r.groupBy("key").agg(F.sum("n").alias("n")))
+    return MergeTable(spark, str(path), SCHEMA, add_up)
 
 
 def ones(spark, keys):

@@ -156,7 +156,9 @@ def die_before_the_checkpoint(archive):
     ("sabotage", "keep_checkpoint"),
     [(die_while_writing, True), (die_while_moving, False), (die_before_the_checkpoint, True)],
 )
-def test_a_crash_neither_loses_nor_doubles(spark, inbox, archive, folder, sabotage, keep_checkpoint):
+def test_a_crash_neither_loses_nor_doubles_a_record(
+    spark, inbox, archive, folder, sabotage, keep_checkpoint
+):
     checkpoint = str(folder.parent / "checkpoint") if keep_checkpoint else None
     run(inbox.deliver(records([0, 1])).log(), archive, checkpoint=checkpoint)
     finished = files_in(folder)

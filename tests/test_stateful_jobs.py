@@ -168,10 +168,13 @@ def test_late_rows_still_count_in_their_windows(spark, tmp_path):
 
 
 def test_a_late_row_splits_or_removes_an_idle_stretch(spark, tmp_path):
+    def sent(minute_by_offset):
+        return [record(n, time=at(minutes=minute)) for n, minute in minute_by_offset.items()]
+
     job = Restarted(spark, tmp_path, IdleStretches)
-    before = job.feed([record(n, time=at(minutes=minutes)) for n, minutes in [(5, 0), (6, 60), (7, 200)]])
+    before = job.feed(sent({5: 0, 6: 60, 7: 200}))
     assert_rows(before.select("resumed_offset"), [(6,), (7,)])
-    after = job.feed([record(n, time=at(minutes=minutes)) for n, minutes in [(8, 30), (9, 100), (1, 200)]])
+    after = job.feed(sent({8: 30, 9: 100, 1: 200}))
     assert_rows(
         after.drop("topic", "partition"),
         [(at(minutes=60), at(minutes=100), 9), (at(minutes=100), at(minutes=200), 1)],

@@ -76,7 +76,7 @@ def test_a_restart_goes_on_at_the_row_count(spark, inbox, folder):
     [([0, 1, 5], [6], [0, 1, 5, 5, 6]), ([0, 1, 1], [2, 3], [0, 1, 1, 3])],
     ids=["a gap repeats records", "a copy skips one"],
 )
-def test_the_row_count_rule_is_followed_even_where_it_errs(spark, inbox, folder, before, after, stored):
+def test_the_row_count_decides_even_where_it_errs(spark, inbox, folder, before, after, stored):
     run(inbox.deliver(records(before)).log(), folder)
     run(inbox.deliver(records(after)).log(), folder)
     assert offsets_in(spark, folder) == stored
