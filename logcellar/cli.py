@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logcellar.plans.catalog import JOBS
@@ -14,8 +14,23 @@ from logcellar.sources.kafka import KafkaLog
 from logcellar.sources.log import FileLog, LogSource
 from logcellar.sources.partitioned_archive import PartitionedArchive
 from logcellar.sources.positions import Reset
+from logcellar.streaming.day_archive import DayArchive, MessageArchive
+from logcellar.streaming.monitors import IdleStretches, PartitionProgress, Throughput
 from logcellar.streaming.partition_job import archive_partitions
+from logcellar.streaming.quarantine import CleanArchive
 from logcellar.streaming.topic_job import archive_topic, parse_interval
+from logcellar.streaming.views import LatestValues
+
+STORES = {
+    "days": DayArchive,
+    "messages": MessageArchive,
+    "clean": CleanArchive,
+    "latest": LatestValues,
+    "progress": PartitionProgress,
+    "throughput": Throughput,
+    "idle": IdleStretches,
+}
+"""What the command `follow` can keep of a log, and `read` can read back."""
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -52,10 +67,24 @@ def _archive_partitions(arguments: argparse.Namespace) -> None:
     )
 
 
+def _follow(arguments: argparse.Namespace) -> None:
+    source = _source(arguments)
+    stream = source.open({}, Reset.EARLIEST, arguments.topics or None)
+    store = STORES[arguments.store](source.spark, arguments.folder)
+    _run_to_end(store.follow(stream, None if arguments.drain else arguments.interval_ms))
+
+
+def _read(arguments: argparse.Namespace) -> None:
+    _deliver(STORES[arguments.store](_session(), arguments.folder).read(), arguments.output)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
-    result = JOBS[arguments.job](_session(), arguments.tables)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _deliver(JOBS[arguments.job](_session(), arguments.tables), arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -106,22 +135,41 @@ def _parser() -> argparse.ArgumentParser:
 
     partitions = commands.add_parser("partitions", help="archive topics losslessly, per partition")
     partitions.set_defaults(command=_archive_partitions)
-    partitions.add_argument("folder", type=_name)
-    partitions.add_argument("topics", nargs="*", type=_name, help="all topics if none is named")
-    partitions.add_argument("--interval-ms", type=_interval, default=3000)
     partitions.add_argument("--batch-limit", type=int, help="most records per partition and batch")
-    _add_source_options(partitions)
+    _add_subscription(partitions)
+
+    follow = commands.add_parser("follow", help="keep another kind of archive, or a monitor")
+    follow.set_defaults(command=_follow)
+    follow.add_argument("store", choices=STORES)
+    _add_subscription(follow)
+
+    read = commands.add_parser("read", help="read what `follow` has kept")
+    read.set_defaults(command=_read)
+    read.add_argument("store", choices=STORES)
+    read.add_argument("folder", type=_name)
+    _add_output_option(read)
 
     run = commands.add_parser("run", help="run a ready-made job over a folder of tables")
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("tables")
-    run.add_argument("--output", help="a new Parquet folder for the result; else it is previewed")
+    _add_output_option(run)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
     return parser
 
 
+def _add_output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new Parquet folder for the result, else a preview")
+
+
+def _add_subscription(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("folder", type=_name)
+    parser.add_argument("topics", nargs="*", type=_name, help="all topics if none is named")
+    parser.add_argument("--interval-ms", type=_interval, default=3000)
+    _add_source_options(parser)
+
+
 def _add_source_options(parser: argparse.ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--servers", help="the Kafka bootstrap servers")

@@ -25,7 +25,9 @@ def is_utf8(data: Column) -> Column:
 
 
 def strip_blanks(text: Column) -> Column:
-    return F.btrim(text, F.lit(BLANKS))
+    """Remove `BLANKS` from both ends. A look at the two end bytes spares most texts the work."""
+    is_bare = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) > F.lit(b" "))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(BLANKS)))
 
 
 def null_if_empty(text: Column) -> Column:

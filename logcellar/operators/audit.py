@@ -12,7 +12,8 @@ from logcellar.functions.text import byte_length, fingerprint
 from logcellar.operators import offset_sets
 from logcellar.operators.records import payloads, readable
 from logcellar.operators.resume import with_end_offsets
-from logcellar.operators.skew import repeat_rows, with_max_before
+from logcellar.operators.scans import Scan
+from logcellar.operators.skew import repeat_rows
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.positions import fetch_positions, next_offsets, positions_frame, seek
 
@@ -81,9 +82,8 @@ def offset_gaps(log: DataFrame, archive: DataFrame) -> DataFrame:
     The stretches of one hole then add up in an ordinary aggregation, however wide it is.
     """
     word, archived, bit = F.col("word"), F.col("archived"), F.col("bit")
-    words = with_max_before(
+    words = Scan.along_partitions("word").max_before(
         materialize(offset_sets.side_by_side(log, archive), "offset-words"),
-        "word",
         bits.offset_at(word, bits.highest_bit(archived)),
         "archived_before",
     )

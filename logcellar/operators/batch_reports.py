@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logcellar.functions.clock import MILLISECOND, micros_between
+from logcellar.operators.scans import Scan, block_of
 
 _NEGLIGIBLE_MS_PER_ROW = 1e-6
 
+_RUN_BLOCK_BITS = 30
+"""Runs are put in order within blocks of 2**30 microseconds, about 18 minutes."""
+
 
 def audit_counts(batch_log: DataFrame, listing: DataFrame, archive: DataFrame) -> DataFrame:
     """List the batches that are `unreported`, or whose files are `short` of or `over` the count."""
@@ -45,8 +49,11 @@ def run_history(batch_log: DataFrame) -> DataFrame:
             F.sum("n_rows").alias("n_rows"),
         )
     )
-    previous_end = F.lag("run_end").over(Window.partitionBy("topic").orderBy("run_start", "run_id"))
-    return runs.withColumn("downtime_us", micros_between(previous_end, F.col("run_start")))
+    order = ["run_start", "run_id"]
+    scan = Scan(["topic"], order, block_of(F.unix_micros("run_start"), _RUN_BLOCK_BITS))
+    downtime = micros_between(F.col("previous.run_end"), F.col("run_start"))
+    with_previous = scan.max_before(runs, F.struct(*order, "run_end"), "previous")
+    return with_previous.withColumn("downtime_us", downtime).drop("previous")
 
 
 def time_model(batch_log: DataFrame, interval_ms: int = 3000) -> DataFrame:

@@ -32,6 +32,10 @@ def folder_topics(jobs: DataFrame) -> DataFrame:
     return jobs.select("folder", "topic").dropna().distinct()
 
 
+def _routes_in_use(files: DataFrame, jobs: DataFrame) -> DataFrame:
+    return folder_topics(jobs).join(flat_format.filled_folders(files), "folder")
+
+
 def audit_resume_rule(files: DataFrame) -> DataFrame:
     """Tell per folder what resuming at its row count means: `safe`, `skips`, `repeats`, `holes`.
 
@@ -129,8 +133,8 @@ def reconcile(files: DataFrame, jobs: DataFrame, log: DataFrame) -> DataFrame:
 
     Partitions are not stored, so equal rows cancel one for one, whichever partition they are from.
     """
-    routes = folder_topics(jobs).join(flat_format.filled_folders(files), "folder")
-    matched = match_with_log(flat_format.records(files, "folder").select(*FLAT_ROW), log, routes)
+    records = flat_format.records(files, "folder").select(*FLAT_ROW)
+    matched = match_with_log(records, log, _routes_in_use(files, jobs))
     surplus = F.col("n_stored") - F.size("origins")
     return list_issues(matched.select(*FLAT_ROW, surplus.alias("surplus")))
 
@@ -153,7 +157,7 @@ def migrate(files: DataFrame, jobs: DataFrame, log: DataFrame, target: str) -> D
     evidence = [F.when(is_bad, F.col(name)).alias(name) for name in ("file_name", "raw_offset")]
     records = flat_format.records(files, "folder", "file_name").select(*FLAT_ROW, *evidence)
     traced = (
-        match_with_log(records, log, folder_topics(jobs))
+        match_with_log(records, log, _routes_in_use(files, jobs))
         .where(F.col("n_stored") > 0)
         .withColumn("n_candidates", F.size("origins").cast("long"))
         .withColumn("status", status)

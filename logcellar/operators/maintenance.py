@@ -6,7 +6,7 @@ new `target` folder, so the old archive stays readable until its owner switches
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logcellar.frames import broadcast_if_small, materialize, materialize_counted, save_table
@@ -16,6 +16,7 @@ from logcellar.functions.text import by_completeness
 from logcellar.operators import offset_sets
 from logcellar.operators.files import expiry_actions
 from logcellar.operators.records import best_copies, payloads, readable
+from logcellar.operators.scans import Scan
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.partitioned_archive import PartitionedArchive
 
@@ -107,9 +108,8 @@ def compact(archive: DataFrame, target: str, rows_per_file: int = 2000) -> Parti
 def with_file_numbers(archive: PartitionedArchive) -> DataFrame:
     """Read a compacted archive with `file_no`, the place of each row's file in its partition."""
     rows, file = archive.read_with_origin(), [*PARTITION, "file_name"]
-    place = F.row_number().over(Window.partitionBy(*PARTITION).orderBy("first_offset"))
     listing = rows.groupBy(*file).agg(F.min("offset").alias("first_offset"))
-    numbers = listing.select(*file, (place - 1).cast("long").alias("file_no"))
+    numbers = Scan.along_partitions("first_offset").sum_before(listing, F.lit(1), "file_no")
     return rows.join(broadcast_if_small(numbers), file).select(*RECORD, "value", "file_no")
 
 

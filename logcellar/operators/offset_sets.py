@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from logcellar.functions import bits
 from logcellar.operators.records import readable
-from logcellar.operators.skew import spread, with_sum_before
+from logcellar.operators.scans import Scan
+from logcellar.operators.skew import spread
 from logcellar.schemas import PARTITION, RECORD
 
 WORD = [*PARTITION, "word"]
@@ -60,15 +61,25 @@ def side_by_side(log: DataFrame, archive: DataFrame) -> DataFrame:
 
 def unarchived(log: DataFrame, archive: DataFrame) -> DataFrame:
     """Return the words of the offsets that the log has and the archive lacks."""
-    mask = bits.without(F.col("logged"), F.col("archived"))
+    return _combined(log, archive, bits.without(F.col("logged"), F.col("archived")))
+
+
+def shared(log: DataFrame, archive: DataFrame) -> DataFrame:
+    """Return the words of the offsets that both sides have."""
+    return _combined(log, archive, F.col("logged").bitwiseAND(F.col("archived")))
+
+
+def _combined(log: DataFrame, archive: DataFrame, mask: Column) -> DataFrame:
     return side_by_side(log, archive).select(*WORD, mask.alias("mask")).where(F.col("mask") != 0)
 
 
 def rows_in(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Keep the rows whose offset is in the set."""
     return _match(rows, words, "left_semi")
 
 
 def rows_not_in(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Keep the rows whose offset is not in the set."""
     return _match(rows, words, "left_anti")
 
 
@@ -119,6 +130,6 @@ def offset_summary(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def ranks(rows: DataFrame) -> DataFrame:
     """Return each distinct record with its `rank`, the number of lower offsets in its partition."""
-    words = with_sum_before(to_words(rows), "word", F.bit_count("mask"), "n_before")
-    rank = F.col("n_before") + F.bit_count(bits.below(F.col("mask"), F.col("bit")))
+    words = Scan.along_partitions("word").sum_before(to_words(rows), F.bit_count("mask"), "before")
+    rank = F.col("before") + F.bit_count(bits.below(F.col("mask"), F.col("bit")))
     return to_offsets(words).select(*RECORD, rank.alias("rank"))

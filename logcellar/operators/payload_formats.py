@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logcellar.frames import broadcast_if_small, materialize
-from logcellar.functions.text import DIGITS, null_if_empty, strip_blanks
+from logcellar.functions.text import DIGITS, has_line_break, null_if_empty, strip_blanks
 from logcellar.schemas import RECORD
 from logcellar.storage import escape_glob
 
 _JSON_STRING_VALUE = r'(?s)":\s*+"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"\d++(?:\.\d++)?"
-_UNEVEN_SPACE = r"[\t-\r]\s*+| \s++"
 _PROSE = r"""\p{L}[\p{L}\p{M}\p{So}\p{Z}\p{Cf}.,;:!?'"()-]*+"""
 
 
@@ -131,9 +130,15 @@ def match_formats(archive: DataFrame, formats: DataFrame) -> DataFrame:
 
 
 def _template(value: Column) -> Column:
-    masked = F.regexp_replace(strip_blanks(value), _JSON_STRING_VALUE, '":"*"')
-    masked = F.regexp_replace(masked, _NUMBER, "#")
-    return null_if_empty(F.regexp_replace(masked, _UNEVEN_SPACE, " "))
+    """Mask what varies between messages. Patterns are slow, so plain tests decide which run."""
+    is_uneven = has_line_break(value) | value.contains("\t") | value.contains("  ")
+    text = _replace_if(is_uneven, strip_blanks(value), r"[ \t\r\n]++", " ")
+    text = _replace_if(value.contains('":'), text, _JSON_STRING_VALUE, '":"*"')
+    return null_if_empty(F.regexp_replace(text, _NUMBER, "#"))
+
+
+def _replace_if(condition: Column, text: Column, pattern: str, replacement: str) -> Column:
+    return F.when(condition, F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
 
 def _outline(template: Column) -> Column:

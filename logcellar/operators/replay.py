@@ -15,25 +15,43 @@ from pyspark.sql import functions as F
 from logcellar.frames import broadcast_if_small, materialize
 from logcellar.functions import bits
 from logcellar.operators.records import best_copies, readable
+from logcellar.operators.skew import spread
 from logcellar.schemas import PARTITION, RECORD
 
 BLOCK_BITS = 7
 """Rows are fetched in blocks of 2**BLOCK_BITS offsets."""
 
+REQUESTS_PER_SALT = 512
+"""About how many requests one task serves from one block."""
+
 _LEVEL_BITS = 4
 _STRIPE_BITS = 6
 _BLOCK = [*PARTITION, "block"]
 
 
 def replay(requests: DataFrame, archive: DataFrame) -> DataFrame:
-    """Return the best copy of each archived record from `from_offset` up to `until_offset`."""
+    """Return the best copy of each archived record from `from_offset` up to `until_offset`.
+
+    The requests for a much-wanted block are split by salt, and its rows are sent to each salt.
+    """
     wanted = materialize(_requested_blocks(requests, archive), "requested-blocks")
-    block = F.shiftright("offset", BLOCK_BITS)
-    copies = archive.withColumn("block", block).join(wanted.select(*_BLOCK), _BLOCK, "left_semi")
-    return (
-        best_copies(copies)
+    n_salts = F.ceil(F.count("*") / REQUESTS_PER_SALT).alias("n_salts")
+    demand = materialize(wanted.groupBy(*_BLOCK).agg(n_salts), "block-demand")
+    hot = broadcast_if_small(demand.where(F.col("n_salts") > 1))
+
+    block, salts = F.shiftright("offset", BLOCK_BITS), F.coalesce("n_salts", F.lit(1))
+    rows = (
+        best_copies(archive.withColumn("block", block).join(demand, _BLOCK, "left_semi"))
         .withColumn("block", block)
-        .join(wanted, _BLOCK)
+        .join(hot, _BLOCK, "left")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    )
+    takers = wanted.join(hot, _BLOCK, "left")
+    takers = takers.withColumn("salt", F.pmod(F.xxhash64("request_id"), salts))
+    salted = [*_BLOCK, "salt"]
+    return (
+        spread(rows, salted)
+        .join(spread(takers, salted), salted)
         .where(F.col("offset").between(F.col("first"), F.col("last")))
         .select("request_id", *RECORD, "value")
     )

@@ -1,19 +1,14 @@
-"""Scans, totals, deduplication and repetition for groups that are too large for one task."""
+"""Deduplication, totals and repetition for groups that are too large for one task."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logcellar.schemas import PARTITION
-
-BLOCK_BITS = 16
-"""A window over rows never spans more than 2**BLOCK_BITS of them."""
-
 SALTS = 1024
 """The number of tasks over which the members of one group can be spread."""
 
@@ -54,55 +49,16 @@ def sorted_unique(rows: DataFrame, keys: Sequence[str], shape: BatchShape) -> Da
     return merged(thinned.repartitionByRange(n_tasks, *keys)).sortWithinPartitions(*keys)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are about to multiply, which Spark would pack into few tasks by size."""
+def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Deal out rows that are about to multiply, which Spark would pack into few tasks by size.
+
+    Rows with equal `keys`, by default all columns, stay together.
+    """
     spark = rows.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
         n_tasks = min(n_tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, *rows.columns)
-
-
-def with_sum_before(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:
-    """Add the sum of `value` over the partition's rows with a lower `order`, or 0."""
-    return _with_total_before(
-        rows, order, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
-    )
-
-
-def with_max_before(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:
-    """Add the greatest `value` among the partition's rows with a lower `order`, or null."""
-    return _with_total_before(rows, order, value, name, F.max, F.greatest)
-
-
-def _with_total_before(
-    rows: DataFrame,
-    order: str,
-    value: Column,
-    name: str,
-    total: Callable[[Column], Column],
-    add: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Scan each partition in two levels. `order` must be a whole number, unique within it.
-
-    Rows are scanned within blocks of neighbouring `order` values, and each block is given the
-    total of the blocks before it, from a summary that has one row per block.
-    """
-    block = [*PARTITION, "_block"]
-    rows = rows.withColumn("_block", F.shiftright(order, BLOCK_BITS))
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = before.partitionBy(*PARTITION).orderBy("_block")
-    carried = (
-        rows.groupBy(*block)
-        .agg(total(value).alias("_total"))
-        .select(*block, total(F.col("_total")).over(earlier_blocks).alias("_carried"))
-    )
-    return (
-        rows.withColumn(name, total(value).over(before.partitionBy(*block).orderBy(order)))
-        .join(carried, block)
-        .withColumn(name, add(F.col(name), F.col("_carried")))
-        .drop("_block", "_carried")
-    )
+    return rows.repartition(n_tasks, *(keys or rows.columns))
 
 
 def with_group_leader(members: DataFrame, keys: Sequence[str], member_id: str) -> DataFrame:

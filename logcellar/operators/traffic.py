@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logcellar.functions import clock
 from logcellar.operators.offset_sets import count_records, mask_where, word_column
-from logcellar.operators.skew import with_max_before
+from logcellar.operators.scans import Scan, block_of
 from logcellar.schemas import PARTITION, RECORD
 
 _HLL_BITS = 14
@@ -64,14 +64,14 @@ def lateness(log: DataFrame) -> DataFrame:
     block = [*PARTITION, "block"]
     times = _timed(log).select(
         *RECORD,
-        F.shiftright("offset", _TIME_BLOCK_BITS).alias("block"),
+        block_of(F.col("offset"), _TIME_BLOCK_BITS).alias("block"),
         F.unix_micros("timestamp").alias("time"),
     )
     latest = times.groupBy(*block).agg(F.max("time").alias("latest"))
     records = (
         times.groupBy(*block)
         .agg(F.collect_set(F.struct("offset", "time")).alias("records"))
-        .join(with_max_before(latest, "block", F.col("latest"), "carried"), block)
+        .join(Scan.along_partitions("block").max_before(latest, F.col("latest"), "carried"), block)
         .select(*block, "carried", F.inline("records"))
         .withColumn("so_far", F.max("time").over(Window.partitionBy(*block).orderBy("offset")))
     )

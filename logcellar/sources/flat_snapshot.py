@@ -55,12 +55,13 @@ def unpacked_path(root: str, folder: str) -> str:
 def unpack(files: DataFrame, root: str) -> None:
     """Write every file of a snapshot, byte for byte, below the new folder `root`.
 
-    The executors write the files. A repeated task writes the same bytes to the same paths.
+    Spark's writers can neither name a file nor leave out its last line break, so the tasks write
+    through Arrow's file systems. A repeated task writes the same bytes to the same paths.
     """
     target = Folder(files.sparkSession, root)
     if target.exists():
         raise FileExistsError(root)
-    root_uri = target.encoded_uri
+    root_uri = re.sub("^s3a:", "s3:", target.encoded_uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = pyarrow.fs.FileSystem.from_uri(root_uri)

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -98,15 +99,16 @@ class KafkaLog:
 
     def _ask_broker(self, topics: Iterable[str] | None) -> list[TopicPartition]:
         """List partitions with the connector's own client; it wants a start for each one."""
-        jvm = self.spark._jvm
-        admin = jvm.org.apache.kafka.clients.admin.AdminClient.create(dict(self.consumer))
+        client = getattr(self.spark._jvm, "org.apache.kafka.clients.admin.AdminClient")
+        if not isinstance(client, JavaClass):
+            raise RuntimeError("Spark's Kafka connector, spark-sql-kafka-0-10, is not installed")
+        admin = client.create(dict(self.consumer))
         try:
             names = admin.listTopics().names().get() if topics is None else list(topics)
-            described = admin.describeTopics(jvm.java.util.ArrayList(names)).allTopicNames().get()
             return [
-                TopicPartition(topic, partition)
-                for topic, description in jvm.java.util.HashMap(described).items()
-                for partition in range(jvm.java.util.ArrayList(description.partitions()).size())
+                TopicPartition(topic, partition.partition())
+                for topic, description in admin.describeTopics(names).allTopicNames().get().items()
+                for partition in description.partitions()
             ]
         finally:
             admin.close()

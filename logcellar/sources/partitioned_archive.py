@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logcellar.frames import local_frame
-from logcellar.schemas import PARTITION, RECORD
+from logcellar.schemas import PARTITION, RECORD, TABLES
 from logcellar.sources.flat_archive import MULTI_LINE_CSV, ROWS_PER_FILE
 from logcellar.sources.listing import parse_topic_folder, topic_of_folder, whole_files
 from logcellar.sources.positions import (
@@ -98,6 +98,24 @@ class PartitionedArchive:
             _batch_id(file_name).alias("batch_id"),
         )
 
+    def rows_by_file(self) -> DataFrame:
+        """Return the stored rows as the table `archive_rows`, for the audits that work by file."""
+        return self.read_with_origin().select(_file_id(), *RECORD, "value")
+
+    def listing(self) -> DataFrame:
+        """Return the non-empty files as the table `archive_files`, without opening any."""
+        if not self.folder.glob("topic=*"):
+            return local_frame(self.spark, [], TABLES["archive_files"])
+        files = whole_files(self.folder, "topic STRING, partition INT")
+        return files.withColumn("topic", topic_of_folder()).select(
+            _file_id(),
+            *PARTITION,
+            "file_name",
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+            _batch_id(F.col("file_name")).alias("batch_id"),
+        )
+
     def read_from(self, positions: Positions) -> DataFrame:
         """Return the listed partitions from their positions on, without opening earlier batches."""
         rows = self.read_with_origin()
@@ -119,8 +137,7 @@ class PartitionedArchive:
                 raise ValueError(f"{self.folder.path} holds files outside topic folders")
             return {}
         end = _batch_end(F.col("file_name"))
-        listed = whole_files(self.folder, "topic STRING, partition INT")
-        named = listed.select(topic_of_folder(), "partition", (end - 1).alias("offset"))
+        named = self.listing().select(*PARTITION, (end - 1).alias("offset"))
         scanned = self.read_with_origin().where(end.isNull()).select(*RECORD)
         return fetch_positions(next_offsets(named.unionByName(scanned)))
 
@@ -140,6 +157,10 @@ def gathered(rows: DataFrame) -> DataFrame:
     return stretches.hint("rebalance", *PARTITION, "_stretch").drop("_stretch")
 
 
+def _file_id() -> Column:
+    return F.xxhash64(*PARTITION, "file_name").alias("file_id")
+
+
 def _is_batch_file(file_name: Column) -> Column:
     # Checked for every row, so plain text tests come before any pattern.
     return file_name.startswith("batch-") & file_name.contains("-next-")

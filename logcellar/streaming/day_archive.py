@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logcellar import frames, schemas
 from logcellar.functions.clock import utc_day
 from logcellar.functions.text import byte_length
+from logcellar.operators import offset_sets
 from logcellar.operators.skew import BatchShape, sorted_unique
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.listing import FOLDER_OF_NO_VALUE, topic_of_folder
@@ -94,17 +95,17 @@ class DayArchive:
         return timed_and_untimed.withColumn("days", F.lit("*")).take(2)
 
     def _unseen(self, batch: DataFrame, stretches: list[Row], n_rows: int) -> DataFrame:
-        """Drop the rows that earlier batches brought. A small batch is sent to the stored rows."""
+        """Drop the rows that earlier batches brought, listing only the folders of their days."""
         days = ",".join({stretch.days for stretch in stretches})
         touched = [entry.name for entry in self.folder.glob(f"topic=*/day={{{days}}}")]
         if not touched:
             return batch
-        identity = [*PARTITION, self._identity]
-        arriving = batch.select(*identity)
-        arriving = F.broadcast(arriving) if n_rows <= frames.BROADCAST_ROWS else arriving.distinct()
-        nearby = self._scan(touched).where(" OR ".join(map(_within, stretches))).select(*identity)
-        repeated = nearby.join(arriving, identity, "left_semi")
-        return batch.join(frames.broadcast_if_small(repeated), identity, "left_anti")
+        nearby = self._scan(touched).where(" OR ".join(map(_within, stretches)))
+        return self._without(batch, nearby, n_rows)
+
+    def _without(self, batch: DataFrame, stored: DataFrame, _n_rows: int) -> DataFrame:
+        repeated = frames.broadcast_if_small(offset_sets.shared(batch, stored))
+        return offset_sets.rows_not_in(batch, repeated)
 
     def _scan(self, subfolders: list[str]) -> DataFrame:
         paths = [escape_glob(f"{self.folder.path}/{name}") for name in subfolders]
@@ -139,6 +140,14 @@ class MessageArchive(DayArchive):
         digest = F.unhex(F.sha2(message, 256))
         return rows.withColumn("message_id", F.substring(digest, 1, _MESSAGE_ID_BYTES))
 
+    def _without(self, batch: DataFrame, stored: DataFrame, n_rows: int) -> DataFrame:
+        """Find the repeated ids first, so that payloads are not shuffled to meet stored rows."""
+        identity = [*PARTITION, self._identity]
+        arriving = batch.select(*identity)
+        arriving = F.broadcast(arriving) if n_rows <= frames.BROADCAST_ROWS else arriving.distinct()
+        repeated = stored.select(*identity).join(arriving, identity, "left_semi")
+        return batch.join(frames.broadcast_if_small(repeated), identity, "left_anti")
+
 
 def _within(stretch: Row) -> str:
     """A condition on literals, so that it skips Parquet row groups."""

@@ -23,6 +23,13 @@ def test_all_topics_are_archived_if_none_is_named(spark, tmp_path, log_options):
     assert_rows(archive.read(), archived([0, 1]) + archived([4], "u"))
 
 
+def test_a_monitor_is_kept_and_read_back(spark, tmp_path, log_options):
+    main(["follow", "progress", str(tmp_path / "state"), "u", *log_options])
+    main(["read", "progress", str(tmp_path / "state"), "--output", str(tmp_path / "out")])
+    progress = spark.read.parquet(str(tmp_path / "out"))
+    assert_rows(progress.select("topic", "next_offset"), [("u", 5)])
+
+
 def test_a_bad_interval_is_refused_before_anything_is_written(tmp_path, log_options, capsys):
     with pytest.raises(SystemExit):
         main(["topic", str(tmp_path / "out"), "t", "3s", *log_options])

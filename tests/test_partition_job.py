@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logcellar import PartitionedArchive, archive_partitions
-from logcellar.operators import skew
+from logcellar.operators import files, skew
 from logcellar.storage import Folder
 from logcellar.streaming import partition_job
 from tests.building import Inbox, archived, files_in, records, stored, table
@@ -81,6 +81,15 @@ def test_a_restart_does_not_open_the_files_of_earlier_batches(inbox, archive, fo
     assert archive.resume_positions() == {("t", 0): 9}
 
 
+def test_an_archive_on_disk_can_be_audited_by_file(inbox, archive):
+    run(inbox.deliver(records([0, 1])).deliver(records([5])).log(max_files=1), archive)
+    index = files.file_index(archive.rows_by_file(), archive.listing())
+    assert_rows(
+        index.select("listed", "size_bytes", "first_offset", "last_offset"),
+        [(True, 10, 0, 1), (True, 5, 5, 5)],
+    )
+
+
 def test_an_unreadable_archive_stops_the_job(inbox, archive, folder):
     (folder / "topic=t/partition=0").mkdir(parents=True)
     (folder / "topic=t/partition=0/old.csv.gz").write_text("not gzip")

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from logcellar.frames import local_frame
-from logcellar.operators import components, offset_sets, skew
-from tests.building import records, table
+from logcellar.operators import components, offset_sets, replay, scans, skew
+from tests.building import records, stored, table
 from tests.comparing import assert_rows
 
 
 def test_running_totals_carry_across_blocks_but_not_partitions(spark, monkeypatch):
-    monkeypatch.setattr(skew, "BLOCK_BITS", 2)
+    monkeypatch.setattr(scans, "BLOCK_BITS", 2)
     random = Random(0)
     rows = [
         ("t", partition, place, random.choice([None, *range(-3, 9)]))
@@ -25,9 +25,10 @@ def test_running_totals_carry_across_blocks_but_not_partitions(spark, monkeypatc
     def before(row):
         return [n for _, p, place, n in rows if p == row[1] and place < row[2] and n is not None]
 
-    sums = skew.with_sum_before(frame, "place", F.col("n"), "total")
+    scan = scans.Scan.along_partitions("place")
+    sums = scan.sum_before(frame, F.col("n"), "total")
     assert_rows(sums, [(*row, sum(before(row))) for row in rows])
-    highs = skew.with_max_before(frame, "place", F.col("n"), "high")
+    highs = scan.max_before(frame, F.col("n"), "high")
     assert_rows(highs, [(*row, max(before(row), default=None)) for row in rows])
 
 
@@ -64,6 +65,17 @@ def test_unique_rows_come_in_key_order_from_even_tasks(spark, monkeypatch, most_
     assert max(Counter(row.task for row in found).values()) < 400
 
 
+def test_a_range_that_everyone_wants_is_served_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(replay, "REQUESTS_PER_SALT", 10)
+    archive = table(spark, "archive_rows", [stored(offset) for offset in (1, 2, 2, 3, 900)])
+    requests = [(n, "t", 0, 2, 5) for n in range(400)] + [(400, "t", 0, 3, 10**15)]
+    served = replay.replay(table(spark, "replay_requests", requests), archive)
+
+    expected = [(n, offset) for n in range(400) for offset in (2, 3)] + [(400, 3), (400, 900)]
+    assert_rows(served.select("request_id", "offset"), expected)
+    assert max(Counter(served.select(F.spark_partition_id()).collect()).values()) < 300
+
+
 def plain_components(edges):
     groups = []
     for edge in map(set, edges):
