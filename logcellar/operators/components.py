@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logcellar.frames import local_frame, materialize, materialize_counted
+from logcellar.operators.skew import join_lookup
 
 EDGES_PER_TASK = 1_000_000
 
@@ -36,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(parents)
         if n_tasks == 1:
             break
-        graph = _renamed(_renamed(graph, "a", parents), "b", parents)
+        half_renamed = materialize(_renamed(graph, "a", parents), "edges")
+        graph = _renamed(half_renamed, "b", parents)
 
     if not passes:
         return local_frame(edges.sparkSession, [], "node BIGINT, component BIGINT")
@@ -49,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their parents, where they have one."""
     lookup = parents.select(F.col("node").alias(column), F.col("parent").alias("_new"))
-    joined = rows.join(lookup, column, "left")
+    joined = join_lookup(rows, lookup, [column], "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 

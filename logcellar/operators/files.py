@@ -10,7 +10,7 @@ from logcellar.functions.clock import add_hours
 from logcellar.operators.components import connected_components
 from logcellar.operators.offset_sets import offset_summary
 from logcellar.operators.records import readable
-from logcellar.operators.skew import with_group_leader
+from logcellar.operators.skew import join_lookup, with_group_leader
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.positions import next_offsets
 
@@ -36,7 +36,7 @@ def overlap_groups(archive: DataFrame) -> DataFrame:
         .where(F.col("a") < F.col("last_file"))
         .drop("last_file")
     )
-    links = archive.join(materialize(shared, "shared-records"), RECORD)
+    links = join_lookup(readable(archive), materialize(shared, "shared-records"), RECORD, "inner")
     components = connected_components(links.select("a", F.col("file_id").alias("b")))
     groups = with_group_leader(components, ["component"], "node")
     files = archive.select("file_id").distinct()

@@ -17,6 +17,7 @@ from logcellar.operators import offset_sets
 from logcellar.operators.files import expiry_actions
 from logcellar.operators.records import best_copies, payloads, readable
 from logcellar.operators.scans import Scan
+from logcellar.operators.skew import join_lookup
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.partitioned_archive import PartitionedArchive
 
@@ -49,7 +50,7 @@ def backfill(log: DataFrame, archive: PartitionedArchive) -> DataFrame:
         .where(F.col("mask") != 0)
         .select(*offset_sets.WORD, "mask")
     )
-    skipped = payloads(offset_sets.rows_in(log, broadcast_if_small(holes))).distinct()
+    skipped = payloads(offset_sets.rows_in(log, materialize(holes, "holes"))).distinct()
     skipped, n_skipped = materialize_counted(skipped, "skipped-records")
     if n_skipped:
         archive.append(skipped)
@@ -121,7 +122,7 @@ def expire(archive: DataFrame, listing: DataFrame, target: str, keep_hours: int
     actions = materialize(expiry_actions(archive, listing, keep_hours), "expiry-actions")
     dropped = save_table(actions.where(F.col("action") == "dropped"), f"{target}/{DROPPED_FILES}")
     kept = PartitionedArchive(archive.sparkSession, f"{target}/{ARCHIVE}", notes="file_id BIGINT")
-    kept.create(archive.join(dropped.select("file_id"), "file_id", "left_anti"))
+    kept.create(join_lookup(archive, dropped.select("file_id"), ["file_id"], "left_anti"))
     return actions
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logcellar.functions import bits
 from logcellar.operators.records import readable
 from logcellar.operators.scans import Scan
-from logcellar.operators.skew import spread
+from logcellar.operators.skew import join_lookup, spread
 from logcellar.schemas import PARTITION, RECORD
 
 WORD = [*PARTITION, "word"]
@@ -74,25 +74,19 @@ def _combined(log: DataFrame, archive: DataFrame, mask: Column) -> DataFrame:
 
 
 def rows_in(rows: DataFrame, words: DataFrame) -> DataFrame:
-    """Keep the rows whose offset is in the set."""
-    return _match(rows, words, "left_semi")
+    """Keep the rows whose offset is in a set. Its words should be a stored table."""
+    return _with_membership(rows, words, "inner").where("is_member").select(*rows.columns)
 
 
 def rows_not_in(rows: DataFrame, words: DataFrame) -> DataFrame:
-    """Keep the rows whose offset is not in the set."""
-    return _match(rows, words, "left_anti")
+    """Keep the rows whose offset is not in a set. Its words should be a stored table."""
+    return _with_membership(rows, words, "left").where("NOT is_member").select(*rows.columns)
 
 
-def _match(rows: DataFrame, words: DataFrame, how: str) -> DataFrame:
-    offset = F.col("offset")
-    member = (
-        (F.col("topic") == F.col("_topic"))
-        & (F.col("partition") == F.col("_partition"))
-        & (bits.word_of(offset) == F.col("_word"))
-        & (bits.mask_of(offset).bitwiseAND(F.col("_mask")) != 0)
-    )
-    renamed = words.select(*(F.col(name).alias(f"_{name}") for name in [*WORD, "mask"]))
-    return rows.join(renamed, member, how)
+def _with_membership(rows: DataFrame, words: DataFrame, how: str) -> DataFrame:
+    is_member = bits.mask_of(F.col("offset")).bitwiseAND(F.zeroifnull("mask")) != 0
+    matched = join_lookup(rows.select("*", word_column()), words, WORD, how)
+    return matched.withColumn("is_member", is_member)
 
 
 def count_records(rows: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logcellar.frames import broadcast_if_small, materialize
 from logcellar.functions import bits
 from logcellar.operators.records import best_copies, readable
-from logcellar.operators.skew import spread
+from logcellar.operators.skew import join_lookup, spread
 from logcellar.schemas import PARTITION, RECORD
 
 BLOCK_BITS = 7
@@ -40,8 +40,9 @@ def replay(requests: DataFrame, archive: DataFrame) -> DataFrame:
     hot = broadcast_if_small(demand.where(F.col("n_salts") > 1))
 
     block, salts = F.shiftright("offset", BLOCK_BITS), F.coalesce("n_salts", F.lit(1))
+    copies = join_lookup(readable(archive).withColumn("block", block), demand, _BLOCK, "left_semi")
     rows = (
-        best_copies(archive.withColumn("block", block).join(demand, _BLOCK, "left_semi"))
+        best_copies(copies)
         .withColumn("block", block)
         .join(hot, _BLOCK, "left")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

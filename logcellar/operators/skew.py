@@ -1,4 +1,4 @@
-"""Deduplication, totals and repetition for groups that are too large for one task."""
+"""Joins, deduplication, totals and repetition for groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logcellar.frames import broadcast_if_small
+
 SALTS = 1024
 """The number of tasks over which the members of one group can be spread."""
 
@@ -18,11 +20,34 @@ COPIES_PER_CHUNK = 65_536
 TASK_BYTES = 128 * 1024 * 1024
 """How much a task is given to sort and write."""
 
+_MOST_HOT_KEYS = 1000
 _SMALL_TASK_BYTES = 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 _TASKS_PER_CORE = 2
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join rows, of which any number may share a key, with one narrow row per key.
+
+    A small lookup is broadcast. Otherwise a sketch finds the hot keys, whose few lookup rows are
+    broadcast, and only the other rows are shuffled. Spark's own skew handling is not enough here:
+    it goes by compressed size, and copies of a row compress to almost nothing. The lookup is read
+    more than once, so it should be a stored table.
+    """
+    small = broadcast_if_small(lookup)
+    if small is not lookup:
+        return rows.join(small, keys, how)
+
+    key_hash = F.xxhash64(*keys)
+    frequent = rows.select(F.call_function("approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS))).first()
+    hot_hashes = [item for item, n_rows in frequent[0] if n_rows > COPIES_PER_CHUNK]
+    if not hot_hashes:
+        return rows.join(lookup, keys, how)
+    is_hot = key_hash.isin(hot_hashes)
+    hot = rows.where(is_hot).join(broadcast_if_small(lookup.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(lookup, keys, how).unionByName(hot)
+
+
 class BatchShape(NamedTuple):
     """What a first look at a batch found out about its size and its largest group of copies."""
 

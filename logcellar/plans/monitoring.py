@@ -47,11 +47,9 @@ QUALIFY idle_until > idle_from + INTERVAL 30 MINUTE
 
 def stream_archive_deadline(spark: SparkSession, folder: str, hours: int = 6) -> DataFrame:
     """Follow the log and the archive, and flag the records that were not archived in time."""
-    tables = Tables(spark, folder)
-    view = ArchiveDeadline(spark, work_path(spark, "deadline"), hours)
-    sightings = view.sightings(
-        tables.stream("topic_records"), tables.stream("archive_rows"), tables["archive_files"]
-    )
+    tables, path = Tables(spark, folder), work_path(spark, "deadline")
+    view = ArchiveDeadline(spark, path, lambda: tables["archive_files"], hours)
+    sightings = view.sightings(tables.stream("topic_records"), tables.stream("archive_rows"))
     view.follow(sightings).awaitTermination()
     return view.read()
 

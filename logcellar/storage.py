@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,10 @@ STRICT_READ = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
 def work_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the folder that all machines of the cluster share."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -24,7 +30,7 @@ def work_path(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="logcellar-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
 
 
 def escape_glob(path: str) -> str:
@@ -122,3 +128,13 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._fs.delete(self._root, True)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Lend a new path in the shared folder, for tables that are of no use after one batch."""
+    folder = OwnFolder(spark, f"{_shared_folder(spark)}/scratch")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()

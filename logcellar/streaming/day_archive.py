@@ -15,11 +15,11 @@ from logcellar import frames, schemas
 from logcellar.functions.clock import utc_day
 from logcellar.functions.text import byte_length
 from logcellar.operators import offset_sets
-from logcellar.operators.skew import BatchShape, sorted_unique
+from logcellar.operators.skew import BatchShape, join_lookup, sorted_unique
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.listing import FOLDER_OF_NO_VALUE, topic_of_folder
 from logcellar.sources.staging import StagedAppend, finish_appends
-from logcellar.storage import STRICT_READ, Folder, escape_glob
+from logcellar.storage import STRICT_READ, Folder, escape_glob, scratch_folder
 from logcellar.streaming.batches import each_batch
 
 _LISTED_DAYS = 64
@@ -60,7 +60,7 @@ class DayArchive:
     def _append_new(self, batch: DataFrame, _batch_id: int) -> None:
         # Spark's default timestamp type has no Parquet statistics. The session is the stream's own.
         batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        with frames.cached(batch):
+        with frames.cached(batch), scratch_folder(self.spark) as scratch:
             stretches = self._stretches_of(batch)
             if not stretches:
                 return
@@ -69,8 +69,10 @@ class DayArchive:
                 n_bytes=sum(stretch.n_bytes for stretch in stretches),
                 most_copies=max(stretch.most_copies or 1 for stretch in stretches),
             )
+            nearby = self._stored_during(stretches)
+            unseen = batch if nearby is None else self._without(batch, nearby, scratch)
             order = ["topic", "day", "timestamp", "partition", self._identity]
-            rows = sorted_unique(self._unseen(batch, stretches, shape.n_rows), order, shape)
+            rows = sorted_unique(unseen, order, shape)
             StagedAppend(self.folder, rows.write.format("parquet"), "topic", "day").commit()
 
     def _stretches_of(self, batch: DataFrame) -> list[Row]:
@@ -94,17 +96,15 @@ class DayArchive:
         timed_and_untimed = batch.groupBy(F.col("day").isNull()).agg(*stretch)
         return timed_and_untimed.withColumn("days", F.lit("*")).take(2)
 
-    def _unseen(self, batch: DataFrame, stretches: list[Row], n_rows: int) -> DataFrame:
-        """Drop the rows that earlier batches brought, listing only the folders of their days."""
+    def _stored_during(self, stretches: list[Row]) -> DataFrame | None:
+        """Return the stored rows of those times, listing only the folders of their days."""
         days = ",".join({stretch.days for stretch in stretches})
         touched = [entry.name for entry in self.folder.glob(f"topic=*/day={{{days}}}")]
-        if not touched:
-            return batch
-        nearby = self._scan(touched).where(" OR ".join(map(_within, stretches)))
-        return self._without(batch, nearby, n_rows)
+        return self._scan(touched).where(" OR ".join(map(_within, stretches))) if touched else None
 
-    def _without(self, batch: DataFrame, stored: DataFrame, _n_rows: int) -> DataFrame:
-        repeated = frames.broadcast_if_small(offset_sets.shared(batch, stored))
+    def _without(self, batch: DataFrame, stored: DataFrame, scratch: str) -> DataFrame:
+        """Drop what is stored already. It is found from names alone, without moving payloads."""
+        repeated = frames.save_table(offset_sets.shared(batch, stored), scratch)
         return offset_sets.rows_not_in(batch, repeated)
 
     def _scan(self, subfolders: list[str]) -> DataFrame:
@@ -140,13 +140,11 @@ class MessageArchive(DayArchive):
         digest = F.unhex(F.sha2(message, 256))
         return rows.withColumn("message_id", F.substring(digest, 1, _MESSAGE_ID_BYTES))
 
-    def _without(self, batch: DataFrame, stored: DataFrame, n_rows: int) -> DataFrame:
-        """Find the repeated ids first, so that payloads are not shuffled to meet stored rows."""
+    def _without(self, batch: DataFrame, stored: DataFrame, scratch: str) -> DataFrame:
         identity = [*PARTITION, self._identity]
-        arriving = batch.select(*identity)
-        arriving = F.broadcast(arriving) if n_rows <= frames.BROADCAST_ROWS else arriving.distinct()
-        repeated = stored.select(*identity).join(arriving, identity, "left_semi")
-        return batch.join(frames.broadcast_if_small(repeated), identity, "left_anti")
+        arriving = frames.broadcast_if_small(batch.select(*identity))
+        repeated = stored.select(*identity).join(arriving.distinct(), identity, "left_semi")
+        return join_lookup(batch, frames.save_table(repeated, scratch), identity, "left_anti")
 
 
 def _within(stretch: Row) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from logcellar.functions import bits, clock
 from logcellar.functions.text import byte_length
 from logcellar.operators import offset_sets
 from logcellar.operators.records import readable
+from logcellar.operators.skew import join_lookup
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.merge_table import MergeTable
 from logcellar.sources.positions import fetch_positions, seek
@@ -199,7 +202,8 @@ class ArchiveDeadline(StreamView):
     """The records that reached the archive `late`, after more than `hours`, or are `missing`.
 
     It follows the stream that `sightings` makes. Either side may come first, by any margin, so
-    the two are merged per record rather than joined within a watermark.
+    the two are merged per record rather than joined within a watermark. `listing` is asked for the
+    archive's files at every batch, and a row counts as archived at the time of its file.
     """
 
     schema = (
@@ -207,24 +211,29 @@ class ArchiveDeadline(StreamView):
         " archived_at TIMESTAMP"
     )
 
-    def __init__(self, spark: SparkSession, path: str, hours: int = 6) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, listing: Callable[[], DataFrame], hours: int = 6
+    ) -> None:
         super().__init__(spark, path)
+        self._listing = listing
         self._hours = hours
 
     @staticmethod
-    def sightings(log: DataFrame, archived: DataFrame, listing: DataFrame) -> DataFrame:
-        """Unite the streams of log rows and archived rows.
-
-        `listing` gives each file's time, so a file must be in it before its rows are streamed.
-        """
-        times = listing.select("file_id", F.col("modified_at").alias("archived_at"))
-        stored = readable(archived).join(times, "file_id").select(*RECORD, "archived_at")
+    def sightings(log: DataFrame, archived: DataFrame) -> DataFrame:
+        """Unite the streams of log rows and of archived rows."""
         logged = log.select(*RECORD, F.lit(True).alias("logged"), "timestamp")
+        stored = readable(archived).select(*RECORD, "file_id")
         return logged.unionByName(stored, allowMissingColumns=True)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream
 
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        times = self._listing().select("file_id", F.col("modified_at").alias("archived_at"))
+        stored = join_lookup(batch.where("file_id IS NOT NULL"), times, ["file_id"], "inner")
+        changes = stored.unionByName(batch.where("logged"), allowMissingColumns=True)
+        self.table.merge(changes, batch_id)
+
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*RECORD).agg(
             F.bool_or("logged").alias("logged"),

@@ -19,7 +19,7 @@ from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.log import LogSource
 from logcellar.sources.partitioned_archive import PartitionedArchive, gathered
 from logcellar.sources.positions import Positions, Reset, TopicPartition
-from logcellar.storage import OwnFolder, escape_glob, work_path
+from logcellar.storage import escape_glob, scratch_folder
 from logcellar.streaming.batches import BatchReport, OnBatch, Span, each_batch, log_report
 
 
@@ -67,12 +67,8 @@ class _ExactlyOnceWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self._next_id = max(self._next_id, batch_id)
-        scratch = OwnFolder(batch.sparkSession, work_path(batch.sparkSession, "batch"))
-        try:
-            with cached(batch):
-                self._write(batch, scratch.path)
-        finally:
-            scratch.remove()
+        with cached(batch), scratch_folder(batch.sparkSession) as scratch:
+            self._write(batch, scratch)
 
     def _write(self, rows: DataFrame, scratch: str) -> None:
         contents = _Contents(rows)
@@ -83,6 +79,7 @@ class _ExactlyOnceWriter:
         }
         if reaching_back:
             stored = offset_sets.to_words(self._archive.read_from(reaching_back))
+            stored = save_table(stored, f"{scratch}/stored")
             rows = save_table(offset_sets.rows_not_in(rows, stored), f"{scratch}/unseen")
             contents = _Contents(rows)
 

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from logcellar import frames
 from logcellar.frames import local_frame
 from logcellar.operators import components, offset_sets, replay, scans, skew
 from tests.building import records, stored, table
@@ -39,6 +40,22 @@ def test_ranks_skip_gaps_and_copies(spark):
     assert_rows(offset_sets.ranks(log), [*expected, ("t", 1, 63, 0)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_joined_where_its_rows_lie(spark, monkeypatch, how):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    key = F.expr("CASE id % 4 WHEN 0 THEN 6 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END")
+    rows = session.range(4000, numPartitions=4).withColumn("key", key)
+    lookup = session.range(0, 4000, 3).select(F.col("id").alias("key"), F.lit("x").alias("note"))
+
+    joined = skew.join_lookup(rows, lookup, ["key"], how)
+    assert_rows(joined, rows.join(lookup, "key", how).collect())
+    per_task = Counter(joined.select("key", F.spark_partition_id()).collect())
+    assert max(per_task.values()) == 250
+
+
 def test_a_salted_group_still_has_one_leader(spark, monkeypatch):
     monkeypatch.setattr(skew, "SALTS", 7)
     members = spark.range(5, 105).withColumn("team", F.least("id", F.lit(6)))

@@ -187,10 +187,10 @@ def test_the_deadline_holds_whichever_side_arrives_first(spark, tmp_path):
     listing = [(1, "t", 0, "a", 0, at(hours=6), None), (2, "t", 0, "b", 0, too_late, None)]
 
     def run():
-        view = ArchiveDeadline(spark, str(tmp_path / "job"))
-        archived = stream_files(spark, str(rows.path), schemas.TABLES["archive_rows"])
         files = table(spark, "archive_files", listing)
-        view.follow(view.sightings(log.log().stream(), archived, files)).awaitTermination()
+        view = ArchiveDeadline(spark, str(tmp_path / "job"), lambda: files)
+        archived = stream_files(spark, str(rows.path), schemas.TABLES["archive_rows"])
+        view.follow(view.sightings(log.log().stream(), archived)).awaitTermination()
         return view.read().select("offset", "archived_at", "issue")
 
     log.deliver(records([0, 1, 2], time=at()))
