@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -27,6 +27,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def lookup_frame(spark: SparkSession, rows: Collection[Sequence], schema: str) -> DataFrame:
+    """Like `local_frame`, and marked for broadcast unless the rows are very many."""
+    frame = local_frame(spark, rows, schema)
+    return F.broadcast(frame) if len(rows) <= BROADCAST_ROWS else frame
+
+
 def fetch_metadata(frame: DataFrame, what: str) -> list[Row]:
     """Fetch one row per partition or job, and refuse a frame too large to be that."""
     rows = frame.limit(METADATA_ROWS + 1).collect()

@@ -13,8 +13,8 @@ from logcellar.operators import offset_sets
 from logcellar.operators.records import payloads, readable
 from logcellar.operators.resume import with_end_offsets
 from logcellar.operators.scans import Scan
-from logcellar.operators.skew import repeat_rows
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.skew import repeat_rows
 from logcellar.sources.positions import fetch_positions, next_offsets, positions_frame, seek
 
 

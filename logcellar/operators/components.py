@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logcellar.frames import local_frame, materialize, materialize_counted
-from logcellar.operators.skew import join_lookup
+from logcellar.skew import join_lookup
 
 EDGES_PER_TASK = 1_000_000
 

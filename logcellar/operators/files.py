@@ -10,8 +10,8 @@ from logcellar.functions.clock import add_hours
 from logcellar.operators.components import connected_components
 from logcellar.operators.offset_sets import offset_summary
 from logcellar.operators.records import readable
-from logcellar.operators.skew import join_lookup, with_group_leader
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.skew import join_lookup, with_group_leader
 from logcellar.sources.positions import next_offsets
 
 

@@ -18,8 +18,8 @@ from logcellar.functions.text import (
 from logcellar.operators.audit import list_issues
 from logcellar.operators.maintenance import ARCHIVE, QUARANTINE
 from logcellar.operators.offset_sets import count_records, offset_summary
-from logcellar.operators.skew import with_group_leader
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.skew import with_group_leader
 from logcellar.sources import flat_format
 from logcellar.sources.partitioned_archive import PartitionedArchive
 
@@ -166,7 +166,7 @@ def migrate(files: DataFrame, jobs: DataFrame, log: DataFrame, target: str) -> D
     traced = materialize(traced.drop("origins"), "traced-rows")
 
     placed = traced.where(is_placed).select(*RECORD, "value").distinct()
-    PartitionedArchive(files.sparkSession, f"{target}/{ARCHIVE}").create(placed)
+    PartitionedArchive(files.sparkSession, f"{target}/{ARCHIVE}").create(placed, unique=True)
     traced.where(~is_placed).drop(*PARTITION).write.parquet(f"{target}/{QUARANTINE}")
     return traced.where(~is_bad).select(*FLAT_ROW, "n_candidates", "status", *PARTITION)
 

@@ -17,8 +17,8 @@ from logcellar.operators import offset_sets
 from logcellar.operators.files import expiry_actions
 from logcellar.operators.records import best_copies, payloads, readable
 from logcellar.operators.scans import Scan
-from logcellar.operators.skew import join_lookup
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.skew import join_lookup
 from logcellar.sources.partitioned_archive import PartitionedArchive
 
 # Subfolders of a job's target.
@@ -90,7 +90,7 @@ def repair(log: DataFrame, archive: DataFrame, target: str) -> DataFrame:
     repaired = PartitionedArchive(
         log.sparkSession, f"{target}/{ARCHIVE}", notes="action STRING, n_copies BIGINT"
     )
-    return repaired.create(merge_log(log, archive)).read()
+    return repaired.create(merge_log(log, archive), unique=True).read()
 
 
 def compact(archive: DataFrame, target: str, rows_per_file: int = 2000) -> PartitionedArchive:

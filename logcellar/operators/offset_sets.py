@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from logcellar.functions import bits
 from logcellar.operators.records import readable
 from logcellar.operators.scans import Scan
-from logcellar.operators.skew import join_lookup, spread
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.skew import join_lookup, spread
 
 WORD = [*PARTITION, "word"]
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from logcellar.frames import broadcast_if_small, materialize
 from logcellar.functions import bits
 from logcellar.operators.records import best_copies, readable
-from logcellar.operators.skew import join_lookup, spread
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.skew import join_lookup, spread
 
 BLOCK_BITS = 7
 """Rows are fetched in blocks of 2**BLOCK_BITS offsets."""

@@ -7,6 +7,7 @@ even ones can measure it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logcellar.frames import broadcast_if_small, fetch_metadata, save_table
+from logcellar.frames import fetch_metadata, lookup_frame, save_table
 from logcellar.functions.text import decode_utf8, flat_text, strip_blanks
 from logcellar.operators.flat_audit import FLAT_ROW, folder_topics
 from logcellar.sources import flat_format
@@ -27,6 +28,8 @@ N_FEATURES = 1 << 16
 _SMOOTHING = 0.01
 _TERM = r"[\p{L}\p{M}]++|\S"
 
+SharedFolders = dict[str, list[str]]
+
 
 class Separation(NamedTuple):
     predictions: DataFrame
@@ -48,59 +51,60 @@ class TopicClassifier:
         topics = sorted(row.topic for row in known)
         if not topics:
             return cls(topics, None)
+        label = (F.array_position(F.lit(topics), F.col("topic")) - 1).cast("double")
+        # Declaring the number of classes saves the learner a pass to count them.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(topics)}}
         labelled = examples.select(
             strip_blanks(decode_utf8(F.col("value"))).alias("value"),
-            (F.array_position(F.lit(topics), F.col("topic")) - 1).cast("double").alias("label"),
+            label.alias("label", metadata=classes),
         )
         learner = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", predictionCol="")
         return cls(topics, learner.fit(_with_features(labelled)))
 
     def label(self, rows: DataFrame, candidates: str) -> DataFrame:
         """Add `predicted_topic`: the likeliest for each `value` in its array of `candidates`."""
+        last_resort = F.array_max(candidates)
         if self.model is None:
-            return rows.withColumn("predicted_topic", F.array_max(candidates))
-
-        def scored(topic: Column) -> Column:
-            score = F.get("scores", F.array_position(F.lit(self.topics), topic).cast("int") - 1)
-            return F.struct(score.alias("score"), topic.alias("topic"))
-
-        best = F.array_max(F.transform(candidates, scored))["topic"]
-        return (
-            self.model.transform(_with_features(rows))
-            .withColumn("scores", vector_to_array(F.col("rawPrediction")))
-            .select(*rows.columns, best.alias("predicted_topic"))
-        )
+            return rows.withColumn("predicted_topic", last_resort)
+        scores = vector_to_array(F.col("rawPrediction")).alias("score")
+        scored = F.arrays_zip(scores, F.lit(self.topics).alias("topic"))
+        allowed = F.filter(scored, lambda entry: F.array_contains(candidates, entry["topic"]))
+        best = F.coalesce(F.array_max(allowed)["topic"], last_resort).alias("predicted_topic")
+        return self.model.transform(_with_features(rows)).select(*rows.columns, best)
 
 
-def shared_folders(jobs: DataFrame) -> DataFrame:
-    """Return the folders into which jobs write several topics, each with its `topics`."""
-    folders = folder_topics(jobs).groupBy("folder").agg(F.collect_set("topic").alias("topics"))
-    return folders.where(F.size("topics") > 1)
+def shared_folders(jobs: DataFrame) -> SharedFolders:
+    """Return the folders into which jobs write several topics, each with those topics."""
+    topics = defaultdict(list)
+    for folder, topic in sorted(fetch_metadata(folder_topics(jobs), "jobs")):
+        topics[folder].append(topic)
+    return {folder: names for folder, names in topics.items() if len(names) > 1}
 
 
 def separate_topics(files: DataFrame, jobs: DataFrame, log: DataFrame, target: str) -> Separation:
     """Write the tables `predictions` and `accuracy` below `target`, and return them."""
-    predictions = save_table(predict_topics(files, jobs, log), f"{target}/predictions")
-    accuracy = save_table(held_out_accuracy(predictions, jobs, log), f"{target}/accuracy")
+    shared = shared_folders(jobs)
+    predictions = save_table(predict_topics(files, shared, log), f"{target}/predictions")
+    accuracy = save_table(held_out_accuracy(predictions, shared, log), f"{target}/accuracy")
     return Separation(predictions, accuracy)
 
 
-def predict_topics(files: DataFrame, jobs: DataFrame, log: DataFrame) -> DataFrame:
+def predict_topics(files: DataFrame, shared: SharedFolders, log: DataFrame) -> DataFrame:
     """Return each distinct row of the shared folders with its `predicted_topic`."""
-    folders = broadcast_if_small(shared_folders(jobs))
-    topics = broadcast_if_small(folders.select(F.explode("topics").alias("topic")))
-    classifier = TopicClassifier.train(log.where(~_held_out()).join(topics, "topic", "left_semi"))
-    records = flat_format.records(files.join(folders, "folder", "left_semi"), "folder")
-    rows = records.select(*FLAT_ROW).distinct().dropna().join(folders, "folder")
+    classifier = TopicClassifier.train(_of_topics(log, shared).where(~_held_out()))
+    records = flat_format.records(files.where(F.col("folder").isin(list(shared))), "folder")
+    choices = lookup_frame(log.sparkSession, shared.items(), "folder STRING, topics ARRAY<STRING>")
+    rows = records.select(*FLAT_ROW).distinct().dropna().join(choices, "folder")
     return classifier.label(rows, "topics").drop("topics")
 
 
-def held_out_accuracy(predictions: DataFrame, jobs: DataFrame, log: DataFrame) -> DataFrame:
+def held_out_accuracy(predictions: DataFrame, shared: SharedFolders, log: DataFrame) -> DataFrame:
     """Score predictions per folder, on rows kept out of training whose topic the log settles."""
-    routes = shared_folders(jobs).select("folder", F.explode("topics").alias("topic"))
+    pairs = [(folder, topic) for folder, topics in shared.items() for topic in topics]
     matches = (
-        log.where(_held_out())
-        .join(broadcast_if_small(routes), "topic")
+        _of_topics(log, shared)
+        .where(_held_out())
+        .join(lookup_frame(log.sparkSession, pairs, "folder STRING, topic STRING"), "topic")
         .select("folder", "offset", flat_text(F.col("value")).alias("value"), "topic")
         .groupBy(*FLAT_ROW)
         .agg(F.min("topic").alias("topic"), F.max("topic").alias("other"))
@@ -116,6 +120,10 @@ def held_out_accuracy(predictions: DataFrame, jobs: DataFrame, log: DataFrame) -
     )
 
 
+def _of_topics(log: DataFrame, shared: SharedFolders) -> DataFrame:
+    return log.where(F.col("topic").isin(sorted(set().union(*shared.values()))))
+
+
 def _held_out() -> Column:
     return F.col("offset").bitwiseAND(1) == 0
 

@@ -14,8 +14,8 @@ from logcellar.frames import broadcast_if_small
 SALTS = 1024
 """The number of tasks over which the members of one group can be spread."""
 
-COPIES_PER_CHUNK = 65_536
-"""The most copies of one row that are made, or sent to one task, in one piece."""
+HOT_ROWS = 65_536
+"""A key with more rows than this is not left to a single task."""
 
 TASK_BYTES = 128 * 1024 * 1024
 """How much a task is given to sort and write."""
@@ -26,24 +26,31 @@ _ROW_OVERHEAD_BYTES = 64
 _TASKS_PER_CORE = 2
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Return a test for the keys that have very many rows, or None if there are none.
+
+    It takes one pass over the key columns, of which each task sends back a small sketch. Spark's
+    own skew handling is no substitute: it goes by compressed size, and copies of a row compress
+    to almost nothing.
+    """
+    key_hash = F.xxhash64(*keys)
+    frequent = rows.select(F.call_function("approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS))).first()
+    hot_hashes = [item for item, n_rows in frequent[0] if n_rows > HOT_ROWS]
+    return key_hash.isin(hot_hashes) if hot_hashes else None
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join rows, of which any number may share a key, with one narrow row per key.
 
-    A small lookup is broadcast. Otherwise a sketch finds the hot keys, whose few lookup rows are
-    broadcast, and only the other rows are shuffled. Spark's own skew handling is not enough here:
-    it goes by compressed size, and copies of a row compress to almost nothing. The lookup is read
-    more than once, so it should be a stored table.
+    A small lookup is broadcast. Of a larger one only the rows for hot keys are, and the other keys
+    are joined by shuffle. The lookup is read more than once, so it should be a stored table.
     """
     small = broadcast_if_small(lookup)
     if small is not lookup:
         return rows.join(small, keys, how)
-
-    key_hash = F.xxhash64(*keys)
-    frequent = rows.select(F.call_function("approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS))).first()
-    hot_hashes = [item for item, n_rows in frequent[0] if n_rows > COPIES_PER_CHUNK]
-    if not hot_hashes:
+    is_hot = find_hot_keys(rows, keys)
+    if is_hot is None:
         return rows.join(lookup, keys, how)
-    is_hot = key_hash.isin(hot_hashes)
     hot = rows.where(is_hot).join(broadcast_if_small(lookup.where(is_hot)), keys, how)
     return rows.where(~is_hot).join(lookup, keys, how).unionByName(hot)
 
@@ -70,7 +77,7 @@ def sorted_unique(rows: DataFrame, keys: Sequence[str], shape: BatchShape) -> Da
     size = shape.n_bytes + shape.n_rows * _ROW_OVERHEAD_BYTES
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(math.ceil(size / TASK_BYTES), min(size // _SMALL_TASK_BYTES + 1, cores))
-    thinned = merged(rows) if shape.most_copies > COPIES_PER_CHUNK else rows
+    thinned = merged(rows) if shape.most_copies > HOT_ROWS else rows
     return merged(thinned.repartitionByRange(n_tasks, *keys)).sortWithinPartitions(*keys)
 
 
@@ -110,7 +117,7 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     The copies are made in chunks that are spread over the cluster first, so a row that is
     repeated billions of times needs neither a huge array nor a single task.
     """
-    remaining = F.sequence(times, F.lit(1), F.lit(-COPIES_PER_CHUNK))
+    remaining = F.sequence(times, F.lit(1), F.lit(-HOT_ROWS))
     chunks = rows.withColumn("_remaining", F.explode(remaining))
-    copies = F.array_repeat(F.lit(True), F.least("_remaining", F.lit(COPIES_PER_CHUNK)).cast("int"))
+    copies = F.array_repeat(F.lit(True), F.least("_remaining", F.lit(HOT_ROWS)).cast("int"))
     return spread(chunks).withColumn("_copy", F.explode(copies)).select(*rows.columns)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from logcellar.frames import local_frame
 from logcellar.schemas import PARTITION, RECORD, TABLES
+from logcellar.skew import find_hot_keys
 from logcellar.sources.flat_archive import MULTI_LINE_CSV, ROWS_PER_FILE
 from logcellar.sources.listing import parse_topic_folder, topic_of_folder, whole_files
 from logcellar.sources.positions import (
@@ -53,9 +54,13 @@ class PartitionedArchive:
         self._schema = f"topic STRING, partition INT, {stored}"
         self._columns = StructType.fromDDL(self._schema).names
 
-    def create(self, rows: DataFrame) -> PartitionedArchive:
-        """Write a new archive, which is complete once `_SUCCESS` is there. Never overwrites."""
-        return self.create_as_arranged(gathered(rows), ROWS_PER_FILE)
+    def create(self, rows: DataFrame, *, unique: bool = False) -> PartitionedArchive:
+        """Write a new archive, which is complete once `_SUCCESS` is there. Never overwrites.
+
+        Saying that the rows are `unique` per record saves a pass that looks for masses of copies.
+        """
+        is_hot = None if unique else find_hot_keys(rows, RECORD)
+        return self.create_as_arranged(gathered(rows, is_hot), ROWS_PER_FILE)
 
     def create_as_arranged(self, rows: DataFrame, rows_per_file: int) -> PartitionedArchive:
         """Like `create`, but each task writes the rows it has, cut into files of a given size."""
@@ -148,13 +153,15 @@ class PartitionedArchive:
         )
 
 
-def gathered(rows: DataFrame) -> DataFrame:
+def gathered(rows: DataFrame, is_hot: Column | None = None) -> DataFrame:
     """Bring neighbouring offsets together, so that they make few files.
 
-    A large partition is cut into stretches, and Spark splits a stretch further if copies swell it.
+    A large partition is cut into stretches. Hot rows instead stay as spread out as they came.
     """
-    stretches = rows.withColumn("_stretch", F.shiftright("offset", _STRETCH_BITS))
-    return stretches.hint("rebalance", *PARTITION, "_stretch").drop("_stretch")
+    stretch = F.shiftright("offset", _STRETCH_BITS)
+    if is_hot is not None:
+        stretch = F.when(is_hot, -1 - F.spark_partition_id()).otherwise(stretch)
+    return rows.withColumn("_lot", stretch).hint("rebalance", *PARTITION, "_lot").drop("_lot")
 
 
 def _file_id() -> Column:

@@ -49,10 +49,8 @@ def fetch_positions(frame: DataFrame) -> dict[TopicPartition, int]:
 
 
 def positions_frame(spark: SparkSession, positions: Positions) -> DataFrame:
-    """Return positions as a frame, marked for broadcast unless there are very many."""
     rows = [(*partition, offset) for partition, offset in positions.items()]
-    frame = frames.local_frame(spark, rows, POSITIONS)
-    return F.broadcast(frame) if len(rows) <= frames.BROADCAST_ROWS else frame
+    return frames.lookup_frame(spark, rows, POSITIONS)
 
 
 def seek(rows: DataFrame, positions: Positions, keep_unlisted: bool) -> DataFrame:

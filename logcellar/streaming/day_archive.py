@@ -15,8 +15,8 @@ from logcellar import frames, schemas
 from logcellar.functions.clock import utc_day
 from logcellar.functions.text import byte_length
 from logcellar.operators import offset_sets
-from logcellar.operators.skew import BatchShape, join_lookup, sorted_unique
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.skew import BatchShape, join_lookup, sorted_unique
 from logcellar.sources.listing import FOLDER_OF_NO_VALUE, topic_of_folder
 from logcellar.sources.staging import StagedAppend, finish_appends
 from logcellar.storage import STRICT_READ, Folder, escape_glob, scratch_folder

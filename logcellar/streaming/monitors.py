@@ -12,8 +12,8 @@ from logcellar.functions import bits, clock
 from logcellar.functions.text import byte_length
 from logcellar.operators import offset_sets
 from logcellar.operators.records import readable
-from logcellar.operators.skew import join_lookup
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.skew import join_lookup
 from logcellar.sources.merge_table import MergeTable
 from logcellar.sources.positions import fetch_positions, seek
 from logcellar.streaming.views import StreamView

@@ -14,8 +14,8 @@ from logcellar.functions.clock import floor_div
 from logcellar.functions.text import byte_length
 from logcellar.operators import offset_sets
 from logcellar.operators.records import best_copies, payloads
-from logcellar.operators.skew import BatchShape, sorted_unique
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.skew import BatchShape, sorted_unique
 from logcellar.sources.log import LogSource
 from logcellar.sources.partitioned_archive import PartitionedArchive, gathered
 from logcellar.sources.positions import Positions, Reset, TopicPartition

@@ -36,9 +36,9 @@ def test_held_out_rows_get_their_own_topic(spark, sample_tables):
 
 
 def predict(spark, log, topics, content):
-    jobs = table(spark, "ingest_jobs", [(n, "f", topic, "1") for n, topic in enumerate(topics)])
     files = flat_files(spark, {"f/a.csv": content, "unshared/a.csv": "0,x\n"})
-    predictions = topic_classifier.predict_topics(files, jobs, table(spark, "topic_records", log))
+    log = table(spark, "topic_records", log)
+    predictions = topic_classifier.predict_topics(files, {"f": topics}, log)
     return predictions.select("offset", "predicted_topic")
 
 

@@ -4,8 +4,8 @@ from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from logcellar import PartitionedArchive, archive_partitions
-from logcellar.operators import files, skew
+from logcellar import PartitionedArchive, archive_partitions, skew
+from logcellar.operators import files
 from logcellar.storage import Folder
 from logcellar.streaming import partition_job
 from tests.building import Inbox, archived, files_in, records, stored, table
@@ -46,6 +46,18 @@ def test_every_text_comes_back_unchanged(spark, archive):
     assert_rows(archive.read(), [row[1:] for row in rows])
 
 
+def test_masses_of_copies_are_written_by_several_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = session.range(1600, numPartitions=16).selectExpr(
+        "'t' AS topic", "0 AS partition", "7L AS offset", "'v7' AS value"
+    )
+    archive = PartitionedArchive(session, str(folder)).create(copies)
+    assert_rows(archive.read(), archived([7] * 1600))
+    assert max(content.count(b"\n") for content in files_in(folder).values()) <= 600
+
+
 def test_notes_do_not_disturb_an_ordinary_reader(spark, archive, folder):
     rows = table(spark, "archive_rows", [stored(0, None, file_id=7), stored(1, "", file_id=8)])
     annotated = PartitionedArchive(spark, str(folder), notes="file_id BIGINT").create(rows)
@@ -120,7 +132,7 @@ def test_a_batch_without_copies_is_written_without_a_shuffle(inbox, archive, mon
 
 
 def test_a_record_that_fills_most_of_a_batch_is_stored_once(inbox, archive, monkeypatch):
-    monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 100)
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
     assert counts(run(inbox.deliver(records([0, 2] + [1] * 500)).log(), archive)) == [3]
     assert_rows(archive.read(), archived([0, 1, 2]))
 

@@ -6,9 +6,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from logcellar import frames
+from logcellar import frames, skew
 from logcellar.frames import local_frame
-from logcellar.operators import components, offset_sets, replay, scans, skew
+from logcellar.operators import components, offset_sets, replay, scans
 from tests.building import records, stored, table
 from tests.comparing import assert_rows
 
@@ -43,7 +43,7 @@ def test_ranks_skip_gaps_and_copies(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_joined_where_its_rows_lie(spark, monkeypatch, how):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 10)
-    monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 100)
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     key = F.expr("CASE id % 4 WHEN 0 THEN 6 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END")
@@ -64,7 +64,7 @@ def test_a_salted_group_still_has_one_leader(spark, monkeypatch):
 
 
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 10)
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
     wanted = [1, 9, 10, 11, 20, 1005]
     rows = local_frame(spark, [(times,) for times in wanted], "times BIGINT")
     made = skew.repeat_rows(rows, F.col("times")).select("times", F.spark_partition_id()).collect()

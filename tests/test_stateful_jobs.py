@@ -5,8 +5,7 @@ from random import Random
 
 import pytest
 
-from logcellar import frames, schemas
-from logcellar.operators import skew
+from logcellar import frames, schemas, skew
 from logcellar.sources.log import stream_files
 from logcellar.streaming import day_archive
 from logcellar.streaming.day_archive import DayArchive, MessageArchive
@@ -69,7 +68,7 @@ def test_whole_records_land_in_their_own_day_once(spark, tmp_path):
 def test_copies_are_found_in_batches_too_large_for_any_shortcut(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 1)
     monkeypatch.setattr(day_archive, "_LISTED_DAYS", 1)
-    monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 10)
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
     rows = [record(n, time=at(days=n) if n else None) for n in range(6)]
     result = Restarted(spark, tmp_path, DayArchive).feed(rows[:4], rows + rows[5:] * 50)
     assert_rows(result.drop("day"), rows)
