@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -79,7 +81,8 @@ def _read(arguments: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    _deliver(JOBS[arguments.job](_session(), arguments.tables), arguments.output)
+    parameters = {name: _json_or_text(value) for name, value in arguments.set}
+    _deliver(JOBS[arguments.job](_session(), arguments.tables, **parameters), arguments.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -92,6 +95,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 def _list_jobs(_arguments: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:30}{job.__doc__.splitlines()[0]}")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            print(f"{'':32}--set {parameter.name}={json.dumps(parameter.default)}")
 
 
 def _run_to_end(query: StreamingQuery) -> None:
@@ -153,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("tables")
+    _add_settings_option(run, "--set", "a parameter of the job, as JSON or plain text")
     _add_output_option(run)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
@@ -174,16 +180,27 @@ def _add_source_options(parser: argparse.ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--servers", help="the Kafka bootstrap servers")
     origin.add_argument("--log", help="a log stored as Parquet files, in place of a broker")
+    _add_settings_option(parser, "--consumer", "a Kafka consumer setting")
+    parser.add_argument("--max-per-batch", type=int, help="most offsets, or log files, per batch")
+    parser.add_argument("--drain", action="store_true", help="work off the backlog and end")
+
+
+def _add_settings_option(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
     parser.add_argument(
-        "--consumer",
+        flag,
         action="append",
         type=_setting,
         default=[],
         metavar="NAME=VALUE",
-        help="a Kafka consumer setting; may be repeated",
+        help=f"{meaning}; may be repeated",
     )
-    parser.add_argument("--max-per-batch", type=int, help="most offsets, or log files, per batch")
-    parser.add_argument("--drain", action="store_true", help="work off the backlog and end")
+
+
+def _json_or_text(text: str) -> object:
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text
 
 
 def _name(text: str) -> str:

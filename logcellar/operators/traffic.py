@@ -12,13 +12,11 @@ from logcellar.functions import clock
 from logcellar.operators.offset_sets import count_records, mask_where, word_column
 from logcellar.operators.scans import Scan, block_of
 from logcellar.schemas import PARTITION, RECORD
+from logcellar.skew import frequent_items
 
 _HLL_BITS = 14
 """Gives distinct counts a standard error of 0.8%."""
 
-_QUANTILE_ACCURACY = 10_000
-"""Keeps a quantile within 0.01% of its rank."""
-
 _COUNTERS_PER_HOT_KEY = 50
 """Keeps a key's estimated count within a tenth of the share that makes it hot."""
 
@@ -102,35 +100,47 @@ def distinct_keys(log: DataFrame) -> DataFrame:
 
 
 def value_sizes(log: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimate quantiles of the payload size per topic; the count and the maximum are exact."""
-    size = F.octet_length("value").cast("long")
-    quantiles = F.percentile_approx(size, [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    return (
+    """Return quantiles of the payload size per topic, with the count and the maximum.
+
+    They are read off a histogram, which has at most one row per possible size however large the
+    log is. That is cheaper than a quantile sketch, and exact.
+    """
+    size, n_rows = F.col("size"), F.col("n_rows")
+    topic = Window.partitionBy("topic")
+    histogram = (
         log.where(F.col("value").isNotNull())
-        .groupBy("topic")
-        .agg(
-            F.count("*").alias("n_values"),
-            *(quantiles[index].alias(f"p{p}_bytes") for index, p in enumerate(percents)),
-            F.max(size).alias("max_bytes"),
-        )
+        .groupBy("topic", F.octet_length("value").cast("long").alias("size"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("n_up_to", F.sum(n_rows).over(topic.orderBy(size)))
+        .withColumn("n_values", F.sum(n_rows).over(topic))
+    )
+
+    def quantile(percent: int) -> Column:
+        is_reached = F.col("n_up_to") * 100 >= F.col("n_values") * percent
+        return F.min(F.when(is_reached, size)).alias(f"p{percent}_bytes")
+
+    return histogram.groupBy("topic", "n_values").agg(
+        *map(quantile, percents), F.max(size).alias("max_bytes")
     )
 
 
 def hot_keys(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Find the keys that carry at least `share` of a topic's keyed rows, and none below half that.
 
-    Each task sends one frequent-items sketch per topic, so the keys are never shuffled.
+    Only sketches are shuffled. The cut lies midway, where their error cannot cross either bound.
     """
-    n_wanted = math.ceil(2 / share)
-    n_tracked = math.ceil(_COUNTERS_PER_HOT_KEY / share)
-    frequent = F.call_function("approx_top_k", F.hex("key"), F.lit(n_wanted), F.lit(n_tracked))
-    return (
-        log.where(F.col("key").isNotNull())
-        .groupBy("topic")
-        .agg(frequent.alias("frequent"), F.count("*").alias("topic_rows"))
-        .select("topic", "topic_rows", F.inline("frequent"))
-        .where(F.col("count") >= 0.75 * share * F.col("topic_rows"))
-        .select("topic", F.unhex("item").alias("key"), F.col("count").alias("n_rows"), "topic_rows")
+    frequent = frequent_items(
+        log.where(F.col("key").isNotNull()),
+        ["topic"],
+        F.hex("key"),
+        n_wanted=math.ceil(2 / share),
+        n_counters=math.ceil(_COUNTERS_PER_HOT_KEY / share),
+    )
+    return frequent.where(F.col("count") >= 0.75 * share * F.col("group_rows")).select(
+        "topic",
+        F.unhex("item").alias("key"),
+        F.col("count").alias("n_rows"),
+        F.col("group_rows").alias("topic_rows"),
     )
 
 

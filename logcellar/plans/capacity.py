@@ -59,7 +59,7 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_value_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the spread of payload sizes per topic."""
+    """Show the spread of payload sizes per topic."""
     return traffic.value_sizes(Tables(spark, folder)["topic_records"])
 
 

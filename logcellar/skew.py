@@ -21,22 +21,45 @@ TASK_BYTES = 128 * 1024 * 1024
 """How much a task is given to sort and write."""
 
 _MOST_HOT_KEYS = 1000
+_KEY_COUNTERS = 10_000
 _SMALL_TASK_BYTES = 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 _TASKS_PER_CORE = 2
 
 
+def frequent_items(
+    rows: DataFrame, groups: Sequence[str], item: Column, n_wanted: int, n_counters: int
+) -> DataFrame:
+    """Estimate the commonest values of `item` per group, without shuffling the values.
+
+    Returns `item`, its `count` and the exact `group_rows`. A count is off by less than
+    3 * group_rows / n_counters. The tasks' sketches are merged in two steps, since there may be
+    too many of them for one task.
+    """
+    sketch = F.call_function("approx_top_k_accumulate", item, F.lit(n_counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_counters))
+    commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(n_wanted))
+    return (
+        rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
+        .groupBy(*groups, "_salt")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        .groupBy(*groups)
+        .agg(merged.alias("sketch"), F.sum("n_rows").alias("group_rows"))
+        .select(*groups, "group_rows", F.inline(commonest))
+    )
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return a test for the keys that have very many rows, or None if there are none.
 
-    It takes one pass over the key columns, of which each task sends back a small sketch. Spark's
-    own skew handling is no substitute: it goes by compressed size, and copies of a row compress
-    to almost nothing.
+    It takes one pass over the key columns. Spark's own skew handling is no substitute: it goes by
+    compressed size, and copies of a row compress to almost nothing.
     """
     key_hash = F.xxhash64(*keys)
-    frequent = rows.select(F.call_function("approx_top_k", key_hash, F.lit(_MOST_HOT_KEYS))).first()
-    hot_hashes = [item for item, n_rows in frequent[0] if n_rows > HOT_ROWS]
-    return key_hash.isin(hot_hashes) if hot_hashes else None
+    everything = rows.select(F.lit(True).alias("_all"), key_hash.alias("_hash"))
+    frequent = frequent_items(everything, ["_all"], F.col("_hash"), _MOST_HOT_KEYS, _KEY_COUNTERS)
+    hot = frequent.where(F.col("count") > HOT_ROWS).take(_MOST_HOT_KEYS)
+    return key_hash.isin([row.item for row in hot]) if hot else None
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -20,6 +20,9 @@ SETTINGS_PREFIX = "spark.logcellar.kafka."
 # How the connector's `startingOffsets` spells the two ends of a partition.
 _END_MARKERS = {Reset.LATEST: -1, Reset.EARLIEST: -2}
 
+# A busy partition's share of a batch is read by several tasks.
+_READER_DEFAULTS = {"failOnDataLoss": "true", "maxRecordsPerPartition": "1000000"}
+
 # Consumer settings that the connector refuses, and what takes their place here.
 _REPLACED_SETTINGS = {
     "auto.offset.reset": "pass a Reset rule",
@@ -90,7 +93,7 @@ class KafkaLog:
         else:
             scope = {"subscribe": ",".join(by_topic)}
         return {
-            "failOnDataLoss": "true",
+            **_READER_DEFAULTS,
             **self.reader,
             **{f"kafka.{name}": value for name, value in self.consumer.items()},
             **scope,

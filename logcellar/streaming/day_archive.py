@@ -23,6 +23,7 @@ from logcellar.storage import STRICT_READ, Folder, escape_glob, scratch_folder
 from logcellar.streaming.batches import each_batch
 
 _LISTED_DAYS = 64
+_COPY_COUNTERS = 512
 _MESSAGE_ID_BYTES = 16
 
 
@@ -81,13 +82,13 @@ class DayArchive:
         Each row's `days` is a pattern for the names of its day folders.
         """
         micros, identity = F.unix_micros("timestamp"), F.xxhash64(*PARTITION, self._identity)
-        commonest = F.get(F.call_function("approx_top_k", identity, F.lit(1)), 0)
+        commonest = F.call_function("approx_top_k", identity, F.lit(1), F.lit(_COPY_COUNTERS))
         stretch = [
             F.min(micros).alias("first"),
             F.max(micros).alias("last"),
             F.count("*").alias("n_rows"),
             F.sum(byte_length(F.col("key")) + byte_length(F.col("value"))).alias("n_bytes"),
-            commonest["count"].alias("most_copies"),
+            F.get(commonest, 0)["count"].alias("most_copies"),
         ]
         name = F.coalesce(F.col("day").cast("string"), F.lit(FOLDER_OF_NO_VALUE))
         by_day = batch.groupBy("day").agg(*stretch).withColumn("days", name).take(_LISTED_DAYS + 1)

@@ -42,3 +42,10 @@ def test_ready_made_jobs_are_listed_and_run(spark, tmp_path, sample_tables, caps
     assert "resume_offset_max" in capsys.readouterr().out
     main(["run", "resume_offset_max", sample_tables, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+
+
+def test_a_job_takes_its_parameters_from_the_command_line(spark, tmp_path, sample_tables):
+    options = ["--set", "intervals_ms=[500,7000]", "--output", str(tmp_path / "out")]
+    main(["run", "batch_interval_sizing", sample_tables, *options])
+    intervals = spark.read.parquet(str(tmp_path / "out")).select("interval_ms").distinct()
+    assert_rows(intervals, [(500,), (7000,)])

@@ -75,6 +75,7 @@ def test_a_subscription_names_a_start_for_every_partition(spark, unlisted, marke
         "subscribe": "t",
         "maxOffsetsPerTrigger": "500",
         "failOnDataLoss": "true",
+        "maxRecordsPerPartition": "1000000",
     }
 
 

@@ -80,4 +80,4 @@ def test_both_levels_of_a_ranking_share_one_scan(archive, final_plan):
 
 
 def test_hot_keys_are_found_without_shuffling_keys(log, final_plan):
-    assert shuffle_keys(final_plan(traffic.hot_keys(log))) == ["topic"]
+    assert shuffle_keys(final_plan(traffic.hot_keys(log))) == ["topic", "topic, _salt"]
