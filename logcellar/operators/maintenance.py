@@ -15,7 +15,7 @@ from logcellar.functions.clock import floor_div
 from logcellar.functions.text import by_completeness
 from logcellar.operators import offset_sets
 from logcellar.operators.files import expiry_actions
-from logcellar.operators.records import best_copies, payloads, readable
+from logcellar.operators.records import payloads, readable
 from logcellar.operators.scans import Scan
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.skew import join_lookup
@@ -101,7 +101,7 @@ def compact(archive: DataFrame, target: str, rows_per_file: int = 2000) -> Parti
     """
     _quarantine_unreadable(archive, target)
     file_no = floor_div(F.col("rank"), rows_per_file)
-    arranged = _ranked_copies(archive).repartition(*PARTITION, file_no)
+    arranged = offset_sets.ranked_copies(archive).repartition(*PARTITION, file_no)
     compacted = PartitionedArchive(archive.sparkSession, f"{target}/{ARCHIVE}")
     return compacted.create_as_arranged(arranged, rows_per_file)
 
@@ -132,7 +132,7 @@ def restore_topics(archive: DataFrame, target: str) -> DataFrame:
     Writes the log, which `FileLog` can stream, and the map from `old_offset` to `new_offset`.
     Returns that map with each value's bytes. Keys and timestamps were never archived.
     """
-    restored = _ranked_copies(archive).select(
+    restored = offset_sets.ranked_copies(archive).select(
         *PARTITION,
         F.col("rank").alias("offset"),
         F.lit(None).cast("binary").alias("key"),
@@ -148,10 +148,5 @@ def restore_topics(archive: DataFrame, target: str) -> DataFrame:
     return renumbered
 
 
-def _ranked_copies(archive: DataFrame) -> DataFrame:
-    # Ranks come from the offsets alone and meet the payloads where those were deduplicated.
-    return best_copies(archive).join(offset_sets.ranks(archive), RECORD)
-
-
 def _quarantine_unreadable(archive: DataFrame, target: str) -> None:
     archive.where(F.col("offset").isNull()).write.parquet(f"{target}/{QUARANTINE}")

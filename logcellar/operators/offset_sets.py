@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logcellar.functions import bits
-from logcellar.operators.records import readable
+from logcellar.operators.records import best_copies, readable
 from logcellar.operators.scans import Scan
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.skew import join_lookup, spread
@@ -127,3 +127,13 @@ def ranks(rows: DataFrame) -> DataFrame:
     words = Scan.along_partitions("word").sum_before(to_words(rows), F.bit_count("mask"), "before")
     rank = F.col("before") + F.bit_count(bits.below(F.col("mask"), F.col("bit")))
     return to_offsets(words).select(*RECORD, rank.alias("rank"))
+
+
+def ranked_copies(rows: DataFrame) -> DataFrame:
+    """Return the best copy of each record with its `rank`.
+
+    Ranks come from the offsets alone and meet the payloads where those were deduplicated, so
+    payloads are shuffled once.
+    """
+    # The planner sizes the ranks by the words they come from, and would broadcast them.
+    return best_copies(rows).join(ranks(rows).hint("merge"), RECORD)

@@ -72,8 +72,10 @@ def _requested_blocks(requests: DataFrame, archive: DataFrame) -> DataFrame:
             {"cell": _shift_right(block, level), "stripe": block.bitwiseAND(_last_stripe(level))}
         )
     )
+    # The planner sizes the cells by the requests they come from, and might broadcast them.
     return (
-        cells.join(occupied, [*PARTITION, "level", "cell", "stripe"])
+        cells.hint("merge")
+        .join(occupied, [*PARTITION, "level", "cell", "stripe"])
         .where(block.between(F.shiftright("first", BLOCK_BITS), F.shiftright("last", BLOCK_BITS)))
         .select("request_id", *_BLOCK, "first", "last")
     )

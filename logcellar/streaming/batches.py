@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logcellar.schemas import RECORD
+from logcellar.sources.positions import TopicPartition
 from logcellar.storage import escape_glob, work_path
 
 logger = logging.getLogger("logcellar")
@@ -30,6 +31,10 @@ class Span(NamedTuple):
     last_offset: int
     n_rows: int
 
+    @property
+    def at(self) -> TopicPartition:
+        return TopicPartition(self.topic, self.partition)
+
 
 @dataclass(frozen=True)
 class BatchReport:

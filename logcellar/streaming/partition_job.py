@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,12 @@ from logcellar.frames import cached, fetch_metadata, save_table
 from logcellar.functions.clock import floor_div
 from logcellar.functions.text import byte_length
 from logcellar.operators import offset_sets
-from logcellar.operators.records import best_copies, payloads
+from logcellar.operators.records import payloads
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.skew import BatchShape, sorted_unique
 from logcellar.sources.log import LogSource
 from logcellar.sources.partitioned_archive import PartitionedArchive, gathered
-from logcellar.sources.positions import Positions, Reset, TopicPartition
+from logcellar.sources.positions import Positions, Reset
 from logcellar.storage import escape_glob, scratch_folder
 from logcellar.streaming.batches import BatchReport, OnBatch, Span, each_batch, log_report
 
@@ -71,91 +72,92 @@ class _ExactlyOnceWriter:
             self._write(batch, scratch)
 
     def _write(self, rows: DataFrame, scratch: str) -> None:
-        contents = _Contents(rows)
+        contents = _look_at(rows)
         reaching_back = {
-            at: span.first_offset
-            for at, span in contents.spans.items()
-            if span.first_offset < self._ends.get(at, 0)
+            span.at: span.first_offset
+            for span in contents.spans
+            if span.first_offset < self._ends.get(span.at, 0)
         }
         if reaching_back:
             stored = offset_sets.to_words(self._archive.read_from(reaching_back))
             stored = save_table(stored, f"{scratch}/stored")
             rows = save_table(offset_sets.rows_not_in(rows, stored), f"{scratch}/unseen")
-            contents = _Contents(rows)
+            contents = _look_at(rows)
 
-        largest = max((span.n_rows for span in contents.spans.values()), default=0)
+        largest = max((span.n_rows for span in contents.spans), default=0)
         if self._limit is not None and largest > self._limit:
             self._append_in_slices(rows, math.ceil(largest / self._limit), f"{scratch}/slices")
         elif contents.is_tidy:
-            self._append(rows, contents)
+            self._append(rows, contents.spans)
         else:
-            self._append(sorted_unique(rows, RECORD, contents.shape), contents)
+            self._append(sorted_unique(rows, RECORD, contents.shape), contents.spans)
 
     def _append_in_slices(self, rows: DataFrame, n_slices: int, path: str) -> None:
         """Sort the backlog into slices once, so that each batch reads only its own."""
-        ranked = best_copies(rows).join(offset_sets.ranks(rows), RECORD)
+        ranked = offset_sets.ranked_copies(rows)
         sliced = ranked.withColumn("slice", floor_div(F.col("rank"), self._limit)).drop("rank")
         gathered(sliced).write.partitionBy("slice").parquet(path)
         reader = rows.sparkSession.read.schema(rows.schema)
         for number in range(n_slices):
             part = reader.parquet(escape_glob(f"{path}/slice={number}"))
-            self._append(part, _Contents(part))
+            spans = part.groupBy(*PARTITION).agg(F.min("offset"), F.max("offset"), F.count("*"))
+            self._append(part, [Span(*row) for row in fetch_metadata(spans, "partitions")])
 
-    def _append(self, rows: DataFrame, contents: _Contents) -> None:
+    def _append(self, rows: DataFrame, spans: Sequence[Span]) -> None:
         batch_id, self._next_id = self._next_id, self._next_id + 1
-        ends = {at: span.last_offset + 1 for at, span in contents.spans.items()}
+        ends = {span.at: span.last_offset + 1 for span in spans}
         if ends:
             self._archive.append_batch(rows, batch_id, ends)
         for at, end in ends.items():
             self._ends[at] = max(end, self._ends.get(at, 0))
-        spans = tuple(contents.spans.values())
-        self._on_batch(BatchReport(self._archive.folder.path, batch_id, contents.n_records, spans))
-
-
-class _Contents:
-    """What some rows hold, found in one pass that shuffles a row per 64 offsets."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        words = (
-            rows.withColumn("task", F.spark_partition_id())
-            .groupBy(*PARTITION, offset_sets.word_column())
-            .agg(
-                offset_sets.mask_where().alias("mask"),
-                F.count("*").alias("n_rows"),
-                F.sum(byte_length(F.col("value"))).alias("n_bytes"),
-                F.min("offset").alias("first_offset"),
-                F.max("offset").alias("last_offset"),
-                F.min("task").alias("first_task"),
-                F.max("task").alias("last_task"),
-            )
-        )
-        per_partition = words.groupBy(*PARTITION).agg(
-            F.min("first_offset").alias("first"),
-            F.max("last_offset").alias("last"),
-            F.sum(F.bit_count("mask")).alias("n_records"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_bytes").alias("n_bytes"),
-            F.max("n_rows").alias("fullest_word"),
-            F.min("first_task").alias("first_task"),
-            F.max("last_task").alias("last_task"),
-        )
-        self._found = sorted(fetch_metadata(per_partition, "partitions"))
-        self.spans = {
-            TopicPartition(row.topic, row.partition): Span(
-                row.topic, row.partition, row.first, row.last, row.n_records
-            )
-            for row in self._found
+        target, n_rows = self._archive.folder.path, sum(span.n_rows for span in spans)
+        self._on_batch(BatchReport(target, batch_id, n_rows, tuple(sorted(spans))))
+
+
+class _Contents(NamedTuple):
+    """What a batch holds. It is tidy if it has no copies and, as it lies, would make few files."""
+
+    spans: list[Span]
+    shape: BatchShape
+    is_tidy: bool
+
+
+def _look_at(rows: DataFrame) -> _Contents:
+    """Describe a batch in one pass that shuffles a row per 64 offsets."""
+    totals = [
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min("first_task").alias("first_task"),
+        F.max("last_task").alias("last_task"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_bytes").alias("n_bytes"),
+    ]
+    offset, task = F.col("offset"), F.spark_partition_id()
+    measured = rows.withColumns(
+        {
+            "first": offset,
+            "last": offset,
+            "first_task": task,
+            "last_task": task,
+            "n_rows": F.lit(1),
+            "n_bytes": byte_length(F.col("value")),
         }
-        self.n_records = sum(row.n_records for row in self._found)
-        self.shape = BatchShape(
-            n_rows=sum(row.n_rows for row in self._found),
-            n_bytes=sum(row.n_bytes for row in self._found),
-            most_copies=max((row.fullest_word for row in self._found), default=0),
-        )
-
-    @property
-    def is_tidy(self) -> bool:
-        """Whether there are no copies, and writing the rows where they lie gives few files."""
-        n_tasks = max((row.last_task + 1 for row in self._found), default=0)
-        most_files = sum(row.last_task - row.first_task + 1 for row in self._found)
-        return self.n_records == self.shape.n_rows and most_files <= len(self._found) + n_tasks
+    )
+    per_partition = (
+        measured.groupBy(*PARTITION, offset_sets.word_column())
+        .agg(*totals, F.bit_count(offset_sets.mask_where()).alias("n_records"))
+        .groupBy(*PARTITION)
+        .agg(*totals, F.sum("n_records").alias("n_records"), F.max("n_rows").alias("fullest_word"))
+    )
+    found = fetch_metadata(per_partition, "partitions")
+
+    spans = [Span(row.topic, row.partition, row.first, row.last, row.n_records) for row in found]
+    shape = BatchShape(
+        n_rows=sum(row.n_rows for row in found),
+        n_bytes=sum(row.n_bytes for row in found),
+        most_copies=max((row.fullest_word for row in found), default=0),
+    )
+    has_copies = any(row.n_rows > row.n_records for row in found)
+    n_tasks = max((row.last_task + 1 for row in found), default=0)
+    most_files = sum(row.last_task - row.first_task + 1 for row in found)
+    return _Contents(spans, shape, not has_copies and most_files <= len(found) + n_tasks)

@@ -79,5 +79,11 @@ def test_both_levels_of_a_ranking_share_one_scan(archive, final_plan):
     assert scanned_columns(final_plan(offset_sets.ranks(archive))) == ["topic,partition,offset"]
 
 
+def test_one_rank_per_record_is_never_broadcast(archive, final_plan):
+    plan = final_plan(offset_sets.ranked_copies(archive))
+    assert "SortMergeJoin [topic, partition, offset]" in plan
+    assert shuffle_keys(plan).count("topic, partition, offset") == 2
+
+
 def test_hot_keys_are_found_without_shuffling_keys(log, final_plan):
     assert shuffle_keys(final_plan(traffic.hot_keys(log))) == ["topic", "topic, _salt"]
