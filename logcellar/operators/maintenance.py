@@ -20,6 +20,7 @@ from logcellar.operators.scans import Scan
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.skew import join_lookup
 from logcellar.sources.partitioned_archive import PartitionedArchive
+from logcellar.sources.staging import finish_appends
 
 # Subfolders of a job's target.
 ARCHIVE = "archive"
@@ -35,6 +36,7 @@ def backfill(log: DataFrame, archive: PartitionedArchive) -> DataFrame:
     Only holes below a partition's highest archived offset are filled, so no resume position
     moves. The archive is read once, and payloads are shuffled for the holes alone.
     """
+    finish_appends(archive.folder)
     word, archived = F.col("word"), F.col("archived")
     words = materialize(offset_sets.side_by_side(log, archive.read()), "offset-words")
     ends = (
@@ -129,8 +131,9 @@ def expire(archive: DataFrame, listing: DataFrame, target: str, keep_hours: int
 def restore_topics(archive: DataFrame, target: str) -> DataFrame:
     """Rebuild a log for a new broker, with offsets that run from 0 without gaps.
 
-    Writes the log, which `FileLog` can stream, and the map from `old_offset` to `new_offset`.
-    Returns that map with each value's bytes. Keys and timestamps were never archived.
+    Writes the log and the map from `old_offset` to `new_offset`, and returns that map with each
+    value's bytes. Keys and timestamps were never archived. The log's files are in no order, so a
+    `FileLog` must stream them as one batch, without `max_files`.
     """
     restored = offset_sets.ranked_copies(archive).select(
         *PARTITION,

@@ -51,7 +51,8 @@ def stream_files(
 class FileLog:
     """A log kept as Parquet files, to which new files are added as records arrive.
 
-    `max_files` limits the files of one micro-batch; by default a batch takes all new ones.
+    `max_files` limits the files of one micro-batch; by default a batch takes all new ones. Jobs
+    that resume by offset need each partition to rise from batch to batch, as on a broker.
     """
 
     spark: SparkSession

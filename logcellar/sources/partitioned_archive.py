@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logcellar.frames import local_frame
+from logcellar.frames import fetch_metadata, local_frame
 from logcellar.schemas import PARTITION, RECORD, TABLES
 from logcellar.skew import find_hot_keys
 from logcellar.sources.flat_archive import MULTI_LINE_CSV, ROWS_PER_FILE
@@ -131,7 +131,8 @@ class PartitionedArchive:
     def resume_positions(self) -> dict[TopicPartition, int]:
         """Return the highest archived offset plus 1 of every partition.
 
-        Files are opened only if their name does not give the answer. A missing or empty archive
+        A batch starts after everything that is stored, so the names settle each partition whose
+        newest file a batch wrote. Only the other partitions are read. A missing or empty archive
         has no positions; one that cannot be read raises.
         """
         if not self.folder.exists():
@@ -142,9 +143,18 @@ class PartitionedArchive:
                 raise ValueError(f"{self.folder.path} holds files outside topic folders")
             return {}
         end = _batch_end(F.col("file_name"))
-        named = self.listing().select(*PARTITION, (end - 1).alias("offset"))
-        scanned = self.read_with_origin().where(end.isNull()).select(*RECORD)
-        return fetch_positions(next_offsets(named.unionByName(scanned)))
+        newest = F.max(F.struct("modified_at", end.isNull().alias("is_foreign")))
+        summary = self.listing().groupBy(*PARTITION).agg(F.max(end), newest["is_foreign"])
+
+        positions, unsettled = {}, {}
+        for topic, partition, named_end, is_foreign in fetch_metadata(summary, "partitions"):
+            if named_end is not None:
+                positions[TopicPartition(topic, partition)] = named_end
+            if is_foreign:
+                unsettled[TopicPartition(topic, partition)] = named_end or 0
+        if unsettled:
+            positions |= fetch_positions(next_offsets(self.read_from(unsettled)))
+        return positions
 
     def _writer(self, rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
         ordered = rows.select(*self._columns).sortWithinPartitions(*PARTITION, "offset")

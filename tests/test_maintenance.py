@@ -1,5 +1,7 @@
 """What the maintenance jobs leave on disk. Their results are checked against SQL elsewhere."""
 
+import pytest
+
 from logcellar import FileLog, FlatArchive, PartitionedArchive, archive_topic
 from logcellar.operators import audit, flat_audit, maintenance, payload_formats
 from tests.building import archived, at, files_in, flat_files, record, records, stored, table
@@ -26,6 +28,18 @@ def test_backfill_fills_holes_only_and_only_once(spark, tmp_path):
     assert files_in(tmp_path) == after
 
 
+def test_backfill_does_not_take_an_unfinished_append_for_a_hole(spark, tmp_path, monkeypatch):
+    archive = PartitionedArchive(spark, str(tmp_path / "a"))
+    archive.create(table(spark, "archive_rows", [stored(2)]))
+    with monkeypatch.context() as crash, pytest.raises(TypeError):
+        crash.setattr(archive.folder, "move", None)
+        archive.append(table(spark, "archive_rows", [stored(0)]))
+
+    appended = maintenance.backfill(table(spark, "topic_records", records(range(3))), archive)
+    assert_rows(appended, archived([1]))
+    assert_rows(archive.read(), archived(range(3)))
+
+
 def test_a_repaired_archive_agrees_with_the_log_and_keeps_history(spark, tmp_path):
     log = table(spark, "topic_records", [*records([1, 2]), record(3, None), record(4, "")])
     damaged = [stored(0), stored(0, "v"), stored(1), stored(1), stored(3, ""), stored(4, None)]

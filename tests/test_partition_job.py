@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -85,14 +87,23 @@ def test_restarts_store_each_record_once(inbox, archive, folder):
     ]
 
 
-def test_a_restart_does_not_open_the_files_of_earlier_batches(inbox, archive, folder):
+def test_once_a_batch_is_stored_a_restart_opens_no_file(spark, inbox, archive, folder):
+    archive.create(table(spark, "archive_rows", [stored(1)]))
     run(inbox.deliver(records([3, 8])).log(), archive)
-    [name] = files_in(folder)
-    # Made-up damage: the stored checksum no longer fits, so opening the file would fail.
-    (folder / name).write_text("9,v9\n9,v9\n")
+    for name in files_in(folder):
+        # Made-up damage: the stored checksum no longer fits, so opening the file would fail.
+        times = (folder / name).stat()
+        (folder / name).write_text("9,v9\n9,v9\n")
+        os.utime(folder / name, (times.st_atime, times.st_mtime))
     assert archive.resume_positions() == {("t", 0): 9}
 
 
+def test_files_added_after_the_last_batch_still_count(spark, inbox, archive):
+    run(inbox.deliver(records([8]) + records([8], partition=1)).log(), archive)
+    archive.append(table(spark, "archive_rows", [stored(2), stored(20, partition=1)]))
+    assert archive.resume_positions() == {("t", 0): 9, ("t", 1): 21}
+
+
 def test_an_archive_on_disk_can_be_audited_by_file(inbox, archive):
     run(inbox.deliver(records([0, 1])).deliver(records([5])).log(max_files=1), archive)
     index = files.file_index(archive.rows_by_file(), archive.listing())
