@@ -1,4 +1,5 @@
 import json
+from unittest.mock import Mock
 
 import pytest
 
@@ -98,6 +99,13 @@ def test_unusable_consumer_settings_are_refused(spark, consumer):
         KafkaLog(spark, consumer)
 
 
+def test_a_missing_connector_is_named_in_the_error():
+    session_without_connector = Mock()
+    log = KafkaLog(session_without_connector, {"bootstrap.servers": "broker.example:9092"})
+    with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+        log.open({}, Reset.EARLIEST)
+
+
 def test_consumer_settings_can_come_from_the_session(spark):
     session = spark.newSession()
     assert KafkaLog.from_session(session) is None
