@@ -116,7 +116,8 @@ def _runs_begun(mask: Column, continued: Column) -> Column:
 class Throughput(StreamView):
     """Rows and bytes per partition in sliding windows. Redeliveries count, as they are load too.
 
-    The state holds one row per step of the slide, and windows are put together when read.
+    The state holds one row per step of the slide, so the slide cannot change once a table exists.
+    Windows are put together when it is read.
     """
 
     schema = (
@@ -162,6 +163,7 @@ class IdleStretches(StreamView):
 
     Time is cut into slots of that length. No such period fits inside a slot, so the first and
     last time of each slot is all the state there is, and a late record simply updates its slot.
+    Changing `minutes` takes a new table.
     """
 
     schema = (

@@ -114,7 +114,7 @@ def test_a_job_on_an_empty_log_can_be_stopped_at_once(inbox, folder):
 
 
 def test_batches_follow_the_interval_in_order(spark, inbox, tmp_path):
-    for offsets in ([0, 0], [1], [2], [3]):
+    for offsets in ([0, 0], [1], [2], [3], [4]):
         inbox.deliver(records(offsets))
     trace, starts = DeliveryTrace(str(tmp_path / "trace")), []
 
@@ -122,9 +122,10 @@ def test_batches_follow_the_interval_in_order(spark, inbox, tmp_path):
         starts.append(time.monotonic())
         trace(batch, batch_id)
 
-    stop_after_batch(each_batch(inbox.log(max_files=1).stream(), action, 1000), 3)
-    assert starts[3] - starts[0] > 1.5
-    expected = [(0, 2, 0), (1, 1, 1), (2, 1, 2), (3, 1, 3)]
+    stop_after_batch(each_batch(inbox.log(max_files=1).stream(), action, 1000), 4)
+    # Triggers fall on whole intervals, and no two batches begin within the same one.
+    assert starts[4] - starts[0] > 2
+    expected = [(0, 2, 0), (1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 1, 4)]
     assert_rows(trace.read(spark).select("offset", "n_rows", "batch_id"), expected)
 
 
