@@ -100,10 +100,13 @@ class Folder:
             raise OSError(f"cannot move {source} to {target} in {self.path}")
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file that appears either whole or not at all."""
         stream = self._fs.create(self._at(f"{name}.partial"), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(f"{name}.partial", name)
@@ -126,15 +129,16 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
         self.name = self.path.rpartition("/")[2]
 
-    def remove(self) -> None:
-        self._fs.delete(self._root, True)
+    def remove(self, name: str = "") -> None:
+        """Remove a part of the folder, or all of it."""
+        self._fs.delete(self._at(name), True)
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Lend a new path in the shared folder, for tables that are of no use after one batch."""
+def scratch_folder(spark: SparkSession) -> Iterator[OwnFolder]:
+    """Lend a new folder within the shared one, for tables that are of no use after one step."""
     folder = OwnFolder(spark, f"{_shared_folder(spark)}/scratch")
     try:
-        yield folder.path
+        yield folder
     finally:
         folder.remove()

@@ -71,7 +71,7 @@ class DayArchive:
                 most_copies=max(stretch.most_copies or 1 for stretch in stretches),
             )
             nearby = self._stored_during(stretches)
-            unseen = batch if nearby is None else self._without(batch, nearby, scratch)
+            unseen = batch if nearby is None else self._without(batch, nearby, scratch.path)
             order = ["topic", "day", "timestamp", "partition", self._identity]
             rows = sorted_unique(unseen, order, shape)
             StagedAppend(self.folder, rows.write.format("parquet"), "topic", "day").commit()
