@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logcellar.frames import local_frame, materialize, materialize_counted
 from logcellar.skew import join_lookup
+from logcellar.workers import map_batches
 
 EDGES_PER_TASK = 1_000_000
 
@@ -48,6 +49,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("parent", "component")
 
 
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task, find for the nodes 0 to `n_nodes` - 1 the lowest node that each reaches."""
+    root = np.arange(n_nodes)
+    while (apart := root[a] != root[b]).any():
+        left, right = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+    return root
+
+
 def _renamed(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their parents, where they have one."""
     lookup = parents.select(F.col("node").alias(column), F.col("parent").alias("_new"))
@@ -58,7 +70,7 @@ def _renamed(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 def _contract(graph: DataFrame, n_tasks: int, seed: int) -> DataFrame:
     # Ranges over both ends let the edges of one very busy node span several tasks.
     ranges = graph.repartitionByRange(n_tasks, "a", "b")
-    offers = ranges.mapInArrow(_local_parents(seed), "node BIGINT, parent BIGINT, draw BIGINT")
+    offers = map_batches(ranges, _local_parents(seed), "node BIGINT, parent BIGINT, draw BIGINT")
     return offers.groupBy("node").agg(F.min_by("parent", "draw").alias("parent"))
 
 
@@ -80,13 +92,7 @@ def _local_parents(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         nodes = ends[first_seen]
         a, b = np.split(index, 2)
 
-        root = np.arange(len(nodes))
-        while (apart := root[a] != root[b]).any():
-            left, right = root[a[apart]], root[b[apart]]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-
+        root = lowest_connected(len(nodes), a, b)
         own = np.unique(a)
         yield pa.record_batch(
             {"node": nodes[own], "parent": nodes[root[own]], "draw": draws[root[own]]}
