@@ -40,16 +40,16 @@ def unwrap_rows(wrapped: DataFrame, **results: Column) -> DataFrame:
     return wrapped.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
-def join_stored(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+def join_stored(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join rows, of which any number may share a key, with a stored table of one row per key.
 
     A table that is counted and found small is broadcast. Of a larger one only the rows for the
     bounded list of hot keys are, and the other keys are joined by shuffle.
     """
     if lookup.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), keys)
+        return rows.join(F.broadcast(lookup), keys, how)
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
-        return rows.join(lookup, keys)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys)
-    return rows.where(~is_hot).join(lookup, keys).unionByName(hot)
+        return rows.join(lookup, keys, how)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(lookup, keys, how).unionByName(hot)

@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logcellar.llm.embedding_dedup import EmbeddingDuplicates
+from logcellar.llm.main_text import extract_main_text
 from logcellar.llm.mixing import MixTarget, mix_sources
+from logcellar.llm.near_dedup import NearDuplicates
 from logcellar.llm.packing import pack_documents
+from logcellar.llm.pitman_yor import PitmanYor
 from logcellar.llm.substring_dedup import remove_repeated_passages
 from logcellar.llm.tables import read_table
+from logcellar.llm.toxicity import ToxicityModel, train_toxicity
 from logcellar.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -31,6 +36,12 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """Learn three grades, harmless, mild and severe, from the documents that have a label."""
+    grades = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return train_toxicity(read_table(spark, sf_dir, "documents"), grades, split_top_grade=True)
+
+
 def temperature_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the documents of a training mix that evens out the sources in at most two passes."""
     mix = mix_sources(read_table(spark, sf_dir, "documents"), TRAINING_MIX)
@@ -44,6 +55,18 @@ def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def pitman_yor_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a language model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return PitmanYor().score(read_table(spark, sf_dir, "documents"), held_out)
+
+
+def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every document its expected severity, from 0 for harmless to 2 for severe."""
+    rated = toxicity_model(spark, sf_dir).rate(read_table(spark, sf_dir, "documents"))
+    return rated.select("doc_id", "expected_severity", "grade", "toxic")
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page's URL, by the rules or by models learned from what they fit."""
     return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
@@ -52,3 +75,18 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chunk_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Return every document without the passages that occur earlier in the corpus."""
     return remove_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def minhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that share at least 80 percent of their word pairs."""
+    return NearDuplicates(width=2).components(read_table(spark, sf_dir, "documents"))
+
+
+def html_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    return extract_main_text(read_table(spark, sf_dir, "pages"))
+
+
+def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the embeddings of one label that have a cosine of at least 0.98."""
+    return EmbeddingDuplicates().components(read_table(spark, sf_dir, "embeddings"))

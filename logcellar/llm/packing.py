@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logcellar.llm.arrays import offsets_of, ranges
-from logcellar.llm.tasks import map_batches, text_slices
+from logcellar.llm.tasks import text_slices
 from logcellar.llm.token_ids import Encoder, shared_encoder
+from logcellar.workers import map_batches
 
 WINDOW = 2048
 

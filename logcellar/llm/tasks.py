@@ -1,51 +1,20 @@
-"""Running NumPy and Arrow code in Spark tasks, on pieces of bounded size."""
+"""Feeding texts to NumPy and Arrow code in pieces of bounded size."""
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from logcellar.storage import Folder, work_path
+from logcellar.workers import map_batches
 
 SLICE_BYTES = 4 * 1024 * 1024
 """How much text a task works on at once. Its arrays take a small multiple of this."""
 
-Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
-_PACKAGE = Path(__file__).resolve().parent.parent
-_supplied_contexts = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed on them."""
-    context = spark.sparkContext
-    if context in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, work_path(spark, "library"))
-    name = f"{folder.path.rpartition('/')[2]}.zip"
-    folder.write_bytes(name, content.getvalue())
-    context.addPyFile(f"{folder.uri}/{name}")
-    _supplied_contexts.add(context)
-
-
-def map_batches(frame: DataFrame, task: Task, schema: str) -> DataFrame:
-    """Like `mapInArrow`, for tasks that call into this library."""
-    ship_library(frame.sparkSession)
-    return frame.mapInArrow(task, schema)
-
 
 def map_slices(
     frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
