@@ -75,6 +75,17 @@ def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]
     return stored, seen.get["n"]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch while several actions use it, so that its source is read once."""

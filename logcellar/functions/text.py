@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 BLANKS = "".join(map(chr, range(0x21)))
 """The characters up to U+0020, which a flat archive strips from both ends of a value."""
 
-DIGITS = "[0-9]{1,18}"
+SAFE_DIGITS = 18
+
+DIGITS = f"[0-9]{{1,{SAFE_DIGITS}}}"
 """An unsigned number that always fits a BIGINT."""
 
 _DIGEST_LENGTH = 64
@@ -43,9 +45,9 @@ def has_line_break(text: Column) -> Column:
     return text.contains("\n") | text.contains("\r")
 
 
-def parse_digits(text: Column) -> Column:
-    """Read 1 to 18 ASCII digits as a number. Signs, padding and anything else give null."""
-    return F.when(text.rlike(rf"\A{DIGITS}\z"), text.try_cast("long"))
+def parse_digits(text: Column, most_digits: int = SAFE_DIGITS) -> Column:
+    """Read ASCII digits as a number. Signs, padding and anything else give null."""
+    return F.when(text.rlike(rf"\A[0-9]{{1,{most_digits}}}\z"), text.try_cast("long"))
 
 
 def byte_length(data: Column) -> Column:

@@ -38,5 +38,9 @@ TABLES = {
     "replay_requests": (
         "request_id BIGINT, topic STRING, partition INT, from_offset BIGINT, until_offset BIGINT"
     ),
+    "record_arrivals": (
+        "arrival_id BIGINT, topic STRING, partition INT, offset BIGINT, arrived_at TIMESTAMP"
+    ),
+    "annex_rows": "topic STRING, partition INT, offset BIGINT, value STRING",
 }
 """The Parquet tables that describe a broker and its archives, by name."""

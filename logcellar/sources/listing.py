@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcellar.functions.text import decode_utf8
@@ -16,18 +16,21 @@ FOLDER_OF_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 """What Spark calls the folder of a null or empty value. It reads that name back as null."""
 
 
+def read_files(
+    spark: SparkSession, folder: Folder, file_format: str, schema: str, levels: str, **options: str
+) -> DataFrame:
+    """Scan the visible files. `levels` declares, as DDL, what the subfolders are named for."""
+    reader = spark.read.format(file_format).schema(f"{schema}, {levels}" if levels else schema)
+    reader = reader.options(recursiveFileLookup=not levels, **STRICT_READ, **options)
+    return reader.load(escape_glob(folder.path))
+
+
 def whole_files(folder: Folder, levels: str = "") -> DataFrame:
     """Return the visible, non-empty files, each with its `file_name` and its text as `content`.
 
-    `levels` declares, as DDL, the columns that subfolders are named for. A file is opened only
-    if its content is used.
+    A file is opened only if its content is used.
     """
-    reader = folder.spark.read.format("binaryFile").options(**STRICT_READ)
-    if levels:
-        reader = reader.schema(f"{_BINARY_FILE}, {levels}")
-    else:
-        reader = reader.option("recursiveFileLookup", True)
-    return reader.load(escape_glob(folder.path)).withColumns(
+    return read_files(folder.spark, folder, "binaryFile", _BINARY_FILE, levels).withColumns(
         {"file_name": F.substring_index("path", "/", -1), "content": decode_utf8(F.col("content"))}
     )
 

@@ -60,7 +60,7 @@ def seek(rows: DataFrame, positions: Positions, keep_unlisted: bool) -> DataFram
             F.col("topic").isin(sorted({topic for topic, _ in positions}))
             & F.col("partition").isin(sorted({partition for _, partition in positions}))
         )
-    rows = rows.where(_not_long_past(positions))
+    rows = rows.where(_roughly(">=", positions))
     if len(positions) <= 1:
         return rows
     reached = F.coalesce(F.col("offset") >= F.col("next_offset"), F.lit(keep_unlisted))
@@ -68,26 +68,39 @@ def seek(rows: DataFrame, positions: Positions, keep_unlisted: bool) -> DataFram
     return rows.join(listed, PARTITION, "left").where(reached).select(*rows.columns)
 
 
-def _not_long_past(positions: Positions) -> Column:
-    """Rule out most offsets below their position, by a test that reaches Parquet's statistics.
+def within(rows: DataFrame, ranges: Mapping[TopicPartition, tuple[int, int]]) -> DataFrame:
+    """Keep the rows of the listed partitions from a first to a last offset, both inclusive."""
+    rows = seek(rows, {at: first for at, (first, _) in ranges.items()}, keep_unlisted=False)
+    lasts = {at: last for at, (_, last) in ranges.items()}
+    listed = positions_frame(rows.sparkSession, lasts).withColumnRenamed("next_offset", "_last")
+    near = rows.where(_roughly("<=", lasts))
+    return near.join(listed, PARTITION).where("offset <= _last").select(*rows.columns)
+
+
+def _roughly(comparison: str, bounds: Positions) -> Column:
+    """Rule out most offsets beyond their bound, by a test that reaches Parquet's statistics.
 
     A test per partition would be too slow to run on each row. So a topic's partitions share one
-    at their lowest position, and only those furthest ahead of that get their own. The result is
-    exact for a single position.
+    at their loosest bound, and only those furthest from that get their own. The result is exact
+    for a single bound.
     """
     by_topic = defaultdict(dict)
-    for (topic, partition), offset in positions.items():
+    for (topic, partition), offset in bounds.items():
         by_topic[topic][partition] = offset
-    lowest = {topic: min(offsets.values()) for topic, offsets in by_topic.items()}
-    tests = [_not_below(lowest[topic], topic, sorted(by_topic[topic])) for topic in by_topic]
-    leads = [(offset - lowest[at[0]], offset, at) for at, offset in positions.items()]
+    pick = min if comparison == ">=" else max
+    loosest = {topic: pick(offsets.values()) for topic, offsets in by_topic.items()}
+    tests = [
+        _test_in(topic, sorted(by_topic[topic]), f"offset {comparison} {bound}")
+        for topic, bound in loosest.items()
+    ]
+    leads = [(abs(offset - loosest[at[0]]), offset, at) for at, offset in bounds.items()]
     for lead, offset, (topic, partition) in heapq.nlargest(_PUSHDOWN_TESTS, leads):
         if lead:
-            tests.append(_not_below(offset, topic, [partition]))
+            tests.append(_test_in(topic, [partition], f"offset {comparison} {offset}"))
     return F.expr(" AND ".join(tests[:_PUSHDOWN_TESTS]) or "true")
 
 
-def _not_below(offset: int, topic: str, partitions: list[int]) -> str:
+def _test_in(topic: str, partitions: list[int], test: str) -> str:
     first, last = partitions[0], partitions[-1]
     if last - first + 1 == len(partitions):
         elsewhere = f"partition < {first} OR partition > {last}"
@@ -95,4 +108,4 @@ def _not_below(offset: int, topic: str, partitions: list[int]) -> str:
         elsewhere = f"partition NOT IN ({', '.join(map(str, partitions))})"
     # In hexadecimal a name needs no escaping.
     name = f"CAST(X'{topic.encode().hex()}' AS STRING)"
-    return f"(offset >= {offset} OR {elsewhere} OR topic <> {name})"
+    return f"({test} OR {elsewhere} OR topic <> {name})"

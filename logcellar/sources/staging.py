@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from logcellar.storage import Folder, OwnFolder
+from logcellar.storage import Folder, OwnFolder, StoredFile
 
 _PREFIX = "_staging"
 _MANIFEST = "_MANIFEST"
@@ -42,16 +42,14 @@ class StagedAppend:
             self._staging.remove()
             raise
 
-    def commit(self, rename: Callable[[str], str] = str) -> None:
-        """Add the files to the folder. `rename` maps a file's staged path to its final one."""
-        moves = {
-            f"{self._staging.name}/{file.name}": rename(file.name)
-            for file in self._staging.glob(self._pattern)
-            if file.size
-        }
+    def commit(self, rename: Callable[[str], str] = str) -> list[StoredFile]:
+        """Add the files to the folder and list them. `rename` maps staged paths to final ones."""
+        staged = [file for file in self._staging.glob(self._pattern) if file.size]
+        moves = {f"{self._staging.name}/{file.name}": rename(file.name) for file in staged}
         self._staging.write_text(_MANIFEST, json.dumps(moves))
         _publish(self._folder, moves)
         self._staging.remove()
+        return [StoredFile(name, file.size) for name, file in zip(moves.values(), staged)]
 
 
 def finish_appends(folder: Folder) -> None:

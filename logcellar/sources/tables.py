@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logcellar import schemas
 from logcellar.sources.log import FileLog, stream_files
-from logcellar.storage import escape_glob
+from logcellar.storage import Folder, escape_glob
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,9 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(escape_glob(self._path(name)))
 
+    def __contains__(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def stream(self, name: str) -> DataFrame:
         return stream_files(self.spark, self._path(name), schemas.TABLES[name])
 

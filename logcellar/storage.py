@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger("logcellar")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 STRICT_READ = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
@@ -22,6 +26,13 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, target: str | None, purpose: str) -> str:
+    """Return where a job writes, by default a new path in the shared folder, and log it."""
+    path = target or work_path(spark, purpose)
+    logger.info("writing %s to %s", purpose, path)
+    return path
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -99,6 +110,10 @@ class Folder:
         if not self._fs.rename(self._at(source), self._at(target)):
             raise OSError(f"cannot move {source} to {target} in {self.path}")
 
+    def set_time(self, name: str, seconds: float) -> None:
+        """Set a file's modification time, where the file system allows that."""
+        self._fs.setTimes(self._at(name), round(seconds * 1000), -1)
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
@@ -134,6 +149,32 @@ class OwnFolder(Folder):
         self._fs.delete(self._at(name), True)
 
 
+class Memo:
+    """A small JSON value that a job keeps beside its data. The version saved last counts."""
+
+    _FILE = "value.json"
+
+    def __init__(self, parent: Folder, name: str) -> None:
+        self._folder = Folder(parent.spark, f"{parent.path}/{name}")
+        self._own_version: OwnFolder | None = None
+
+    def load(self) -> Any:
+        """Return the value, or None if none was ever saved."""
+        _, name = self._latest()
+        return json.loads(self._folder.read_text(name)) if name else None
+
+    def save(self, value: Any) -> None:
+        version = OwnFolder(self._folder.spark, f"{self._folder.path}/{self._latest()[0] + 1}")
+        version.write_text(self._FILE, json.dumps(value))
+        if self._own_version:
+            self._own_version.remove()
+        self._own_version = version
+
+    def _latest(self) -> tuple[int, str]:
+        names = (entry.name for entry in self._folder.glob(f"*/{self._FILE}"))
+        return max(((int(name.partition("-")[0]), name) for name in names), default=(0, ""))
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[OwnFolder]:
     """Lend a new folder within the shared one, for tables that are of no use after one step."""

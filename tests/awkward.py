@@ -65,6 +65,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         "archive_files": _listing(random),
         "batch_log": _batch_log(random),
         "replay_requests": _requests(random, log),
+        "record_arrivals": _arrivals(random, log),
+        "annex_rows": [("annex", *row[2:]) for row in archive[:60]],
     }.items():
         write_table(folder / f"{name}.parquet", name, random.sample(rows, len(rows)))
     return str(folder)
@@ -158,6 +160,13 @@ def _requests(random: Random, log: list[tuple]) -> list[tuple]:
     return [(number, *span) for number, span in enumerate(ranges + ranges[:2])]
 
 
+def _arrivals(random: Random, log: list[tuple]) -> list[tuple]:
+    """Deliveries in no order, around one midnight. Some records have several and some none."""
+    places = [row[:3] for row in random.choices(log, k=len(log))] + [("unknown", 0, 0)]
+    times = [at(), at(hours=12, microseconds=-1), at(hours=12), at(days=9)]
+    return [(number, *place, random.choice(times)) for number, place in enumerate(places)]
+
+
 def _jobs(random: Random) -> list[tuple]:
     jobs = [
         ("landing/desk", "desk_searches", "3000"),

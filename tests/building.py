@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from time import monotonic, sleep
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -101,3 +102,10 @@ class Inbox:
 
     def log(self, max_files: int | None = None) -> FileLog:
         return FileLog(self.spark, str(self.path), max_files)
+
+
+def wait_until(condition: Callable[[], object], seconds: float = 60) -> None:
+    deadline = monotonic() + seconds
+    while not condition():
+        assert monotonic() < deadline, "timed out"
+        sleep(0.02)
