@@ -17,6 +17,8 @@ from logcellar.schemas import PARTITION, RECORD
 from logcellar.skew import repeat_rows
 from logcellar.sources.positions import fetch_positions, next_offsets, positions_frame, seek
 
+_DRAW_BLOCK_BITS = 22
+
 
 def reconcile(log: DataFrame, archive: DataFrame) -> DataFrame:
     """List the records that the archive is `missing` and the stored rows that are `extra`.
@@ -176,15 +178,15 @@ def compare_blocks(log: DataFrame, archive: DataFrame, block_size: int = 100) ->
 def spot_check(log: DataFrame, archive: DataFrame, per_partition: int = 20) -> DataFrame:
     """Draw a repeatable sample from every partition and count its archived and equal copies.
 
-    The sample is the records with the lowest SHA-256 of their place. Each task keeps only its own
-    lowest few before the shuffle, and payloads are fetched for the chosen records alone.
+    The sample is the records with the lowest SHA-256 of their place. They are first chosen
+    within blocks of offsets, and payloads are fetched for the final sample alone.
     """
     place = F.concat_ws("/", *(F.col(name).cast("string") for name in RECORD))
-    draw = F.row_number().over(Window.partitionBy(*PARTITION).orderBy(F.sha2(place, 256)))
     records = offset_sets.to_offsets(offset_sets.to_words(log)).select(*RECORD)
-    sample = broadcast_if_small(
-        records.withColumn("draw", draw).where(F.col("draw") <= per_partition).select(*RECORD)
-    )
+    for group in ([*PARTITION, F.shiftright("offset", _DRAW_BLOCK_BITS)], PARTITION):
+        draw = F.row_number().over(Window.partitionBy(*group).orderBy(F.sha2(place, 256)))
+        records = records.withColumn("draw", draw).where(F.col("draw") <= per_partition)
+    sample = broadcast_if_small(records.select(*RECORD))
     copies = (
         archive.join(sample, RECORD, "left_semi")
         .groupBy(*RECORD, F.col("value").alias("stored"))

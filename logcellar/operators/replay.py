@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logcellar.frames import broadcast_if_small, materialize
+from logcellar.frames import broadcast_if_small, materialize, materialize_counted
 from logcellar.functions import bits
 from logcellar.operators.records import best_copies, readable
 from logcellar.schemas import PARTITION, RECORD
@@ -34,7 +34,7 @@ def replay(requests: DataFrame, archive: DataFrame) -> DataFrame:
 
     The requests for a much-wanted block are split by salt, and its rows are sent to each salt.
     """
-    wanted = materialize(_requested_blocks(requests, archive), "requested-blocks")
+    wanted, n_wanted = materialize_counted(_requested_blocks(requests, archive), "requested-blocks")
     n_salts = F.ceil(F.count("*") / REQUESTS_PER_SALT).alias("n_salts")
     demand = materialize(wanted.groupBy(*_BLOCK).agg(n_salts), "block-demand")
     hot = broadcast_if_small(demand.where(F.col("n_salts") > 1))
@@ -49,10 +49,10 @@ def replay(requests: DataFrame, archive: DataFrame) -> DataFrame:
     )
     takers = wanted.join(hot, _BLOCK, "left")
     takers = takers.withColumn("salt", F.pmod(F.xxhash64("request_id"), salts))
-    salted = [*_BLOCK, "salt"]
+    salted, most_results = [*_BLOCK, "salt"], n_wanted << BLOCK_BITS
     return (
-        spread(rows, salted)
-        .join(spread(takers, salted), salted)
+        spread(rows, salted, most_results)
+        .join(spread(takers, salted, most_results), salted)
         .where(F.col("offset").between(F.col("first"), F.col("last")))
         .select("request_id", *RECORD, "value")
     )

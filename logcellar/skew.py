@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logcellar.frames import broadcast_if_small
+from logcellar.frames import BROADCAST_ROWS, broadcast_if_small
 
 SALTS = 1024
 """The number of tasks over which the members of one group can be spread."""
@@ -20,11 +20,12 @@ HOT_ROWS = 65_536
 TASK_BYTES = 128 * 1024 * 1024
 """How much a task is given to sort and write."""
 
-_MOST_HOT_KEYS = 1000
-_KEY_COUNTERS = 10_000
+TASK_ROWS = 500_000
+"""How many rows a task is given to produce."""
+
+_SAMPLED_PER_HOT_KEY = 64
 _SMALL_TASK_BYTES = 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
-_TASKS_PER_CORE = 2
 
 
 def frequent_items(
@@ -52,14 +53,17 @@ def frequent_items(
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return a test for the keys that have very many rows, or None if there are none.
 
-    It takes one pass over the key columns. Spark's own skew handling is no substitute: it goes by
-    compressed size, and copies of a row compress to almost nothing.
+    It takes one pass over the key columns, and counts a sample in which a hot key occurs dozens of
+    times whatever the size of the table. The hottest `BROADCAST_ROWS` keys are named. Spark's own
+    skew handling is no substitute: it goes by compressed size, and copies of a row compress to
+    almost nothing.
     """
-    key_hash = F.xxhash64(*keys)
-    everything = rows.select(F.lit(True).alias("_all"), key_hash.alias("_hash"))
-    frequent = frequent_items(everything, ["_all"], F.col("_hash"), _MOST_HOT_KEYS, _KEY_COUNTERS)
-    hot = frequent.where(F.col("count") > HOT_ROWS).take(_MOST_HOT_KEYS)
-    return key_hash.isin([row.item for row in hot]) if hot else None
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    share = min(_SAMPLED_PER_HOT_KEY / HOT_ROWS, 1.0)
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(F.expr(key_hash)).count()
+    frequent = counts.where(F.col("count") > share * HOT_ROWS / 2).orderBy(F.desc("count"))
+    hot = ", ".join(str(value) for value, _ in frequent.take(BROADCAST_ROWS))
+    return F.expr(f"{key_hash} IN ({hot})") if hot else None
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -104,15 +108,17 @@ def sorted_unique(rows: DataFrame, keys: Sequence[str], shape: BatchShape) -> Da
     return merged(thinned.repartitionByRange(n_tasks, *keys)).sortWithinPartitions(*keys)
 
 
-def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str] = (), n_results: int | None = None) -> DataFrame:
     """Deal out rows that are about to multiply, which Spark would pack into few tasks by size.
 
-    Rows with equal `keys`, by default all columns, stay together.
+    Rows with equal `keys`, by default all columns, stay together. The number of tasks follows
+    `n_results`, the rows they will become, or else the session's shuffle partitions.
     """
     spark = rows.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
-        n_tasks = min(n_tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    if n_results is None:
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        n_tasks = max(math.ceil(n_results / TASK_ROWS), spark.sparkContext.defaultParallelism)
     return rows.repartition(n_tasks, *(keys or rows.columns))
 
 
@@ -137,10 +143,11 @@ def with_group_leader(members: DataFrame, keys: Sequence[str], member_id: str) -
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Return each row `times` times, which must be at least 1.
 
-    The copies are made in chunks that are spread over the cluster first, so a row that is
-    repeated billions of times needs neither a huge array nor a single task.
+    Ordinary rows are repeated where they lie. Beyond `HOT_ROWS`, copies are made in chunks that are
+    spread over the cluster first, so billions of them need neither a huge array nor a single task.
     """
     remaining = F.sequence(times, F.lit(1), F.lit(-HOT_ROWS))
-    chunks = rows.withColumn("_remaining", F.explode(remaining))
+    hot = spread(rows.where(times > HOT_ROWS).withColumn("_remaining", F.explode(remaining)))
+    chunks = rows.where(times <= HOT_ROWS).withColumn("_remaining", times).union(hot)
     copies = F.array_repeat(F.lit(True), F.least("_remaining", F.lit(HOT_ROWS)).cast("int"))
-    return spread(chunks).withColumn("_copy", F.explode(copies)).select(*rows.columns)
+    return chunks.withColumn("_copy", F.explode(copies)).select(*rows.columns)
