@@ -57,16 +57,19 @@ class MergeTable:
         """Where the feeding stream keeps its checkpoint, so that both agree on batch ids."""
         return f"{self.folder.path}/_checkpoint"
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table. A batch that is delivered again changes nothing."""
+    def merge(self, changes: DataFrame, batch_id: int, *, replace: bool = False) -> None:
+        """Merge a batch into the table, or `replace` the table by it.
+
+        A batch that is delivered again changes nothing.
+        """
         parts = self._current_parts()
         if parts and batch_id <= parts[-1].last:
             if batch_id < parts[-1].last:
                 raise RuntimeError(f"{self.folder.path} is ahead of its stream's checkpoint")
             return
-        taken = _worth_merging(parts)
+        taken = parts if replace else _worth_merging(parts)
         rows = changes.select(*StructType.fromDDL(self._schema).names)
-        if taken:
+        if taken and not replace:
             rows = rows.unionByName(self._scan(taken))
         first = taken[0].first if taken else batch_id
         part = OwnFolder(self.spark, f"{self.folder.path}/batches-{first}-{batch_id}")

@@ -2,11 +2,16 @@
 
 Copies are recognised however late they come, so no watermark can bound the memory of them. The
 archive itself is that memory: copies share a timestamp, so a batch is compared only with the
-stretches of the days it touches. That also makes a batch that is delivered again harmless.
+stretches of the topics and days it touches. That also makes a batch that is delivered again
+harmless. Records without a time can recur only by offset; they are looked up only if they lie
+below the highest such offset stored, which is noted per partition.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,14 +22,14 @@ from logcellar.functions.text import byte_length
 from logcellar.operators import offset_sets
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.skew import BatchShape, join_lookup, sorted_unique
-from logcellar.sources.listing import FOLDER_OF_NO_VALUE, topic_of_folder
+from logcellar.sources.listing import FOLDER_OF_NO_VALUE, parse_topic_folder, topic_of_folder
+from logcellar.sources.positions import TopicPartition, fetch_positions, next_offsets, within
 from logcellar.sources.staging import StagedAppend, finish_appends
-from logcellar.storage import STRICT_READ, Folder, escape_glob, scratch_folder
+from logcellar.storage import STRICT_READ, Folder, Memo, escape_glob, scratch_folder
 from logcellar.streaming.batches import each_batch
 
-_LISTED_DAYS = 64
+_TIME_TESTS = 64
 _COPY_COUNTERS = 512
-_MESSAGE_ID_BYTES = 16
 
 
 class DayArchive:
@@ -40,10 +45,13 @@ class DayArchive:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._memo = Memo(self.folder, "_untimed")
+        self._untimed_ends: dict[TopicPartition, int] = {}
 
     def follow(self, stream: DataFrame, interval_ms: int | None = None) -> StreamingQuery:
         """Archive a stream of log rows, going on after the last batch of any earlier run."""
         finish_appends(self.folder)
+        self._untimed_ends = self._stored_untimed_ends()
         dated = stream.withColumn("day", utc_day(F.col("timestamp")))
         checkpoint = f"{self.folder.path}/_checkpoint"
         return each_batch(self._identified(dated), self._append_new, interval_ms, checkpoint)
@@ -70,38 +78,73 @@ class DayArchive:
                 n_bytes=sum(stretch.n_bytes for stretch in stretches),
                 most_copies=max(stretch.most_copies or 1 for stretch in stretches),
             )
-            nearby = self._stored_during(stretches)
+            nearby = self._stored_near(stretches)
             unseen = batch if nearby is None else self._without(batch, nearby, scratch.path)
             order = ["topic", "day", "timestamp", "partition", self._identity]
             rows = sorted_unique(unseen, order, shape)
+            self._note_untimed(stretches)
             StagedAppend(self.folder, rows.write.format("parquet"), "topic", "day").commit()
 
     def _stretches_of(self, batch: DataFrame) -> list[Row]:
-        """Describe the times that a batch covers: day by day, or as a whole if they are many.
+        """Describe what a batch covers from `first` to `last`.
 
-        Each row's `days` is a pattern for the names of its day folders.
+        Those are times per topic and `day`, and for records without a time, offsets per partition.
         """
-        micros, identity = F.unix_micros("timestamp"), F.xxhash64(*PARTITION, self._identity)
+        place = F.coalesce(F.unix_micros("timestamp"), "offset")
+        identity = F.xxhash64(*PARTITION, self._identity)
         commonest = F.call_function("approx_top_k", identity, F.lit(1), F.lit(_COPY_COUNTERS))
-        stretch = [
-            F.min(micros).alias("first"),
-            F.max(micros).alias("last"),
+        untimed_partition = F.when(F.isnull("day"), F.col("partition")).alias("partition")
+        day = F.col("day").cast("string").alias("day")
+        stretches = batch.groupBy("topic", day, untimed_partition).agg(
+            F.min(place).alias("first"),
+            F.max(place).alias("last"),
             F.count("*").alias("n_rows"),
             F.sum(byte_length(F.col("key")) + byte_length(F.col("value"))).alias("n_bytes"),
             F.get(commonest, 0)["count"].alias("most_copies"),
+        )
+        return frames.fetch_metadata(stretches, "days of topics")
+
+    def _stored_near(self, stretches: list[Row]) -> DataFrame | None:
+        """Return the stored rows that could be copies, listing only their folders."""
+        topics = {parse_topic_folder(name): name for name, _ in self.folder.glob("topic=*")}
+
+        def folders_of(some: list[Row]) -> list[str]:
+            known = (each for each in some if each.topic in topics)
+            names = {f"{topics[each.topic]}/day={each.day or FOLDER_OF_NO_VALUE}" for each in known}
+            return sorted(filter(self.folder.has, names))
+
+        timed = [each for each in stretches if each.day]
+        reaching_back = [
+            each
+            for each in stretches
+            if not each.day and each.first < self._untimed_ends.get(_partition_of(each), 0)
         ]
-        name = F.coalesce(F.col("day").cast("string"), F.lit(FOLDER_OF_NO_VALUE))
-        by_day = batch.groupBy("day").agg(*stretch).withColumn("days", name).take(_LISTED_DAYS + 1)
-        if len(by_day) <= _LISTED_DAYS:
-            return by_day
-        timed_and_untimed = batch.groupBy(F.col("day").isNull()).agg(*stretch)
-        return timed_and_untimed.withColumn("days", F.lit("*")).take(2)
-
-    def _stored_during(self, stretches: list[Row]) -> DataFrame | None:
-        """Return the stored rows of those times, listing only the folders of their days."""
-        days = ",".join({stretch.days for stretch in stretches})
-        touched = [entry.name for entry in self.folder.glob(f"topic=*/day={{{days}}}")]
-        return self._scan(touched).where(" OR ".join(map(_within, stretches))) if touched else None
+        scans = []
+        if folders := folders_of(timed):
+            scans.append(self._scan(folders).where(_during(timed)))
+        if folders := folders_of(reaching_back):
+            ranges = {_partition_of(each): (each.first, each.last) for each in reaching_back}
+            scans.append(within(self._scan(folders), ranges))
+        return reduce(DataFrame.unionByName, scans) if scans else None
+
+    def _stored_untimed_ends(self) -> dict[TopicPartition, int]:
+        noted = self._memo.load()
+        if noted is None:
+            untimed = next_offsets(self.read().where("day IS NULL"))
+            ends = fetch_positions(untimed) if self.folder.glob("topic=*") else {}
+            self._memo.save(noted := [(*at, end) for at, end in ends.items()])
+        return {TopicPartition(topic, partition): end for topic, partition, end in noted}
+
+    def _note_untimed(self, stretches: list[Row]) -> None:
+        """Raise the ends before a batch is stored. If it then fails, they merely cost a look."""
+        risen = {
+            _partition_of(each): each.last + 1
+            for each in stretches
+            if not each.day and each.last >= self._untimed_ends.get(_partition_of(each), 0)
+        }
+        if risen:
+            self._untimed_ends |= risen
+            self._memo.save([(*at, end) for at, end in self._untimed_ends.items()])
 
     def _without(self, batch: DataFrame, stored: DataFrame, scratch: str) -> DataFrame:
         """Drop what is stored already. It is found from names alone, without moving payloads."""
@@ -119,8 +162,8 @@ class MessageArchive(DayArchive):
     """Keeps each message once, even if its producer sent it again under a new offset.
 
     Records are the same message if partition, key, value and a non-null timestamp are equal.
-    Partitions must arrive in offset order for the first sending to be the one that is kept. 128
-    bits of the message's SHA-256 are stored with it, so later batches never read old payloads.
+    Partitions must arrive in offset order for the first sending to be the one that is kept. The
+    message's SHA-256 is stored with it, so later batches never read old payloads.
     """
 
     _schema = f"{DayArchive._schema}, message_id BINARY"
@@ -138,8 +181,7 @@ class MessageArchive(DayArchive):
         )
         nothing = F.lit(b"")
         message = F.concat(header.cast("binary"), F.nvl(key, nothing), F.nvl(value, nothing))
-        digest = F.unhex(F.sha2(message, 256))
-        return rows.withColumn("message_id", F.substring(digest, 1, _MESSAGE_ID_BYTES))
+        return rows.withColumn("message_id", F.unhex(F.sha2(message, 256)))
 
     def _without(self, batch: DataFrame, stored: DataFrame, scratch: str) -> DataFrame:
         identity = [*PARTITION, self._identity]
@@ -148,9 +190,17 @@ class MessageArchive(DayArchive):
         return join_lookup(batch, frames.save_table(repeated, scratch), identity, "left_anti")
 
 
-def _within(stretch: Row) -> str:
-    """A condition on literals, so that it skips Parquet row groups."""
-    if stretch.first is None:
-        return "timestamp IS NULL"
-    first, last = f"timestamp_micros({stretch.first})", f"timestamp_micros({stretch.last})"
-    return f"(timestamp >= {first} AND timestamp <= {last})"
+def _partition_of(stretch: Row) -> TopicPartition:
+    return TopicPartition(stretch.topic, stretch.partition)
+
+
+def _during(stretches: list[Row]) -> str:
+    """A condition on literals, so that it skips row groups. Many stretches share their tests."""
+    spans = sorted((stretch.first, stretch.last) for stretch in stretches)
+    step = math.ceil(len(spans) / _TIME_TESTS)
+    groups = (spans[start : start + step] for start in range(0, len(spans), step))
+    return " OR ".join(
+        f"(timestamp >= timestamp_micros({group[0][0]})"
+        f" AND timestamp <= timestamp_micros({max(last for _, last in group)}))"
+        for group in groups
+    )

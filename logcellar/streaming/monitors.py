@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logcellar.frames import cached
+from logcellar.frames import broadcast_if_small, cached
 from logcellar.functions import bits, clock
 from logcellar.functions.text import byte_length
 from logcellar.operators import offset_sets
@@ -204,13 +204,17 @@ class ArchiveDeadline(StreamView):
     """The records that reached the archive `late`, after more than `hours`, or are `missing`.
 
     It follows the stream that `sightings` makes. Either side may come first, by any margin, so
-    the two are merged per record rather than joined within a watermark. `listing` is asked for the
-    archive's files at every batch, and a row counts as archived at the time of its file.
+    the two are merged per record rather than joined within a watermark. A record that was archived
+    in time can never become an issue, so it shrinks to a bit in the `settled` mask of its word;
+    changing `hours` therefore takes a new table.
+
+    A row counts as archived at the time that `listing` gives for its file. Rows of files that are
+    not listed yet wait in a second table, and count as soon as they are.
     """
 
     schema = (
         "topic STRING, partition INT, offset BIGINT, logged BOOLEAN, timestamp TIMESTAMP,"
-        " archived_at TIMESTAMP"
+        " archived_at TIMESTAMP, settled BIGINT"
     )
 
     def __init__(
@@ -218,7 +222,14 @@ class ArchiveDeadline(StreamView):
     ) -> None:
         super().__init__(spark, path)
         self._listing = listing
-        self._hours = hours
+        self._is_late = F.col("archived_at") > clock.add_hours(F.col("timestamp"), hours)
+        self._recent = MergeTable(
+            spark,
+            f"{path}/recent",
+            "file_id BIGINT, topic STRING, partition INT, word BIGINT, mask BIGINT,"
+            " archived_at TIMESTAMP",
+            lambda words: words,
+        )
 
     @staticmethod
     def sightings(log: DataFrame, archived: DataFrame) -> DataFrame:
@@ -231,25 +242,64 @@ class ArchiveDeadline(StreamView):
         return stream
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        times = self._listing().select("file_id", F.col("modified_at").alias("archived_at"))
-        stored = join_lookup(batch.where("file_id IS NOT NULL"), times, ["file_id"], "inner")
-        changes = stored.unionByName(batch.where("logged"), allowMissingColumns=True)
-        self.table.merge(changes, batch_id)
+        arrived = (
+            batch.where("file_id IS NOT NULL")
+            .groupBy("file_id", *PARTITION, offset_sets.word_column())
+            .agg(offset_sets.mask_where().alias("mask"))
+        )
+        timed = self._timed(arrived.unionByName(self._waiting()))
+        # The answers are stored first, so a repeated batch uses the same ones for both tables.
+        self._recent.merge(timed, batch_id, replace=True)
+        self.table.merge(self._with_archived(batch.where("logged"), self._recent.read()), batch_id)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*RECORD).agg(
-            F.bool_or("logged").alias("logged"),
-            F.max("timestamp").alias("timestamp"),
-            F.min("archived_at").alias("archived_at"),
+        facts = ["logged", "timestamp", "archived_at"]
+        logged, archived = F.isnotnull("logged"), F.isnotnull("archived_at")
+        in_time = logged & archived & ~F.coalesce(self._is_late, F.lit(False))
+        state = F.struct("offset", *facts, F.lit(None).cast("long").alias("settled"))
+        settled = F.zeroifnull(F.bit_or("settled")).bitwiseOR(offset_sets.mask_where(in_time))
+        words = (
+            rows.groupBy(*RECORD)
+            .agg(
+                F.bool_or("logged").alias("logged"),
+                F.max("timestamp").alias("timestamp"),
+                F.min("archived_at").alias("archived_at"),
+                F.bit_or("settled").alias("settled"),
+            )
+            .groupBy(*PARTITION, offset_sets.word_column())
+            .agg(
+                settled.alias("settled"),
+                F.collect_list(F.when((logged | archived) & ~in_time, state)).alias("open"),
+            )
         )
+        mask, start = F.col("settled"), bits.offset_at(F.col("word"), F.lit(0))
+        still_open = F.filter("open", lambda row: bits.mask_of(row["offset"]).bitwiseAND(mask) == 0)
+        no_facts = [F.lit(None).alias(name) for name in facts]
+        mask_row = F.struct(start.alias("offset"), *no_facts, mask)
+        mask_rows = F.when(mask != 0, F.array(mask_row)).otherwise(F.array())
+        return words.select(*PARTITION, F.inline(F.concat(still_open, mask_rows)))
 
     def read(self) -> DataFrame:
-        archived_at = F.col("archived_at")
-        issue = F.when(archived_at.isNull(), "missing").when(
-            archived_at > clock.add_hours(F.col("timestamp"), self._hours), "late"
-        )
-        return (
-            self.table.read()
-            .where(F.col("logged") & issue.isNotNull())
-            .select(*RECORD, "timestamp", archived_at, issue.alias("issue"))
-        )
+        state, waiting = self.table.read(), self._waiting()
+        if not waiting.isEmpty():
+            state = self.combine(self._with_archived(state, self._timed(waiting)))
+        issue = F.when(F.isnull("archived_at"), "missing").when(self._is_late, "late")
+        flagged = state.where(F.col("logged") & issue.isNotNull())
+        return flagged.select(*RECORD, "timestamp", "archived_at", issue.alias("issue"))
+
+    def _waiting(self) -> DataFrame:
+        return self._recent.read().where("archived_at IS NULL").drop("archived_at")
+
+    def _timed(self, words: DataFrame) -> DataFrame:
+        """Add each file's time, or null. Only the listing's rows for these files are joined."""
+        ids = broadcast_if_small(words.select("file_id").distinct())
+        lowest, highest = ids.agg(F.min("file_id"), F.max("file_id")).first()
+        listed = self._listing().where(F.col("file_id").between(lowest, highest))
+        times = listed.join(ids, "file_id").selectExpr("file_id", "modified_at AS archived_at")
+        return join_lookup(words, times, ["file_id"], "left")
+
+    @staticmethod
+    def _with_archived(rows: DataFrame, timed_words: DataFrame) -> DataFrame:
+        archived = offset_sets.to_offsets(timed_words.where("archived_at IS NOT NULL"))
+        stored = archived.select(*RECORD, "archived_at", F.lit(None).cast("long").alias("settled"))
+        return rows.unionByName(stored, allowMissingColumns=True)

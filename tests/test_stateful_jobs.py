@@ -67,13 +67,29 @@ def test_whole_records_land_in_their_own_day_once(spark, tmp_path):
 
 def test_copies_are_found_in_batches_too_large_for_any_shortcut(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 1)
-    monkeypatch.setattr(day_archive, "_LISTED_DAYS", 1)
+    monkeypatch.setattr(day_archive, "_TIME_TESTS", 1)
     monkeypatch.setattr(skew, "HOT_ROWS", 10)
     rows = [record(n, time=at(days=n) if n else None) for n in range(6)]
     result = Restarted(spark, tmp_path, DayArchive).feed(rows[:4], rows + rows[5:] * 50)
     assert_rows(result.drop("day"), rows)
 
 
+@pytest.mark.parametrize("job_type", [DayArchive, MessageArchive])
+def test_a_batch_opens_no_file_of_other_days_topics_or_untimed_history(spark, tmp_path, job_type):
+    job = Restarted(spark, tmp_path, job_type)
+    history = records([0, 1]) + records([2], time=at(days=1)) + records([0], topic="u", time=at())
+    job.feed(history)
+    contents = files_in(job.folder)
+    for name in contents:
+        # Made-up damage: opening the file would fail the batch.
+        (job.folder / name).write_bytes(b"unreadable")
+    news = records([3]) + [record(4 + n, time=at(days=2 * n)) for n in range(70)]
+    job.feed(news)
+    for name, content in contents.items():
+        (job.folder / name).write_bytes(content)
+    assert_rows(job.job().read().drop("day"), history + news)
+
+
 def test_resends_are_dropped_however_late_and_lookalikes_are_kept(spark, tmp_path):
     first = record(0, "ab", key=b"k", time=at())
     distinct = [
@@ -199,6 +215,16 @@ def test_the_deadline_holds_whichever_side_arrives_first(spark, tmp_path):
     rows.deliver([stored(0), stored(1), stored(2, file_id=99)])
     assert_rows(run(), [(2, None, "missing"), (3, too_late, "late")])
 
+    listing.append((99, "t", 0, "listed late", 0, at(), None))
+    assert_rows(run(), [(3, too_late, "late")])
+    log.deliver(records(range(640), time=at())[5:] + records([0], time=at()))
+    rows.deliver([stored(offset) for offset in range(5, 640)])
+    run()
+    listing.clear()
+    assert_rows(run(), [(3, too_late, "late")])
+    state = ArchiveDeadline(spark, str(tmp_path / "job"), None).table.read()
+    assert state.count() == 640 // 64 + 1
+
 
 def test_a_window_must_be_a_whole_number_of_slides(spark, tmp_path):
     with pytest.raises(ValueError):
