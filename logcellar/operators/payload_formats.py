@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcellar.frames import broadcast_if_small, materialize
 from logcellar.functions.text import DIGITS, has_line_break, null_if_empty, strip_blanks
-from logcellar.schemas import RECORD
+from logcellar.schemas import PARTITION, RECORD
 from logcellar.storage import escape_glob
 
 _JSON_STRING_VALUE = r'(?s)":\s*+"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"\d++(?:\.\d++)?"
 _PROSE = r"""\p{L}[\p{L}\p{M}\p{So}\p{Z}\p{Cf}.,;:!?'"()-]*+"""
 
+_MISSED_BY_CHANCE = 12
+_MISSED_BY_CHANCE_PER_PARTITION = 3
+_CATALOG = "topic format_id kind format n_rows share status likely_topic main_format spans".split()
+
 
 def split_numbers(archive: DataFrame, n_fields: int = 10) -> DataFrame:
     """Read each value as comma-separated whole numbers, of which any may be left out.
@@ -57,75 +61,139 @@ def write_fields_table(archive: DataFrame, target: str, n_fields: int = 10) -> D
 
 
 def learn_formats(archive: DataFrame, min_share: float = 0.01, min_rows: int = 3) -> DataFrame:
-    """Return the formats of each topic, with their `kind`, `n_rows` and `share` of its payloads.
+    """Return the formats of each topic, with their `kind`, `n_rows`, `share` and `status`.
 
     A *template* is a payload with its numbers and JSON string values masked; it keeps field names
     and fixed words. Payloads whose template is rare, such as free text, are reduced further to an
     *outline* in which words are masked too. A template or outline is a format if it covers at
     least `min_share` of its topic, so a topic has at most 1 / min_share formats.
+
+    Being common does not make a format right. One that is better established in `likely_topic` is
+    `misrouted`, one that began long after its partitions did is `changed`, and any other `fits`.
+    `spans` maps each partition to the format's `first_offset` and `last_offset` there.
     """
-    masked = archive.select("topic", _template(F.col("value")).alias("format"))
-    counts = masked.groupBy("topic", "format").agg(F.count("*").alias("n_rows"))
-    counts = materialize(counts, "templates").dropna()
-    totals = counts.groupBy("topic").agg(F.sum("n_rows").alias("topic_rows"))
-    templates = counts.join(broadcast_if_small(totals), "topic")
-
-    share = F.col("n_rows") / F.col("topic_rows")
-    is_common = (share >= min_share) & (F.col("n_rows") >= min_rows)
+    bounds = F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")
+    masked = archive.select(*PARTITION, _template(F.col("value")).alias("format"), "offset")
+    counts = masked.groupBy(*PARTITION, "format").agg(
+        F.count("*").alias("n_rows"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+    counts = materialize(counts, "templates").where("format IS NOT NULL")
+    extents = (
+        counts.groupBy(*PARTITION)
+        .agg(F.struct(*bounds).alias("extent"), F.sum("n_rows").alias("topic_rows"))
+        .withColumn("topic_rows", F.sum("topic_rows").over(Window.partitionBy("topic")))
+    )
+    n_rows = F.sum("n_rows").over(Window.partitionBy("topic", "format"))
+    is_common = (n_rows >= min_share * F.col("topic_rows")) & (n_rows >= min_rows)
+    templates = counts.join(broadcast_if_small(extents), PARTITION).withColumn("common", is_common)
     outlines = (
-        templates.where(~is_common)
-        .groupBy("topic", "topic_rows", _outline(F.col("format")).alias("format"))
-        .agg(F.sum("n_rows").alias("n_rows"))
+        templates.where("NOT common")
+        .groupBy(*extents.columns, _outline(F.col("format")).alias("format"))
+        .agg(F.sum("n_rows").alias("n_rows"), *bounds)
+        .withColumns({"common": is_common, "kind": F.lit("outline")})
+    )
+    in_partitions = templates.withColumn("kind", F.lit("template")).unionByName(outlines)
+    return _judged(_totals_per_topic(in_partitions.where("common")))
+
+
+def _totals_per_topic(in_partitions: DataFrame) -> DataFrame:
+    """Add up each format, and tell whether it `began_late` or `ended_early`.
+
+    It did if, at the rate it has elsewhere, far more of its rows than chance explains would have
+    fallen into the stretches that it leaves free at that end of its partitions.
+    """
+    first, last = F.col("first_offset"), F.col("last_offset")
+    start, end = F.col("extent.first_offset"), F.col("extent.last_offset")
+
+    def leaves_free(stretch: Column) -> Column:
+        free, whole = F.sum(stretch.cast("double")), F.sum((end - start).cast("double") + 1)
+        n_missed = F.sum("n_rows") * free / F.greatest(whole - free, F.lit(1))
+        by_chance = _MISSED_BY_CHANCE + _MISSED_BY_CHANCE_PER_PARTITION * F.count("*")
+        return F.coalesce(n_missed > by_chance, F.lit(False))
+
+    spans = F.collect_list(F.struct("partition", F.struct(first, last)))
+    return in_partitions.groupBy("topic", "kind", "format").agg(
+        F.sum("n_rows").alias("n_rows"),
+        (F.sum("n_rows") / F.max("topic_rows")).alias("share"),
+        F.map_from_entries(spans).alias("spans"),
+        leaves_free(first - start).alias("began_late"),
+        leaves_free(end - last).alias("ended_early"),
+    )
+
+
+def _judged(formats: DataFrame) -> DataFrame:
+    """Give each format its status.
+
+    A template is at home where it reaches most ends of its topic, and then where its share is
+    greatest. Row counts play no part, so a busy producer cannot outvote a quiet topic. Topics with
+    the same `main_format` are siblings that may share any format.
+    """
+    n_ends = 2 - F.col("began_late").cast("int") - F.col("ended_early").cast("int")
+    main_format = F.max(F.struct("n_rows", "format_id")).over(Window.partitionBy("topic"))
+    standing = F.struct(n_ends.alias("n_ends"), "share", "topic", "main_format")
+    misrouted = (
+        (F.col("kind") == "template")
+        & (F.col("main_format") != F.col("home.main_format"))
+        & ((n_ends < F.col("home.n_ends")) | (2 * F.col("share") < F.col("home.share")))
     )
+    status = F.when(misrouted, "misrouted").when(F.col("began_late"), "changed").otherwise("fits")
     return (
-        templates.withColumn("kind", F.lit("template"))
-        .unionByName(outlines.withColumn("kind", F.lit("outline")))
-        .where(is_common)
-        .withColumn("format_id", _format_id(F.col("kind"), F.col("format")))
-        .select("topic", "format_id", "kind", "format", "n_rows", share.alias("share"))
+        formats.withColumn("format_id", _format_id(F.col("kind"), F.col("format")))
+        .withColumn("main_format", main_format["format_id"])
+        .withColumn("home", F.max(standing).over(Window.partitionBy("format_id")))
+        .withColumns({"status": status, "likely_topic": F.when(misrouted, F.col("home.topic"))})
+        .select(*_CATALOG)
     )
 
 
 def match_formats(archive: DataFrame, formats: DataFrame) -> DataFrame:
     """Give each stored row a `status`, and the `format_id` of the format it has, if any.
 
-    The status is empty, fits, misrouted or unknown. A misrouted payload has no template of its
-    own topic but one of `likely_topic`. Formats are looked up by their ids, which have a fixed
-    width however long a format's text is.
+    A row with a format of its own topic has that format's status, and its `first_offset` and
+    `last_offset` in the row's partition. Any other is empty, unknown, or misrouted if it has a
+    template of `likely_topic`. Formats are looked up by their ids, which have a fixed width however
+    long a format's text is.
     """
-    ids = broadcast_if_small(formats.select("topic", "format_id", "kind", "n_rows"))
+    own = broadcast_if_small(
+        formats.select("*", F.explode("spans").alias("partition", "span")).select(
+            *PARTITION, F.struct("status", "format_id", "likely_topic", "span.*").alias("own")
+        )
+    )
+    main_formats = broadcast_if_small(formats.select("topic", "main_format").distinct())
     homes = broadcast_if_small(
-        ids.where(F.col("kind") == "template")
+        formats.where("kind = 'template' AND status <> 'misrouted'")
         .groupBy(F.col("format_id").alias("template"))
-        .agg(F.max(F.struct("n_rows", "topic"))["topic"].alias("home"))
+        .agg(F.max(F.struct("share", "topic", "main_format")).alias("home"))
     )
 
-    def own(kind: str) -> DataFrame:
-        return ids.select("topic", F.col("format_id").alias(kind), F.lit(True).alias(f"own_{kind}"))
+    def own_by(kind: str) -> DataFrame:
+        return own.selectExpr(*PARTITION, f"own.format_id AS {kind}", f"own AS own_{kind}")
 
-    text, has_template = F.col("text"), F.col("home").isNotNull()
+    text = F.col("text")
+    is_stray = F.isnull("own_template") & F.isnotnull("home")
+    is_stray &= ~F.col("home.main_format").eqNullSafe(F.col("main_format"))
+    needs_outline = F.isnull("own_template") & ~is_stray
     matched = (
         archive.select("file_id", *RECORD, _template(F.col("value")).alias("text"))
         .withColumn("template", _format_id(F.lit("template"), text))
-        .join(own("template"), ["topic", "template"], "left")
+        .join(own_by("template"), [*PARTITION, "template"], "left")
         .join(homes, "template", "left")
-        .withColumn("outline", F.when(~has_template, _format_id(F.lit("outline"), _outline(text))))
-        .join(own("outline"), ["topic", "outline"], "left")
-    )
-    misrouted = has_template & F.col("own_template").isNull()
-    status = (
-        F.when(text.isNull(), "empty")
-        .when(misrouted, "misrouted")
-        .when(has_template | F.col("own_outline"), "fits")
-        .otherwise("unknown")
+        .join(main_formats, "topic", "left")
+        .withColumn("outline", F.when(needs_outline, _format_id(F.lit("outline"), _outline(text))))
+        .join(own_by("outline"), [*PARTITION, "outline"], "left")
+        .withColumn("own", F.coalesce("own_template", "own_outline"))
     )
-    found = F.when(has_template, F.col("template")).when(F.col("own_outline"), F.col("outline"))
+    otherwise = F.when(text.isNull(), "empty").when(is_stray, "misrouted").otherwise("unknown")
     return matched.select(
         "file_id",
         *RECORD,
-        status.alias("status"),
-        found.alias("format_id"),
-        F.when(misrouted, F.col("home")).alias("likely_topic"),
+        F.coalesce("own.status", otherwise).alias("status"),
+        F.coalesce("own.format_id", F.when(is_stray, F.col("template"))).alias("format_id"),
+        F.coalesce("own.likely_topic", F.when(is_stray, F.col("home.topic"))).alias("likely_topic"),
+        "own.first_offset",
+        "own.last_offset",
     )
 
 

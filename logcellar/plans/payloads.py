@@ -12,15 +12,18 @@ from logcellar.operators import payload_formats
 from logcellar.plans.sql import stripped
 from logcellar.schemas import RECORD
 from logcellar.sources.tables import Tables
-from logcellar.storage import work_path
+from logcellar.storage import output_path
 
 
 def payload_fields_table(
-    spark: SparkSession, folder: str, topics: Sequence[str] = ("desk_searches", "web_searches")
+    spark: SparkSession,
+    folder: str,
+    topics: Sequence[str] = ("desk_searches", "web_searches"),
+    target: str | None = None,
 ) -> DataFrame:
     """Turn the archived ten-number messages into a typed table, and set the others aside."""
     messages = Tables(spark, folder)["archive_rows"].where(F.col("topic").isin(list(topics)))
-    stored = payload_formats.write_fields_table(messages, work_path(spark, "fields"))
+    stored = payload_formats.write_fields_table(messages, output_path(spark, target, "fields"))
     return stored.select(*RECORD, "status", "fields")
 
 
@@ -39,12 +42,22 @@ FROM cut
 
 
 def payload_format_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn the message formats of each archived topic, with the share of rows each covers."""
-    return payload_formats.learn_formats(Tables(spark, folder)["archive_rows"])
+    """Learn the message formats of each archived topic, and where in each partition they occur."""
+    formats = payload_formats.learn_formats(_all_archived(Tables(spark, folder)))
+    spread_out = formats.select("*", F.explode("spans").alias("partition", "span"))
+    return spread_out.select("*", "span.*").drop("main_format", "spans", "span")
 
 
 def payload_format_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Match every archived row with the learned formats, flagging unknown and misrouted ones."""
-    archive = Tables(spark, folder)["archive_rows"]
+    """Flag the archived rows whose format is unknown, has changed, or belongs to another topic."""
+    archive = _all_archived(Tables(spark, folder))
     formats = materialize(payload_formats.learn_formats(archive), "formats")
     return payload_formats.match_formats(archive, formats)
+
+
+def _all_archived(tables: Tables) -> DataFrame:
+    """Producers can be misrouted between brokers too, so the annex is included where it exists."""
+    archive = tables["archive_rows"]
+    if "annex_rows" not in tables:
+        return archive
+    return archive.unionByName(tables["annex_rows"], allowMissingColumns=True)

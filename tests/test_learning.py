@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from logcellar import Tables
@@ -92,13 +93,50 @@ def test_format_changes_and_misrouted_payloads_stand_out(spark):
     )
 
 
+@pytest.mark.parametrize("n_misrouted", [50, 300])
+def test_large_faults_are_not_taken_for_formats(spark, n_misrouted):
+    def message(offset):
+        if 100 <= offset < 100 + n_misrouted:
+            return f"door|{offset}|1"
+        return f"van={offset}" if offset < 700 else f'{{"van":{offset}}}'
+
+    rows = [stored(offset, message(offset), topic="vans") for offset in range(1000)]
+    rows += [stored(n, "alive" if n % 4 else f"door|{n}|0", topic="doors") for n in range(160)]
+    archive = table(spark, "archive_rows", rows)
+    matched = payload_formats.match_formats(archive, payload_formats.learn_formats(archive))
+    flagged = matched.where("status <> 'fits'")
+    assert_rows(
+        flagged.groupBy("topic", "status", "likely_topic", "first_offset", "last_offset").count(),
+        [
+            ("vans", "misrouted", "doors", 100, 99 + n_misrouted, n_misrouted),
+            ("vans", "changed", None, 700, 999, 300),
+        ],
+    )
+
+
+def test_the_faults_of_the_sample_annex_are_found(spark, sample_tables):
+    matched = payloads.payload_format_discovery(spark, sample_tables)
+    flagged = matched.where("status IN ('changed', 'misrouted')")
+    assert_rows(
+        flagged.select("topic", "status", "likely_topic").distinct(),
+        [
+            ("linen_counts", "changed", None),
+            ("meter_reads", "changed", None),
+            ("linen_counts", "misrouted", "door_swipes"),
+            ("meter_reads", "misrouted", "rate_updates"),
+            ("shuttle_pings", "misrouted", "locker_events"),
+        ],
+    )
+
+
 def test_every_archived_row_is_matched_with_the_catalog(spark, tables):
     matched = payloads.payload_format_discovery(spark, tables)
     places = Tables(spark, tables)["archive_rows"].drop("value")
+    places = places.unionByName(Tables(spark, tables)["annex_rows"].drop("value"), True)
     assert_rows(matched.select(*places.columns), rows_of(places).elements())
 
     catalog = payloads.payload_format_catalog(spark, tables).where("kind = 'template'")
-    fitting = matched.where("status = 'fits'").groupBy("topic", "format_id").count()
-    templates = rows_of(catalog.select("topic", "format_id", "n_rows"))
+    found = matched.groupBy("topic", "format_id", "status").count()
+    templates = rows_of(catalog.select("topic", "format_id", "status", "n_rows").distinct())
     assert templates
-    assert templates <= rows_of(fitting)
+    assert templates <= rows_of(found)
