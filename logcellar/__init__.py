@@ -7,7 +7,9 @@ from logcellar.sources.partitioned_archive import PartitionedArchive
 from logcellar.sources.positions import Reset, TopicPartition
 from logcellar.sources.tables import Tables
 from logcellar.streaming.batches import BatchReport, each_batch, stop_when_drained
+from logcellar.streaming.catch_up import catch_up
 from logcellar.streaming.fleet import Fleet
+from logcellar.streaming.journal import Journal
 from logcellar.streaming.partition_job import archive_partitions
 from logcellar.streaming.topic_job import archive_by_topic, archive_topic
 
@@ -16,6 +18,7 @@ __all__ = [
     "FileLog",
     "FlatArchive",
     "Fleet",
+    "Journal",
     "KafkaLog",
     "LogSource",
     "PartitionedArchive",
@@ -26,6 +29,7 @@ __all__ = [
     "archive_by_topic",
     "archive_partitions",
     "archive_topic",
+    "catch_up",
     "each_batch",
     "stop_when_drained",
 ]

@@ -16,7 +16,9 @@ from logcellar.sources.kafka import KafkaLog
 from logcellar.sources.log import FileLog, LogSource
 from logcellar.sources.partitioned_archive import PartitionedArchive
 from logcellar.sources.positions import Reset
+from logcellar.streaming.catch_up import catch_up
 from logcellar.streaming.day_archive import DayArchive, MessageArchive
+from logcellar.streaming.journal import Journal
 from logcellar.streaming.monitors import IdleStretches, PartitionProgress, Throughput
 from logcellar.streaming.partition_job import archive_partitions
 from logcellar.streaming.quarantine import CleanArchive
@@ -51,22 +53,23 @@ def _archive_topic(arguments: argparse.Namespace) -> None:
             arguments.topic,
             None if arguments.drain else arguments.interval_ms,
             partition=arguments.partition,
-            other_partitions=Reset(arguments.other_partitions),
+            other_partitions=arguments.other_partitions and Reset(arguments.other_partitions),
         )
     )
 
 
 def _archive_partitions(arguments: argparse.Namespace) -> None:
-    source = _source(arguments)
-    _run_to_end(
-        archive_partitions(
-            source,
-            PartitionedArchive(source.spark, arguments.folder),
-            arguments.topics or None,
-            None if arguments.drain else arguments.interval_ms,
-            batch_limit=arguments.batch_limit,
-        )
-    )
+    source, topics, limit = _source(arguments), arguments.topics or None, arguments.batch_limit
+    archive = PartitionedArchive(source.spark, arguments.folder)
+    journal = Journal(source.spark, arguments.journal or f"{archive.folder.path}/_journal")
+    if limit is not None and isinstance(source, KafkaLog):
+        source = source.limited_to(limit)
+    elif limit is not None:
+        catch_up(source, archive, limit, topics, journal=journal)
+        if arguments.drain:
+            return
+    interval_ms = None if arguments.drain else arguments.interval_ms
+    _run_to_end(archive_partitions(source, archive, topics, interval_ms, journal=journal))
 
 
 def _follow(arguments: argparse.Namespace) -> None:
@@ -115,9 +118,9 @@ def _session() -> SparkSession:
 def _source(arguments: argparse.Namespace) -> LogSource:
     if arguments.log:
         return FileLog(_session(), arguments.log, arguments.max_per_batch)
-    consumer = {"bootstrap.servers": arguments.servers, **dict(arguments.consumer)}
+    client = {"bootstrap.servers": arguments.servers, **dict(arguments.client_setting)}
     limit = arguments.max_per_batch
-    return KafkaLog(_session(), consumer, {"maxOffsetsPerTrigger": str(limit)} if limit else {})
+    return KafkaLog(_session(), client, {"maxOffsetsPerTrigger": str(limit)} if limit else {})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -132,15 +135,15 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--partition", type=int, default=0, help="the one that the folder tracks")
     topic.add_argument(
         "--other-partitions",
-        choices=[Reset.SKIP.value, Reset.LATEST.value],
-        default=Reset.SKIP.value,
-        help="leave them out, or archive them too from their current end",
+        choices=[rule.value for rule in Reset],
+        help="where they start, by default at their latest offset; or skip them",
     )
     _add_source_options(topic)
 
     partitions = commands.add_parser("partitions", help="archive topics losslessly, per partition")
     partitions.set_defaults(command=_archive_partitions)
     partitions.add_argument("--batch-limit", type=int, help="most records per partition and batch")
+    partitions.add_argument("--journal", help="where batches are noted; default: FOLDER/_journal")
     _add_subscription(partitions)
 
     follow = commands.add_parser("follow", help="keep another kind of archive, or a monitor")
@@ -180,7 +183,7 @@ def _add_source_options(parser: argparse.ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--servers", help="the Kafka bootstrap servers")
     origin.add_argument("--log", help="a log stored as Parquet files, in place of a broker")
-    _add_settings_option(parser, "--consumer", "a Kafka consumer setting")
+    _add_settings_option(parser, "--client-setting", "a Kafka client setting")
     parser.add_argument("--max-per-batch", type=int, help="most offsets, or log files, per batch")
     parser.add_argument("--drain", action="store_true", help="work off the backlog and end")
 

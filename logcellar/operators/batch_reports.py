@@ -73,3 +73,23 @@ def time_model(batch_log: DataFrame, interval_ms: int = 3000) -> DataFrame:
         )
         .withColumn("rows_per_interval", F.when(fits, (interval_ms - fixed) / per_row))
     )
+
+
+def run_totals(batch_log: DataFrame, listing: DataFrame, archive: DataFrame) -> DataFrame:
+    """Set what each run reported for a topic beside the rows that its listed files really hold."""
+    found = (
+        listing.join(archive.groupBy("file_id").count(), "file_id")
+        .groupBy("batch_id")
+        .agg(F.sum("count").alias("n_found"))
+    )
+    return (
+        batch_log.distinct()
+        .join(found, "batch_id", "left")
+        .groupBy("topic", "run_id")
+        .agg(
+            F.sum("n_rows").alias("n_reported"),
+            F.zeroifnull(F.sum("n_found")).alias("n_found"),
+            F.sort_array(F.collect_list("batch_id")).alias("batch_ids"),
+            F.count_if(F.col("n_rows") == 0).alias("n_empty"),
+        )
+    )

@@ -1,26 +1,30 @@
 """Jobs that repair, rewrite or thin out a partitioned archive.
 
-None of them changes or removes a stored file. `backfill` only adds files. The others write below a
-new `target` folder, so the old archive stays readable until its owner switches over.
+None of them changes or removes a stored file. `backfill` only adds files, and `expire` a list of
+files. The others write below a new `target` folder, so the old archive stays readable until its
+owner switches over.
 """
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logcellar.frames import broadcast_if_small, materialize, materialize_counted, save_table
 from logcellar.functions import bits
 from logcellar.functions.clock import floor_div
-from logcellar.functions.text import by_completeness
+from logcellar.functions.text import by_completeness, fingerprint
 from logcellar.operators import offset_sets
 from logcellar.operators.files import expiry_actions
 from logcellar.operators.records import payloads, readable
-from logcellar.operators.scans import Scan
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.skew import join_lookup
 from logcellar.sources.partitioned_archive import PartitionedArchive
 from logcellar.sources.staging import finish_appends
+from logcellar.storage import Folder, escape_glob
 
 # Subfolders of a job's target.
 ARCHIVE = "archive"
@@ -99,42 +103,88 @@ def compact(archive: DataFrame, target: str, rows_per_file: int = 2000) -> Parti
     """Rewrite the best copy of each record into files of equal row count, in offset order.
 
     A task gets only whole files' worth of rows, so cutting its sorted rows every `rows_per_file`
-    gives files that do not overlap, while a large partition is still written by many tasks.
+    gives files that do not overlap, while a large partition is still written by many tasks. The
+    note `file_no` is the place of a row's file in its partition.
     """
     _quarantine_unreadable(archive, target)
-    file_no = floor_div(F.col("rank"), rows_per_file)
-    arranged = offset_sets.ranked_copies(archive).repartition(*PARTITION, file_no)
-    compacted = PartitionedArchive(archive.sparkSession, f"{target}/{ARCHIVE}")
-    return compacted.create_as_arranged(arranged, rows_per_file)
+    ranked = offset_sets.ranked_copies(archive, multiple=rows_per_file)
+    numbered = ranked.withColumn("file_no", floor_div(F.col("rank"), rows_per_file))
+    compacted = PartitionedArchive(archive.sparkSession, f"{target}/{ARCHIVE}", "file_no BIGINT")
+    return compacted.create_as_arranged(numbered, rows_per_file)
+
 
+def expire(archive: PartitionedArchive, keep_hours: int = 168) -> DataFrame:
+    """Retire a stored archive's expired files, and return `expiry_actions`.
 
-def with_file_numbers(archive: PartitionedArchive) -> DataFrame:
-    """Read a compacted archive with `file_no`, the place of each row's file in its partition."""
-    rows, file = archive.read_with_origin(), [*PARTITION, "file_name"]
-    listing = rows.groupBy(*file).agg(F.min("offset").alias("first_offset"))
-    numbers = Scan.along_partitions("first_offset").sum_before(listing, F.lit(1), "file_no")
-    return rows.join(broadcast_if_small(numbers), file).select(*RECORD, "value", "file_no")
+    No file is rewritten, and every partition keeps its highest offset.
+    """
+    finish_appends(archive.folder)
+    actions = expiry_actions(archive.rows_by_file(), archive.listing(), keep_hours)
+    actions = materialize(actions, "expiry-actions")
+    archive.retire(actions.where(F.col("action") == "dropped"))
+    return actions
 
 
-def expire(archive: DataFrame, listing: DataFrame, target: str, keep_hours: int = 168) -> DataFrame:
-    """Write the archive without its expired files, and list those. Return `expiry_actions`.
+def store_unexpired(
+    archive: DataFrame, listing: DataFrame, target: str, keep_hours: int = 168
+) -> DataFrame:
+    """Like `expire`, for an archive that is given as tables and so has to be stored first.
 
-    Every partition keeps its highest offset, and rows of unlisted files stay.
+    The rows of kept and of unlisted files are written where they lie, without a shuffle, and the
+    dropped files are listed beside them.
     """
     actions = materialize(expiry_actions(archive, listing, keep_hours), "expiry-actions")
     dropped = save_table(actions.where(F.col("action") == "dropped"), f"{target}/{DROPPED_FILES}")
-    kept = PartitionedArchive(archive.sparkSession, f"{target}/{ARCHIVE}", notes="file_id BIGINT")
-    kept.create(join_lookup(archive, dropped.select("file_id"), ["file_id"], "left_anti"))
+    kept = join_lookup(archive, dropped.select("file_id"), ["file_id"], "left_anti")
+    stored = PartitionedArchive(archive.sparkSession, f"{target}/{ARCHIVE}", "file_id BIGINT")
+    stored.create_as_arranged(kept)
     return actions
 
 
+def erase_deleted_keys(log: DataFrame, archive: DataFrame, target: str) -> PartitionedArchive:
+    """Write the archive anew without the payloads of keys that their producers have since deleted.
+
+    A key is deleted in a partition if its last record there has a null value. Every row stays, so
+    no count or resume position moves. The note `action` is erased, kept, or untraced for a row
+    whose key the log can no longer tell. The erasure is complete once the old archive is removed.
+    """
+    keyed = log.where("key IS NOT NULL").withColumn("key", fingerprint(F.col("key")))
+    key = [*PARTITION, "key"]
+    last_is_null = F.max_by(F.isnull("value"), "offset").alias("is_deleted")
+    deleted = materialize(keyed.groupBy(*key).agg(last_is_null).where("is_deleted"), "deleted-keys")
+    doomed = join_lookup(keyed.select(*key, "offset"), deleted, key, "inner")
+    words = (
+        log.select(*RECORD, F.lit(False).alias("is_deleted"))
+        .unionByName(doomed.drop("key"))
+        .groupBy(*PARTITION, offset_sets.word_column())
+        .agg(
+            offset_sets.mask_where().alias("logged"),
+            offset_sets.mask_where(F.col("is_deleted")).alias("erased"),
+        )
+    )
+    rows = archive.select(*RECORD, "value", offset_sets.word_column())
+    marked = join_lookup(rows, materialize(words, "erased-offsets"), offset_sets.WORD, "left")
+    logged, erased = (
+        bits.mask_of(F.col("offset")).bitwiseAND(F.col(mask)) != 0 for mask in ("logged", "erased")
+    )
+    cleaned = marked.withColumns(
+        {
+            "value": F.when(erased, None).otherwise(F.col("value")),
+            "action": F.when(erased, "erased").when(logged, "kept").otherwise("untraced"),
+        }
+    )
+    stored = PartitionedArchive(log.sparkSession, f"{target}/{ARCHIVE}", "action STRING")
+    return stored.create_as_arranged(cleaned)
+
+
 def restore_topics(archive: DataFrame, target: str) -> DataFrame:
     """Rebuild a log for a new broker, with offsets that run from 0 without gaps.
 
     Writes the log and the map from `old_offset` to `new_offset`, and returns that map with each
-    value's bytes. Keys and timestamps were never archived. The log's files are in no order, so a
-    `FileLog` must stream them as one batch, without `max_files`.
+    value's bytes. Keys and timestamps were never archived. The files get times that rise with
+    their offsets, so a `FileLog` delivers every partition in order even one file at a time.
     """
+    spark = archive.sparkSession
     restored = offset_sets.ranked_copies(archive).select(
         *PARTITION,
         F.col("rank").alias("offset"),
@@ -142,8 +192,16 @@ def restore_topics(archive: DataFrame, target: str) -> DataFrame:
         F.col("value").cast("binary").alias("value"),
         F.lit(None).cast("timestamp").alias("timestamp"),
         F.col("offset").alias("old_offset"),
+        "lot",
     )
-    stored = save_table(restored, f"{target}/{RESTORED_LOG}")
+    log = Folder(spark, f"{target}/{RESTORED_LOG}")
+    restored.sortWithinPartitions("lot", *RECORD).write.partitionBy("lot").parquet(log.path)
+    lot_of = {name: int(re.match(r"lot=(\d+)", name)[1]) for name, _ in log.glob("lot=*/part-*")}
+    first_time = int(time.time()) - max(lot_of.values(), default=0)
+    for name, lot in lot_of.items():
+        log.set_time(name, first_time + lot)
+
+    stored = spark.read.schema(restored.schema).parquet(escape_glob(log.path))
     renumbered = stored.select(
         *PARTITION, "old_offset", F.col("offset").alias("new_offset"), "value"
     )

@@ -7,19 +7,24 @@ times fewer rows than `distinct` would, and copies of a record disappear on the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logcellar.frames import BROADCAST_ROWS
 from logcellar.functions import bits
 from logcellar.operators.records import best_copies, readable
 from logcellar.operators.scans import Scan
 from logcellar.schemas import PARTITION, RECORD
-from logcellar.skew import join_lookup, spread
+from logcellar.skew import find_hot_keys, join_lookup, spread
 
 WORD = [*PARTITION, "word"]
 
+LOT_ROWS = 16_384
+"""The fewest neighbouring records that are ranked together."""
+
 
 def word_column() -> Column:
     """The grouping column that folds a frame's offsets into words."""
@@ -129,11 +134,30 @@ def ranks(rows: DataFrame) -> DataFrame:
     return to_offsets(words).select(*RECORD, rank.alias("rank"))
 
 
-def ranked_copies(rows: DataFrame) -> DataFrame:
-    """Return the best copy of each record with its `rank`.
+def ranked_copies(rows: DataFrame, multiple: int = 1) -> DataFrame:
+    """Return the best copy of each record with its `rank`, after a single shuffle of payloads.
 
-    Ranks come from the offsets alone and meet the payloads where those were deduplicated, so
-    payloads are shuffled once.
+    From the offsets alone, each partition is cut into lots of equally many records, a `multiple`
+    of the given number. Every `lot` goes whole to one task, which removes its copies and numbers
+    the rest. Lots grow with the table, so their starts are always few enough to broadcast.
     """
-    # The planner sizes the ranks by the words they come from, and would broadcast them.
-    return best_copies(rows).join(ranks(rows).hint("merge"), RECORD)
+    n_rows = rows.count()
+    lot_rows = multiple * math.ceil(max(LOT_ROWS, n_rows / BROADCAST_ROWS) / multiple)
+    copies = readable(rows).select(*RECORD, "value")
+    if (is_hot := find_hot_keys(copies, RECORD)) is not None:
+        copies = copies.where(~is_hot).union(best_copies(copies.where(is_hot)))
+    starts = (
+        ranks(rows)
+        .where((F.col("rank") > 0) & (F.col("rank") % lot_rows == 0))
+        .groupBy(*PARTITION)
+        .agg(F.sort_array(F.collect_list("offset")).alias("starts"))
+    )
+    lot = F.col("lot")
+    placed = copies.join(F.broadcast(starts), PARTITION, "left").withColumn("lot", F.lit(0))
+    # A binary search for the number of starts up to the row's offset.
+    for power in reversed(range((n_rows // lot_rows + 1).bit_length())):
+        reached = F.get("starts", lot + (2**power - 1)) <= F.col("offset")
+        placed = placed.withColumn("lot", F.when(reached, lot + 2**power).otherwise(lot))
+    in_lot = F.row_number().over(Window.partitionBy(*PARTITION, "lot").orderBy("offset"))
+    best = best_copies(placed.repartition(*PARTITION, "lot"), "lot")
+    return best.withColumn("rank", lot.cast("long") * lot_rows + in_lot - 1)

@@ -29,7 +29,7 @@ def readable(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("offset").isNotNull())
 
 
-def best_copies(archive: DataFrame) -> DataFrame:
+def best_copies(archive: DataFrame, *keep: str) -> DataFrame:
     """Return one row per archived record, with the most complete of its stored values."""
     best = F.max(by_completeness(F.col("value")))["value"]
-    return readable(archive).groupBy(*RECORD).agg(best.alias("value"))
+    return readable(archive).groupBy(*RECORD, *keep).agg(best.alias("value"))

@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of tables (see `sources.tables`).
 
-Each is a function `(spark, folder) -> DataFrame`. Whatever it writes goes to a new path in the
-shared work folder. Beside most stands a constant with the same result stated in DuckDB's SQL,
-which serves as its specification and its test.
+Each is a function `(spark, folder) -> DataFrame`. One that writes takes a `target`, by default a
+new path in the shared work folder, and logs it. Beside most stands a constant with the same result
+stated in DuckDB's SQL, which serves as its specification and its test.
 """

@@ -12,12 +12,13 @@ from logcellar.operators.records import payloads
 from logcellar.plans.sql import WITH_VIEWS, stripped
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources import flat_snapshot
-from logcellar.sources.flat_archive import FlatArchive, TopicFolders
+from logcellar.sources.flat_archive import BIGINT_DIGITS, FlatArchive, TopicFolders
 from logcellar.sources.kafka import KafkaLog
 from logcellar.sources.partitioned_archive import PartitionedArchive
 from logcellar.sources.tables import Tables
-from logcellar.storage import work_path
-from logcellar.streaming.batches import stop_after_batch
+from logcellar.storage import output_path
+from logcellar.streaming.batches import stop_when_drained
+from logcellar.streaming.catch_up import catch_up
 from logcellar.streaming.fleet import Fleet
 from logcellar.streaming.partition_job import archive_partitions
 from logcellar.streaming.topic_job import archive_topic
@@ -26,12 +27,16 @@ INTERVAL_MS = 3000
 
 
 def archive_topic_first_run(
-    spark: SparkSession, folder: str, topic: str = "desk_searches"
+    spark: SparkSession,
+    folder: str,
+    topic: str = "desk_searches",
+    interval_ms: int = INTERVAL_MS,
+    target: str | None = None,
 ) -> DataFrame:
     """Copy a topic into a new flat archive, from offset 0, and return what the archive holds."""
-    path = work_path(spark, "flat-archive")
-    stop_after_batch(archive_topic(Tables(spark, folder).log(), path, topic, INTERVAL_MS))
-    return FlatArchive(spark, path).read()
+    path = output_path(spark, target, "flat-archive")
+    stop_when_drained(archive_topic(Tables(spark, folder).log(), path, topic, interval_ms))
+    return FlatArchive(spark, path).read(BIGINT_DIGITS)
 
 
 ARCHIVE_TOPIC_FIRST_RUN_SQL = f"""{WITH_VIEWS}
@@ -41,14 +46,18 @@ WHERE topic = 'desk_searches' AND "partition" = 0
 
 
 def archive_topic_continue(
-    spark: SparkSession, folder: str, inherited: str = "landing/desk", topic: str = "desk_searches"
+    spark: SparkSession,
+    folder: str,
+    inherited: str = "landing/desk",
+    topic: str = "desk_searches",
+    target: str | None = None,
 ) -> DataFrame:
     """Take over a copy of a flat archive from `flat_files` and append what its topic has gained."""
-    tables, root = Tables(spark, folder), work_path(spark, "flat-archives")
+    tables, root = Tables(spark, folder), output_path(spark, target, "flat-archives")
     flat_snapshot.unpack(tables["flat_files"].where(F.col("folder") == inherited), root)
     path = flat_snapshot.unpacked_path(root, inherited)
     archive_topic(tables.log(), path, topic).awaitTermination()
-    return FlatArchive(spark, path).salvage()
+    return FlatArchive(spark, path).read()
 
 
 ARCHIVE_TOPIC_CONTINUE_SQL = f"""{WITH_VIEWS},
@@ -60,14 +69,13 @@ WHERE topic = 'desk_searches' AND "partition" = 0 AND "offset" >= (SELECT count(
 """
 
 
-def archive_job_fleet(spark: SparkSession, folder: str) -> DataFrame:
+def archive_job_fleet(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Run every job of `ingest_jobs` on a copy of its flat archive, and refuse the bad ones."""
-    tables, root = Tables(spark, folder), work_path(spark, "flat-archives")
+    tables, root = Tables(spark, folder), output_path(spark, target, "flat-archives")
     fleet = Fleet(tables.log(), tables["ingest_jobs"], partial(flat_snapshot.unpacked_path, root))
     in_use = F.col("folder").isin([job.folder for job in fleet.accepted.values()])
     flat_snapshot.unpack(tables["flat_files"].where(in_use), root)
-    fleet.start()
-    fleet.stop_after_first_batches()
+    fleet.drain()
     return fleet.summary()
 
 
@@ -93,27 +101,36 @@ FROM ingest_jobs LEFT JOIN done USING (job_id)
 """
 
 
-def archive_live_broker(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive a broker's topics on an interval, stop once caught up, and return the archive.
+def archive_live_broker(
+    spark: SparkSession,
+    folder: str,
+    topic: str = "web_searches",
+    interval_ms: int = INTERVAL_MS,
+    target: str | None = None,
+) -> DataFrame:
+    """Archive a broker's topic until stopped, going on where the target ends; return the archive.
 
-    The broker is the one that the session's `spark.logcellar.kafka.*` consumer settings name.
-    Where they name none, the stored log `topic_records` stands in for it.
+    The broker is the one that the session's `spark.logcellar.kafka.*` client settings name. Where
+    they name none, the stored log `topic_records` stands in, and the job ends once it is drained.
     """
-    source = KafkaLog.from_session(spark) or Tables(spark, folder).log()
-    archive = PartitionedArchive(spark, work_path(spark, "archive"))
-    stop_after_batch(archive_partitions(source, archive, interval_ms=INTERVAL_MS))
+    broker = KafkaLog.from_session(spark)
+    archive = PartitionedArchive(spark, output_path(spark, target, "archive"))
+    source = broker or Tables(spark, folder).log()
+    archive_partitions(source, archive, [topic], interval_ms if broker else None).awaitTermination()
     return archive.read()
 
 
 ARCHIVE_LIVE_BROKER_SQL = f"""{WITH_VIEWS}
-SELECT topic, "partition", "offset", text AS value FROM records
+SELECT topic, "partition", "offset", text AS value FROM records WHERE topic = 'web_searches'
 """
 
 
-def archive_partitions_continue(spark: SparkSession, folder: str) -> DataFrame:
+def archive_partitions_continue(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Store `archive_rows`, resume each partition where it ends, and mark the rows that are new."""
-    tables = Tables(spark, folder)
-    archive = PartitionedArchive(spark, work_path(spark, "archive")).create(tables["archive_rows"])
+    tables, path = Tables(spark, folder), output_path(spark, target, "archive")
+    archive = PartitionedArchive(spark, path).create(tables["archive_rows"])
     archive_partitions(tables.log(), archive).awaitTermination()
     is_new = F.col("batch_id").isNotNull()
     return archive.read_with_origin().select(*RECORD, "value", is_new.alias("is_new"))
@@ -128,7 +145,9 @@ WHERE "offset" >= coalesce(next_offset, 0)
 """
 
 
-def archive_catch_up_limited(spark: SparkSession, folder: str, n_batches: int = 5) -> DataFrame:
+def archive_catch_up_limited(
+    spark: SparkSession, folder: str, n_batches: int = 5, target: str | None = None
+) -> DataFrame:
     """Work off the whole log in limited batches, and return what each wrote to each partition.
 
     The limit is chosen so that the largest partition takes `n_batches`.
@@ -137,8 +156,8 @@ def archive_catch_up_limited(spark: SparkSession, folder: str, n_batches: int =
     sizes = count_records(tables["topic_records"], PARTITION)
     largest = sizes.agg(F.max("n_records")).first()[0] or 1
     limit = (largest + n_batches - 1) // n_batches
-    archive = PartitionedArchive(spark, work_path(spark, "archive"))
-    archive_partitions(tables.log(), archive, batch_limit=limit).awaitTermination()
+    archive = PartitionedArchive(spark, output_path(spark, target, "archive"))
+    catch_up(tables.log(), archive, limit)
     return (
         archive.read_with_origin()
         .groupBy("batch_id", *PARTITION)
@@ -161,10 +180,10 @@ FROM batched GROUP BY ALL
 """
 
 
-def csv_append_sink(spark: SparkSession, folder: str) -> DataFrame:
+def csv_append_sink(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Append the log to one new flat archive per topic, in two batches; return the stored text."""
     rows = payloads(Tables(spark, folder)["topic_records"])
-    archives = TopicFolders(spark, work_path(spark, "flat-archives"))
+    archives = TopicFolders(spark, output_path(spark, target, "flat-archives"))
     in_first_batch = F.xxhash64(*RECORD) < 0
     archives.append(rows.where(in_first_batch))
     archives.append(rows.where(~in_first_batch))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logcellar.operators import flat_audit, topic_classifier
 from logcellar.plans.sql import WITH_VIEWS
 from logcellar.sources.tables import Tables
-from logcellar.storage import work_path
+from logcellar.storage import output_path
 
 
 def resume_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,9 +32,10 @@ FROM folders
 """
 
 
-def flat_archive_validate(spark: SparkSession, folder: str) -> DataFrame:
+def flat_archive_validate(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Check every flat file for damage that corrupts the row count, and set bad records aside."""
-    return flat_audit.validate(Tables(spark, folder)["flat_files"], work_path(spark, "quarantine"))
+    files = Tables(spark, folder)["flat_files"]
+    return flat_audit.validate(files, output_path(spark, target, "quarantine"))
 
 
 FLAT_ARCHIVE_VALIDATE_SQL = rf"""{WITH_VIEWS},
@@ -66,9 +67,10 @@ SELECT *, 'extra' FROM (FROM actual EXCEPT ALL FROM expected)
 """
 
 
-def flat_archive_migrate(spark: SparkSession, folder: str) -> DataFrame:
+def flat_archive_migrate(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Move the flat archives to the partitioned layout, finding each row's place in the log."""
-    return flat_audit.migrate(*_files_jobs_and_log(spark, folder), work_path(spark, "migrated"))
+    inputs = _files_jobs_and_log(spark, folder)
+    return flat_audit.migrate(*inputs, output_path(spark, target, "migrated"))
 
 
 FLAT_ARCHIVE_MIGRATE_SQL = f"""{WITH_VIEWS},
@@ -84,16 +86,16 @@ GROUP BY s.folder, s."offset", s.value
 """
 
 
-def flat_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def flat_topic_classifier(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Label each row of a folder that several topics share with the topic it looks like."""
-    inputs = _files_jobs_and_log(spark, folder)
-    return topic_classifier.separate_topics(*inputs, work_path(spark, "separated")).predictions
+    path = output_path(spark, target, "separated")
+    return topic_classifier.separate_topics(*_files_jobs_and_log(spark, folder), path).predictions
 
 
-def flat_topic_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def flat_topic_accuracy(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Measure per shared folder how many held-out rows the topic classifier labels rightly."""
-    inputs = _files_jobs_and_log(spark, folder)
-    return topic_classifier.separate_topics(*inputs, work_path(spark, "separated")).accuracy
+    path = output_path(spark, target, "separated")
+    return topic_classifier.separate_topics(*_files_jobs_and_log(spark, folder), path).accuracy
 
 
 def csv_loss_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logcellar.plans.sql import WITH_VIEWS, utc
 from logcellar.sources.tables import Tables
-from logcellar.storage import work_path
+from logcellar.storage import output_path
 from logcellar.streaming.monitors import ArchiveDeadline, IdleStretches, Throughput
 
 
-def stream_throughput_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_throughput_windows(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Count rows and bytes per partition over an hour that slides by half hours."""
-    view = Throughput(spark, work_path(spark, "throughput"))
+    view = Throughput(spark, output_path(spark, target, "throughput"))
     view.follow(Tables(spark, folder).stream("topic_records")).awaitTermination()
     return view.read()
 
@@ -29,9 +31,11 @@ FROM windowed GROUP BY ALL
 """
 
 
-def stream_idle_stretches(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
+def stream_idle_stretches(
+    spark: SparkSession, folder: str, minutes: int = 30, target: str | None = None
+) -> DataFrame:
     """Find the periods in which a partition got nothing."""
-    view = IdleStretches(spark, work_path(spark, "idle-stretches"), minutes)
+    view = IdleStretches(spark, output_path(spark, target, "idle-stretches"), minutes)
     view.follow(Tables(spark, folder).stream("topic_records")).awaitTermination()
     return view.read()
 
@@ -45,9 +49,11 @@ QUALIFY idle_until > idle_from + INTERVAL 30 MINUTE
 """
 
 
-def stream_archive_deadline(spark: SparkSession, folder: str, hours: int = 6) -> DataFrame:
+def stream_archive_deadline(
+    spark: SparkSession, folder: str, hours: int = 6, target: str | None = None
+) -> DataFrame:
     """Follow the log and the archive, and flag the records that were not archived in time."""
-    tables, path = Tables(spark, folder), work_path(spark, "deadline")
+    tables, path = Tables(spark, folder), output_path(spark, target, "deadline")
     view = ArchiveDeadline(spark, path, lambda: tables["archive_files"], hours)
     sightings = view.sightings(tables.stream("topic_records"), tables.stream("archive_rows"))
     view.follow(sightings).awaitTermination()

@@ -9,14 +9,14 @@ from logcellar.plans.sql import WITH_VIEWS, decoded
 from logcellar.sources import flat_format
 from logcellar.sources.positions import Reset, fetch_positions
 from logcellar.sources.tables import Tables
-from logcellar.storage import work_path
+from logcellar.storage import output_path
 from logcellar.streaming.batches import capture
 
 
-def topic_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
+def topic_stream_scan(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Subscribe to every partition from its beginning and return what the stream delivers."""
     stream = Tables(spark, folder).log().open({}, Reset.EARLIEST)
-    return capture(stream, work_path(spark, "deliveries"))
+    return capture(stream, output_path(spark, target, "deliveries"))
 
 
 TOPIC_STREAM_SCAN_SQL = f"""{WITH_VIEWS}
@@ -24,11 +24,11 @@ SELECT topic, "partition", "offset", key, value, "timestamp" FROM deliveries
 """
 
 
-def offset_seek(spark: SparkSession, folder: str) -> DataFrame:
+def offset_seek(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the partitions listed in `start_positions`, each from its offset on."""
     tables = Tables(spark, folder)
     stream = tables.log().open(fetch_positions(tables["start_positions"]), Reset.SKIP)
-    return capture(stream.drop("timestamp"), work_path(spark, "deliveries"))
+    return capture(stream.drop("timestamp"), output_path(spark, target, "deliveries"))
 
 
 OFFSET_SEEK_SQL = """

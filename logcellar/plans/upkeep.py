@@ -9,13 +9,13 @@ from logcellar.operators import files, maintenance, replay
 from logcellar.plans.sql import WITH_VIEWS
 from logcellar.sources.partitioned_archive import PartitionedArchive
 from logcellar.sources.tables import Tables
-from logcellar.storage import work_path
+from logcellar.storage import output_path, scratch_folder
 
 
-def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def archive_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store `archive_rows`, fill its holes from the log, and return the appended rows."""
-    tables = Tables(spark, folder)
-    archive = PartitionedArchive(spark, work_path(spark, "archive")).create(tables["archive_rows"])
+    tables, path = Tables(spark, folder), output_path(spark, target, "archive")
+    archive = PartitionedArchive(spark, path).create(tables["archive_rows"])
     return maintenance.backfill(tables["topic_records"], archive)
 
 
@@ -26,11 +26,11 @@ JOIN archive_ends USING (topic, "partition") WHERE "offset" < next_offset
 """
 
 
-def archive_repair_merge(spark: SparkSession, folder: str) -> DataFrame:
+def archive_repair_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the log into the archive, and return the new archive with each row's fate."""
     tables = Tables(spark, folder)
     return maintenance.repair(
-        tables["topic_records"], tables["archive_rows"], work_path(spark, "repaired")
+        tables["topic_records"], tables["archive_rows"], output_path(spark, target, "repaired")
     )
 
 
@@ -50,11 +50,12 @@ GROUP BY ALL
 """
 
 
-def archive_compaction(spark: SparkSession, folder: str, rows_per_file: int = 2000) -> DataFrame:
+def archive_compaction(
+    spark: SparkSession, folder: str, rows_per_file: int = 2000, target: str | None = None
+) -> DataFrame:
     """Rewrite the archive into few files in offset order, without copies, and read it back."""
-    archive = Tables(spark, folder)["archive_rows"]
-    compacted = maintenance.compact(archive, work_path(spark, "compacted"), rows_per_file)
-    return maintenance.with_file_numbers(compacted)
+    archive, path = Tables(spark, folder)["archive_rows"], output_path(spark, target, "compacted")
+    return maintenance.compact(archive, path, rows_per_file).read()
 
 
 ARCHIVE_COMPACTION_SQL = f"""{WITH_VIEWS}
@@ -62,11 +63,11 @@ SELECT topic, "partition", "offset", value, rank // 2000 AS file_no FROM best_co
 """
 
 
-def archive_file_index(spark: SparkSession, folder: str) -> DataFrame:
+def archive_file_index(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write a table of the offset range in every archive file, and return it."""
     tables = Tables(spark, folder)
     index = files.file_index(tables["archive_rows"], tables["archive_files"])
-    return save_table(index, work_path(spark, "file-index"))
+    return save_table(index, output_path(spark, target, "file-index"))
 
 
 ARCHIVE_FILE_INDEX_SQL = """
@@ -95,12 +96,14 @@ SELECT file_id, min(other) AS group_id, count(*) AS n_files FROM reach GROUP BY
 """
 
 
-def archive_expire_files(spark: SparkSession, folder: str, keep_hours: int = 168) -> DataFrame:
+def archive_expire_files(
+    spark: SparkSession, folder: str, keep_hours: int = 168, target: str | None = None
+) -> DataFrame:
     """Write the archive without its old files, moving no resume position; return the decisions."""
     tables = Tables(spark, folder)
-    actions = maintenance.expire(
-        tables["archive_rows"], tables["archive_files"], work_path(spark, "expired"), keep_hours
-    )
+    rows, listing = tables["archive_rows"], tables["archive_files"]
+    path = output_path(spark, target, "unexpired")
+    actions = maintenance.store_unexpired(rows, listing, path, keep_hours)
     return actions.select("file_id", "action", "n_rows")
 
 
@@ -117,6 +120,30 @@ FROM archive_files f
 """
 
 
+def archive_erase_deleted_keys(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Store `archive_rows` and erase the payloads of deleted keys; return every row and its fate.
+
+    The superseded files are removed as soon as the new ones are complete.
+    """
+    tables, path = Tables(spark, folder), output_path(spark, target, "erased")
+    with scratch_folder(spark) as superseded:
+        archive = PartitionedArchive(spark, superseded.path).create(tables["archive_rows"])
+        return maintenance.erase_deleted_keys(tables["topic_records"], archive.read(), path).read()
+
+
+ARCHIVE_ERASE_DELETED_KEYS_SQL = f"""{WITH_VIEWS},
+traced AS (
+    SELECT topic, "partition", "offset", key IS NOT NULL AND first_value(value IS NULL)
+               OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS erased
+    FROM records)
+SELECT topic, "partition", "offset", if(erased, NULL, value) AS value,
+       CASE WHEN erased THEN 'erased' WHEN NOT erased THEN 'kept' ELSE 'untraced' END AS action
+FROM archive_rows LEFT JOIN traced USING (topic, "partition", "offset")
+"""
+
+
 def archive_replay_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Serve every range of `replay_requests` from the archive."""
     tables = Tables(spark, folder)
@@ -130,10 +157,10 @@ WHERE "offset" >= from_offset AND "offset" < until_offset
 """
 
 
-def topic_restore(spark: SparkSession, folder: str) -> DataFrame:
+def topic_restore(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild the archived topics with gap-free offsets from 0, and map old offsets to new."""
     archive = Tables(spark, folder)["archive_rows"]
-    return maintenance.restore_topics(archive, work_path(spark, "restored"))
+    return maintenance.restore_topics(archive, output_path(spark, target, "restored"))
 
 
 TOPIC_RESTORE_SQL = f"""{WITH_VIEWS}

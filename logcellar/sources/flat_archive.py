@@ -11,27 +11,18 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logcellar.frames import local_frame
-from logcellar.functions.text import parse_digits, strip_blanks
-from logcellar.sources import flat_format
-from logcellar.sources.listing import topic_of_folder, whole_files
+from logcellar.functions.text import SAFE_DIGITS, parse_digits, strip_blanks
+from logcellar.sources.flat_format import record_field
+from logcellar.sources.flat_reader import read_records
+from logcellar.sources.listing import topic_of_folder
 from logcellar.sources.staging import StagedAppend, finish_appends
-from logcellar.storage import STRICT_READ, Folder, escape_glob
-
-MULTI_LINE_CSV = {
-    "multiLine": True,
-    "lineSep": "\n",
-    "mode": "PERMISSIVE",
-    # The parser allocates its buffer anew for each file, and most files are far below its default.
-    "inputBufferSize": 64 * 1024,
-    **STRICT_READ,
-}
-"""Reader options under which a value with line breaks is one row and a bad record is kept."""
+from logcellar.storage import Folder
 
 ROWS_PER_FILE = 1_000_000
 """A CSV file with line breaks in its values is read by one task, so its size is limited."""
 
-WHOLE_FILE_BYTES = 256 * 1024 * 1024
-"""The largest file that is read as one piece of text."""
+BIGINT_DIGITS = 19
+"""The digits of the highest offset that a job can write, one more than the format allows."""
 
 
 class FlatArchive:
@@ -52,30 +43,27 @@ class FlatArchive:
         StagedAppend(self.folder, _writer(rows.observe(seen, F.count("*").alias("n")))).commit()
         return seen.get["n"]
 
-    def read(self) -> DataFrame:
-        """Return every record's `offset`, null if it is no number, and `value`."""
-        return self._scan("offset BIGINT, value STRING")
+    def read(self, most_digits: int = SAFE_DIGITS) -> DataFrame:
+        """Return every record's `value` and its `offset`, null unless it is plain digits."""
+        offset = parse_digits(F.col("raw_offset"), most_digits)
+        return self.read_text().select(offset.alias("offset"), "value")
 
     def read_text(self) -> DataFrame:
         """Return every record's first two fields as text: `raw_offset` and `value`."""
-        return self._scan("raw_offset STRING, value STRING")
+        line = F.col("line")
+        return self.lines().select(
+            record_field(line, 1).alias("raw_offset"), record_field(line, 2).alias("value")
+        )
 
-    def salvage(self) -> DataFrame:
-        """Like `read`, but strictly by `flat_format`, for a folder that may hold damaged files.
-
-        Spark's CSV reader counts such files rightly, but invents or drops a character when a
-        file is cut off next to a quote. Only files too large to take in whole are left to it.
-        """
+    def lines(self) -> DataFrame:
+        """Return each record exactly as it is stored, as `line`."""
         if not self.folder.exists():
-            return self.read()
-        files = whole_files(self.folder).where(F.col("length") <= WHOLE_FILE_BYTES)
-        large = self.read_text().where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
-        streamed = large.select(parse_digits(F.col("raw_offset")).alias("offset"), "value")
-        return flat_format.records(files).select("offset", "value").unionByName(streamed)
+            return local_frame(self.spark, [], "line STRING")
+        return read_records(self.folder)
 
     def count(self) -> int:
         """Count the records, bad and repeated ones included."""
-        return self.read_text().count() if self.folder.exists() else 0
+        return self.lines().count() if self.folder.exists() else 0
 
     def resume_offset(self) -> int:
         """Return the offset at which to go on: the number of records archived so far.
@@ -86,32 +74,23 @@ class FlatArchive:
         finish_appends(self.folder)
         return self.count()
 
-    def _scan(self, schema: str) -> DataFrame:
-        if not self.folder.exists():
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, **MULTI_LINE_CSV)
-        return reader.csv(escape_glob(self.folder.path))
-
 
 class TopicFolders:
     """One flat archive per topic, in folders `topic=<name>`, all filled by a single write."""
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 100_000) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._rows_per_file = rows_per_file
 
     def append(self, rows: DataFrame) -> None:
         """Add each row to the archive of its `topic`, which its first row creates."""
-        writer = _writer(rows, "topic").option("maxRecordsPerFile", self._rows_per_file)
-        StagedAppend(self.folder, writer, "topic").commit()
+        StagedAppend(self.folder, _writer(rows, "topic"), "topic").commit()
 
     def lines(self) -> DataFrame:
         """Return each record exactly as it is stored, as `topic` and `line`."""
         if not self.folder.glob("topic=*"):
             return local_frame(self.spark, [], "topic STRING, line STRING")
-        lines = F.explode(flat_format.record_texts(F.col("content"))).alias("line")
-        return whole_files(self.folder, "topic STRING").select(topic_of_folder(), lines)
+        return read_records(self.folder, "topic STRING").select(topic_of_folder(), "line")
 
 
 def _writer(rows: DataFrame, *levels: str) -> DataFrameWriter:

@@ -1,4 +1,4 @@
-"""The text of a flat archive, read from a column that holds whole files.
+"""The text of a flat archive, read from a column that holds whole files or single records.
 
 A file is CSV without a header. Commas end fields, LF ends a record, and an empty line is no
 record. A field that starts with a double quote runs to the next unescaped one, or to the end of
@@ -20,6 +20,15 @@ _RECORD = rf"(?s)(?=[^\n])({_FIELD})(?:,({_FIELD}))?(?:,{_FIELD})*+"
 _QUOTE_OR_ESCAPE = r'\\(["\\])|"'
 _FILLED_LINE = r"[^\x00-\x20][^\r\n]*+"
 
+_REST_OF_QUOTED = r'(?:[^"\\]|\\.)*"[^,]*'
+_CLOSED_FIELD = rf'(?:"{_REST_OF_QUOTED}|[^",][^,]*)?'
+
+WHOLE_LINE = rf"(?s)^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*$"
+"""A line that, begun outside quotes, also ends outside them."""
+
+CLOSING_LINE = rf"(?s)^{_REST_OF_QUOTED}(?:,{_CLOSED_FIELD})*$"
+"""A line that, begun within quotes, ends outside them."""
+
 
 def is_visible(file_name: Column) -> Column:
     """Tell data files from markers and the leftovers of failed tasks."""
@@ -30,9 +39,9 @@ def visible(files: DataFrame) -> DataFrame:
     return files.where(is_visible(F.col("file_name")))
 
 
-def record_texts(content: Column) -> Column:
-    """Cut a file into its records, each as stored and without its closing LF."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+def record_field(line: Column, number: int) -> Column:
+    """Return the text of field 1 or 2 of a single stored record; null if it is empty or missing."""
+    return unquote(F.regexp_extract(line, _RECORD, number))
 
 
 def record_count(content: Column) -> Column:

@@ -27,11 +27,17 @@ _PLAIN_DATA_FILE = r"\A[A-Za-z0-9][\w.-]{0,200}\.csv\z"
 _PLAIN_HIDDEN_FILE = r"\A[_.][\w-][\w.-]{0,200}(/[\w-][\w.-]{0,200})*\z"
 
 
-def pack(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """Return the visible, non-empty files of archives, given as folder name and path."""
+def pack(spark: SparkSession, folders: Mapping[str, str], most_bytes: int = 2**27) -> DataFrame:
+    """Return the visible, non-empty files of archives, given as folder name and path.
+
+    Each file becomes one value, so a file above `most_bytes` is refused; `FlatArchive` reads any.
+    """
 
     def packed(name: str, folder: Folder) -> DataFrame:
-        return whole_files(folder).select(
+        files = whole_files(folder)
+        for (path,) in files.where(F.col("length") > most_bytes).select("path").take(1):
+            raise ValueError(f"{path} has more than {most_bytes} bytes and cannot be packed")
+        return files.select(
             F.xxhash64("path").alias("flat_file_id"),
             F.lit(name).alias("folder"),
             F.substr("path", F.lit(len(f"{folder.uri}/") + 1)).alias("file_name"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from logcellar import schemas
 from logcellar.sources.positions import Positions, Reset, TopicPartition
 
 SETTINGS_PREFIX = "spark.logcellar.kafka."
-"""Session settings with this prefix are consumer settings, such as `...bootstrap.servers`."""
+"""Session settings with this prefix are client settings, such as `...bootstrap.servers`."""
 
 # How the connector's `startingOffsets` spells the two ends of a partition.
 _END_MARKERS = {Reset.LATEST: -1, Reset.EARLIEST: -2}
@@ -23,12 +23,13 @@ _END_MARKERS = {Reset.LATEST: -1, Reset.EARLIEST: -2}
 # A busy partition's share of a batch is read by several tasks.
 _READER_DEFAULTS = {"failOnDataLoss": "true", "maxRecordsPerPartition": "1000000"}
 
-# Consumer settings that the connector refuses, and what takes their place here.
-_REPLACED_SETTINGS = {
-    "auto.offset.reset": "pass a Reset rule",
-    "enable.auto.commit": "offsets are never committed; the archive holds the position",
-    "key.deserializer": "keys arrive as bytes and are decoded as UTF-8",
-    "value.deserializer": "values arrive as bytes and are decoded as UTF-8",
+# Client settings that the connector refuses, with the values that agree with what it does anyway.
+_DESERIALIZERS = ("StringDeserializer", "ByteArrayDeserializer")
+_IMPLIED_SETTINGS = {
+    "auto.offset.reset": (Reset.LATEST.value, Reset.EARLIEST.value),
+    "enable.auto.commit": ("false",),
+    "key.deserializer": _DESERIALIZERS,
+    "value.deserializer": _DESERIALIZERS,
 }
 
 
@@ -36,32 +37,43 @@ _REPLACED_SETTINGS = {
 class KafkaLog:
     """Topics on a broker, read without ever committing an offset to it.
 
-    `consumer` holds Kafka consumer settings, at least `bootstrap.servers`. `reader` holds options
-    of Spark's connector, such as `maxOffsetsPerTrigger`. The broker is asked for its partitions
-    unless `partitions` lists them.
+    `client` holds Kafka client settings, at least `bootstrap.servers`. Of the usual ones, only
+    those that would commit offsets or decode other than as UTF-8 are refused. `reader` holds
+    options of Spark's connector, such as `maxOffsetsPerTrigger`. The broker is asked for its
+    partitions unless `partitions` lists them.
     """
 
     spark: SparkSession
-    consumer: Mapping[str, str] = field(repr=False)
+    client: Mapping[str, object] = field(repr=False)
     reader: Mapping[str, str] = field(default_factory=dict)
     partitions: Sequence[TopicPartition] | None = None
 
     def __post_init__(self) -> None:
-        if not self.consumer.get("bootstrap.servers"):
-            raise ValueError("the consumer setting bootstrap.servers is required")
-        for setting, instead in _REPLACED_SETTINGS.items():
-            if setting in self.consumer:
-                raise ValueError(f"the consumer setting {setting} is not used: {instead}")
+        if not self.client.get("bootstrap.servers"):
+            raise ValueError("the client setting bootstrap.servers is required")
+        for name, accepted in _IMPLIED_SETTINGS.items():
+            if _as_text(self.client.get(name, accepted[0])).rpartition(".")[2] not in accepted:
+                raise ValueError(f"the client setting {name} must be {' or '.join(accepted)}")
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> KafkaLog | None:
         """Return the broker that the session's settings describe, if they describe one."""
-        consumer = {
+        client = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        return cls(spark, consumer) if consumer else None
+        return cls(spark, client) if client else None
+
+    @property
+    def reset(self) -> Reset | None:
+        rule = self.client.get("auto.offset.reset")
+        return Reset(rule) if rule else None
+
+    def limited_to(self, n_records: int) -> KafkaLog:
+        """Return the same log with at most that many records in a batch."""
+        limit = min(n_records, int(self.reader.get("maxOffsetsPerTrigger", n_records)))
+        return replace(self, reader={**self.reader, "maxOffsetsPerTrigger": str(limit)})
 
     def open(
         self, positions: Positions, unlisted: Reset, topics: Sequence[str] | None = None
@@ -95,17 +107,21 @@ class KafkaLog:
         return {
             **_READER_DEFAULTS,
             **self.reader,
-            **{f"kafka.{name}": value for name, value in self.consumer.items()},
+            **{f"kafka.{name}": value for name, value in self._passed_on().items()},
             **scope,
             "startingOffsets": json.dumps(by_topic),
         }
 
+    def _passed_on(self) -> dict[str, str]:
+        names = self.client.keys() - _IMPLIED_SETTINGS.keys()
+        return {name: _as_text(self.client[name]) for name in names}
+
     def _ask_broker(self, topics: Iterable[str] | None) -> list[TopicPartition]:
         """List partitions with the connector's own client; it wants a start for each one."""
-        client = getattr(self.spark._jvm, "org.apache.kafka.clients.admin.AdminClient")
-        if not isinstance(client, JavaClass):
+        admin_class = getattr(self.spark._jvm, "org.apache.kafka.clients.admin.AdminClient")
+        if not isinstance(admin_class, JavaClass):
             raise RuntimeError("Spark's Kafka connector, spark-sql-kafka-0-10, is not installed")
-        admin = client.create(dict(self.consumer))
+        admin = admin_class.create(self._passed_on())
         try:
             names = admin.listTopics().names().get() if topics is None else list(topics)
             return [
@@ -117,5 +133,9 @@ class KafkaLog:
             admin.close()
 
 
+def _as_text(value: object) -> str:
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
+
 def _wanted(at: TopicPartition, topics: Sequence[str] | None) -> bool:
     return topics is None or at[0] in topics

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logcellar import schemas
+from logcellar.functions import bits
+from logcellar.schemas import PARTITION, RECORD
 from logcellar.sources.positions import Positions, Reset, fetch_positions, next_offsets, seek
 from logcellar.storage import Folder, escape_glob
 
@@ -18,9 +20,13 @@ _NO_AGE_LIMIT = "36500d"
 
 
 class LogSource(Protocol):
-    """A log that can be read as a stream from given positions."""
+    """A log that can be read as a stream from given positions.
+
+    `reset` is where its own settings start a partition that has no position, if they say so.
+    """
 
     spark: SparkSession
+    reset: Reset | None
 
     def open(
         self, positions: Positions, unlisted: Reset, topics: Sequence[str] | None = None
@@ -52,12 +58,14 @@ class FileLog:
     """A log kept as Parquet files, to which new files are added as records arrive.
 
     `max_files` limits the files of one micro-batch; by default a batch takes all new ones. Jobs
-    that resume by offset need each partition to rise from batch to batch, as on a broker.
+    that resume by offset need each partition to rise from batch to batch, as on a broker, so with
+    a limit `open` refuses files that are not in that order.
     """
 
     spark: SparkSession
     path: str
     max_files: int | None = None
+    reset: Reset | None = None
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Return what the log holds now, as a table."""
@@ -71,10 +79,41 @@ class FileLog:
     def open(
         self, positions: Positions, unlisted: Reset, topics: Sequence[str] | None = None
     ) -> DataFrame:
+        if self.max_files is not None:
+            self._require_rising_files(topics)
         if unlisted is Reset.LATEST:
             positions = {**fetch_positions(next_offsets(self.read(topics))), **positions}
         return seek(self.stream(topics), positions, keep_unlisted=unlisted is not Reset.SKIP)
 
+    def _require_rising_files(self, topics: Sequence[str] | None) -> None:
+        """Raise if a record's first delivery may come after a higher offset. Redeliveries may."""
+        time = F.unix_micros("_metadata.file_modification_time").alias("time")
+        file = [*PARTITION, "time", "file"]
+        word, mask = F.col("word"), F.col("mask")
+        older = Window.orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+        known = F.zeroifnull(F.bit_or(mask).over(older.partitionBy(*PARTITION, "word")))
+        firsts = (
+            self.read(topics)
+            .select(*RECORD, time, F.xxhash64("_metadata.file_path").alias("file"))
+            .groupBy(*file, bits.word_of(F.col("offset")).alias("word"))
+            .agg(F.bit_or(bits.mask_of(F.col("offset"))).alias("mask"))
+            .withColumn("mask", bits.without(mask, known))
+            .where(mask != 0)
+            .groupBy(*file)
+            .agg(
+                F.min(bits.offset_at(word, bits.lowest_bit(mask))).alias("first"),
+                F.max(bits.offset_at(word, bits.highest_bit(mask))).alias("last"),
+            )
+        )
+        by_offset = Window.partitionBy(*PARTITION).orderBy("first")
+        stacked = firsts.withColumn("below", F.lag(F.struct("last", "time")).over(by_offset))
+        for row in stacked.where("below.last > first OR below.time >= time").take(1):
+            raise ValueError(
+                f"the files of {self.path} do not rise in partition {row.partition} of "
+                f"{row.topic!r}, so a restart between limited batches would lose records; "
+                "read them without a file limit, or through catch_up"
+            )
+
 
 def _of_topics(rows: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     return rows if topics is None else rows.where(F.col("topic").isin(list(topics)))

@@ -9,15 +9,19 @@ which lets a restart find its positions from the listing instead of reading the
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logcellar.frames import fetch_metadata, local_frame
+from logcellar.frames import broadcast_if_small, fetch_metadata, local_frame
 from logcellar.schemas import PARTITION, RECORD, TABLES
 from logcellar.skew import find_hot_keys
-from logcellar.sources.flat_archive import MULTI_LINE_CSV, ROWS_PER_FILE
-from logcellar.sources.listing import parse_topic_folder, topic_of_folder, whole_files
+from logcellar.sources.flat_archive import ROWS_PER_FILE
+from logcellar.sources.listing import parse_topic_folder, read_files, topic_of_folder, whole_files
 from logcellar.sources.positions import (
     Positions,
     TopicPartition,
@@ -26,20 +30,45 @@ from logcellar.sources.positions import (
     seek,
 )
 from logcellar.sources.staging import StagedAppend, finish_appends
-from logcellar.storage import Folder, escape_glob
+from logcellar.storage import STRICT_READ, Folder, Memo, escape_glob
 
 _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
 }
-# With no text standing for null, only a field that is empty and unquoted reads as null.
-_READ_OPTIONS = {**MULTI_LINE_CSV, "nullValue": None}
+_READ_OPTIONS = {
+    "multiLine": True,
+    "lineSep": "\n",
+    "mode": "PERMISSIVE",
+    # With no text standing for null, only a field that is empty and unquoted reads as null.
+    "nullValue": None,
+    # The parser allocates its buffer anew for each file, and most files are far below its default.
+    "inputBufferSize": 64 * 1024,
+    **STRICT_READ,
+}
 
+_RETIRED = "_retired/files"
 _BATCH_FILE = r"\Abatch-\d+-next-(\d+)-part-"
 _STRETCH_BITS = 19
 
 
+class BatchFile(NamedTuple):
+    """A file that a batch has added."""
+
+    topic: str
+    partition: int
+    file_name: str
+    size_bytes: int
+
+
+class ResumePoint(NamedTuple):
+    """Where each partition goes on, and the lowest batch id above all that files are named for."""
+
+    positions: dict[TopicPartition, int]
+    next_batch_id: int
+
+
 class PartitionedArchive:
     """An archive of rows `topic`, `partition`, `offset` and text `value`, with one writer.
 
@@ -60,9 +89,11 @@ class PartitionedArchive:
         Saying that the rows are `unique` per record saves a pass that looks for masses of copies.
         """
         is_hot = None if unique else find_hot_keys(rows, RECORD)
-        return self.create_as_arranged(gathered(rows, is_hot), ROWS_PER_FILE)
+        return self.create_as_arranged(gathered(rows, is_hot))
 
-    def create_as_arranged(self, rows: DataFrame, rows_per_file: int) -> PartitionedArchive:
+    def create_as_arranged(
+        self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
+    ) -> PartitionedArchive:
         """Like `create`, but each task writes the rows it has, cut into files of a given size."""
         self._writer(rows, rows_per_file).partitionBy(*PARTITION).save(self.folder.path)
         return self
@@ -75,16 +106,30 @@ class PartitionedArchive:
         """Add rows as new files, leaving earlier files alone."""
         self.stage(gathered(rows)).commit()
 
-    def append_batch(self, rows: DataFrame, batch_id: int, ends: Positions) -> None:
-        """Add a stream's batch. `ends` holds its highest offset plus 1 in each partition."""
+    def append_batch(
+        self, rows: DataFrame, batch_ids: Mapping[str, int], ends: Positions
+    ) -> list[BatchFile]:
+        """Add a stream's batch, given its id in each topic and its highest offsets plus 1."""
 
         def labelled(path: str) -> str:
-            topic_folder, partition_folder, name = path.split("/")
-            partition = int(partition_folder.removeprefix("partition="))
-            end = ends[TopicPartition(parse_topic_folder(topic_folder), partition)]
-            return f"{topic_folder}/{partition_folder}/batch-{batch_id}-next-{end}-{name}"
+            at, name = _place_of(path)
+            return f"{path.removesuffix(name)}batch-{batch_ids[at.topic]}-next-{ends[at]}-{name}"
+
+        added = [(*_place_of(path), size) for path, size in self.stage(rows).commit(labelled)]
+        return [BatchFile(*at, name, size) for at, name, size in added]
 
-        self.stage(rows).commit(labelled)
+    def retire(self, files: DataFrame) -> None:
+        """Take files of the `listing` out of the archive. Removing them is left to its owner."""
+        listed = files.select(*PARTITION, "file_name").hint("rebalance")
+        listed.write.parquet(f"{self.folder.path}/{_RETIRED}/{uuid.uuid4().hex}")
+
+    def retired_files(self) -> DataFrame:
+        """Return `topic`, `partition` and `file_name` of the files that no longer count."""
+        lists = Folder(self.spark, f"{self.folder.path}/{_RETIRED}")
+        schema = "topic STRING, partition INT, file_name STRING"
+        if not lists.exists():
+            return local_frame(self.spark, [], schema)
+        return read_files(self.spark, lists, "parquet", schema, levels="")
 
     def read(self) -> DataFrame:
         """Return one row per stored row. An offset that cannot be read is null."""
@@ -96,24 +141,25 @@ class PartitionedArchive:
             return local_frame(self.spark, [], f"{self._schema}, file_name STRING, batch_id BIGINT")
         reader = self.spark.read.schema(self._schema).options(**_READ_OPTIONS)
         file_name = F.col("_metadata.file_name")
-        return reader.csv(escape_glob(self.folder.path)).select(
+        rows = reader.csv(escape_glob(self.folder.path)).select(
             topic_of_folder(),
             *self._columns[1:],
             file_name.alias("file_name"),
             _batch_id(file_name).alias("batch_id"),
         )
+        return self._without_retired(rows)
 
     def rows_by_file(self) -> DataFrame:
         """Return the stored rows as the table `archive_rows`, for the audits that work by file."""
-        return self.read_with_origin().select(_file_id(), *RECORD, "value")
+        return self.read_with_origin().select(file_id(), *RECORD, "value")
 
     def listing(self) -> DataFrame:
         """Return the non-empty files as the table `archive_files`, without opening any."""
         if not self.folder.glob("topic=*"):
             return local_frame(self.spark, [], TABLES["archive_files"])
         files = whole_files(self.folder, "topic STRING, partition INT")
-        return files.withColumn("topic", topic_of_folder()).select(
-            _file_id(),
+        return self._without_retired(files.withColumn("topic", topic_of_folder())).select(
+            file_id(),
             *PARTITION,
             "file_name",
             F.col("length").alias("size_bytes"),
@@ -129,32 +175,59 @@ class PartitionedArchive:
         return seek(rows, positions, keep_unlisted=False).select(*self._columns)
 
     def resume_positions(self) -> dict[TopicPartition, int]:
-        """Return the highest archived offset plus 1 of every partition.
+        """Return the highest archived offset plus 1 of every partition."""
+        return self.resume_point(remember=False).positions
+
+    def resume_point(self, remember: bool = True) -> ResumePoint:
+        """Find where a job goes on. A missing archive has no positions; an unreadable one raises.
 
-        A batch starts after everything that is stored, so the names settle each partition whose
-        newest file a batch wrote. Only the other partitions are read. A missing or empty archive
-        has no positions; one that cannot be read raises.
+        The files of batches say in their names where they end. All others are read, and if told
+        to `remember`, what they hold is noted with a digest of their names and sizes. They are
+        read again only once that digest changes. File times play no part.
         """
         if not self.folder.exists():
-            return {}
+            return ResumePoint({}, 0)
         finish_appends(self.folder)
         if not self.folder.glob("topic=*"):
             if self.read().inputFiles():
                 raise ValueError(f"{self.folder.path} holds files outside topic folders")
-            return {}
+            return ResumePoint({}, 0)
         end = _batch_end(F.col("file_name"))
-        newest = F.max(F.struct("modified_at", end.isNull().alias("is_foreign")))
-        summary = self.listing().groupBy(*PARTITION).agg(F.max(end), newest["is_foreign"])
-
-        positions, unsettled = {}, {}
-        for topic, partition, named_end, is_foreign in fetch_metadata(summary, "partitions"):
-            if named_end is not None:
-                positions[TopicPartition(topic, partition)] = named_end
-            if is_foreign:
-                unsettled[TopicPartition(topic, partition)] = named_end or 0
-        if unsettled:
-            positions |= fetch_positions(next_offsets(self.read_from(unsettled)))
-        return positions
+        digest = F.bit_xor(F.when(end.isNull(), F.xxhash64("file_name", "size_bytes")))
+        summary = self.listing().groupBy(*PARTITION).agg(
+            F.zeroifnull(F.max(end)).alias("end"),
+            digest.alias("digest"),
+            F.zeroifnull(F.max("batch_id") + 1).alias("next_batch_id"),
+        )
+        found = {TopicPartition(*row[:2]): row for row in fetch_metadata(summary, "partitions")}
+        digests = {at: row.digest for at, row in found.items() if row.digest is not None}
+        other_ends = self._ends_of_other_files(digests, remember) if digests else {}
+        ends = {at: max(row.end, other_ends.get(at, 0)) for at, row in found.items()}
+        next_batch_id = max((row.next_batch_id for row in found.values()), default=0)
+        return ResumePoint({at: end for at, end in ends.items() if end}, next_batch_id)
+
+    def _ends_of_other_files(
+        self, digests: Mapping[TopicPartition, int], remember: bool
+    ) -> Positions:
+        memo = Memo(self.folder, "_inherited")
+        ends = {
+            TopicPartition(topic, partition): end
+            for topic, partition, digest, end in memo.load() or []
+            if digests.get((topic, partition)) == digest
+        }
+        if unread := dict.fromkeys(digests.keys() - ends.keys(), 0):
+            others = self.read_with_origin().where(_batch_end(F.col("file_name")).isNull())
+            found = fetch_positions(next_offsets(seek(others, unread, keep_unlisted=False)))
+            ends |= unread | found
+            if remember:
+                memo.save([(*at, digests[at], end) for at, end in ends.items()])
+        return ends
+
+    def _without_retired(self, rows: DataFrame) -> DataFrame:
+        if not self.folder.has(_RETIRED):
+            return rows
+        retired = broadcast_if_small(self.retired_files())
+        return rows.join(retired, retired.columns, "left_anti").select(*rows.columns)
 
     def _writer(self, rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
         ordered = rows.select(*self._columns).sortWithinPartitions(*PARTITION, "offset")
@@ -174,10 +247,18 @@ def gathered(rows: DataFrame, is_hot: Column | None = None) -> DataFrame:
     return rows.withColumn("_lot", stretch).hint("rebalance", *PARTITION, "_lot").drop("_lot")
 
 
-def _file_id() -> Column:
+def file_id() -> Column:
+    """The id of the file that `topic`, `partition` and `file_name` name."""
     return F.xxhash64(*PARTITION, "file_name").alias("file_id")
 
 
+def _place_of(path: str) -> tuple[TopicPartition, str]:
+    """Split a file's path within the archive into its partition and its name."""
+    topic_folder, partition_folder, name = path.split("/")
+    partition = int(partition_folder.removeprefix("partition="))
+    return TopicPartition(parse_topic_folder(topic_folder), partition), name
+
+
 def _is_batch_file(file_name: Column) -> Column:
     # Checked for every row, so plain text tests come before any pattern.
     return file_name.startswith("batch-") & file_name.contains("-next-")

@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
-import logging
+import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from logcellar.frames import session_setting
 from logcellar.schemas import RECORD
 from logcellar.sources.positions import TopicPartition
-from logcellar.storage import escape_glob, work_path
-
-logger = logging.getLogger("logcellar")
+from logcellar.storage import escape_glob, logger, work_path
 
 # A century. Spark counts intervals in microseconds and would overflow on much more.
 _LONGEST_INTERVAL_MS = 100 * 365 * 24 * 3600 * 1000
 _POLL_SECONDS = 0.02
+_IDLE_POLL_SECONDS = 0.1
+
+# Spark notes a trigger that found nothing at most this often; by default every ten seconds.
+_IDLE_PROGRESS_SETTING = "spark.sql.streaming.noDataProgressEventInterval"
+_starting = threading.Lock()
+
+
+def now() -> datetime:
+    return datetime.now(timezone.utc)
 
 
 class Span(NamedTuple):
@@ -38,12 +50,20 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What one batch saved to one target, reported after the write."""
+    """What one batch saved to one target, reported after the write.
+
+    An interval in which the source had nothing new is reported too, as `idle`. `run_id` is set by
+    jobs that keep a journal.
+    """
 
     target: str
     batch_id: int
     n_rows: int
     spans: tuple[Span, ...] = ()
+    idle: bool = False
+    run_id: int | None = None
+    started_at: datetime = field(default_factory=now)
+    finished_at: datetime = field(default_factory=now)
 
     @property
     def written(self) -> bool:
@@ -56,6 +76,8 @@ OnBatch = Callable[[BatchReport], None]
 def log_report(report: BatchReport) -> None:
     if report.written:
         logger.info("batch %d: %d rows saved to %s", report.batch_id, report.n_rows, report.target)
+    elif report.idle:
+        logger.info("idle: no new records for %s", report.target)
     else:
         logger.info("batch %d: empty, nothing written to %s", report.batch_id, report.target)
 
@@ -67,6 +89,8 @@ def triggered(stream: DataFrame, interval_ms: int | None, checkpoint: str) -> Da
         return writer.trigger(availableNow=True)
     if interval_ms <= 0:
         raise ValueError(f"the interval must be above 0 ms, not {interval_ms}")
+    if interval_ms > _LONGEST_INTERVAL_MS:
+        logger.warning("the interval of %d ms is shortened to a century", interval_ms)
     return writer.trigger(processingTime=f"{min(interval_ms, _LONGEST_INTERVAL_MS)} milliseconds")
 
 
@@ -75,13 +99,47 @@ def each_batch(
     action: Callable[[DataFrame, int], None],
     interval_ms: int | None = None,
     checkpoint: str | None = None,
+    on_idle: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Apply `action` to consecutive batches of a stream, one at a time, with ids counting from 0.
 
     Without a `checkpoint` to continue from, the run gets a new one in the shared work folder.
+    After a trigger that found nothing, `on_idle` is called with the id of the batch to come, at
+    most ten times a second. A job that hangs makes no such calls.
     """
-    checkpoint = checkpoint or work_path(stream.sparkSession, "stream")
-    return triggered(stream, interval_ms, checkpoint).foreachBatch(action).start()
+    spark = stream.sparkSession
+    writer = triggered(stream, interval_ms, checkpoint or work_path(spark, "stream"))
+    if on_idle is None or interval_ms is None:
+        return writer.foreachBatch(action).start()
+    turn = threading.Lock()
+
+    def in_turn(call: Callable[..., None]) -> Callable[..., None]:
+        def guarded(*arguments: object) -> None:
+            with turn:
+                call(*arguments)
+
+        return guarded
+
+    with _starting, session_setting(spark, _IDLE_PROGRESS_SETTING, "1ms"):
+        query = writer.foreachBatch(in_turn(action)).start()
+    threading.Thread(target=_watch_idleness, args=(query, in_turn(on_idle)), daemon=True).start()
+    return query
+
+
+def _watch_idleness(query: StreamingQuery, on_idle: Callable[[int], None]) -> None:
+    """Spark runs no batch for an idle trigger, so those are read off the query's progress."""
+    reported = None
+    # A failure of the query is for whoever started it to see.
+    with suppress(StreamingQueryException):
+        while not query.awaitTermination(_IDLE_POLL_SECONDS):
+            progress = query.lastProgress
+            if progress and not _ran_batch(progress) and progress.timestamp != reported:
+                reported = progress.timestamp
+                on_idle(progress.batchId)
+
+
+def _ran_batch(progress: StreamingQueryProgress) -> bool:
+    return "addBatch" in progress.durationMs
 
 
 def await_batch(query: StreamingQuery, batch_id: int) -> None:
@@ -94,17 +152,13 @@ def await_batch(query: StreamingQuery, batch_id: int) -> None:
         if progress is None:
             continue
         # A trigger that found nothing reports under the id of the batch to come.
-        n_done = progress.batchId + ("addBatch" in progress.durationMs)
+        n_done = progress.batchId + _ran_batch(progress)
         if n_done > batch_id or batch_id == 0:
             return
 
 
 def stop_after_batch(query: StreamingQuery, batch_id: int = 0) -> None:
-    """Stop a job that runs on an interval as soon as a batch is done.
-
-    From a source without a batch limit the first batch takes the whole backlog, so this drains
-    it without sitting out the interval.
-    """
+    """Stop a job that runs on an interval as soon as a batch is done, whatever is still to come."""
     try:
         await_batch(query, batch_id)
     finally:

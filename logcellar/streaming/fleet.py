@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from logcellar.frames import fetch_metadata, local_frame
 from logcellar.sources.flat_archive import FlatArchive
 from logcellar.sources.log import LogSource
-from logcellar.streaming.batches import BatchReport, OnBatch, await_batch, log_report, logger
+from logcellar.sources.positions import Reset
+from logcellar.storage import logger
+from logcellar.streaming.batches import BatchReport, OnBatch, log_report
 from logcellar.streaming.topic_job import JobArguments, archive_topic
 
 _SUMMARY = "job_id BIGINT, status STRING, start_offset BIGINT, n_appended BIGINT, n_after BIGINT"
-_COUNTING_THREADS = 8
+_JOBS_AT_ONCE = 8
 
 
 class Fleet:
@@ -55,7 +57,7 @@ class Fleet:
         self._start_offsets = self._per_folder(FlatArchive.resume_offset)
         try:
             for job_id, job in self.accepted.items():
-                self.queries[job_id] = self._start(job_id, job)
+                self.queries[job_id] = self._start(job_id, job.interval_ms)
         except Exception:
             self.stop()
             raise
@@ -64,13 +66,18 @@ class Fleet:
         for query in self.queries.values():
             query.stop()
 
-    def stop_after_first_batches(self) -> None:
-        """Let every job finish its first batch, the backlog of an unlimited source, and stop."""
-        try:
-            for query in self.queries.values():
-                await_batch(query, 0)
-        finally:
-            self.stop()
+    def drain(self) -> None:
+        """In place of `start`: let every accepted job work off its backlog and end, a few at once.
+
+        The other partitions of a topic would start at their end, so they are not even opened.
+        """
+        self._start_offsets = self._per_folder(FlatArchive.resume_offset)
+
+        def run(job_id: int) -> None:
+            self._start(job_id, None, Reset.SKIP).awaitTermination()
+
+        with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+            list(pool.map(run, self.accepted))
 
     def summary(self) -> DataFrame:
         """Return one row per job of a stopped fleet, with its folder's present record count."""
@@ -81,7 +88,10 @@ class Fleet:
             rows.append((job_id, "done", start_offset, self._appended[job_id], n_after[job.folder]))
         return local_frame(self._source.spark, rows, _SUMMARY)
 
-    def _start(self, job_id: int, job: JobArguments) -> StreamingQuery:
+    def _start(
+        self, job_id: int, interval_ms: int | None, other_partitions: Reset | None = None
+    ) -> StreamingQuery:
+        job = self.accepted[job_id]
         self._appended[job_id] = 0
 
         def tally(report: BatchReport) -> None:
@@ -92,14 +102,15 @@ class Fleet:
             self._source,
             self._locate(job.folder),
             job.topic,
-            job.interval_ms,
+            interval_ms,
+            other_partitions=other_partitions,
             start_offset=self._start_offsets[job.folder],
             on_batch=tally,
         )
 
     def _per_folder(self, measure: Callable[[FlatArchive], int]) -> dict[str, int]:
         folders = sorted({job.folder for job in self.accepted.values()})
-        with ThreadPoolExecutor(_COUNTING_THREADS) as pool:
+        with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
             return dict(zip(folders, pool.map(measure, self._archives(folders))))
 
     def _archives(self, folders: Iterable[str]) -> list[FlatArchive]:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logcellar.frames import cached, fetch_metadata, save_table
-from logcellar.functions.clock import floor_div
 from logcellar.functions.text import byte_length
 from logcellar.operators import offset_sets
 from logcellar.operators.records import payloads
 from logcellar.schemas import PARTITION, RECORD
 from logcellar.skew import BatchShape, sorted_unique
 from logcellar.sources.log import LogSource
-from logcellar.sources.partitioned_archive import PartitionedArchive, gathered
-from logcellar.sources.positions import Positions, Reset
-from logcellar.storage import escape_glob, scratch_folder
-from logcellar.streaming.batches import BatchReport, OnBatch, Span, each_batch, log_report
+from logcellar.sources.partitioned_archive import PartitionedArchive
+from logcellar.sources.positions import Reset
+from logcellar.storage import scratch_folder
+from logcellar.streaming.batches import BatchReport, OnBatch, Span, each_batch, log_report, now
+from logcellar.streaming.journal import IDS_PER_RUN, Journal
 
 
 def archive_partitions(
@@ -30,88 +30,101 @@ def archive_partitions(
     topics: Sequence[str] | None = None,
     interval_ms: int | None = None,
     *,
-    batch_limit: int | None = None,
+    journal: Journal | None = None,
     checkpoint: str | None = None,
+    fill_holes: bool = False,
     on_batch: OnBatch = log_report,
 ) -> StreamingQuery:
     """Append every new record to a partitioned archive, once, across stops and crashes.
 
-    Each partition starts after its highest archived offset, or at its earliest record. That is
-    all the state a restart needs; a `checkpoint` only keeps batch ids counting on.
+    Each partition starts after its highest archived offset, or else at its earliest record, unless
+    the source's settings say otherwise. That is all the state a restart needs. Batch ids go on
+    after the archive's highest, or follow the `checkpoint` if there is one.
 
-    `batch_limit` is the most records of one partition that a batch may write. A larger backlog is
-    written as several batches in offset order, so a failure costs one of them, not all.
+    `fill_holes` is for sources that may deliver a record only after higher ones. Nothing is then
+    skipped unread; what lies below the archive's end is compared with the archive.
     """
-    if batch_limit is not None and batch_limit < 1:
-        raise ValueError(f"the batch limit must be at least 1, not {batch_limit}")
-    positions = archive.resume_positions()
-    stream = payloads(source.open(positions, Reset.EARLIEST, topics))
-    writer = _ExactlyOnceWriter(archive, positions, batch_limit, on_batch)
-    return each_batch(stream, writer, interval_ms, checkpoint)
+    writer = ExactlyOnceWriter(archive, topics, journal, on_batch, own_ids=checkpoint is None)
+    positions = {} if fill_holes else dict(writer.ends)
+    stream = payloads(source.open(positions, source.reset or Reset.EARLIEST, topics))
+    return each_batch(stream, writer, interval_ms, checkpoint, writer.report_idle)
 
 
-class _ExactlyOnceWriter:
+class ExactlyOnceWriter:
     """The batch action. It looks at a batch's offsets first and does only the work they call for.
 
-    The usual batch from a broker has no copies and lies beyond the archive's end. Its payloads
+    The usual batch from a broker has no copies and lies beyond the archive's `ends`. Its payloads
     go to files without a shuffle and without a look at the archive.
     """
 
     def __init__(
-        self, archive: PartitionedArchive, ends: Positions, limit: int | None, on_batch: OnBatch
+        self,
+        archive: PartitionedArchive,
+        topics: Sequence[str] | None,
+        journal: Journal | None,
+        on_batch: OnBatch,
+        own_ids: bool = True,
     ) -> None:
         self._archive = archive
-        self._ends = dict(ends)
-        self._limit = limit
+        self._journal = journal
         self._on_batch = on_batch
-        self._next_id = 0
+        self.ends, unused_id = archive.resume_point()
+        self._topics = {at.topic for at in self.ends} if topics is None else set(topics)
+        self._run_id = journal.begin_run() if journal else None
+        self._next_id = max(unused_id if own_ids else 0, (self._run_id or 0) * IDS_PER_RUN)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        started_at = now()
         self._next_id = max(self._next_id, batch_id)
         with cached(batch), scratch_folder(batch.sparkSession) as scratch:
-            self._write(batch, scratch.path)
+            rows, contents = self._unseen(batch, scratch.path)
+            if not contents.is_tidy:
+                rows = sorted_unique(rows, RECORD, contents.shape)
+            self._finish(rows, contents.spans, started_at)
+
+    def report_idle(self, _batch_to_come: int) -> None:
+        """An idle interval uses up ids only where a journal has lines to give them to."""
+        if self._journal:
+            self._finish(None, [], now())
+        else:
+            self._on_batch(BatchReport(self._archive.folder.path, self._next_id, 0, idle=True))
 
-    def _write(self, rows: DataFrame, scratch: str) -> None:
+    def _unseen(self, rows: DataFrame, scratch: str) -> tuple[DataFrame, _Contents]:
         contents = _look_at(rows)
         reaching_back = {
             span.at: span.first_offset
             for span in contents.spans
-            if span.first_offset < self._ends.get(span.at, 0)
+            if span.first_offset < self.ends.get(span.at, 0)
         }
-        if reaching_back:
-            stored = offset_sets.to_words(self._archive.read_from(reaching_back))
-            stored = save_table(stored, f"{scratch}/stored")
-            rows = save_table(offset_sets.rows_not_in(rows, stored), f"{scratch}/unseen")
-            contents = _look_at(rows)
-
-        largest = max((span.n_rows for span in contents.spans), default=0)
-        if self._limit is not None and largest > self._limit:
-            self._append_in_slices(rows, math.ceil(largest / self._limit), f"{scratch}/slices")
-        elif contents.is_tidy:
-            self._append(rows, contents.spans)
-        else:
-            self._append(sorted_unique(rows, RECORD, contents.shape), contents.spans)
-
-    def _append_in_slices(self, rows: DataFrame, n_slices: int, path: str) -> None:
-        """Sort the backlog into slices once, so that each batch reads only its own."""
-        ranked = offset_sets.ranked_copies(rows)
-        sliced = ranked.withColumn("slice", floor_div(F.col("rank"), self._limit)).drop("rank")
-        gathered(sliced).write.partitionBy("slice").parquet(path)
-        reader = rows.sparkSession.read.schema(rows.schema)
-        for number in range(n_slices):
-            part = reader.parquet(escape_glob(f"{path}/slice={number}"))
-            spans = part.groupBy(*PARTITION).agg(F.min("offset"), F.max("offset"), F.count("*"))
-            self._append(part, [Span(*row) for row in fetch_metadata(spans, "partitions")])
-
-    def _append(self, rows: DataFrame, spans: Sequence[Span]) -> None:
-        batch_id, self._next_id = self._next_id, self._next_id + 1
+        if not reaching_back:
+            return rows, contents
+        stored = offset_sets.to_words(self._archive.read_from(reaching_back))
+        stored = save_table(stored, f"{scratch}/stored")
+        unseen = save_table(offset_sets.rows_not_in(rows, stored), f"{scratch}/unseen")
+        return unseen, _look_at(unseen)
+
+    def _finish(self, rows: DataFrame | None, spans: Sequence[Span], started_at: datetime) -> None:
+        """Store a batch, or None for an idle interval, then journal and report it."""
+        self._topics.update(span.topic for span in spans)
+        first_id, step = self._next_id, 1 if self._journal else 0
+        ids = {topic: first_id + step * n for n, topic in enumerate(sorted(self._topics))}
+        self._next_id = max(ids.values(), default=first_id) + 1
         ends = {span.at: span.last_offset + 1 for span in spans}
-        if ends:
-            self._archive.append_batch(rows, batch_id, ends)
+        files = self._archive.append_batch(rows, ids, ends) if ends else []
         for at, end in ends.items():
-            self._ends[at] = max(end, self._ends.get(at, 0))
-        target, n_rows = self._archive.folder.path, sum(span.n_rows for span in spans)
-        self._on_batch(BatchReport(target, batch_id, n_rows, tuple(sorted(spans))))
+            self.ends[at] = max(end, self.ends.get(at, 0))
+        report = BatchReport(
+            self._archive.folder.path,
+            first_id,
+            sum(span.n_rows for span in spans),
+            tuple(sorted(spans)),
+            idle=rows is None,
+            run_id=self._run_id,
+            started_at=started_at,
+        )
+        if self._journal:
+            self._journal.add(report, ids, files)
+        self._on_batch(report)
 
 
 class _Contents(NamedTuple):

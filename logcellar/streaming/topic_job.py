@@ -6,17 +6,17 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logcellar.frames import cached, fetch_metadata
 from logcellar.functions.text import DIGITS
 from logcellar.operators.records import offset_and_value, payloads
 from logcellar.sources.flat_archive import FlatArchive, TopicFolders
 from logcellar.sources.log import LogSource
 from logcellar.sources.positions import Positions, Reset, TopicPartition
 from logcellar.sources.staging import finish_appends
-from logcellar.streaming.batches import BatchReport, OnBatch, each_batch, log_report
+from logcellar.streaming.batches import BatchReport, OnBatch, each_batch, log_report, now
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ def archive_topic(
     interval_ms: int | None = None,
     *,
     partition: int = 0,
-    other_partitions: Reset = Reset.SKIP,
+    other_partitions: Reset | None = None,
     start_offset: int | None = None,
     on_batch: OnBatch = log_report,
 ) -> StreamingQuery:
@@ -65,20 +65,26 @@ def archive_topic(
     has already worked out that `start_offset`. This is right as long as the folder holds offsets
     0 to N-1 of that partition once each; `archive_partitions` has no such condition.
 
-    With `other_partitions=Reset.LATEST` the topic's other partitions are archived too, each from
-    its current end. Whatever they receive while the job is down is then lost.
+    The topic's other partitions are archived too, each from its current end, unless
+    `other_partitions` or the source's settings say otherwise. Whatever they receive while the job
+    is down is lost. Without an interval the job ends once it has drained the source.
     """
     arguments = JobArguments(folder, topic, interval_ms)
     archive = FlatArchive(source.spark, arguments.folder)
     if start_offset is None:
         start_offset = archive.resume_offset()
     positions = {TopicPartition(topic, partition): start_offset}
-    stream = offset_and_value(source.open(positions, other_partitions, [topic]))
+    unlisted = other_partitions or source.reset or Reset.LATEST
+    stream = offset_and_value(source.open(positions, unlisted, [topic]))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        on_batch(BatchReport(folder, batch_id, archive.append(batch)))
+        started_at = now()
+        on_batch(BatchReport(folder, batch_id, archive.append(batch), started_at=started_at))
 
-    return each_batch(stream, save, interval_ms)
+    def report_idle(batch_id: int) -> None:
+        on_batch(BatchReport(folder, batch_id, 0, idle=True))
+
+    return each_batch(stream, save, interval_ms, on_idle=report_idle)
 
 
 def archive_by_topic(
@@ -100,11 +106,17 @@ def archive_by_topic(
     stream = payloads(source.open(positions, unlisted, topics)).drop("partition")
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            counts = dict(fetch_metadata(batch.groupBy("topic").count(), "topics"))
-            if counts:
-                folders.append(batch)
+        started_at, counts = now(), [0] * len(topics)
+        if not batch.isEmpty():
+            seen = Observation()
+            per_topic = F.array(*(F.count_if(F.col("topic") == topic) for topic in topics))
+            folders.append(batch.observe(seen, per_topic.alias("counts")))
+            counts = seen.get["counts"]
+        for topic, n_rows in zip(topics, counts):
+            on_batch(BatchReport(topic, batch_id, n_rows, started_at=started_at))
+
+    def report_idle(batch_id: int) -> None:
         for topic in topics:
-            on_batch(BatchReport(topic, batch_id, counts.get(topic, 0)))
+            on_batch(BatchReport(topic, batch_id, 0, idle=True))
 
-    return each_batch(stream, save, interval_ms)
+    return each_batch(stream, save, interval_ms, on_idle=report_idle)

@@ -49,21 +49,28 @@ def test_files_in_a_table_are_parsed_like_the_plain_parser_does(spark):
     assert_rows(flat_format.records(files, "file_name").drop("offset"), expected)
 
 
-def test_damaged_files_on_disk_are_counted_and_salvaged(spark, tmp_path):
-    expected = []
-    for number, content in enumerate(damaged_files(300)):
+@pytest.mark.parametrize("lines_per_batch", [1, 7, 10_000])
+def test_damaged_files_are_counted_and_read_alike_at_any_size(spark, tmp_path, lines_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 16)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", lines_per_batch)
+    endings = ['3,"', '6,"b\\', '7,"c\n', '8,"\n\n', '9,"d\\\n']
+    contents = [*damaged_files(300), *('1,"a\n\n2,b"\n' * 100 + ending for ending in endings)]
+    for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
-        expected += [(value,) for _, value in parse_file(content)]
-    archive = FlatArchive(spark, str(tmp_path))
+    expected = [row for content in contents for row in parse_file(content)]
+    archive = FlatArchive(session, str(tmp_path))
     assert archive.resume_offset() == len(expected)
-    assert_rows(archive.salvage().select("value"), expected)
+    assert_rows(archive.read_text(), expected)
 
 
-def test_files_too_large_to_take_whole_are_salvaged_too(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(flat_archive, "WHOLE_FILE_BYTES", 5)
-    (tmp_path / "small.csv").write_text('0,"ab')
-    (tmp_path / "large.csv").write_text('1,"a\nb"\n-2,c\n')
-    assert_rows(FlatArchive(spark, str(tmp_path)).salvage(), [(0, "ab"), (1, "a\nb"), (None, "c")])
+def test_only_plain_digits_are_an_offset_and_any_number_of_fields_may_follow(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"-1,a\n+5,b\n{2**62},c\n7,d{',x' * 21_000}\n")
+    archive = FlatArchive(spark, str(tmp_path))
+    assert archive.resume_offset() == 4
+    assert_rows(archive.read(), [(None, "a"), (None, "b"), (None, "c"), (7, "d")])
+    assert_rows(archive.read(flat_archive.BIGINT_DIGITS).dropna(), [(2**62, "c"), (7, "d")])
 
 
 def test_appending_neither_revives_nor_removes_a_crashed_writers_leftovers(spark, tmp_path):
@@ -116,6 +123,8 @@ def test_packing_undoes_unpacking(spark, tmp_path):
     packed = flat_snapshot.pack(spark, paths).select("folder", "file_name", "content")
     assert_rows(packed, [(*path.split("/"), text) for path, text in contents.items()])
     assert Path(paths["a"], "_temporary/0/x.csv").read_text() == "9,x\n"
+    with pytest.raises(ValueError, match="cannot be packed"):
+        flat_snapshot.pack(spark, paths, most_bytes=5)
 
 
 def test_names_from_a_snapshot_cannot_leave_the_new_folder(spark, tmp_path):

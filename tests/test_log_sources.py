@@ -1,11 +1,14 @@
 import json
-from unittest.mock import Mock
+import os
+from unittest.mock import MagicMock, Mock
 
 import pytest
+from py4j.java_gateway import JavaClass
 
 from logcellar import FileLog, KafkaLog, Reset, TopicPartition
 from logcellar.sources.kafka import SETTINGS_PREFIX
 from logcellar.sources.positions import seek
+from logcellar.streaming import topic_job
 from logcellar.streaming.batches import capture
 from tests.building import Inbox, records, table, write_table
 from tests.comparing import assert_rows
@@ -58,11 +61,23 @@ def test_a_single_file_with_pattern_characters_can_be_streamed(spark, tmp_path):
     assert_rows(log.read(), records([3]))
 
 
+def test_a_limited_log_accepts_redeliveries_but_refuses_unordered_files(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "log").deliver(records([5, 70])).deliver(records([5, 71]))
+    inbox.log(max_files=1).open({}, Reset.EARLIEST)
+    inbox.deliver(records([0], topic="u")).deliver(records([1], topic="u") + records([6]))
+    inbox.log(max_files=1).open({}, Reset.EARLIEST, ["u"])
+    os.utime(inbox.path / "4.parquet", (3, 3))
+    for topic in "tu":
+        with pytest.raises(ValueError, match="do not rise"):
+            inbox.log(max_files=1).open({}, Reset.EARLIEST, [topic])
+    inbox.log().open({}, Reset.EARLIEST)
+
+
 def broker(spark, **reader):
     # The address and the group are made up for the test.
-    consumer = {"bootstrap.servers": "broker.example:9092", "group.id": "archivers"}
+    client = {"bootstrap.servers": "broker.example:9092", "group.id": "archivers"}
     partitions = [TopicPartition("t", 0), TopicPartition("t", 1), TopicPartition("u", 0)]
-    return KafkaLog(spark, consumer, reader, partitions)
+    return KafkaLog(spark, client, reader, partitions)
 
 
 @pytest.mark.parametrize(("unlisted", "marker"), [(Reset.LATEST, -1), (Reset.EARLIEST, -2)])
@@ -92,11 +107,49 @@ def test_skipping_unlisted_partitions_assigns_the_listed_ones(spark):
 
 
 @pytest.mark.parametrize(
-    "consumer", [{}, {"bootstrap.servers": "broker.example:9092", "enable.auto.commit": "true"}]
+    "conflict",
+    [
+        {"bootstrap.servers": ""},
+        {"enable.auto.commit": "true"},
+        {"auto.offset.reset": "none"},
+        {"value.deserializer": "org.apache.kafka.common.serialization.LongDeserializer"},
+    ],
 )
-def test_unusable_consumer_settings_are_refused(spark, consumer):
-    with pytest.raises(ValueError, match="consumer setting"):
-        KafkaLog(spark, consumer)
+def test_conflicting_client_settings_are_refused(spark, conflict):
+    with pytest.raises(ValueError, match="client setting"):
+        KafkaLog(spark, {"bootstrap.servers": "broker.example:9092", **conflict})
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_job_takes_ordinary_settings_and_subscribes_to_all_partitions(tmp_path, monkeypatch):
+    session, admin = MagicMock(), MagicMock()
+    admin_class = Mock(__class__=JavaClass, create=Mock(return_value=admin))
+    setattr(session._jvm, "org.apache.kafka.clients.admin.AdminClient", admin_class)
+    described = Mock(partitions=lambda: [Mock(partition=Mock(return_value=n)) for n in range(3)])
+    admin.describeTopics.return_value.allTopicNames.return_value.get.return_value = {"t": described}
+    monkeypatch.setattr(topic_job, "each_batch", Mock())
+    monkeypatch.setattr(topic_job, "offset_and_value", Mock())
+    text = "org.apache.kafka.common.serialization.StringDeserializer"
+    passed_on = {"bootstrap.servers": "broker.example:9092", "group.id": "archivers"}
+    ordinary = {"key.deserializer": text, "value.deserializer": text, "enable.auto.commit": False}
+
+    for rule, marker in [({}, -1), ({"auto.offset.reset": "earliest"}, -2)]:
+        log = KafkaLog(session, passed_on | ordinary | rule)
+        topic_job.archive_topic(log, str(tmp_path), "t", 3000, start_offset=7)
+        options = session.readStream.format.return_value.options.call_args.kwargs
+        assert json.loads(options["startingOffsets"]) == {"t": {"0": 7, "1": marker, "2": marker}}
+        assert options["subscribe"] == "t"
+        assert {name[6:] for name in options if name.startswith("kafka.")} == set(passed_on)
+    session.readStream.format.assert_called_with("kafka")
+    admin_class.create.assert_called_with(passed_on)
+    admin.describeTopics.assert_called_with(["t"])
+    assert admin.close.call_count == 2
+
+
+def test_a_batch_limit_reaches_the_connector(spark):
+    assert broker(spark).limited_to(9).options({}, Reset.EARLIEST)["maxOffsetsPerTrigger"] == "9"
+    tighter = broker(spark, maxOffsetsPerTrigger="5")
+    assert tighter.limited_to(9) == tighter
 
 
 def test_a_missing_connector_is_named_in_the_error():
@@ -106,8 +159,8 @@ def test_a_missing_connector_is_named_in_the_error():
         log.open({}, Reset.EARLIEST)
 
 
-def test_consumer_settings_can_come_from_the_session(spark):
+def test_client_settings_can_come_from_the_session(spark):
     session = spark.newSession()
     assert KafkaLog.from_session(session) is None
     session.conf.set(f"{SETTINGS_PREFIX}bootstrap.servers", "broker.example:9092")
-    assert KafkaLog.from_session(session).consumer == {"bootstrap.servers": "broker.example:9092"}
+    assert KafkaLog.from_session(session).client == {"bootstrap.servers": "broker.example:9092"}

@@ -1,9 +1,14 @@
 """What the maintenance jobs leave on disk. Their results are checked against SQL elsewhere."""
 
+import logging
+import os
+
 import pytest
 
-from logcellar import FileLog, FlatArchive, PartitionedArchive, archive_topic
-from logcellar.operators import audit, flat_audit, maintenance, payload_formats
+from logcellar import FileLog, FlatArchive, PartitionedArchive, archive_partitions, archive_topic
+from logcellar.operators import audit, flat_audit, maintenance, offset_sets, payload_formats
+from logcellar.plans import upkeep
+from logcellar.streaming.batches import stop_after_batch
 from tests.building import archived, at, files_in, flat_files, record, records, stored, table
 from tests.comparing import assert_rows, rows_of
 
@@ -53,15 +58,19 @@ def test_a_repaired_archive_agrees_with_the_log_and_keeps_history(spark, tmp_pat
     assert_rows(again, [(0, "kept")] + [(offset, "confirmed") for offset in (1, 2, 3, 4)])
 
 
-def test_compaction_writes_full_files_in_offset_order(spark, tmp_path):
+def test_compaction_writes_full_files_in_offset_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(offset_sets, "LOT_ROWS", 7)
     offsets = [n * n for n in range(50)]
     rows = [stored(offset) for offset in offsets * 2] + [stored(0, "v"), stored(None)]
     compacted = maintenance.compact(table(spark, "archive_rows", rows), str(tmp_path / "once"), 4)
 
     chunks = [offsets[start : start + 4] for start in range(0, 50, 4)]
-    contents = ["".join(f"{offset},v{offset}\n" for offset in chunk).encode() for chunk in chunks]
+    contents = [
+        "".join(f"{offset},v{offset},{file_no}\n" for offset in chunk).encode()
+        for file_no, chunk in enumerate(chunks)
+    ]
     assert sorted(files_in(tmp_path / "once/archive").values()) == sorted(contents)
-    numbered = maintenance.with_file_numbers(compacted).select("offset", "file_no")
+    numbered = compacted.read().select("offset", "file_no")
     assert_rows(numbered, [(offset, rank // 4) for rank, offset in enumerate(offsets)])
     assert parquet(spark, tmp_path / "once/quarantine").count() == 1
 
@@ -74,7 +83,7 @@ def test_expiry_moves_no_resume_position(spark, tmp_path):
     times = {1: old, 2: old, 3: at(hours=-168), 4: new, 5: old}
     listing = [(n, "t", 0, f"{n}.csv", 1, time, None) for n, time in times.items()]
     rows = [stored(0), stored(9, file_id=2), stored(1, file_id=3), stored(2, file_id=99)]
-    maintenance.expire(
+    maintenance.store_unexpired(
         table(spark, "archive_rows", rows), table(spark, "archive_files", listing), str(tmp_path)
     )
     kept = PartitionedArchive(spark, str(tmp_path / "archive"))
@@ -96,6 +105,60 @@ def test_a_restored_topic_can_be_archived_by_row_count(spark, tmp_path):
     assert_rows(FlatArchive(spark, folder).read(), [(0, "v5"), (1, "v70"), (2, f"v{10**12}")])
 
 
+def test_a_restored_log_survives_a_restart_between_single_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(offset_sets, "LOT_ROWS", 5)
+    rows = [stored(n * 9, f"v{n}", partition=number) for n in range(20) for number in (0, 1)]
+    maintenance.restore_topics(table(spark, "archive_rows", rows), str(tmp_path))
+    assert len(files_in(tmp_path / "log")) >= 4
+
+    log = FileLog(spark, str(tmp_path / "log"), max_files=1)
+    archive = PartitionedArchive(spark, str(tmp_path / "archive"))
+    stop_after_batch(archive_partitions(log, archive, interval_ms=10**9))
+    assert archive.read().count() < 40
+    archive_partitions(log, archive).awaitTermination()
+    assert_rows(archive.read(), archived(range(20)) + archived(range(20), partition=1))
+
+
+def test_expiry_of_a_stored_archive_rewrites_no_file(spark, tmp_path):
+    archive = PartitionedArchive(spark, str(tmp_path))
+    for offset in (0, 9, 5):
+        archive.append(table(spark, "archive_rows", [stored(offset)]))
+    before = files_in(tmp_path)
+    for name in (name for name, content in before.items() if content != b"5,v5\n"):
+        os.utime(tmp_path / name, (0, 0))
+
+    actions = maintenance.expire(archive).select("action")
+    assert_rows(actions, [("dropped",), ("pinned",), ("kept",)])
+    assert files_in(tmp_path) == before
+    assert_rows(archive.read(), archived([5, 9]))
+    assert archive.resume_positions() == {("t", 0): 10}
+    assert (archive.listing().count(), archive.retired_files().count()) == (2, 1)
+
+
+def test_erased_payloads_are_in_no_file_and_every_row_stays(spark, tmp_path):
+    log = [record(0, "secret", key=b""), record(1, None, key=b""), record(2, None)]
+    log += [record(3, None, key=b"back"), record(4, "", key=b"back")]
+    log += [record(0, key=b"", partition=1)]
+    rows = [stored(0, "secret"), stored(0, "secr"), stored(2), stored(3), stored(4, "")]
+    rows += [stored(0, partition=1), stored(5), stored(None, "lost")]
+    log, rows = table(spark, "topic_records", log * 2), table(spark, "archive_rows", rows)
+    once = maintenance.erase_deleted_keys(log, rows, str(tmp_path / "once")).read()
+
+    kept = [(2, "v2", "kept"), (3, "v3", "kept"), (4, "", "kept"), (0, "v0", "kept")]
+    untraced = [(5, "v5", "untraced"), (None, "lost", "untraced")]
+    assert_rows(once.drop("topic", "partition"), [(0, None, "erased")] * 2 + kept + untraced)
+    assert not any(b"secr" in content for content in files_in(tmp_path).values())
+    twice = maintenance.erase_deleted_keys(log, once, str(tmp_path / "twice")).read()
+    assert rows_of(twice) == rows_of(once)
+
+
+def test_a_ready_made_job_writes_to_its_target_and_says_so(spark, sample_tables, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "logcellar"):
+        upkeep.archive_repair_merge(spark, sample_tables, target=str(tmp_path))
+    assert str(tmp_path) in caplog.text
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["archive", "quarantine"]
+
+
 def test_validation_quarantines_bad_records_with_their_file(spark, tmp_path):
     files = flat_files(spark, {"f/a.csv": 'offset,"a,b"\n0,x\n,\n', "f/_b.csv": "hidden\n"})
     flat_audit.validate(files, str(tmp_path / "bad"))

@@ -5,12 +5,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from logcellar import PartitionedArchive, archive_partitions, skew
-from logcellar.operators import files
+from logcellar import Journal, PartitionedArchive, archive_partitions, catch_up, skew
+from logcellar.operators import batch_reports, files, offset_sets
+from logcellar.plans.archiving import archive_live_broker
 from logcellar.storage import Folder
 from logcellar.streaming import partition_job
-from tests.building import Inbox, archived, files_in, records, stored, table
+from logcellar.streaming.batches import stop_after_batch
+from tests.building import Inbox, archived, files_in, records, stored, table, wait_until
 from tests.comparing import assert_rows
 from tests.flat_text import random_texts
 
@@ -38,7 +41,7 @@ def run(source, archive, **options):
 
 
 def counts(reports):
-    return [report.n_rows for report in reports]
+    return [report.n_rows for report in reports if not report.idle]
 
 
 def test_every_text_comes_back_unchanged(spark, archive):
@@ -92,16 +95,18 @@ def test_once_a_batch_is_stored_a_restart_opens_no_file(spark, inbox, archive, f
     run(inbox.deliver(records([3, 8])).log(), archive)
     for name in files_in(folder):
         # Made-up damage: the stored checksum no longer fits, so opening the file would fail.
-        times = (folder / name).stat()
-        (folder / name).write_text("9,v9\n9,v9\n")
-        os.utime(folder / name, (times.st_atime, times.st_mtime))
+        (folder / name).write_text("9" * (folder / name).stat().st_size)
     assert archive.resume_positions() == {("t", 0): 9}
 
 
-def test_files_added_after_the_last_batch_still_count(spark, inbox, archive):
+def test_files_added_after_the_last_batch_count_whatever_their_times(spark, inbox, archive, folder):
+    archive.create(table(spark, "archive_rows", [stored(1, partition=1)]))
     run(inbox.deliver(records([8]) + records([8], partition=1)).log(), archive)
     archive.append(table(spark, "archive_rows", [stored(2), stored(20, partition=1)]))
-    assert archive.resume_positions() == {("t", 0): 9, ("t", 1): 21}
+    for reverse in (False, True):
+        for time, name in enumerate(sorted(files_in(folder), reverse=reverse)):
+            os.utime(folder / name, (time, time))
+        assert archive.resume_point().positions == {("t", 0): 9, ("t", 1): 21}
 
 
 def test_an_archive_on_disk_can_be_audited_by_file(inbox, archive):
@@ -129,9 +134,12 @@ def test_a_flat_folder_is_not_mistaken_for_an_empty_archive(archive, folder):
 
 
 def test_batches_that_reach_back_add_only_what_is_new(inbox, archive):
+    reports = []
+    query = archive_partitions(inbox.log(max_files=1), archive, None, 10, on_batch=reports.append)
     for offsets in ([5, 6], [6, 7], [1, 5], [7]):
         inbox.deliver(records(offsets))
-    assert counts(run(inbox.log(max_files=1), archive)) == [2, 1, 1, 0]
+    stop_after_batch(query, 3)
+    assert counts(reports) == [2, 1, 1, 0]
     assert_rows(archive.read(), archived([1, 5, 6, 7]))
     assert archive.resume_positions() == {("t", 0): 8}
 
@@ -150,7 +158,8 @@ def test_a_record_that_fills_most_of_a_batch_is_stored_once(inbox, archive, monk
 
 def test_a_backlog_is_cut_into_batches_within_the_limit(inbox, archive):
     inbox.deliver(records([0, 1, 1, 70, 71, 10**12]) + records([5, 6, 7], partition=1))
-    reports = run(inbox.log(), archive, batch_limit=2)
+    reports = []
+    catch_up(inbox.log(), archive, 2, on_batch=reports.append)
     assert [(report.batch_id, [span[1:] for span in report.spans]) for report in reports] == [
         (0, [(0, 0, 1, 2), (1, 5, 6, 2)]),
         (1, [(0, 70, 71, 2), (1, 7, 7, 1)]),
@@ -159,6 +168,69 @@ def test_a_backlog_is_cut_into_batches_within_the_limit(inbox, archive):
     assert_rows(archive.read(), archived([0, 1, 70, 71, 10**12]) + archived([5, 6, 7], partition=1))
 
 
+def test_each_slice_is_a_micro_batch_that_reads_only_its_own_files(inbox, archive, monkeypatch):
+    queries, start = [], DataStreamWriter.start
+
+    def start_and_remember(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_remember)
+    for first in (200, 0, 100):
+        inbox.deliver(records(range(first, first + 100)))
+    catch_up(inbox.log(), archive, 100)
+    assert [each.numInputRows for query in queries for each in query.recentProgress] == [100] * 3
+
+
+def test_a_failed_catch_up_goes_on_without_ranking_again(inbox, archive, monkeypatch):
+    def die_after_slice_one(report):
+        assert report.batch_id < 1, "crash"
+
+    with pytest.raises(StreamingQueryException, match="crash"):
+        catch_up(inbox.deliver(records(range(8))).log(), archive, 2, on_batch=die_after_slice_one)
+    reports = []
+    with monkeypatch.context() as no_ranking:
+        no_ranking.delattr(offset_sets, "ranks")
+        catch_up(inbox.log(), archive, 2, on_batch=reports.append)
+    catch_up(inbox.deliver(records([8])).log(), archive, 2, on_batch=reports.append)
+    assert [(report.batch_id, report.n_rows) for report in reports] == [(2, 2), (3, 2), (4, 1)]
+    assert_rows(archive.read(), archived(range(9)))
+
+
+def test_batch_ids_go_on_across_runs(inbox, archive):
+    for offset in range(2):
+        run(inbox.deliver(records([offset])).log(), archive)
+    assert_rows(archive.listing().select("batch_id"), [(0,), (1,)])
+
+
+def test_the_journal_of_two_runs_passes_the_audits(spark, inbox, archive, folder):
+    journal = Journal(spark, str(folder / "_journal"))
+    assert journal.batch_log().isEmpty()
+    run(inbox.deliver(records([0, 1]) + records([0], topic="u")).log(), archive, journal=journal)
+    reports, log = [], inbox.deliver(records([2])).log()
+    query = archive_partitions(log, archive, None, 200, journal=journal, on_batch=reports.append)
+    wait_until(lambda: sum(report.idle for report in reports) >= 2)
+    query.stop()
+
+    lines = journal.batch_log()
+    assert lines.select("batch_id").distinct().count() == lines.count() >= 8
+    for listing in (journal.listing(), archive.listing()):
+        assert batch_reports.audit_counts(lines, listing, archive.rows_by_file()).isEmpty()
+    on_disk = archive.listing().drop("modified_at").collect()
+    assert_rows(journal.listing().drop("modified_at"), on_disk)
+    history = batch_reports.run_history(lines).where("topic = 't'")
+    facts = history.selectExpr("run_id", "n_rows", "n_empty >= 2", "downtime_us > 0")
+    assert_rows(facts, [(1, 2, False, None), (2, 1, True, True)])
+
+
+def test_the_broker_job_resumes_on_its_target(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path / "topic_records.parquet")
+    for offsets in ([0], [0, 1]):
+        inbox.deliver(records(offsets) + records(offsets, topic="u"))
+        stored_rows = archive_live_broker(spark, str(tmp_path), "t", target=str(folder))
+        assert_rows(stored_rows, archived(offsets))
+
+
 def die_while_writing(archive):
     def append_batch(rows, _batch_id, _ends):
         archive.stage(rows.where(F.col("offset").isin(2, 4)))

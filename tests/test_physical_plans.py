@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from logcellar import Tables
+from logcellar import Tables, skew
 from logcellar.operators import audit, maintenance, offset_sets, traffic
 from logcellar.plans.catalog import JOBS
 from logcellar.sources.positions import seek
@@ -79,10 +79,38 @@ def test_both_levels_of_a_ranking_share_one_scan(archive, final_plan):
     assert scanned_columns(final_plan(offset_sets.ranks(archive))) == ["topic,partition,offset"]
 
 
-def test_one_rank_per_record_is_never_broadcast(archive, final_plan):
+def test_ranking_shuffles_payloads_once_and_broadcasts_only_the_starts_of_lots(archive, final_plan):
     plan = final_plan(offset_sets.ranked_copies(archive))
-    assert "SortMergeJoin [topic, partition, offset]" in plan
-    assert shuffle_keys(plan).count("topic, partition, offset") == 2
+    assert shuffle_keys(plan).count("topic, partition, lot") == 1
+    assert "topic, partition, offset" not in shuffle_keys(plan)
+    assert "Join [topic, partition, offset]" not in plan
+
+
+def test_a_compacted_archive_is_read_back_in_one_pass(spark, sample_tables, final_plan):
+    plan = final_plan(JOBS["archive_compaction"](spark, sample_tables))
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["sink_reconcile", "flat_archive_reconcile"])
+def test_only_masses_of_copies_are_shuffled_again_and_by_no_core_bound_exchange(
+    spark, sample_tables, final_plan, capsys, name
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 333)
+    issues = JOBS[name](session, sample_tables)
+    issues.explain()
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out) == ["333"]
+    assert "REPARTITION_BY_NUM" not in final_plan(issues)
+
+
+def test_the_tasks_of_a_replay_grow_with_its_result(spark, sample_tables, capsys, monkeypatch):
+    def n_tasks(rows_per_task):
+        monkeypatch.setattr(skew, "TASK_ROWS", rows_per_task)
+        JOBS["archive_replay_ranges"](spark, sample_tables).explain()
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)[1])
+
+    assert n_tasks(1) == 2 * n_tasks(2) > 1000
 
 
 def test_hot_keys_are_found_without_shuffling_keys(log, final_plan):

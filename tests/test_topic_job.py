@@ -1,4 +1,5 @@
 import logging
+import threading
 import time
 
 import pytest
@@ -6,7 +7,6 @@ import pytest
 from logcellar import (
     FlatArchive,
     Fleet,
-    Reset,
     TopicFolders,
     archive_by_topic,
     archive_topic,
@@ -15,7 +15,7 @@ from logcellar import (
 )
 from logcellar.streaming.batches import DeliveryTrace, await_batch, stop_after_batch
 from logcellar.streaming.topic_job import JobArguments
-from tests.building import Inbox, files_in, record, records, table
+from tests.building import Inbox, files_in, record, records, table, wait_until
 from tests.comparing import assert_rows
 
 
@@ -48,7 +48,7 @@ def test_ten_messages_become_ten_quoted_lines(spark, inbox, folder):
     assert archive.resume_offset() == 0
     assert not folder.exists()
 
-    stop_after_batch(archive_topic(inbox.log(), str(folder), "t", 1000))
+    stop_when_drained(archive_topic(inbox.log(), str(folder), "t", 1000))
 
     lines = "".join(f'{n},"{message}"\n' for n, message in enumerate(messages))
     assert list(files_in(folder).values()) == [lines.encode()]
@@ -96,17 +96,34 @@ def test_each_batch_reports_its_own_count(inbox, folder):
     assert len(files_in(folder)) == 2
 
 
-def test_other_partitions_can_join_at_their_end(spark, inbox, folder):
+def test_other_partitions_join_at_their_end(spark, inbox, folder):
     inbox.deliver(records([0, 1], partition=2) + records([10, 11]))
-    query = archive_topic(
-        inbox.log(), str(folder), "t", 10, partition=2, other_partitions=Reset.LATEST
-    )
+    query = archive_topic(inbox.log(), str(folder), "t", 10, partition=2)
     await_batch(query, 0)
     inbox.deliver(records([2], partition=2) + records([12]))
     stop_when_drained(query)
     assert offsets_in(spark, folder) == [0, 1, 2, 12]
 
 
+def test_a_quiet_job_reports_its_idle_intervals_and_a_hung_one_does_not(inbox, folder):
+    reports, released = [], threading.Event()
+
+    def hang_on_rows(report):
+        reports.append(report)
+        if report.written:
+            released.wait(60)
+
+    query = archive_topic(inbox.log(), str(folder), "t", 50, on_batch=hang_on_rows)
+    wait_until(lambda: len(reports) >= 3)
+    assert all(report.idle for report in reports) and not folder.exists()
+    inbox.deliver(records([0]))
+    wait_until(lambda: reports[-1].written)
+    assert not query.awaitTermination(0.5) and reports[-1].written
+    released.set()
+    wait_until(lambda: reports[-1].idle)
+    query.stop()
+
+
 def test_a_job_on_an_empty_log_can_be_stopped_at_once(inbox, folder):
     query = archive_topic(inbox.log(), str(folder), "t", 3_600_000)
     stop_after_batch(query)
@@ -157,7 +174,7 @@ def test_bad_arguments_are_refused(arguments):
 def test_a_fleet_takes_all_positions_before_any_job_writes(spark, inbox, folder):
     (folder / "shared").mkdir(parents=True)
     (folder / "shared/old.csv").write_text("0,old\n")
-    inbox.deliver(records(range(4)) + records(range(3), topic="u"))
+    inbox.deliver(records(range(2))).deliver(records(range(2, 4)) + records(range(3), topic="u"))
     jobs = [
         (1, "shared", "t", "60000"),
         (2, "shared", "u", "5"),
@@ -165,11 +182,20 @@ def test_a_fleet_takes_all_positions_before_any_job_writes(spark, inbox, folder)
         (4, "idle", "unknown", "5"),
         (5, "refused", "t", "3s"),
     ]
-    fleet = Fleet(inbox.log(), table(spark, "ingest_jobs", jobs), lambda name: str(folder / name))
-    fleet.start()
-    fleet.stop_after_first_batches()
+    log = inbox.log(max_files=1)
+    fleet = Fleet(log, table(spark, "ingest_jobs", jobs), lambda name: str(folder / name))
+    fleet.drain()
 
     done = [(1, "done", 1, 3, 6), (2, "done", 1, 2, 6), (3, "done", 0, 3, 3), (4, "done", 0, 0, 0)]
     assert_rows(fleet.summary(), [*done, (5, "rejected", None, None, None)])
     assert sorted(path.name for path in folder.iterdir()) == ["new", "shared"]
     assert not spark.streams.active
+
+
+def test_a_started_fleet_runs_on_its_intervals_until_stopped(spark, inbox, folder):
+    inbox.deliver(records([0])).deliver(records([1]))
+    fleet = Fleet(inbox.log(max_files=1), table(spark, "ingest_jobs", [(1, str(folder), "t", "5")]))
+    fleet.start()
+    fleet.queries[1].processAllAvailable()
+    fleet.stop()
+    assert_rows(fleet.summary(), [(1, "done", 0, 2, 2)])
