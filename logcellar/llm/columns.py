@@ -27,7 +27,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def wrap_rows(rows: DataFrame, **working: Column) -> DataFrame:
-    """Put a caller's columns into the struct `row`, where working columns cannot clash with them."""
+    """Put a caller's columns into the struct `row`, out of the way of working columns."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))
 
 
@@ -40,7 +40,9 @@ def unwrap_rows(wrapped: DataFrame, **results: Column) -> DataFrame:
     return wrapped.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
-def join_stored(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """Join rows, of which any number may share a key, with a stored table of one row per key.
 
     A table that is counted and found small is broadcast. Of a larger one only the rows for the

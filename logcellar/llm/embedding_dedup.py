@@ -125,7 +125,7 @@ class EmbeddingDuplicates:
     def _first_meetings(
         self, tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Keep the pairs that meet in no earlier table, nor at the home of a `b` with a lower id."""
+        """Keep the pairs that meet in no earlier table, nor at the home of a `b` of lower id."""
         ids, table = tile["id"].to_numpy(), tile["table"][0].as_py()
         buckets = tile["buckets"].flatten().to_numpy().reshape(len(ids), self.hashing.n_tables, -1)
 

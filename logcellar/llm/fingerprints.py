@@ -101,7 +101,7 @@ class BottomK:
         return F.coalesce(F.get(sketch, self.k - 1), F.lit(_HIGHEST_HASH))
 
     def _shared_of(self, sample: Column, first: Column, second: Column) -> Column:
-        """Of the hashes in a sample that both sketches would have kept, the share that both have."""
+        """Of a sample's hashes that both sketches would have kept, the share that both have."""
         n_comparable = let(
             F.least(self._complete_up_to(first), self._complete_up_to(second)),
             lambda limit: F.size(F.filter(sample, lambda value: value <= limit)),

@@ -27,7 +27,8 @@ _BLOCKS = _HEADINGS | _ITEMS | _MAIN | _FURNITURE | _OTHER_BLOCKS
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies footer header masthead menu nav navbar navigation"
-    " newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
+    " newsletter notice popup promo related share sidebar social sponsor sponsored"
+    " subscribe".split()
 )
 _LAYOUT_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 

@@ -79,7 +79,8 @@ def train_block_tree(pages: Iterable[LabelledPage], max_depth: int = 8, min_leaf
             labels += [is_main_text for _, is_main_text in page]
     features, labels = np.array(rows, float), np.array(labels, bool)
     sides = features[:, 0] == 0, features[:, 0] == 1
-    return Split(0, 0.5, *(grow(features[side], labels[side], max_depth, min_leaf) for side in sides))
+    low, high = (grow(features[side], labels[side], max_depth, min_leaf) for side in sides)
+    return Split(0, 0.5, low, high)
 
 
 def main_text_of(html: str, tree: Split) -> str:

@@ -46,7 +46,7 @@ class MixTarget:
 
 
 def choose_exponent(sizes: Mapping[int, int], target: MixTarget) -> float:
-    """Find the exponent nearest to 1 that meets a target; `sizes` counts sources by their tokens."""
+    """Find the exponent nearest to 1 that meets a target; `sizes` counts sources by tokens."""
     if len(sizes) < 2:
         return 1.0
     wanted_entropy = target.entropy * math.log(sum(sizes.values()))

@@ -75,7 +75,7 @@ class NearDuplicates:
                 groups = lowest_reachable(work, edges.union(further))
 
             component = F.coalesce("component_id", "id")
-            placed = join_stored(sketches.select("id", "n_shingles"), groups, ["id"], "left").select(
+            placed = join_stored(sketches, groups, ["id"], "left").select(
                 F.col("id").alias("doc_id"),
                 "n_shingles",
                 component.alias("component_id"),

@@ -82,8 +82,8 @@ def loss_gradient(
     edges = np.r_[-np.inf, model.thresholds, np.inf]
     at_least, above = _sigmoid(scores - edges[grades]), _sigmoid(scores - edges[grades + 1])
     from_gap = 1 / np.expm1(edges[grades + 1] - edges[grades])
-    by_lower_edge, by_upper_edge = 1 - at_least + from_gap, -above - from_gap
-    by_edge = np.bincount(np.r_[grades, grades + 1], np.r_[by_lower_edge, by_upper_edge], len(edges))
+    by_edge = np.bincount(grades, 1 - at_least + from_gap, len(edges))
+    by_edge -= np.bincount(grades + 1, above + from_gap, len(edges))
     return features.transposed().times(at_least + above - 1), by_edge[1:-1]
 
 

@@ -116,8 +116,10 @@ class PitmanYor:
             _Totals(strength, np.array(customers)[:, None], np.array(tables)[:, None]),
         )
 
-    def _reseat_parent(self, sweep: int, strength: float, table_weight: float, inbox: Inbox) -> Sent:
-        """In a word shard: seat what the contexts send up, and draw the odds for their next turn."""
+    def _reseat_parent(
+        self, sweep: int, strength: float, table_weight: float, inbox: Inbox
+    ) -> Sent:
+        """In a word shard: seat what the contexts send up, and draw the odds of their next turn."""
         random = np.random.default_rng([self.seed, _WORD_DRAWS, sweep, inbox.address])
         (counts,) = inbox.read("vocabulary", 1)
         ranks, *sharers = inbox.read("sharers", 3)

@@ -100,7 +100,8 @@ def train_toxicity(
     )
     with workspace(docs.sparkSession) as work:
         chosen = work.store(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-        n_toxic, n_harmless = chosen.selectExpr("count_if(grade > 0)", "count_if(grade = 0)").first()
+        is_toxic = F.col("grade") > 0
+        n_toxic, n_harmless = chosen.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
         if not n_toxic or not n_harmless:
             never = OrdinalModel(np.zeros(1), np.array([np.inf]))
             return ToxicityModel(pa.array([], pa.string()), never)

@@ -106,7 +106,7 @@ def filter_urls(
     )
     with workspace(pages.sparkSession) as work:
         urls = work.store(labelled)
-        grams = urls.select("row_id", "rejected", "held_out", F.explode(_grams(order)).alias("gram"))
+        grams = urls.withColumn("gram", F.explode(_grams(order)))
         counts = [F.count_if(F.expr(learns)).alias(model) for model, learns in _MODELS.items()]
         ratios = work.store(_log_ratios(work.store(grams.groupBy("gram").agg(*counts)), order))
         scores = (

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logcellar.frames import save_table
+from logcellar.frames import save_table, session_setting
 from logcellar.storage import OwnFolder, scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -31,10 +31,5 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
     Every pass ends in a stored table, so meanwhile Spark is told to free a pass's shuffle files
     when it ends, not at some later garbage collection.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_folder(spark) as folder:
-            yield Workspace(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with session_setting(spark, _SHUFFLE_CLEANUP, "true"), scratch_folder(spark) as folder:
+        yield Workspace(folder)

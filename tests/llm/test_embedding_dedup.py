@@ -26,7 +26,7 @@ def brute_force(rows):
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():
-    expected = [[(-1) ** (row & column).bit_count() / 4 for column in range(16)] for row in range(16)]
+    expected = [[(-1) ** (row & at).bit_count() / 4 for at in range(16)] for row in range(16)]
     assert hadamard_transform(np.eye(16)).tolist() == expected
 
 
@@ -54,7 +54,8 @@ def test_crowded_buckets_count_every_link_once(spark):
     vectors[500:] = vectors[rng.integers(295, 305, size=100)]
     rows = list(zip(rng.permutation(600).tolist(), vectors.tolist(), (rng.random(600) < 0.2) * 1))
     finder = EmbeddingDuplicates(hashing=CrossPolytope(n_tables=14), tile_vectors=70)
-    assert sorted(finder.components(local_frame(spark, rows, SCHEMA)).collect()) == brute_force(rows)
+    found = finder.components(local_frame(spark, rows, SCHEMA))
+    assert sorted(found.collect()) == brute_force(rows)
 
 
 def test_the_sample_embeddings_match_brute_force(spark, corpus):

@@ -42,9 +42,8 @@ def test_odd_rows_and_clashing_columns(spark):
     sketcher = BottomK()
     docs = with_clashes(documents(spark, rows), "sketch", "fingerprint")
     own, empty = F.col("sketch"), sketcher.sketch(F.lit(""))
-    found = sketcher.fingerprint(docs).select(
-        "fingerprint", "n_shingles", sketcher.resemblance(own, own), sketcher.resemblance(own, empty)
-    )
+    likeness = sketcher.resemblance(own, own), sketcher.resemblance(own, empty)
+    found = sketcher.fingerprint(docs).select("fingerprint", "n_shingles", *likeness)
     prints, counts, to_itself, to_empty = zip(*found.collect())
     assert prints[0] == prints[1] == "" != prints[2] == prints[3] == prints[4] != prints[5]
     assert (counts, to_itself, to_empty) == ((0, 0, 1, 1, 1, 1), (1,) * 6, (1, 1, 0, 0, 0, 0))

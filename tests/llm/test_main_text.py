@@ -96,8 +96,9 @@ def test_broken_markup_never_raises(page):
     assert all(block.text == block.text.strip() != "" for block in text_blocks(page))
 
 
-@pytest.mark.parametrize("page", ["<div>" * 50_000 + "deep", "<b>" * 50_000 + "deep" + "</i>" * 50_000])
-def test_deep_nesting_is_read(page):
+@pytest.mark.parametrize("tag", ["<div>", "<b>"])
+def test_deep_nesting_is_read(tag):
+    page = tag * 50_000 + "deep" + "</i>" * 50_000
     assert [block.text for block in text_blocks(page)] == ["deep"]
 
 

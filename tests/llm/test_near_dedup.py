@@ -21,7 +21,8 @@ def brute_force(rows, width):
             return False
         return 100 * len(a & b) >= 80 * len(a | b)
 
-    lowest = lowest_linked(sets, (ids for ids in combinations(sets, 2) if linked(*map(sets.get, ids))))
+    links = [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])]
+    lowest = lowest_linked(sets, links)
     return sorted((n, len(sets[n]), lowest[n], lowest[n] == n) for n in sets)
 
 

@@ -24,7 +24,8 @@ BRIEF = PitmanYor(burn_in=1, n_samples=2, block_bytes=200, shard_bytes=700)
 def test_varints_round_trip(numbers):
     data, offsets = encode_varints(np.array(numbers, np.int64))
     assert decode_varints(data).tolist() == numbers
-    assert decode_varints(data[offsets[len(numbers) // 2] :]).tolist() == numbers[len(numbers) // 2 :]
+    half = len(numbers) // 2
+    assert decode_varints(data[offsets[half] :]).tolist() == numbers[half:]
 
 
 def test_an_inbox_holds_its_own_entries_in_order_of_sender():
@@ -94,15 +95,14 @@ def test_the_likeliest_strength_is_the_one_that_seated_the_restaurants():
 
 
 def assert_counts_match(scored, rows, is_held_out):
-    counts = Counter(
-        token for doc_id, text in rows if not is_held_out(doc_id) for token in [*words_of(text), END]
-    )
+    training = [text for doc_id, text in rows if not is_held_out(doc_id)]
+    counts = Counter(token for text in training for token in [*words_of(text), END])
     n_tokens, expected = counts.total(), []
     for doc_id, text in rows:
         seen = [counts[token] for token in [*words_of(text), END]]
         base = sum(math.log10((n + 1) / (n_tokens + len(counts) + 1)) for n in seen)
-        known = sum(n > 0 for n in seen)
-        expected.append((doc_id, is_held_out(doc_id), len(seen), known, n_tokens, pytest.approx(base)))
+        sizes = len(seen), sum(n > 0 for n in seen), n_tokens
+        expected.append((doc_id, is_held_out(doc_id), *sizes, pytest.approx(base)))
 
     def by_id(row):
         return str(row[0])

@@ -65,8 +65,9 @@ def witten_bell(urls, order, n_characters):
 
     def chance(context, character):
         shorter = chance(context[1:], character) if context else 1 / n_characters
-        seen = followers[context]
-        return (seen[character] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
+        if not (seen := followers[context]):
+            return shorter
+        return (seen[character] + len(seen) * shorter) / (seen.total() + len(seen))
 
     return lambda url: sum(math.log(chance(*step)) for step in steps(url)) / (len(url) + 1)
 
