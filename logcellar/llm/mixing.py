@@ -109,7 +109,8 @@ def mix_sources(
         "epoch", F.explode(F.sequence(F.lit(0), "last_epoch"))
     )
     place = F.struct(_block_order(F.col("epoch"), seed).alias("block_order"), "draw")
-    drawn = passes.where((F.col("epoch") < F.col("last_epoch")) | (place < F.col("stop")))
+    before_stop = F.col("has_partial_pass") & (place < F.col("stop"))
+    drawn = passes.where((F.col("epoch") < F.col("last_epoch")) | before_stop)
     added = {name: F.col(name) for name in ("n_tokens", "exponent", "weight", "epoch")}
     return unwrap_rows(drawn, **added, block_order=place["block_order"])
 
@@ -129,6 +130,7 @@ def _source_budgets(work: Workspace, sized: DataFrame, target: MixTarget) -> Dat
         weight.alias("weight"),
         F.floor(budget / F.col("size")).alias("last_epoch"),
         (budget % F.col("size")).alias("left"),
+        (budget % F.col("size") > 0).alias("has_partial_pass"),
         F.ceil(F.sqrt("n")).alias("n_blocks"),
     )
 
