@@ -1,8 +1,9 @@
 """Removal of repeated passages, by the digests of content-defined chunks.
 
-A chunk is a repeat if the same digest occurs earlier: in a document with a lower id, or further up
-in its own. Short phrases recur by chance, so only long runs of repeated chunks are removed. A few
-words at either end of a passage share their chunk with the text around it and stay.
+A chunk is a repeat if a document with a lower id has the same digest; a refrain within one
+document is that document's own. Short phrases recur by chance, so only long runs of repeated chunks
+are removed. A few words at either end of a passage share their chunk with the text around it and
+stay.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from logcellar.llm.tasks import map_slices
 
 CHUNK_RADIUS = 20
 
-MIN_RUN_BYTES = 120
-"""About 20 words: what is surely left of a passage of 50 once its two ends are lost."""
+MIN_RUN_BYTES = 140
+"""About 22 words. Of a passage of 50, more than that is left once its two ends are lost."""
 
 _DOCUMENT = ["rank", "version"]
 _CHUNKS = "rank BIGINT, version BIGINT, start INT, end INT, high BIGINT, low BIGINT, seen BOOLEAN"
@@ -63,7 +64,7 @@ def remove_repeated_passages(
 
 
 def _chunk_rows(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
-    """Chunk some documents, and mark as `seen` the chunks that already repeat among them."""
+    """Chunk some documents, and mark as `seen` the chunks that an earlier one of them has."""
     chunks = chunk_texts(rows["text"].to_pylist(), radius)
     columns = {
         "rank": rows["rank"].to_numpy()[chunks.text],
@@ -81,18 +82,20 @@ def _chunk_rows(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
         alike[1:] = np.all([columns[name][1:] == columns[name][:-1] for name in names], axis=0)
         return alike
 
-    batch = pa.record_batch({**columns, "seen": like_previous("high", "low")})
+    holder = np.cumsum(~like_previous("high", "low", *_DOCUMENT))
+    first_holder = np.maximum.accumulate(holder * ~like_previous("high", "low"))
+    batch = pa.record_batch({**columns, "seen": holder > first_holder})
     return batch.filter(~like_previous(*columns))
 
 
 def _repeats(chunks: DataFrame) -> DataFrame:
-    """Keep the chunks that are not the first with their digest.
+    """Keep the chunks that are not in the first document with their digest.
 
     Chunks already seen in their task are dealt out by document, so however common a passage is,
-    its window holds only one row for each slice of the input.
+    its window holds only one document for each slice of the input.
     """
     salt = F.when(F.col("seen"), F.hash(*_DOCUMENT))
-    same_digest = Window.partitionBy("high", "low", salt).orderBy(*_DOCUMENT, "start")
+    same_digest = Window.partitionBy("high", "low", salt).orderBy(*_DOCUMENT)
     return chunks.withColumn("turn", F.rank().over(same_digest)).where("seen OR turn > 1")
 
 

@@ -43,12 +43,10 @@ def test_an_insertion_changes_only_the_chunks_beside_it():
 
 def test_the_corpus_loses_what_one_pass_in_order_would_remove(spark, corpus):
     seen, expected = set(), {}
-
-    def is_repeat(chunk):
-        return chunk in seen or bool(seen.add(chunk))
-
     for doc_id, text in sorted(table_rows(corpus, "documents", "doc_id", "text")):
-        runs = [(repeats, "".join(run)) for repeats, run in groupby(chunks_of(text), is_repeat)]
+        chunks = chunks_of(text)
+        runs = [(repeats, "".join(run)) for repeats, run in groupby(chunks, seen.__contains__)]
+        seen.update(chunks)
         kept = [run for repeats, run in runs if not repeats or len(run.encode()) < MIN_RUN_BYTES]
         expected[doc_id] = "".join(kept)
     assert dict(jobs.chunk_dedup(spark, corpus).select("doc_id", "text").collect()) == expected
@@ -70,7 +68,7 @@ def test_passages_of_fifty_words_go_and_everything_else_stays(spark):
 def test_odd_rows_and_clashing_columns(spark):
     long, twice, unspaced = prose(1, 150_000), prose(2, 80), prose(3, 200).replace(" ", "語")
     rows = [(None, long), (1, long), (2, None), (3, ""), (4, twice), (4, twice), (5, "short")]
-    rows += [(6, "short"), (7, unspaced), (8, unspaced)]
+    rows += [(6, "short"), (7, unspaced), (8, unspaced), (9, f"{prose(4, 60)} " * 3)]
     expected = [(doc_id, "" if doc_id in (None, 8) else text, "mine") for doc_id, text in rows]
     docs = with_clashes(documents(spark, rows), "rank", "spans", "removed_bytes")
     for layout in (docs.coalesce(1), docs.repartition(10)):
