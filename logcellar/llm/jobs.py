@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcellar.llm.embedding_dedup import EmbeddingDuplicates
+from logcellar.llm.fingerprints import BottomK
 from logcellar.llm.main_text import extract_main_text
 from logcellar.llm.mixing import MixTarget, mix_sources
 from logcellar.llm.near_dedup import NearDuplicates
@@ -72,8 +73,14 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sketch every document, for later estimates of how much any two overlap."""
+    sketched = BottomK().fingerprint(read_table(spark, sf_dir, "documents"))
+    return sketched.select("doc_id", "sketch", "n_shingles")
+
+
 def chunk_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Return every document without the passages that occur earlier in the corpus."""
+    """Return every document without the passages that an earlier document has."""
     return remove_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
@@ -90,3 +97,17 @@ def html_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the embeddings of one label that have a cosine of at least 0.98."""
     return EmbeddingDuplicates().components(read_table(spark, sf_dir, "embeddings"))
+
+
+JOBS = (
+    html_main_text,
+    url_verdicts,
+    toxicity_severity,
+    pitman_yor_scores,
+    document_fingerprints,
+    minhash_components,
+    embedding_components,
+    chunk_dedup,
+    temperature_mix,
+    best_fit_packing,
+)
