@@ -27,7 +27,7 @@ from logcellar.workers import map_batches
 
 WINDOW = 2048
 
-POOL_TOKENS = 12_000_000
+POOL_TOKENS = 4_000_000
 """How many tokens a task gathers before it packs them."""
 
 _PIECES = (

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from logcellar.workers import map_batches
 
-SLICE_BYTES = 4 * 1024 * 1024
-"""How much text a task works on at once. Its arrays take a small multiple of this."""
+SLICE_BYTES = 1536 * 1024
+"""How much text a task works on at once. Its arrays take some forty times as much."""
 
 
 def map_slices(
@@ -33,3 +33,5 @@ def text_slices(
         starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        # Workers live on between tasks, and what Arrow keeps counts against the executor's limit.
+        pa.default_memory_pool().release_unused()
