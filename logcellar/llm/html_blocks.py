@@ -30,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
     " newsletter notice popup promo related share sidebar social sponsor sponsored"
     " subscribe".split()
 )
+_NEVER_WRAPPERS = frozenset({"comment", "comments", "promo", "related", "sponsored"})
 _LAYOUT_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 
@@ -58,6 +59,7 @@ class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
     region: Region = Region.UNMARKED
+    is_surely_furniture: bool = False
     in_link: bool = False
     unseen: bool = False
 
@@ -127,26 +129,33 @@ class _Flattener(HTMLParser):
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
     style = (attributes.get("style") or "").replace(" ", "").lower()
-    return _Element(
-        tag,
-        tag if tag in _BLOCKS else parent.block_tag,
-        _region_of(parent.region, tag, attributes) if tag in _BLOCKS else parent.region,
-        parent.in_link or (tag == "a" and "href" in attributes),
-        parent.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style,
+    child = parent._replace(
+        tag=tag,
+        in_link=parent.in_link or (tag == "a" and "href" in attributes),
+        unseen=parent.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style,
     )
-
-
-def _region_of(around: Region, tag: str, attributes: dict[str, str | None]) -> Region:
-    """Furniture stays furniture, as comments are often articles, unless it wraps all of `main`."""
-    if tag in ("html", "body"):
-        return around
+    if tag not in _BLOCKS or tag in ("html", "body"):
+        return child
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).lower().split()
-    if tag == "main" or "main" in names:
-        return Region.MAIN
-    telling = (name for name in names if not name.startswith(_LAYOUT_PREFIXES))
-    words = {tag, *(word for name in telling for word in re.findall("[a-z]+", name))}
-    if around is Region.MAIN:
-        words.discard("header")
-    if around is Region.FURNITURE or words & _FURNITURE or words & _FURNITURE_WORDS:
-        return Region.FURNITURE
-    return Region.MAIN if _MAIN.intersection([tag, *names]) else around
+    telling = {tag, *(name for name in names if not name.startswith(_LAYOUT_PREFIXES))}
+    region, is_surely_furniture = _region_of(parent, telling)
+    return child._replace(block_tag=tag, region=region, is_surely_furniture=is_surely_furniture)
+
+
+def _region_of(parent: _Element, names: set[str]) -> tuple[Region, bool]:
+    """Place a block element by its tag and names, and tell whether it is surely furniture.
+
+    Comments and teasers are often articles themselves, so sure furniture yields only to `main`. A
+    form, or a compound name such as `sidebar-left`, may wrap the whole page and yields to both.
+    """
+    if "main" in names:
+        return Region.MAIN, False
+    words = {word for name in names for word in re.findall("[a-z]+", name)}
+    hints = (words & _FURNITURE) | (words & _FURNITURE_WORDS)
+    if parent.region is Region.MAIN:
+        hints.discard("header")
+    if parent.is_surely_furniture or hints & (_NEVER_WRAPPERS | (names - {"form"})):
+        return Region.FURNITURE, True
+    if hints:
+        return Region.FURNITURE, False
+    return (Region.MAIN if "article" in names else parent.region), False

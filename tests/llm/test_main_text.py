@@ -60,6 +60,19 @@ def test_only_the_article_of_a_busy_page_is_kept():
     assert main_text_of(BUSY_PAGE, TREE) == "Fish & chips\n\nUnclosed link and café €\n\nYes."
 
 
+@pytest.mark.parametrize(
+    ("wrapper", "expected"),
+    [
+        ("<form>", "Text."),
+        ('<div class="sidebar-left">', "Text."),
+        ('<div class="sidebar"><div>', ""),
+        ('<ol class="comment-list"><li>', ""),
+    ],
+)
+def test_an_article_counts_within_a_page_wrapper_but_not_within_furniture(wrapper, expected):
+    assert main_text_of(f"{wrapper}<p>Label</p><article><p>Text.</p></article>", TREE) == expected
+
+
 def test_each_labelled_page_is_judged_well_by_a_tree_that_never_saw_it():
     pages, right = bundled_pages(), []
     for page in pages:
