@@ -5,7 +5,8 @@ corpus as it is, 0 gives every source the same. Its part of the token budget is
 over its documents and one partial pass. Every pass visits the source's blocks of documents in a
 fresh pseudo-random order, and the partial one stops where the budget is spent.
 
-Only that stopping point is computed by shuffles, from ids and token counts. Texts are never moved.
+That stopping point is found from ids and token counts alone. Texts are shuffled only if the sources
+are too many to broadcast.
 """
 
 from __future__ import annotations
