@@ -5,7 +5,8 @@
    a bucket of n documents gives n - 1 edges. All buckets with one centre form a star.
 3. The edges are confirmed on the full sets, and the confirmed ones joined into components.
 4. A document that is still outside its centre's component may yet resemble another member of the
-   star. Those few become centres themselves, so no link within a bucket is lost.
+   star. Such strays become centres themselves, so no link within a bucket is lost. Documents
+   that merely share boilerplate are ruled out beforehand, in time linear in their shingles.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from logcellar.llm.tiles import lowest_reachable, verify_buckets
 from logcellar.llm.workspace import Workspace, workspace
 
 _SKETCHES = "id BIGINT, n_shingles BIGINT, size BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
+_SETS = "id BIGINT, component_id BIGINT, n_shingles BIGINT, set ARRAY<BIGINT>"
 _EDGES = "a BIGINT, b BIGINT"
 
 
@@ -70,7 +72,8 @@ class NearDuplicates:
             spokes = stars.selectExpr("*", "id AS component_id", "id = centre AS is_probe")
             edges = copies.union(confirmed(spokes))
             groups = lowest_reachable(work, edges)
-            further = confirmed(_with_strays(work, stars, groups))
+            unsettled = _stars_with_strays(work, stars, groups)
+            further = confirmed(self._without_hopeless(work, unsettled, contents))
             if not further.isEmpty():
                 groups = lowest_reachable(work, edges.union(further))
 
@@ -112,6 +115,26 @@ class NearDuplicates:
             }
         )
 
+    def _without_hopeless(
+        self, work: Workspace, members: DataFrame, contents: DataFrame
+    ) -> DataFrame:
+        """Drop the members of whose shingles all other components together hold too few."""
+
+        def list_shingles(rows: pa.RecordBatch) -> pa.RecordBatch:
+            hashes, sizes = shingle_sets(rows["text"], self.width)
+            lists = pa.ListArray.from_arrays(offsets_of(sizes), hashes.view(np.int64))
+            sized = rows.drop_columns("text").append_column("n_shingles", pa.array(sizes))
+            return sized.append_column("set", lists)
+
+        texts = contents.join(members.select("id", "component_id").distinct(), "id")
+        sets = work.store(map_slices(texts, list_shingles, _SETS))
+        held = sets.select("id", "component_id", "n_shingles", F.explode("set").alias("shingle"))
+        crosses = (F.min("component_id") < F.max("component_id")).alias("crosses")
+        crossing = work.store(held.groupBy("shingle").agg(crosses).where("crosses"))
+        enough = 100 * F.count("*") >= self.percent * F.min("n_shingles")
+        hopeful = join_stored(held, crossing, ["shingle"]).groupBy("id").agg(enough.alias("enough"))
+        return work.store(members.join(hopeful.where("enough"), "id", "left_semi"))
+
     def _confirm(self, tile: pa.RecordBatch) -> pa.RecordBatch:
         """Compare each probe with the members of other components; return one edge per merger."""
         hashes, sizes = shingle_sets(tile["text"], self.width)
@@ -170,15 +193,18 @@ def _stars(work: Workspace, leaders: DataFrame) -> DataFrame:
     return work.store(join_stored(entries, centres, ["bucket"]).drop("bucket").distinct())
 
 
-def _with_strays(work: Workspace, stars: DataFrame, groups: DataFrame) -> DataFrame:
-    """Leave out the centres, and make probes of the members outside their centre's component."""
+def _stars_with_strays(work: Workspace, stars: DataFrame, groups: DataFrame) -> DataFrame:
+    """Return the stars, less their centres, in which a stray has others to be compared with."""
     of_centre = groups.toDF("centre", "centre_component")
-    members = join_stored(stars.where("id <> centre"), of_centre, ["centre"], "left")
+    spokes = join_stored(stars.where("id <> centre"), of_centre, ["centre"], "left")
     component = F.coalesce("component_id", "id")
-    return work.store(
-        members.join(groups, "id", "left").select(
+    members = work.store(
+        spokes.join(groups, "id", "left").select(
             *stars.columns,
             component.alias("component_id"),
             (component != F.coalesce("centre_component", "centre")).alias("is_probe"),
         )
     )
+    is_open = (F.bool_or("is_probe") & (F.count("*") > 1)).alias("is_open")
+    open_stars = work.store(members.groupBy("centre").agg(is_open).where("is_open"))
+    return join_stored(members, open_stars, ["centre"], "left_semi")

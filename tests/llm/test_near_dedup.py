@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from logcellar import skew
-from logcellar.llm import columns, jobs
+from logcellar.llm import columns, jobs, near_dedup
 from logcellar.llm.minhash import shingle_sets, signatures
 from logcellar.llm.near_dedup import NearDuplicates
 from tests.llm.building import documents, prose, shingles_of, table_rows, with_clashes
@@ -60,6 +60,20 @@ def test_no_link_is_lost_in_crowded_buckets_that_span_many_tiles(spark, monkeypa
     assert sorted(finder.components(documents(spark, rows)).collect()) == brute_force(rows, 2)
 
 
+def test_documents_that_only_share_boilerplate_meet_no_one_but_their_centres(spark, monkeypatch):
+    n_entries, verify = [], near_dedup.verify_buckets
+
+    def count_and_verify(work, entries, *rest):
+        n_entries.append(entries.count())
+        return verify(work, entries, *rest)
+
+    monkeypatch.setattr(near_dedup, "verify_buckets", count_and_verify)
+    rows = [(n, f"{prose(0, 70)} {prose(1 + n // 2, 30)} {n}") for n in range(400)]
+    found = NearDuplicates().components(documents(spark, rows)).collect()
+    assert all(row.component_id == row.doc_id // 2 * 2 for row in found)
+    assert n_entries[0] > 400 and n_entries[1] == 0
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long, words = prose(1, 100_000), prose(2, 101).split()
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "One"), (6, " one\t"), (7, "one one")]
