@@ -1,21 +1,23 @@
 """Cross-polytope hashing of directions, for use inside tasks.
 
-A vector is rotated pseudo-randomly and hashed to the nearest signed coordinate axis. Three rounds
-of random sign flips and a fast Hadamard transform stand in for a dense rotation. A close neighbour
+A vector is rotated pseudo-randomly and hashed to the nearest signed coordinate axis. Random sign
+flips and a fast Hadamard transform, three times over, stand in for a dense rotation. A neighbour
 that lands on another axis mostly lands on a runner-up, so those buckets are probed too (Andoni et
 al., "Practical and optimal LSH for angular distance", NIPS 2015).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 from logcellar.llm.arrays import scramble
 
-_ROUNDS = 3
+_TRANSFORMS = 3
 _LEAST_AXES = 64
+_BUCKETS_PER_VECTOR = 50
 
 
 def hadamard_transform(columns: np.ndarray) -> np.ndarray:
@@ -32,8 +34,8 @@ def hadamard_transform(columns: np.ndarray) -> np.ndarray:
 class CrossPolytope:
     """`n_tables` tables, each keyed by `n_hashes` hashes and probed in `n_probes` buckets.
 
-    The defaults give a table 2 million buckets at 64 dimensions, and miss about one pair in 50,000
-    at a cosine of 0.98. Groups of billions of vectors want a fourth hash and twice the tables.
+    The defaults give a table at least 2 million buckets. Up to 512 dimensions they miss fewer than
+    one pair in 10,000 at a cosine of 0.98, and far fewer above it.
     """
 
     n_tables: int = 8
@@ -41,6 +43,14 @@ class CrossPolytope:
     n_probes: int = 4
     seed: int = 0
 
+    @classmethod
+    def for_size(cls, n_vectors: int) -> CrossPolytope:
+        """Add hashes until chance meetings are rare, and tables so that recall stays the same."""
+        hashing = cls()
+        while (2 * _LEAST_AXES) ** hashing.n_hashes < _BUCKETS_PER_VECTOR * n_vectors:
+            hashing = cls(math.ceil(1.5 * hashing.n_tables), hashing.n_hashes + 1)
+        return hashing
+
     def buckets(self, unit_vectors: np.ndarray) -> np.ndarray:
         """Return by vector and table its own bucket and then the likeliest other ones."""
         n_vectors, n_dimensions = unit_vectors.shape
@@ -65,7 +75,7 @@ class CrossPolytope:
         return np.hstack([home, home + np.take_along_axis(np.hstack(swaps), cheapest, axis=1)])
 
     def _rotate(self, columns: np.ndarray, number: int) -> np.ndarray:
-        draws = np.random.default_rng([self.seed, number]).random((_ROUNDS, len(columns), 1))
+        draws = np.random.default_rng([self.seed, number]).random((_TRANSFORMS, len(columns), 1))
         for signs in np.where(draws < 0.5, np.float32(-1), np.float32(1)):
             columns = hadamard_transform(columns * signs)
         return columns

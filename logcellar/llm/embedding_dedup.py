@@ -8,7 +8,7 @@ each task can tell from the buckets of the two vectors, so no table of pairs is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +33,12 @@ _VALUES_AT_ONCE = 1 << 18
 class EmbeddingDuplicates:
     """Links vectors of one label whose cosine, in double precision, is `min_cosine` or more.
 
+    By default the `hashing` is sized for the largest label and for cosines from 0.98.
     `tile_vectors` bounds the vectors on either side of a comparison task.
     """
 
     min_cosine: float = 0.98
-    hashing: CrossPolytope = CrossPolytope()
+    hashing: CrossPolytope | None = None
     tile_vectors: int = 1024
 
     def components(self, embeddings: DataFrame) -> DataFrame:
@@ -51,6 +52,10 @@ class EmbeddingDuplicates:
         share an id, or lack one, count once, as their greatest label and vector. An empty table
         gives an empty result. Other columns are ignored.
         """
+        if self.hashing is None:
+            (largest,) = embeddings.groupBy("label").count().agg(F.max("count")).first()
+            sized = replace(self, hashing=CrossPolytope.for_size(largest or 0))
+            return sized.components(embeddings)
         content = F.struct(F.col("label").cast("string").alias("label"), "embedding")
         by_id = embeddings.groupBy(F.col("vec_id").cast("long").alias("id"))
         vectors = by_id.agg(F.max(content).alias("content")).select("id", "content.*")

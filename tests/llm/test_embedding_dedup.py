@@ -42,6 +42,7 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_rarely_do(n_dimensions):
         return ((a == b[:, :, :1]) | (b == a[:, :, :1])).any(axis=(1, 2)).mean()
 
     assert meeting_rate(CrossPolytope(), second) >= 0.999
+    assert meeting_rate(CrossPolytope.for_size(10**6), second) >= 0.999
     assert meeting_rate(CrossPolytope(n_probes=1), second) < 0.999
     assert meeting_rate(CrossPolytope(), sideways) < 0.002
 
