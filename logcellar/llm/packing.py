@@ -36,6 +36,8 @@ _PIECES = (
 )
 _ID = np.dtype("<u4")
 _SEQUENCE_BITS = 33
+# Every slice is matched against all remembered words, so they should not be too many.
+_SLICE_BYTES = 3 * 1024 * 1024
 
 
 class OpenWindows:
@@ -124,7 +126,8 @@ def pack_documents(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition.value)
-        pieces = (_cut(rows, encoder, end_id, window) for rows in text_slices(batches))
+        slices = text_slices(batches, _SLICE_BYTES)
+        pieces = (_cut(rows, encoder, end_id, window) for rows in slices)
         next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
         for pool in _pools(pieces, pool_tokens):
             placed = best_fit_decreasing(pool["length"].to_numpy(), window)

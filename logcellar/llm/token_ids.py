@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +15,8 @@ from logcellar.llm.arrays import offsets_of, split_words
 REMEMBERED_WORDS = 2_000_000
 """The most words whose ids a worker keeps, at some 40 bytes each."""
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
+_MARK = "~"
 _ID_LISTS = pa.list_(pa.uint32())
 _SPACING_PROBE = " Two  words,\n\tit's 42 (or\r\nmore) .\x0b\x0cEnd "
 
@@ -30,6 +32,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._mark_ids = self._encode_text(_MARK)
         word_by_word = self._encode_words(_SPACING_PROBE.split()).flatten().to_pylist()
         self._drops_spacing = word_by_word == self._encode_text(_SPACING_PROBE)
         self._forget()
@@ -71,19 +74,27 @@ class Encoder:
         self._known.append((words, ids))
 
     def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        parts = [pa.array([], _ID_LISTS)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(offsets, pa.array(encoded.ids, pa.uint32())))
-        return pa.concat_arrays(parts)
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        parts = [self._encode_together(words[start : start + _WORDS_PER_CALL]) for start in starts]
+        return pa.concat_arrays([pa.array([], _ID_LISTS), *parts])
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Encode words as one text with a mark after each; one by one if they hold the mark."""
+        ids = np.array(self._encode_text(f" {_MARK} ".join([*words, ""])), np.uint32)
+        is_mark = np.isin(ids, self._mark_ids)
+        marks = np.flatnonzero(is_mark)
+        if len(marks) != len(words):
+            return pa.array(map(self._encode_text, words), _ID_LISTS)
+        ends = marks - np.arange(len(words))
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[~is_mark])
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
     """Return the encoder that the tasks of one Python worker use in turn."""
+    # Spark already runs a worker on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

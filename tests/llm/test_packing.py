@@ -51,6 +51,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     awkward = ["It's  42\u00a0°C\x1c!", None, "", " \n", "J\u030c ΟΔΟΣ \u0301e 日本語 😀", "\u2003"]
     for seed in range(12):
         texts = [*awkward, "a<|endoftext|>b", prose(seed, 150 // (1 + seed)), prose(seed // 2, 40)]
+        texts.append(f"{seed}~ ~" if seed % 3 == 1 else "")
         ids, offsets = encoder.encode(pa.array(texts))
         found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
         assert found == [ids_of(whole, text) for text in texts]
