@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcellar.frames import materialize
@@ -26,6 +26,7 @@ from logcellar.llm.minhash import band_buckets, shingle_sets, signatures
 from logcellar.llm.tasks import map_slices
 from logcellar.llm.tiles import lowest_reachable, verify_buckets
 from logcellar.llm.workspace import Workspace, workspace
+from logcellar.skew import find_hot_keys
 
 _SKETCHES = "id BIGINT, n_shingles BIGINT, size BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
 _SETS = "id BIGINT, component_id BIGINT, n_shingles BIGINT, set ARRAY<BIGINT>"
@@ -182,15 +183,24 @@ def _collapse_copies(work: Workspace, sketches: DataFrame) -> tuple[DataFrame, D
 
 
 def _stars(work: Workspace, leaders: DataFrame) -> DataFrame:
-    """List the members (`id`, `size`) of the star around each `centre`, itself included."""
+    """List the members (`id`, `size`) of the star around each `centre`, itself included.
+
+    An ordinary bucket finds its centre in one shuffle. The few hot ones are never gathered; their
+    centres are aggregated apart and sent to their members.
+    """
     entries = leaders.select("id", "size", F.explode("buckets").alias("bucket"))
-    centres = work.store(
-        entries.groupBy("bucket")
-        .agg(F.min("id").alias("centre"), F.max("id").alias("last"))
+    is_hot = find_hot_keys(entries, ["bucket"])
+    bucket = Window.partitionBy("bucket")
+    members = (
+        (entries if is_hot is None else entries.where(~is_hot))
+        .withColumns({"centre": F.min("id").over(bucket), "last": F.max("id").over(bucket)})
         .where("centre < last")
         .drop("last")
     )
-    return work.store(join_stored(entries, centres, ["bucket"]).drop("bucket").distinct())
+    if is_hot is not None:
+        centres = entries.where(is_hot).groupBy("bucket").agg(F.min("id").alias("centre"))
+        members = members.unionByName(entries.join(F.broadcast(centres), "bucket"))
+    return work.store(members.drop("bucket").distinct())
 
 
 def _stars_with_strays(work: Workspace, stars: DataFrame, groups: DataFrame) -> DataFrame:
