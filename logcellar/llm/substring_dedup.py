@@ -1,9 +1,11 @@
 """Removal of repeated passages, by the digests of content-defined chunks.
 
-A chunk is a repeat if a document with a lower id has the same digest; a refrain within one
-document is that document's own. Short phrases recur by chance, so only long runs of repeated chunks
-are removed. A few words at either end of a passage share their chunk with the text around it and
-stay.
+1. A chunk is a repeat if a document with a lower id has the same digest; a refrain within one
+   document is that document's own.
+2. Adjacent repeats form runs. Short phrases recur by chance, so only long runs are followed up.
+3. For the chunks at the ends of a run, the text beside their first occurrence is fetched, once per
+   digest however many documents repeat it.
+4. The run is widened as far as that text matches, and cut out if it is then long enough.
 """
 
 from __future__ import annotations
@@ -15,28 +17,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logcellar.llm.chunking import chunk_texts
-from logcellar.llm.columns import let, unwrap_rows, wrap_rows
+from logcellar.frames import materialize
+from logcellar.llm.chunking import LONGEST_IN_RADII, chunk_texts
+from logcellar.llm.columns import join_stored, let, unwrap_rows, wrap_rows
+from logcellar.llm.passages import Run, whole_passages
 from logcellar.llm.tasks import map_slices
+from logcellar.llm.workspace import Workspace, workspace
 
 CHUNK_RADIUS = 20
 
-MIN_RUN_BYTES = 140
-"""About 22 words. Of a passage of 50, more than that is left once its two ends are lost."""
+MIN_RUN_IN_RADII = 4
+"""A run is followed up from the size of two average chunks."""
+
+MIN_PASSAGE_WORDS = 50
+MIN_PASSAGE_BYTES = 200
+"""A passage goes if it has so many words or so many bytes; some scripts have no spaces."""
 
 _DOCUMENT = ["rank", "version"]
-_CHUNKS = "rank BIGINT, version BIGINT, start INT, end INT, high BIGINT, low BIGINT, seen BOOLEAN"
+_DIGEST = ["high", "low"]
+_CHUNKS = (
+    "rank BIGINT, version BIGINT, start INT, end INT, high BIGINT, low BIGINT,"
+    " seen BOOLEAN, recurs BOOLEAN"
+)
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_run_bytes: int = MIN_RUN_BYTES, radius: int = CHUNK_RADIUS
+    docs: DataFrame,
+    min_words: int = MIN_PASSAGE_WORDS,
+    min_bytes: int = MIN_PASSAGE_BYTES,
+    radius: int = CHUNK_RADIUS,
 ) -> DataFrame:
     """Return every row of `docs` (`doc_id`, `text`) with the repeated passages cut from its text.
 
-    Added are `removed_spans`, the ranges of UTF-8 bytes of the old text that went, with `end`
-    exclusive, and their total `removed_bytes`. The first occurrence of a passage always stays, and
-    a whole copy of a document becomes empty unless it is shorter than `min_run_bytes`.
+    A passage has at least `min_words` words or `min_bytes` bytes. Added are `removed_spans`, the
+    ranges of UTF-8 bytes of the old text that went, with `end` exclusive, and their total
+    `removed_bytes`. The first occurrence of a passage always stays, and a whole copy of a document
+    becomes empty unless it is shorter than a passage.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Null ids
     come last. Rows equal in id and text count as one document and share its result; other ties of
@@ -50,21 +67,36 @@ def remove_repeated_passages(
         rank=F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)),
         version=F.xxhash64("text"),
     )
-    text = F.make_valid_utf8(F.col("row.text"))
-    texts = rows.select(*_DOCUMENT, text.cast("binary").alias("text")).where("text IS NOT NULL")
-    chunks = map_slices(texts, partial(_chunk_rows, radius=radius), _CHUNKS)
-    found = rows.join(_long_runs(_repeats(chunks), min_run_bytes), _DOCUMENT, "left")
-    spans = F.coalesce("spans", F.array().cast(_SPANS))
+    content = F.make_valid_utf8(F.col("row.text")).cast("binary")
+    texts = rows.select(*_DOCUMENT, content.alias("text")).where("text IS NOT NULL")
+    with workspace(docs.sparkSession) as work:
+        chunks = map_slices(texts, partial(_chunk_rows, radius=radius), _CHUNKS)
+        shared = work.store(_shared(chunks))
+        ends = work.store(_ends_of_runs(shared.where("is_repeat"), MIN_RUN_IN_RADII * radius))
+        origins = shared.where("NOT is_repeat").join(ends.select(_DIGEST).distinct(), _DIGEST)
+        margins = _margins(work, texts, origins, LONGEST_IN_RADII * radius)
+        runs = materialize(_runs_by_document(ends, margins), "repeated-runs")
+
+    # Equal margins compress so well that the table's size on disk is no bound for a broadcast.
+    found = rows.join(runs.hint("merge"), _DOCUMENT, "left").select(
+        "row", _passages(content, F.col("runs"), min_words, min_bytes).alias("spans")
+    )
+    spans = F.col("spans")
     return unwrap_rows(
         found,
-        text=F.when(F.isnull("spans"), F.col("row.text")).otherwise(_without(text, spans)),
-        removed_bytes=F.zeroifnull("n_bytes"),
+        text=F.when(F.size(spans) == 0, F.col("row.text")).otherwise(_without(content, spans)),
+        removed_bytes=F.aggregate(
+            spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+        ),
         removed_spans=spans,
     )
 
 
 def _chunk_rows(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
-    """Chunk some documents, and mark as `seen` the chunks that an earlier one of them has."""
+    """Chunk some documents.
+
+    A chunk is `seen` if an earlier one of these documents has it, and `recurs` if it comes again.
+    """
     chunks = chunk_texts(rows["text"].to_pylist(), radius)
     columns = {
         "rank": rows["rank"].to_numpy()[chunks.text],
@@ -82,48 +114,100 @@ def _chunk_rows(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
         alike[1:] = np.all([columns[name][1:] == columns[name][:-1] for name in names], axis=0)
         return alike
 
-    holder = np.cumsum(~like_previous("high", "low", *_DOCUMENT))
-    first_holder = np.maximum.accumulate(holder * ~like_previous("high", "low"))
-    batch = pa.record_batch({**columns, "seen": holder > first_holder})
-    return batch.filter(~like_previous(*columns))
+    same_digest = like_previous(*_DIGEST)
+    holder = np.cumsum(~like_previous(*_DIGEST, *_DOCUMENT))
+    first_holder = np.maximum.accumulate(holder * ~same_digest)
+    marks = {"seen": holder > first_holder, "recurs": np.roll(same_digest, -1)}
+    return pa.record_batch({**columns, **marks}).filter(~like_previous(*columns))
 
 
-def _repeats(chunks: DataFrame) -> DataFrame:
-    """Keep the chunks that are not in the first document with their digest.
+def _shared(chunks: DataFrame) -> DataFrame:
+    """Keep the repeats, marked `is_repeat`, and the first occurrences of what they repeat.
 
     Chunks already seen in their task are dealt out by document, so however common a passage is,
     its window holds only one document for each slice of the input.
     """
     salt = F.when(F.col("seen"), F.hash(*_DOCUMENT))
-    same_digest = Window.partitionBy("high", "low", salt).orderBy(*_DOCUMENT)
-    return chunks.withColumn("turn", F.rank().over(same_digest)).where("seen OR turn > 1")
+    same_digest = Window.partitionBy(*_DIGEST, "salt").orderBy(*_DOCUMENT)
+    marks = {
+        "is_repeat": F.col("seen") | (F.rank().over(same_digest) > 1),
+        "recurs": F.col("recurs") | F.lead("start").over(same_digest).isNotNull(),
+    }
+    marked = chunks.withColumn("salt", salt).withColumns(marks)
+    return marked.where("is_repeat OR recurs").drop("salt", "seen", "recurs")
 
 
-def _long_runs(repeats: DataFrame, min_run_bytes: int) -> DataFrame:
-    """Join adjacent chunks into runs, and list the long ones of each document."""
+def _ends_of_runs(repeats: DataFrame, min_run_bytes: int) -> DataFrame:
+    """Join adjacent chunks into runs, and give each long one a row for its first and last chunk."""
     along_text = Window.partitionBy(*_DOCUMENT).orderBy("start")
     after_gap = F.col("start") > F.lag("end", default=-1).over(along_text)
+    outermost = (
+        F.struct(*(pick(half, "end").alias(half) for half in _DIGEST), F.lit(opens).alias("opens"))
+        for pick, opens in ((F.min_by, True), (F.max_by, False))
+    )
     return (
         repeats.withColumn("opening", F.when(after_gap, F.col("start")))
         .withColumn("start", F.max("opening").over(along_text))
         .groupBy(*_DOCUMENT, "start")
-        .agg(F.max("end").alias("end"))
+        .agg(F.max("end").alias("end"), F.array(*outermost).alias("outermost"))
         .where(F.col("end") - F.col("start") >= min_run_bytes)
+        .select(*_DOCUMENT, "start", "end", F.inline("outermost"))
+    )
+
+
+def _margins(work: Workspace, texts: DataFrame, origins: DataFrame, n_bytes: int) -> DataFrame:
+    """Fetch for each digest up to `n_bytes` `before` and `after` its first occurrence."""
+    wanted = work.store(
+        origins.groupBy(*_DIGEST, *_DOCUMENT)
+        .agg(F.min("start").alias("start"), F.min("end").alias("end"))
         .groupBy(*_DOCUMENT)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-            F.sum(F.col("end") - F.col("start")).alias("n_bytes"),
-        )
+        .agg(F.collect_list(F.struct(*_DIGEST, "start", "end")).alias("chunks"))
     )
 
+    def beside(content: Column, chunk: Column) -> Column:
+        n_before = F.least(chunk["start"], F.lit(n_bytes))
+        return F.struct(
+            *(chunk[half].alias(half) for half in _DIGEST),
+            F.substring(content, chunk["start"] - n_before + 1, n_before).alias("before"),
+            F.substring(content, chunk["end"] + 1, n_bytes).alias("after"),
+        )
+
+    margins = let(F.col("text"), lambda text: F.transform("chunks", lambda one: beside(text, one)))
+    return work.store(texts.join(wanted, _DOCUMENT).select(F.inline(margins)).distinct())
+
+
+def _runs_by_document(ends: DataFrame, margins: DataFrame) -> DataFrame:
+    """List each run twice, with the margin before its first chunk and with that after its last."""
+    before = F.when(F.col("opens"), F.col("before")).otherwise(F.lit(b"")).alias("before")
+    after = F.when(F.col("opens"), F.lit(b"")).otherwise(F.col("after")).alias("after")
+    runs = F.collect_list(F.struct("start", "end", before, after)).alias("runs")
+    return join_stored(ends, margins, _DIGEST).groupBy(*_DOCUMENT).agg(runs)
+
+
+def _passages(content: Column, runs: Column, min_words: int, min_bytes: int) -> Column:
+    """Turn a text's runs into the spans to remove. Texts without a run never leave the JVM."""
+
+    @F.arrow_udf(_SPANS)
+    def widened(contents: pa.Array, run_lists: pa.Array) -> pa.Array:
+        spans = [
+            whole_passages(
+                text.as_py(), (Run(**run) for run in listed.as_py() or ()), min_words, min_bytes
+            )
+            for text, listed in zip(contents, run_lists)
+        ]
+        return pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+
+    # Without this mark, Spark would compute the spans again for a filter on the result.
+    return widened.asNondeterministic()(F.when(runs.isNotNull(), content), runs)
+
 
-def _without(text: Column, spans: Column) -> Column:
-    def remainder(content: Column) -> Column:
+def _without(content: Column, spans: Column) -> Column:
+    def remainder(whole: Column) -> Column:
         kept = F.zip_with(
             F.array_prepend(spans["end"], 0),
-            F.array_append(spans["start"], F.length(content)),
-            lambda start, end: F.substring(content, start + 1, end - start).cast("string"),
+            F.array_append(spans["start"], F.length(whole)),
+            lambda start, end: F.substring(whole, start + 1, end - start).cast("string"),
         )
         return F.array_join(kept, "")
 
-    return let(text.cast("binary"), remainder)
+    return let(content, remainder)

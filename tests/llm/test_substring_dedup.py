@@ -1,13 +1,22 @@
-from itertools import groupby
+import random
+from itertools import accumulate, groupby
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logcellar.llm import jobs
-from logcellar.llm.chunking import GEAR, chunk_texts, gear_hashes
-from logcellar.llm.substring_dedup import CHUNK_RADIUS, MIN_RUN_BYTES, remove_repeated_passages
-from tests.llm.building import documents, prose, table_rows, with_clashes
+from logcellar.llm.chunking import GEAR, LONGEST_IN_RADII, chunk_texts, gear_hashes
+from logcellar.llm.passages import Run, whole_passages
+from logcellar.llm.substring_dedup import (
+    CHUNK_RADIUS,
+    MIN_PASSAGE_BYTES,
+    MIN_PASSAGE_WORDS,
+    MIN_RUN_IN_RADII,
+    remove_repeated_passages,
+)
+from tests.llm.building import documents, physical_plan, prose, table_rows, with_clashes
 
 
 def chunks_of(text, radius=CHUNK_RADIUS):
@@ -41,15 +50,64 @@ def test_an_insertion_changes_only_the_chunks_beside_it():
     assert len(set(chunks_of(text)) - set(chunks_of(shifted))) <= 6
 
 
-def test_the_corpus_loses_what_one_pass_in_order_would_remove(spark, corpus):
-    seen, expected = set(), {}
-    for doc_id, text in sorted(table_rows(corpus, "documents", "doc_id", "text")):
-        chunks = chunks_of(text)
-        runs = [(repeats, "".join(run)) for repeats, run in groupby(chunks, seen.__contains__)]
-        seen.update(chunks)
-        kept = [run for repeats, run in runs if not repeats or len(run.encode()) < MIN_RUN_BYTES]
-        expected[doc_id] = "".join(kept)
-    assert dict(jobs.chunk_dedup(spark, corpus).select("doc_id", "text").collect()) == expected
+@pytest.mark.parametrize(
+    "text, before, after, left",
+    [
+        ("own aa RUN bb end", "other aa ", " bb more", "own end"),
+        ("own aa RUN bb end", "aa ", " bb", "own end"),
+        ("aa RUN bb", "other aa ", " bb more", ""),
+        ("bathe aa RUN bb\nthere", "the aa ", " bb the", "bathe there"),
+        ("日本RUN語学", "見本", "語彙", "日本語学"),
+    ],
+)
+def test_a_run_is_widened_by_whole_words_that_match(text, before, after, left):
+    content = text.encode()
+    run = Run(content.index(b"RUN"), content.index(b"RUN") + 3, before.encode(), after.encode())
+    ((start, end),) = whole_passages(content, [run], min_words=1, min_bytes=1)
+    assert (content[:start] + content[end:]).decode() == left
+
+
+@pytest.fixture(scope="module")
+def cut_corpus(spark, corpus):
+    """Every document of the corpus in order of id, as its old text and its row of the result."""
+    found = {row.doc_id: row for row in jobs.chunk_dedup(spark, corpus).collect()}
+    texts = sorted(table_rows(corpus, "documents", "doc_id", "text"))
+    assert len(found) == len(texts)
+    return [(text, found[doc_id]) for doc_id, text in texts]
+
+
+def test_the_corpus_loses_what_one_pass_in_order_would_remove(cut_corpus):
+    before, after, margin = {}, {}, LONGEST_IN_RADII * CHUNK_RADIUS
+    for text, row in cut_corpus:
+        content, chunks = text.encode(), [chunk.encode() for chunk in chunks_of(text)]
+        bounds = [0, *accumulate(map(len, chunks))]
+        runs = []
+        for repeats, numbers in groupby(range(len(chunks)), lambda n: chunks[n] in before):
+            first, *others = numbers
+            last = first + len(others)
+            start, end = bounds[first], bounds[last + 1]
+            if repeats and end - start >= MIN_RUN_IN_RADII * CHUNK_RADIUS:
+                runs.append(Run(start, end, before[chunks[first]], after[chunks[last]]))
+        for chunk, start, end in zip(chunks, bounds, bounds[1:]):
+            before.setdefault(chunk, content[max(start - margin, 0) : start])
+            after.setdefault(chunk, content[end : end + margin])
+        spans = whole_passages(content, runs, MIN_PASSAGE_WORDS, MIN_PASSAGE_BYTES)
+        for start, end in reversed(spans):
+            content = content[:start] + content[end:]
+        assert (row.removed_spans, row.text) == (spans, content.decode())
+
+
+def test_no_passage_of_an_earlier_document_is_left_and_unshared_texts_stay(cut_corpus):
+    def windows(text, width):
+        words = text.split(" ")
+        return {hash(tuple(words[n : n + width])) for n in range(len(words) - width + 1)}
+
+    passages, phrases = set(), set()
+    for text, row in cut_corpus:
+        assert not windows(row.text, 51) & windows(text, 51) & passages
+        assert row.text == text or windows(text, 5) & phrases
+        passages |= windows(text, 51)
+        phrases |= windows(text, 5)
 
 
 def test_passages_of_fifty_words_go_and_everything_else_stays(spark):
@@ -60,11 +118,22 @@ def test_passages_of_fifty_words_go_and_everything_else_stays(spark):
     ]
     for row in remove_repeated_passages(documents(spark, rows).repartition(5)).collect():
         before, after = rows[row.doc_id][1].split(passages[row.doc_id % 300])
-        assert row.text.startswith(before) and row.text.endswith(after.lstrip())
-        assert (row.removed_bytes > 0) == (row.doc_id >= 300)
+        assert row.text == (before + after.lstrip() if row.doc_id >= 300 else rows[row.doc_id][1])
         assert len(rows[row.doc_id][1].encode()) - len(row.text.encode()) == row.removed_bytes
 
 
+def test_a_passage_needs_either_its_words_or_its_bytes(spark):
+    rng = random.Random(0)
+    terse = " ".join(str(rng.randrange(10, 100)) for _ in range(51))
+    shared = [terse, prose(1, 35), prose(2, 22)]
+    rows = [(n, f"{prose(10 + n, 30)} {shared[n % 3]} {prose(20 + n, 30)}") for n in range(6)]
+    cut = remove_repeated_passages(documents(spark, rows)).where("removed_bytes > 0")
+    assert physical_plan(cut).count("ArrowEvalPython") == 1
+    assert {row.doc_id: row.removed_bytes for row in cut.collect()} == {
+        3 + n: len(shared[n].encode()) + 1 for n in range(2)
+    }
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long, twice, unspaced = prose(1, 150_000), prose(2, 80), prose(3, 200).replace(" ", "語")
     rows = [(None, long), (1, long), (2, None), (3, ""), (4, twice), (4, twice), (5, "short")]
