@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logcellar import schemas
 from logcellar.functions import bits
 from logcellar.schemas import PARTITION, RECORD
-from logcellar.sources.positions import Positions, Reset, fetch_positions, next_offsets, seek
+from logcellar.sources.positions import Positions, Reset, others_at_latest, seek
 from logcellar.storage import Folder, escape_glob
 
 # Spark forgets files that are a week older than the newest unless told otherwise.
@@ -82,7 +82,7 @@ class FileLog:
         if self.max_files is not None:
             self._require_rising_files(topics)
         if unlisted is Reset.LATEST:
-            positions = {**fetch_positions(next_offsets(self.read(topics))), **positions}
+            positions = others_at_latest(self.read(topics), positions)
         return seek(self.stream(topics), positions, keep_unlisted=unlisted is not Reset.SKIP)
 
     def _require_rising_files(self, topics: Sequence[str] | None) -> None:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from enum import Enum
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from logcellar import frames
 from logcellar.schemas import PARTITION, POSITIONS
 
 _PUSHDOWN_TESTS = 16
+_HIGHEST_OFFSET = 2**63 - 1
+_RANGES = "topic STRING, partition INT, _first BIGINT, _last BIGINT"
 
 
 class TopicPartition(NamedTuple):
@@ -48,6 +51,12 @@ def fetch_positions(frame: DataFrame) -> dict[TopicPartition, int]:
     return {TopicPartition(topic, partition): offset for topic, partition, offset in rows}
 
 
+def others_at_latest(rows: DataFrame, positions: Positions) -> dict[TopicPartition, int]:
+    """Add the end of every partition that has no position, reading little of those that have."""
+    others = rows.where(_roughly(">=", dict.fromkeys(positions, _HIGHEST_OFFSET)))
+    return {**fetch_positions(next_offsets(others)), **positions}
+
+
 def positions_frame(spark: SparkSession, positions: Positions) -> DataFrame:
     rows = [(*partition, offset) for partition, offset in positions.items()]
     return frames.lookup_frame(spark, rows, POSITIONS)
@@ -56,10 +65,7 @@ def positions_frame(spark: SparkSession, positions: Positions) -> DataFrame:
 def seek(rows: DataFrame, positions: Positions, keep_unlisted: bool) -> DataFrame:
     """Keep the rows at or above their partition's position, in a table or in a stream."""
     if not keep_unlisted:
-        rows = rows.where(
-            F.col("topic").isin(sorted({topic for topic, _ in positions}))
-            & F.col("partition").isin(sorted({partition for _, partition in positions}))
-        )
+        rows = rows.where(_roughly_among(positions))
     rows = rows.where(_roughly(">=", positions))
     if len(positions) <= 1:
         return rows
@@ -70,42 +76,54 @@ def seek(rows: DataFrame, positions: Positions, keep_unlisted: bool) -> DataFram
 
 def within(rows: DataFrame, ranges: Mapping[TopicPartition, tuple[int, int]]) -> DataFrame:
     """Keep the rows of the listed partitions from a first to a last offset, both inclusive."""
-    rows = seek(rows, {at: first for at, (first, _) in ranges.items()}, keep_unlisted=False)
+    firsts = {at: first for at, (first, _) in ranges.items()}
     lasts = {at: last for at, (_, last) in ranges.items()}
-    listed = positions_frame(rows.sparkSession, lasts).withColumnRenamed("next_offset", "_last")
-    near = rows.where(_roughly("<=", lasts))
-    return near.join(listed, PARTITION).where("offset <= _last").select(*rows.columns)
+    near = rows.where(_roughly_among(ranges) & _roughly(">=", firsts) & _roughly("<=", lasts))
+    bounds = [(*at, first, last) for at, (first, last) in ranges.items()]
+    listed = near.join(frames.lookup_frame(rows.sparkSession, bounds, _RANGES), PARTITION)
+    return listed.where("offset BETWEEN _first AND _last").select(*rows.columns)
+
+
+def _roughly_among(partitions: Collection[TopicPartition]) -> Column:
+    """Rule out the topics and partition numbers that are not listed. Exact for a single topic."""
+    topics = sorted({topic for topic, _ in partitions})
+    numbers = sorted({number for _, number in partitions})
+    return F.col("topic").isin(topics) & F.col("partition").isin(numbers)
 
 
 def _roughly(comparison: str, bounds: Positions) -> Column:
     """Rule out most offsets beyond their bound, by a test that reaches Parquet's statistics.
 
     A test per partition would be too slow to run on each row. So a topic's partitions share one
-    at their loosest bound, and only those furthest from that get their own. The result is exact
-    for a single bound.
+    at their loosest bound, and only those furthest from that get their own. Of many topics, those
+    with similar bounds share one for the partitions that all of them list. The result is exact for
+    a single bound.
     """
     by_topic = defaultdict(dict)
     for (topic, partition), offset in bounds.items():
         by_topic[topic][partition] = offset
     pick = min if comparison == ">=" else max
     loosest = {topic: pick(offsets.values()) for topic, offsets in by_topic.items()}
-    tests = [
-        _test_in(topic, sorted(by_topic[topic]), f"offset {comparison} {bound}")
-        for topic, bound in loosest.items()
-    ]
+    by_bound, tests = sorted(loosest, key=loosest.get), []
+    n_sharing = math.ceil(len(by_bound) / _PUSHDOWN_TESTS) or 1
+    for start in range(0, len(by_bound), n_sharing):
+        topics = by_bound[start : start + n_sharing]
+        if common := set.intersection(*(set(by_topic[topic]) for topic in topics)):
+            bound = pick(loosest[topic] for topic in topics)
+            tests.append(_test_in(topics, sorted(common), f"offset {comparison} {bound}"))
     leads = [(abs(offset - loosest[at[0]]), offset, at) for at, offset in bounds.items()]
     for lead, offset, (topic, partition) in heapq.nlargest(_PUSHDOWN_TESTS, leads):
         if lead:
-            tests.append(_test_in(topic, [partition], f"offset {comparison} {offset}"))
+            tests.append(_test_in([topic], [partition], f"offset {comparison} {offset}"))
     return F.expr(" AND ".join(tests[:_PUSHDOWN_TESTS]) or "true")
 
 
-def _test_in(topic: str, partitions: list[int], test: str) -> str:
+def _test_in(topics: list[str], partitions: list[int], test: str) -> str:
     first, last = partitions[0], partitions[-1]
     if last - first + 1 == len(partitions):
         elsewhere = f"partition < {first} OR partition > {last}"
     else:
         elsewhere = f"partition NOT IN ({', '.join(map(str, partitions))})"
     # In hexadecimal a name needs no escaping.
-    name = f"CAST(X'{topic.encode().hex()}' AS STRING)"
-    return f"({test} OR {elsewhere} OR topic <> {name})"
+    names = ", ".join(f"CAST(X'{topic.encode().hex()}' AS STRING)" for topic in topics)
+    return f"({test} OR {elsewhere} OR topic NOT IN ({names}))"
