@@ -53,7 +53,8 @@ def remove_repeated_passages(
     A passage has at least `min_words` words or `min_bytes` bytes. Added are `removed_spans`, the
     ranges of UTF-8 bytes of the old text that went, with `end` exclusive, and their total
     `removed_bytes`. The first occurrence of a passage always stays, and a whole copy of a document
-    becomes empty unless it is shorter than a passage.
+    becomes empty unless it is shorter than a passage. One word said over and over gives the hash
+    no place to cut, so such a stretch may stay.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Null ids
     come last. Rows equal in id and text count as one document and share its result; other ties of
