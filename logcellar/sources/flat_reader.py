@@ -3,6 +3,9 @@
 Spark's CSV reader limits the fields of a record and alters values that were cut off, and a whole
 file may not fit in memory. So the files are streamed as plain lines, and the lines of a quoted
 value are joined again. `flat_format` then reads the fields, just as it does for packed files.
+
+A job leaves a file per batch, so most files are tiny, and setting up Spark's line reader takes far
+longer than reading one. Those are fetched whole and cut into the same lines.
 """
 
 from __future__ import annotations
@@ -13,8 +16,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logcellar.frames import local_frame
 from logcellar.functions.text import decode_utf8
@@ -23,38 +27,85 @@ from logcellar.sources.listing import read_files, whole_files
 from logcellar.storage import Folder
 from logcellar.workers import map_batches
 
+SMALL_FILE_BYTES = 2**20
+"""The largest file that is fetched in one piece. Its records are the same either way."""
+
+# Spark reckons 4 MB for opening a file, and so would start a task for every 32, however small.
+_OPEN_COST_BYTES = 2**14
+
+# Up to this many files are looked up by name. For more, the folder is listed again.
+_FILES_BY_NAME = 1000
+
 
 def read_records(folder: Folder, levels: str = "") -> DataFrame:
     """Return each record of the visible files as `line`: its stored text without the closing LF.
 
     `levels` declares, as DDL, the columns that subfolders are named for.
     """
-    session = _without_splitting(folder, levels)
-    lines = read_files(session, folder, "text", "value STRING", levels, lineSep="\n")
+    files = whole_files(Folder(_for_many_files(folder.spark), folder.path), levels)
+    small = _cut_into_lines(files.where(_is_small()), levels)
+    lines = local_frame(folder.spark, [], small.schema.toDDL()).union(small)
+    others = files.where(~_is_small()).select("path", "length")
+    n_others, largest, total = others.agg(F.count("*"), F.max("length"), F.sum("length")).first()
+    if n_others:
+        paths = [file.path for file in others.collect()] if n_others <= _FILES_BY_NAME else None
+        session = _without_splitting(folder.spark, largest, total)
+        lines = lines.union(_streamed_lines(session, folder, levels, paths))
+    schema = lines.drop("file", "file_size").schema.toDDL()
+    records = map_batches(lines, join_lines, schema)
+    return records.where(F.length("line") > 0).withColumn("line", decode_utf8(F.col("line")))
+
+
+def _is_small() -> Column:
+    """Judge a file from the listing alone. Under another suffix it may be compressed."""
+    is_plain = F.col("_metadata.file_name").endswith(".csv")
+    return is_plain & (F.col("_metadata.file_size") <= SMALL_FILE_BYTES)
+
+
+def _cut_into_lines(files: DataFrame, levels: str) -> DataFrame:
+    """Return the lines of whole files. Like Spark's line reader, skip a byte order mark."""
+    content = F.col("content")
+    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+    cut = files.select(
+        *(StructType.fromDDL(levels).names if levels else []),
+        F.split(text, "\n").cast("array<binary>").alias("line"),
+        F.xxhash64("path").alias("file"),
+        F.octet_length(text).cast("long").alias("file_size"),
+    )
+    # For a plain `explode` Spark would split each text once more, to see that it has a line.
+    return cut.withColumn("line", F.explode_outer("line"))
+
+
+def _streamed_lines(
+    session: SparkSession, folder: Folder, levels: str, paths: list[str] | None
+) -> DataFrame:
+    """Return the lines of the files that are not small, whose `paths` may be known already."""
+    lines = read_files(session, folder, "text", "value STRING", levels, paths, lineSep="\n")
     unsplit = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_size"))
-    lines = lines.select(
+    return lines.where(~_is_small()).select(
         *lines.columns[1:],
         F.col("value").cast("binary").alias("line"),
         F.xxhash64("_metadata.file_path").alias("file"),
         unsplit.otherwise(F.raise_error("a flat file was split between tasks")).alias("file_size"),
     )
-    in_own_session = local_frame(folder.spark, [], lines.schema.toDDL()).union(lines)
-    schema = lines.drop("file", "file_size").schema.toDDL()
-    records = map_batches(in_own_session, join_lines, schema)
-    return records.where(F.length("line") > 0).withColumn("line", decode_utf8(F.col("line")))
 
 
-def _without_splitting(folder: Folder, levels: str) -> SparkSession:
-    """Return a copy of the session whose scans give each of the folder's files to a single task.
+def _for_many_files(spark: SparkSession) -> SparkSession:
+    """Return a copy of the session whose scans give thousands of small files to one task."""
+    usual = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.files.openCostInBytes", min(usual, _OPEN_COST_BYTES))
+    return copy
+
+
+def _without_splitting(spark: SparkSession, largest: int, total: int) -> SparkSession:
+    """Return a copy of the session whose scans give each file of these sizes to a single task.
 
     Only from the start of a file can one tell whether a line lies within quotes.
     """
-    spark = folder.spark
-    sizes = whole_files(folder, levels).agg(F.max("length"), F.sum("length")).first()
-    largest, total = (size or 1 for size in sizes)
     usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     n_tasks = min(total // largest, spark.sparkContext.defaultParallelism)
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy = _for_many_files(spark)
     copy.conf.set("spark.sql.files.maxPartitionBytes", max(usual, largest))
     copy.conf.set("spark.sql.files.minPartitionNum", n_tasks)
     return copy

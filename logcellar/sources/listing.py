@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,23 @@ FOLDER_OF_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_files(
-    spark: SparkSession, folder: Folder, file_format: str, schema: str, levels: str, **options: str
+    spark: SparkSession,
+    folder: Folder,
+    file_format: str,
+    schema: str,
+    levels: str,
+    paths: Sequence[str] | None = None,
+    **options: str,
 ) -> DataFrame:
-    """Scan the visible files. `levels` declares, as DDL, what the subfolders are named for."""
+    """Scan the visible files. `levels` declares, as DDL, what the subfolders are named for.
+
+    Given the full `paths` of some of the files, scan only those, without listing the folder.
+    """
     reader = spark.read.format(file_format).schema(f"{schema}, {levels}" if levels else schema)
     reader = reader.options(recursiveFileLookup=not levels, **STRICT_READ, **options)
-    return reader.load(escape_glob(folder.path))
+    if paths is None:
+        return reader.load(escape_glob(folder.path))
+    return reader.option("basePath", folder.uri).load([escape_glob(path) for path in paths])
 
 
 def whole_files(folder: Folder, levels: str = "") -> DataFrame:

@@ -1,5 +1,7 @@
 """The flat form on disk. Damaged files and strange payloads here are made up for the tests."""
 
+import gzip
+from codecs import BOM_UTF8
 from pathlib import Path
 from random import Random
 
@@ -8,7 +10,7 @@ import pytest
 from logcellar import FlatArchive, TopicFolders
 from logcellar.frames import local_frame
 from logcellar.functions.text import BLANKS
-from logcellar.sources import flat_archive, flat_format, flat_snapshot
+from logcellar.sources import flat_archive, flat_format, flat_reader, flat_snapshot
 from tests.building import files_in, flat_files
 from tests.comparing import assert_rows
 from tests.flat_text import format_record, parse_file, quoted, random_texts
@@ -65,6 +67,55 @@ def test_damaged_files_are_counted_and_read_alike_at_any_size(spark, tmp_path, l
     assert_rows(archive.read_text(), expected)
 
 
+@pytest.mark.parametrize("lines_per_batch", [1, 7, 10_000])
+@pytest.mark.parametrize("small_bytes", [0, 30, 10_000], ids=["streamed", "mixed", "whole"])
+def test_streamed_and_whole_files_give_the_same_records(
+    spark, tmp_path, monkeypatch, small_bytes, lines_per_batch
+):
+    monkeypatch.setattr(flat_reader, "SMALL_FILE_BYTES", small_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 16)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.files.maxPartitionNum", 4)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", lines_per_batch)
+    endings = [b"", b'3,"', b'6,"b\\', b'7,"c\n', b'8,"\n\n', b'9,"d\\\n', b'4,"\xe2\x82\n\xff\n']
+    beginnings = [b"", BOM_UTF8, b"\n", b'1,"a\r\n\n2,b"\n' * 100]
+    contents = [content.encode() for content in damaged_files(300)]
+    contents += [beginning + ending for beginning in beginnings for ending in endings]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    texts = [content.decode("utf-8-sig", "replace") for content in contents]
+    expected = [row for text in texts for row in parse_file(text)]
+    assert_rows(FlatArchive(session, str(tmp_path)).read_text(), expected)
+
+
+@pytest.mark.parametrize("by_name", [1, 2], ids=["listed again", "looked up by name"])
+def test_small_large_and_compressed_files_are_each_read_once(spark, tmp_path, monkeypatch, by_name):
+    monkeypatch.setattr(flat_reader, "_FILES_BY_NAME", by_name)
+    long_line = "1," + "x" * flat_reader.SMALL_FILE_BYTES
+    folder = tmp_path / "a [b] {c,d} 5%/topic=t%2Au"
+    folder.mkdir(parents=True)
+    (folder / "small.csv").write_text("0,a\n")
+    (folder / "large [1]*.csv").write_text(f"{long_line}\n")
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(b"2,c\n"))
+    expected = [("t*u", line) for line in ("0,a", long_line, "2,c")]
+    assert_rows(TopicFolders(spark, str(folder.parent)).lines(), expected)
+    assert FlatArchive(spark, str(folder)).resume_offset() == 3
+
+
+def test_many_small_files_share_a_few_tasks_and_need_no_line_reader(spark, tmp_path, capsys):
+    n_cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * n_cores):
+        (tmp_path / f"{number}.csv").write_text(f'{number},"a\nb"\n')
+    settings = spark.conf.getAll
+    lines = FlatArchive(spark, str(tmp_path)).lines()
+    assert n_cores <= lines.rdd.getNumPartitions() <= n_cores + 1
+    assert lines.count() == 100 * n_cores
+    lines.explain()
+    assert "FileScan text" not in capsys.readouterr().out
+    assert lines.sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_only_plain_digits_are_an_offset_and_any_number_of_fields_may_follow(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"-1,a\n+5,b\n{2**62},c\n7,d{',x' * 21_000}\n")
     archive = FlatArchive(spark, str(tmp_path))
